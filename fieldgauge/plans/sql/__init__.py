@@ -1,7 +1,7 @@
 """The queries restated in DuckDB SQL, as plainly as possible, for the tests to compare results with.
 
-Each file is one SELECT over the input tables. A first line ``-- uses: a, b`` lets it read the results
-of the files ``a.sql`` and ``b.sql`` under those names.
+Each file is one SELECT over the input tables. A first line ``-- uses: a, b AS c`` lets it read the
+results of the files ``a.sql`` and ``b.sql`` as the tables ``a`` and ``c``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ class Statements(Mapping[str, str]):
         self._texts = {file.stem: file.read_text("utf-8") for folder in folders for file in folder.rglob("*.sql")}
 
     def __getitem__(self, name: str) -> str:
-        parts = ",\n".join(f"{part} AS (\n{self._texts[part]})" for part in self._needed(name))
+        parts = ",\n".join(f"{table} AS (\n{text})" for table, text in self._parts(name).items())
         return f"WITH {parts}\nSELECT * FROM {name}"
 
     def __contains__(self, name: object) -> bool:
@@ -31,7 +31,10 @@ class Statements(Mapping[str, str]):
     def __len__(self) -> int:
         return len(self._texts)
 
-    def _needed(self, name: str) -> list[str]:
+    def _parts(self, use: str) -> dict[str, str]:
+        name, _, alias = use.partition(" AS ")
         uses = re.match(r"-- uses: (.*)", self._texts[name])
-        earlier = [part for used in uses[1].split(", ") for part in self._needed(used)] if uses else []
-        return list(dict.fromkeys([*earlier, name]))
+        parts = {}
+        for earlier in uses[1].split(", ") if uses else ():
+            parts |= self._parts(earlier)
+        return parts | {alias or name: self._texts[name]}
