@@ -7,7 +7,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,14 +37,25 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
-def checkpoint_with(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``frame`` and compute one ``aggregate`` of its rows in the same pass."""
-    observation = Observation()
-    saved = checkpoint(frame.observe(observation, aggregate.alias("value")))
-    return saved, observation.get["value"]
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Share a freshly read table out by ``keys`` if it has too few splits to occupy half the cores.
 
+    Nested and JSON data compress so well that one split can be a lot of work. A large table has
+    enough splits and is not shuffled.
+    """
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_splits = frame.select().rdd.getNumPartitions()
+    return frame.repartition(n_cores, *keys) if 2 * n_splits < n_cores else frame
+
+
+class Measured:
+    """A frame that has been checkpointed, with its measured size."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        self.frame = checkpoint(frame)
+        self.n_rows, n_bytes = self.frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+        self.is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
-def checkpoint_and_measure(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """Checkpoint ``frame`` and say whether its measured size allows a broadcast."""
-    saved, n_bytes = checkpoint_with(frame, F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))))
-    return saved, (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    def for_join(self) -> DataFrame:
+        """The frame, to be broadcast if it is small and shuffled if not."""
+        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")

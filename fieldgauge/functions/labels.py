@@ -20,7 +20,7 @@ def joined(labels: Column | str) -> Column:
     return F.array_join(label_set(labels), SEPARATOR)
 
 
-def site_name(name: Column) -> Column:
+def tidy(name: Column) -> Column:
     """Trim ASCII white space and put a to z in upper case; other characters stay."""
     trimmed = F.btrim(name, F.lit(string.whitespace))
     return F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)

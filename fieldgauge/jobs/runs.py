@@ -22,13 +22,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import checkpoint_and_measure, checkpoint_with, literal_frame
+from fieldgauge.frames import Measured, literal_frame
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import as_utc, record_stamp
 from fieldgauge.operators import accounts, assessment, changes, lineage, polling
 from fieldgauge.scoring.rules import Rule
-from fieldgauge.session import side_by_side
+from fieldgauge.session import checkpoint, side_by_side
 from fieldgauge.sinks.audit_lists import write_audit_lists
 from fieldgauge.sinks.files import write_table
 from fieldgauge.sinks.results import ResultStore
@@ -48,7 +48,7 @@ class Run:
 
     @property
     def store(self) -> ResultStore:
-        return ResultStore(self.tables.spark, f"{self.output_dir}/results")
+        return ResultStore.inside(self.tables.spark, self.output_dir)
 
     def id_for(self, kind: str) -> str:
         """The ``run_id`` of the run that the method named ``kind`` starts. Ids sort by time."""
@@ -108,9 +108,9 @@ class Run:
         run_time, run_id = as_utc(self.run_time), self.id_for(kind)
 
         corpus = self.tables.corpus(rules)
-        work, is_small = checkpoint_and_measure(work.withColumn("timestamp", record_stamp(F.lit(run_time))))
-        stored = self.store.put(run_id, assessment.result_records(corpus, work, is_small))
-        judged, n_keys = checkpoint_with(assessment.key_accounts(work, stored), F.count("*"))
+        items = Measured(work.withColumn("timestamp", record_stamp(F.lit(run_time))))
+        stored = self.store.put(run_id, assessment.result_records(corpus, items.for_join()))
+        judged, n_keys = checkpoint(assessment.key_accounts(items.frame, stored)), items.n_rows
 
         # Keys are scored together, so each is charged an equal share of the time.
         seconds = time.monotonic() - began

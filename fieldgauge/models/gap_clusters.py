@@ -9,7 +9,6 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import checkpoint_with
 from fieldgauge.functions.keys import KEY
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.session import checkpoint
@@ -28,7 +27,8 @@ def cluster(scores: DataFrame, rule: Rule, n_clusters: int = 8, seed: int = 0) -
     """Run k-means over the distinct patterns of gaps under ``rule``, weighted by their number of keys."""
     saved = checkpoint(scores.where(F.col("rule_name") == rule.name).select(KEY, "missing"))
     incomplete = saved.where("size(missing) > 0")
-    patterns, n_patterns = checkpoint_with(incomplete.groupBy("missing").agg(F.count("*").alias("n")), F.count("*"))
+    patterns = checkpoint(incomplete.groupBy("missing").agg(F.count("*").alias("n")))
+    n_patterns = patterns.count()
     if n_patterns <= n_clusters:
         every_pattern = F.sort_array(F.collect_list(F.struct("missing", "n")))
         assigned = patterns.select(F.posexplode(every_pattern).alias("cluster", "row")).select("row.*", "cluster")

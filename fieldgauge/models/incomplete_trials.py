@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import checkpoint_with, literal_frame
+from fieldgauge.frames import literal_frame
 from fieldgauge.functions import keys
 from fieldgauge.functions.keys import KEY
 from fieldgauge.session import checkpoint, side_by_side
@@ -45,30 +46,25 @@ def forecast(scores: DataFrame, statuses: DataFrame, pass_mark: float = 80) -> F
             F.expr("ifnull(status_code, '') AS status_code"),
         )
     )
-    tally = """
-        struct(
-            ifnull(sum(IF(split = 'train', n, 0)), 0) AS n_train,
-            ifnull(sum(IF(split = 'train', n * label, 0)), 0) AS n_train_poor,
-            ifnull(sum(IF(split = 'test', n, 0)), 0) AS n_test,
-            ifnull(sum(IF(split = 'test', n * label, 0)), 0) AS n_test_poor)
-    """
-    cells, counts = checkpoint_with(
-        trials.groupBy(*FEATURES, "split", "label").agg(F.count("*").alias("n")), F.expr(tally)
-    )
-    overall = counts.n_train_poor / counts.n_train if counts.n_train else 0.5
-    if 0 < counts.n_train_poor < counts.n_train:
-        cells = _with_probability(cells, counts.n_train)
+    cells = checkpoint(trials.groupBy(*FEATURES, "split", "label").agg(F.count("*").alias("n")))
+    tally = Counter({(split, label): n for split, label, n in cells.groupBy("split", "label").sum("n").collect()})
+    n_train, n_test = (tally[split, 0] + tally[split, 1] for split in ("train", "test"))
+    overall = tally["train", 1] / n_train if n_train else 0.5
+    if tally["train", 0] and tally["train", 1]:
+        cells = _with_probability(cells, n_train)
     else:
         cells = cells.withColumn("probability", F.lit(overall))
     cells = checkpoint(_with_baseline(cells, overall))
 
-    areas = [None, None]
-    if 0 < counts.n_test_poor < counts.n_test:
+    model_auc = baseline_auc = None
+    if tally["test", 0] and tally["test", 1]:
         test = cells.where("split = 'test'")
-        areas = side_by_side(test.sparkSession, lambda: _auc(test, "probability"), lambda: _auc(test, "baseline"))
+        model_auc, baseline_auc = side_by_side(
+            scores.sparkSession, lambda: _auc(test, "probability"), lambda: _auc(test, "baseline")
+        )
     quality = literal_frame(
         scores.sparkSession,
-        [counts.asDict() | {"model_auc": areas[0], "baseline_auc": areas[1]}],
+        [{"n_train": n_train, "n_test": n_test, "model_auc": model_auc, "baseline_auc": baseline_auc}],
         "n_train bigint, n_test bigint, model_auc double, baseline_auc double",
     )
     predictions = trials.join(cells, [*FEATURES, "split", "label"]).select(KEY, "split", "label", "probability")

@@ -39,11 +39,10 @@ def work_from_stated_types(items: DataFrame, rules: Sequence[Rule]) -> DataFrame
     )
 
 
-def result_records(corpus: Corpus, work: DataFrame, is_small: bool = False) -> DataFrame:
+def result_records(corpus: Corpus, work: DataFrame) -> DataFrame:
     """One record per key that has a document, carrying the ``timestamp`` of its work item.
 
-    A rule that finds a document but nothing to count leaves an entry without a score. If the work
-    ``is_small`` it is broadcast, and documents outside it are dropped as they are read.
+    A rule that finds a document but nothing to count leaves an entry without a score.
     """
     routed = work.where("size(rule_names) > 0").select(KEY, "trial_year", "timestamp", "doc_type", "rule_names")
     entry = f"""
@@ -57,7 +56,7 @@ def result_records(corpus: Corpus, work: DataFrame, is_small: bool = False) -> D
             nullif(possible, 0) AS possible)
     """
     bundled = (
-        score_work(corpus, F.broadcast(routed) if is_small else routed)
+        score_work(corpus, routed)
         .groupBy(KEY, "trial_year", "timestamp", "doc_type")
         .agg(F.expr(f"sort_array(collect_list({entry})) AS rule_results"))
         .withColumn("compressed_input", F.lit(None).cast("binary"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldgauge.frames import union_all
 from fieldgauge.functions import keys
 from fieldgauge.functions.keys import KEY
+from fieldgauge.functions.labels import tidy
 from fieldgauge.functions.sql_text import array_of, literal
 from fieldgauge.scoring.rules import Rule
 
@@ -120,3 +121,24 @@ def coverage(catalog: DataFrame, document_keys: DataFrame, records: DataFrame) -
              ELSE 'covered' END
     """
     return counts.withColumn("state", F.expr(state))
+
+
+def unrouted(items: DataFrame, catalog: DataFrame, codes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The items that no rule takes, with the ``reason``.
+
+    For a key that the catalog lacks, ``known_as`` is its spelling in upper case and without padding,
+    if the catalog has that.
+    """
+    stranded = with_catalog_entry(items, catalog, codes).where(F.size(routed_rules(rules)) == 0)
+    known = catalog.selectExpr(f"{KEY} AS known_as").distinct()
+    tidied = F.when(F.col("n_catalog_rows") == 0, tidy(F.col(KEY)))
+    reason = (
+        F.when(F.col("known_as").isNotNull(), "misspelt")
+        .when(F.col("n_catalog_rows") == 0, "not_in_catalog")
+        .when(F.col("doc_type").isNull(), "unknown_type")
+        .when(F.col("doc_type").isin([rule.doc_type for rule in rules]), "wrong_length")
+        .otherwise("type_without_rule")
+    )
+    return stranded.join(known, tidied == F.col("known_as"), "left").select(
+        *items.columns, "doc_type", reason.alias("reason"), "known_as"
+    )

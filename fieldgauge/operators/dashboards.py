@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.functions import keys
 from fieldgauge.functions.keys import KEY
-from fieldgauge.functions.labels import SEPARATOR, site_name
+from fieldgauge.functions.labels import SEPARATOR, tidy
 from fieldgauge.scoring.rules import TD_STATUS_0, TD_STATUS_1
 from fieldgauge.session import checkpoint
 
@@ -105,7 +105,7 @@ def responsible_sites(plans: DataFrame) -> DataFrame:
     """The distinct sites that the documents of each key and root name."""
     return (
         plans.selectExpr(f"tptIdKey AS {KEY}", "root", "explode(trialResponsibles.siteName) AS site")
-        .withColumn("site", site_name(F.col("site")))
+        .withColumn("site", tidy(F.col("site")))
         .where("site != ''")
         .distinct()
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import checkpoint_with
 from fieldgauge.functions.batches import local_components
 from fieldgauge.session import checkpoint
 
@@ -19,11 +18,9 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """
     parents = links.selectExpr("ancestor AS node").distinct()
     direct = links.withColumn("hops", F.lit(1))
-    paths, longest = checkpoint_with(direct.join(parents, "node", "left_semi"), F.max("hops"))
-    reach = 1
-    while longest == reach:
-        paths, longest = checkpoint_with(_extended(paths, paths.where(F.col("hops") == reach), paths), F.max("hops"))
-        reach *= 2
+    paths, reach = checkpoint(direct.join(parents, "node", "left_semi")), 1
+    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+        paths, reach = checkpoint(_extended(paths, longest, paths)), 2 * reach
     return _extended(direct, direct, paths)
 
 
@@ -45,8 +42,8 @@ def components(links: DataFrame) -> DataFrame:
     graph. Rebalancing bounds a task's share, also around a node with very many edges.
     """
     edges = links.selectExpr("node AS a", "ancestor AS b")
-    merges, n_edges = [], None
-    while n_edges != 0:
+    merges = []
+    while not merges or not edges.isEmpty():
         seed = len(merges)
         merged = checkpoint(
             edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
@@ -63,7 +60,7 @@ def components(links: DataFrame) -> DataFrame:
             .where("x != y")
             .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
         )
-        edges, n_edges = checkpoint_with(between_groups.distinct(), F.count("*"))
+        edges = checkpoint(between_groups.distinct())
 
     labels = merges.pop()
     for merged in reversed(merges):

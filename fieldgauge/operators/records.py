@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import checkpoint_and_measure, with_costly_column
+from fieldgauge.frames import Measured, with_costly_column
 from fieldgauge.functions.compression import deflate, inflate
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
@@ -67,11 +67,11 @@ def leading_summaries(records: DataFrame, n_records: int) -> DataFrame:
 
 def look_up(records: DataFrame, keys: DataFrame, n_records: int = 1) -> DataFrame:
     """The entries of the leading records of ``keys``, with compressed inputs restored."""
-    wanted, is_small = checkpoint_and_measure(keys.select(KEY).distinct())
-    if is_small:
-        found = leading(records.join(F.broadcast(wanted), KEY, "left_semi"), n_records)
+    wanted = Measured(keys.select(KEY).distinct())
+    if wanted.is_small:
+        found = leading(records.join(wanted.for_join(), KEY), n_records)
     else:
-        found = leading(records, n_records).join(wanted, KEY)
+        found = leading(records, n_records).join(wanted.for_join(), KEY)
     return entries_with_inputs(found)
 
 

@@ -22,7 +22,7 @@ def response_triage(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or scratch_dir(spark, "triage")
     tables = Tables(spark, data_dir)
-    judged = responses.triage(tables.service_calls(), tables.rules())
+    judged = responses.triage(tables.service_calls(to_parse=True), tables.rules())
     written = _write_sorted_out(judged, "verdict = 'usable'", f"{output_dir}/responses")
     return written.select(*CALL, "verdict", "n_documents", "body_bytes")
 
@@ -30,20 +30,20 @@ def response_triage(spark: SparkSession, data_dir: str, output_dir: str | None =
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that the document service sends although no selection asks for them."""
     tables = Tables(spark, data_dir)
-    return responses.schema_drift(tables.service_calls(), tables.rules())
+    return responses.schema_drift(tables.service_calls(to_parse=True), tables.rules())
 
 
 def fetch_to_fetch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch was needless, and which paths were completed or emptied since the one before."""
     tables = Tables(spark, data_dir)
-    return responses.fetch_changes(tables.service_calls(), tables.rules())
+    return responses.fetch_changes(tables.service_calls(to_parse=True), tables.rules())
 
 
 def score_raw_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scores straight from the raw responses, beside the outside scorer's. Quarantines unusable ones."""
     output_dir = output_dir or scratch_dir(spark, "raw-scores")
     tables = Tables(spark, data_dir)
-    scored = outside_scorer.score_responses(tables.service_calls(), tables.weighted_rules())
+    scored = outside_scorer.score_responses(tables.service_calls(to_parse=True), tables.weighted_rules())
     written = _write_sorted_out(scored, "verdict = 'usable'", f"{output_dir}/response_scores")
     return written.where("state = 'usable'").drop("state", "verdict", "rejected_body")
 
@@ -51,7 +51,7 @@ def score_raw_responses(spark: SparkSession, data_dir: str, output_dir: str | No
 def scorer_reply_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The outside scorer's replies as typed results. Quarantines the others with their raw body."""
     output_dir = output_dir or scratch_dir(spark, "replies")
-    parsed = outside_scorer.replies(Tables(spark, data_dir).service_calls())
+    parsed = outside_scorer.replies(Tables(spark, data_dir).service_calls(to_parse=True))
     return _write_sorted_out(parsed, "ok", f"{output_dir}/replies").select(
         *CALL, "ok", "version", "score", F.array_join("missing_fields", SEPARATOR).alias("missing_fields")
     )
@@ -117,7 +117,7 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _paired(tables: Tables, keep_input: bool = False) -> DataFrame:
-    return ledger.paired_calls(tables.service_calls(), tables.rules(), keep_input)
+    return ledger.paired_calls(tables.service_calls(to_parse=True), tables.rules(), keep_input)
 
 
 def _write_sorted_out(rows: DataFrame, is_usable: str, path: str) -> DataFrame:

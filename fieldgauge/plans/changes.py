@@ -25,6 +25,13 @@ def work_items(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return write_table(routed.orderBy(KEY), f"{output_dir}/work_items")
 
 
+def unrouted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changed keys that no run will ever score, why not, and the catalog key that was probably meant."""
+    tables = Tables(spark, data_dir)
+    items = changes.changes_per_key(tables.change_log())
+    return catalog.unrouted(items, tables.catalog(), tables.codes(), tables.rules())
+
+
 def catalog_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog with its codes and keys spelled out, and whether each row can be routed."""
     tables = Tables(spark, data_dir)

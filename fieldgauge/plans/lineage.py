@@ -12,6 +12,12 @@ from fieldgauge.sources.tables import Tables
 DEFAULT_COHORT = lineage.Cohort(suffix="ADR", year=2022)
 
 
+def cohort_parents(spark: SparkSession, data_dir: str, cohort: lineage.Cohort = DEFAULT_COHORT) -> DataFrame:
+    """The trial descriptions of a cohort with their status, to check its criteria before a backfill."""
+    tables = Tables(spark, data_dir)
+    return lineage.cohort_members(tables.catalog(), tables.codes(), cohort)
+
+
 def cohort_child_trials(spark: SparkSession, data_dir: str, cohort: lineage.Cohort = DEFAULT_COHORT) -> DataFrame:
     """The trials under a cohort of trial descriptions chosen by key suffix, year and status."""
     tables = Tables(spark, data_dir)

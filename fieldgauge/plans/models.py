@@ -15,7 +15,7 @@ from fieldgauge.sources.tables import Tables
 
 def learn_scorer_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that the outside scorer takes off for each missing field, learnt from its replies."""
-    return scorer_weights.learn_points(outside_scorer.replies(Tables(spark, data_dir).service_calls()))
+    return scorer_weights.learn_points(outside_scorer.replies(Tables(spark, data_dir).service_calls(to_parse=True)))
 
 
 def predict_incomplete_trials(

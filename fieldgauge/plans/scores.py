@@ -49,8 +49,7 @@ def score_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waiver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores that depend on exception codes, and what they would be without them."""
-    tables = Tables(spark, data_dir)
-    return breakdowns.waiver_effects(tables.corpus())
+    return breakdowns.waiver_effects(Tables(spark, data_dir).corpus())
 
 
 def gap_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +67,12 @@ def weights_version_impact(
     return breakdowns.version_impact(tables.corpus(present), proposed)
 
 
+def selected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as each of its rules sees it: exactly the selected members, as JSON."""
+    tables = Tables(spark, data_dir)
+    return scorer.rule_views(tables.corpus(tables.rules()))
+
+
 def scoring_requests(
     spark: SparkSession,
     data_dir: str,

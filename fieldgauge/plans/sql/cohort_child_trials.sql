@@ -1,7 +1,4 @@
--- uses: catalog_rows
-SELECT DISTINCT child.type_text AS doc_type, link.td_key AS parent_td, child.tpt_id_key, child.status
-FROM catalog_rows parent
-JOIN td_reference link ON link.td_key = parent.tpt_id_key
-JOIN catalog_rows child ON child.field_testing_id = link.field_testing_id
-WHERE parent.field_testing_type = '1' AND child.field_testing_type = '3'
-  AND parent.tpt_id_key[10:] = 'ADR' AND parent.field_year = '2022' AND parent.status_code IN ('0', '1')
+-- uses: cohort_parents
+SELECT DISTINCT type_text AS doc_type, td_key AS parent_td, tpt_id_key, status
+FROM catalog_rows JOIN td_reference USING (field_testing_id)
+WHERE field_testing_type = '3' AND td_key IN (SELECT tpt_id_key FROM cohort_parents)

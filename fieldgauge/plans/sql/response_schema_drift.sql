@@ -1,16 +1,17 @@
 -- uses: fetches
-WITH expected AS (
+WITH RECURSIVE expected AS (
     SELECT DISTINCT rule_name, array_to_string(names[:unnest(generate_series(1, len(names)))], '.') AS path
     FROM (SELECT rule_name, string_split(unnest(selection), '.') AS names FROM rule_registry)
 ), members AS (
-    SELECT DISTINCT run_id, tpt_id_key, rule_name, started_at,
-           f.root || regexp_replace(t.fullkey[2:], '\[\d+\]', '', 'g') AS path,
-           f.root || regexp_replace(t.path[2:], '\[\d+\]', '', 'g') AS parent
-    FROM (SELECT * FROM fetches WHERE verdict = 'usable') f, json_tree(documents) t
+    SELECT run_id, tpt_id_key, rule_name, started_at, root AS path, documents AS value
+    FROM fetches
+    WHERE verdict = 'usable'
+    UNION ALL
+    SELECT run_id, tpt_id_key, rule_name, started_at, concat(path, '.' || unnest(json_keys(value))),
+           unnest(json_extract(value, '$.*') || json_extract(value, '$[*]'))
+    FROM members SEMI JOIN expected USING (rule_name, path)
 )
-SELECT m.rule_name, m.path, count(*) AS n_calls, count(DISTINCT tpt_id_key) AS n_keys,
+SELECT rule_name, path, count(DISTINCT (run_id, tpt_id_key)) AS n_calls, count(DISTINCT tpt_id_key) AS n_keys,
        min(started_at) AS first_seen, max(started_at) AS last_seen
-FROM members m
-SEMI JOIN expected above ON above.rule_name = m.rule_name AND above.path = m.parent
-ANTI JOIN expected here ON here.rule_name = m.rule_name AND here.path = m.path
+FROM members ANTI JOIN expected USING (rule_name, path)
 GROUP BY ALL

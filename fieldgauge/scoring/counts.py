@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import union_all
+from fieldgauge.frames import union_all, with_costly_column
 from fieldgauge.functions.sql_text import array_of
 from fieldgauge.scoring.corpus import Corpus, join_profiles, join_rule_data, per_rule
 from fieldgauge.scoring.nested import Term, count_true
@@ -43,8 +43,10 @@ class _Counters:
             for table, terms in zip(self._corpus.tables, self._conditions)
         )
         width = max(1, *map(len, self._conditions))
-        sums = array_of(f"sum(get(counts, {position}))" for position in range(width))
-        return vectors.groupBy(self._corpus.key, "root").agg(F.expr(sums).alias("counts"))
+        names = [f"sum_{position}" for position in range(width)]
+        sums = [F.expr(f"sum(get(counts, {position})) AS {name}") for position, name in enumerate(names)]
+        wide = vectors.groupBy(self._corpus.key, "root").agg(*sums)
+        return with_costly_column(wide, "counts", F.expr(array_of(names))).select(self._corpus.key, "root", "counts")
 
 
 def path_presence(corpus: Corpus) -> DataFrame:

@@ -98,17 +98,19 @@ def score_work(corpus: Corpus, work: DataFrame) -> DataFrame:
     return weigh(pooled, rules, corpus.conventions).drop("marks")
 
 
-def rule_inputs(corpus: Corpus) -> DataFrame:
-    """Per key and rule, ``n_documents`` and the ``input`` text ``{ROOT: [selected documents]}``."""
-    documents = union_all(
+def rule_views(corpus: Corpus) -> DataFrame:
+    """One row per document and rule of its root, with the rule's selection of the ``document`` as JSON."""
+    views = union_all(
         table.frame.select(corpus.document_key(), "root", F.expr(f"inline({_views(table)})"))
         for table in corpus.tables
     )
-    return (
-        documents.where("document IS NOT NULL")
-        .groupBy(corpus.key, "root", "rule_name")
-        .agg(F.count("*").alias("n_documents"), _pooled_input())
-    )
+    return views.where("document IS NOT NULL")
+
+
+def rule_inputs(corpus: Corpus) -> DataFrame:
+    """Per key and rule, ``n_documents`` and the ``input`` text ``{ROOT: [selected documents]}``."""
+    pooled = rule_views(corpus).groupBy(corpus.key, "root", "rule_name")
+    return pooled.agg(F.count("*").alias("n_documents"), _pooled_input())
 
 
 def _views(table: DocumentTable) -> str:

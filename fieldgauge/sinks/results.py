@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import Measured
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import record_time
@@ -39,6 +40,11 @@ class ResultStore:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def inside(cls, spark: SparkSession, output_dir: str) -> ResultStore:
+        """The store of the jobs that write to ``output_dir``."""
+        return cls(spark, f"{output_dir}/results")
+
     def put(self, run_id: str, new_records: DataFrame) -> DataFrame:
         """Store a run's records and return them as read back. Files are sorted by key, for lookups."""
         return write_table(new_records.sortWithinPartitions(KEY), f"{self.path}/run_id={run_id}")
@@ -87,7 +93,8 @@ class CurrentResults:
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
         """Upsert the records that are newer than the table's, and return the id of the batch."""
         batch_id = self.table.next_batch_id() if batch_id is None else batch_id
-        standing = self.table.read(before=batch_id).selectExpr(
+        keys = Measured(batch.select(KEY).distinct())
+        standing = self.table.look_up(keys, KEY, before=batch_id).selectExpr(
             f"{KEY} AS old_key",
             "trial_year AS old_year",
             "struct(timestamp, arrays_zip(rule_results.rule_name, rule_results.score) AS entries) AS replaced",

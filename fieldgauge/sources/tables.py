@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldgauge.frames import spread
+from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import as_utc
 from fieldgauge.scoring.corpus import Corpus, DocumentTable
 from fieldgauge.scoring.rules import Rule, RuleError, load_rules, with_weights
@@ -59,11 +61,15 @@ class Tables:
     def poll_runs(self) -> DataFrame:
         return self.read("poll_runs", schemas.POLL_RUNS)
 
-    def service_calls(self) -> DataFrame:
-        return self.read("service_calls", schemas.SERVICE_CALLS)
+    def service_calls(self, to_parse: bool = False) -> DataFrame:
+        """The call log; if its bodies are ``to_parse``, it is spread over the cores."""
+        calls = self.read("service_calls", schemas.SERVICE_CALLS)
+        return spread(calls, "run_id", KEY) if to_parse else calls
 
-    def stored_results(self) -> DataFrame:
-        return self.read("stored_results", schemas.STORED_RESULTS)
+    def stored_results(self, to_parse: bool = False) -> DataFrame:
+        """The records of earlier runs; if their inputs are ``to_parse``, they are spread over the cores."""
+        records = self.read("stored_results", schemas.STORED_RESULTS)
+        return spread(records, KEY, "timestamp") if to_parse else records
 
     def plan_documents(self, paths: Sequence[str] | None = None) -> DataFrame:
         """Trial descriptions and protocols with their ``root``; of their members only ``paths``, if given."""
@@ -95,7 +101,8 @@ class Tables:
             own = [rule for rule in rules if rule.root in roots]
             if own:
                 documents = read([*FIELD_TRIALS.paths, *(path for rule in own for path in rule.selection)])
-                tables.append(DocumentTable(documents.where(F.col("root").isin(sorted({r.root for r in own}))), own))
+                wanted = documents.where(F.col("root").isin(sorted({rule.root for rule in own})))
+                tables.append(DocumentTable(spread(wanted, FIELD_TRIALS.key_member), own))
         return Corpus(tables)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import checkpoint_and_measure
+from fieldgauge.frames import Measured
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import record_stamp
 from fieldgauge.operators import assessment, changes
@@ -36,7 +36,7 @@ class LiveScoring(StreamJob):
     def __init__(self, tables: Tables, output_dir: str) -> None:
         super().__init__(tables.spark, output_dir)
         self.tables = tables
-        self.store = ResultStore(self.spark, f"{output_dir}/results")
+        self.store = ResultStore.inside(self.spark, output_dir)
         self.outcomes = UpsertTable(self.spark, f"{output_dir}/outcomes", _OUTCOMES, [KEY])
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -47,25 +47,29 @@ class LiveScoring(StreamJob):
         if batch_id < self.outcomes.next_batch_id():
             return
         rejected = batch.withColumn("reason", changes.defect()).where("reason IS NOT NULL")
-        judged, _ = side_by_side(
+        latest, _ = side_by_side(
             self.spark,
             lambda: self._score(changes.valid(batch), batch_id),
             lambda: write_table(rejected, f"{self.output_dir}/quarantine/batch_id={batch_id}"),
         )
-        earlier = self.outcomes.read(before=batch_id).selectExpr(KEY, "last_change AS earlier_change")
-        merged = judged.join(earlier, KEY, "left").withColumn("last_change", F.greatest("last_change", "earlier_change"))
-        self.outcomes.upsert(batch_id, merged.drop("earlier_change", "compressed"))
+        # Written last, so a batch found here needs nothing more.
+        self.outcomes.upsert(batch_id, latest)
 
     def result(self) -> DataFrame:
         return assessment.outcome_rows(self.outcomes.read().drop("batch_id"))
 
     def _score(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the records of the batch's keys and return their outcomes."""
         keys = batch.groupBy(KEY).agg(
             F.max("create_date").alias("last_change"), record_stamp(F.max("seen_at")).alias("timestamp")
         )
         corpus = self.tables.corpus()
-        work, is_small = checkpoint_and_measure(
-            assessment.work_from_catalog(keys, self.tables.catalog(), self.tables.codes(), corpus.rules)
+        work = Measured(assessment.work_from_catalog(keys, self.tables.catalog(), self.tables.codes(), corpus.rules))
+        stored = self.store.put(f"batch-{batch_id:010d}", assessment.result_records(corpus, work.for_join()))
+        earlier = self.outcomes.look_up(work, KEY, before=batch_id).selectExpr(KEY, "last_change AS earlier_change")
+        return (
+            assessment.key_accounts(work.frame, stored)
+            .join(earlier, KEY, "left")
+            .withColumn("last_change", F.greatest("last_change", "earlier_change"))
+            .drop("earlier_change", "compressed")
         )
-        stored = self.store.put(f"batch-{batch_id:010d}", assessment.result_records(corpus, work, is_small))
-        return assessment.key_accounts(work, stored)
