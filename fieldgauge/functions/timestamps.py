@@ -32,19 +32,20 @@ def time_slice(moment: Column | str, width: timedelta) -> Column:
     return instant - F.pmod(instant, F.lit(micros(width)))
 
 
-def utc_clock(moment: Column | str) -> Column:
-    """What a UTC clock shows at ``moment``, as a timestamp without time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+def utc_date(moment: Column | str) -> Column:
+    day = timedelta(days=1)
+    return F.date_from_unix_date((time_slice(moment, day) / micros(day)).cast("int"))
 
 
-def utc_date(moment: Column | str) -> Column:
-    return utc_clock(moment).cast("date")
+def utc_text(moment: Column | str, pattern: str) -> Column:
+    """Format in UTC. Unlike ``date_format``, the CSV formatter can be given a time zone."""
+    return F.to_csv(F.struct(moment), {"timestampFormat": pattern, "timeZone": "UTC"})
 
 
 def record_stamp(moment: Column | str) -> Column:
     """The stamp of a new result record: half up to milliseconds, always with three digits."""
     nearest = shifted(moment, timedelta(microseconds=500))
-    return F.date_format(utc_clock(nearest), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return utc_text(nearest, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
 def record_time(stamp: Column | str = "timestamp") -> Column:
@@ -59,4 +60,4 @@ def record_time(stamp: Column | str = "timestamp") -> Column:
 
 def run_folder(started_at: Column | str) -> Column:
     """The name of the folder that holds a run's audit lists."""
-    return F.date_format(utc_clock(started_at), "'run_'MMddyyyy_HHmmss")
+    return utc_text(started_at, "'run_'MMddyyyy_HHmmss")

@@ -110,11 +110,11 @@ class Run:
         corpus = self.tables.corpus(rules)
         items = Measured(work.withColumn("timestamp", record_stamp(F.lit(run_time))))
         stored = self.store.put(run_id, assessment.result_records(corpus, items.for_join()))
-        judged, n_keys = checkpoint(assessment.key_accounts(items.frame, stored)), items.n_rows
+        judged = checkpoint(assessment.key_accounts(items.frame, stored).withColumn("run_id", F.lit(run_id)))
 
         # Keys are scored together, so each is charged an equal share of the time.
         seconds = time.monotonic() - began
-        timed = judged.withColumns({"run_id": F.lit(run_id), "micros": F.lit(int(seconds * 1e6 / max(n_keys, 1)))})
+        timed = judged.withColumn("micros", F.lit(int(seconds * 1e6 / max(items.n_rows, 1))))
         run = literal_frame(
             spark,
             [{"run_id": run_id, "started_at": run_time, "seconds": seconds}],
@@ -132,5 +132,5 @@ class Run:
         if with_alerts:
             reports.append(lambda: write("alerts", accounts.alerts(timed)))
         outcomes, *_ = side_by_side(spark, *reports)
-        logger.info("run %s worked on %d keys in %.1f s", run_id, n_keys, time.monotonic() - began)
+        logger.info("run %s worked on %d keys in %.1f s", run_id, items.n_rows, time.monotonic() - began)
         return outcomes

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from fieldgauge.frames import literal_frame
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back."""
@@ -16,6 +18,11 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, which is empty until its first write."""
+    return spark.read.schema(schema).parquet(path) if matching_paths(spark, path) else literal_frame(spark, [], schema)
+
+
 def write_by_run(frame: DataFrame, path: str, order: Sequence[str]) -> None:
     """Replace the runs that ``frame`` holds, and no others, in a table partitioned by ``run_id``."""
     replacing_partitions(in_order(frame, ["run_id", *order], all_cores=True), ["run_id"]).parquet(path)

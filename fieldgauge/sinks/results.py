@@ -12,7 +12,7 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import record_time
 from fieldgauge.operators import records
-from fieldgauge.sinks.files import write_table
+from fieldgauge.sinks.files import read_table, write_table
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources.schemas import STORED_RESULTS
 
@@ -56,7 +56,7 @@ class ResultStore:
 
     def history(self) -> DataFrame:
         """All records. One replaces an earlier run's record of the same key and record time."""
-        rows = self.spark.read.schema(f"{RECORD}, run_id string").parquet(self.path)
+        rows = read_table(self.spark, self.path, f"{RECORD}, run_id string")
         age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(F.desc("run_id")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 

@@ -11,7 +11,7 @@ from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import micros, micros_between, shifted, time_slice
 from fieldgauge.operators import changes
-from fieldgauge.sinks.files import write_table
+from fieldgauge.sinks.files import read_table, write_table
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources import schemas
 from fieldgauge.streaming.job import StreamJob, time_span
@@ -63,7 +63,7 @@ class CleanChanges(StreamJob):
 
     def _rows(self, state: str) -> DataFrame:
         schema = f"{self.source_schema}, reason string, batch_id bigint, state string"
-        rows = self.spark.read.schema(schema).parquet(f"{self.output_dir}/changes")
+        rows = read_table(self.spark, f"{self.output_dir}/changes", schema)
         return rows.where(F.col("state") == state).drop("state")
 
 

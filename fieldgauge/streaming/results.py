@@ -92,6 +92,9 @@ class RegressionAlerts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id < self.alerts.next_batch_id():
+            # The table skips a replayed batch, but Spark saves its state only if every row is read.
+            batch.write.format("noop").mode("append").save()
         self.alerts.upsert(batch_id, batch.withColumn("removed", F.col("points_lost") < self.min_loss))
 
     def result(self) -> DataFrame:

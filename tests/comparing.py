@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,12 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row.values()) for row in dicts(frame.selectExpr(*columns) if columns else frame))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
@@ -36,10 +44,12 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(wanted)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> int:
+    """The frame equals the statement's result; returns the number of rows."""
     expected = run_sql(data_dir, statement)
     assert frame.columns == expected.column_names
     assert_rows(frame, (tuple(row.values()) for row in expected.to_pylist()))
+    return expected.num_rows
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

@@ -2,11 +2,14 @@
 
 import os
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from fieldgauge.session import build_session
 from fieldgauge.sources.tables import Tables
+from tests.builders import write_tables
+from tests.odd_tables import configuration, odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +38,39 @@ def data_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def tables(spark, data_dir) -> Tables:
     return Tables(spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def odd(spark) -> dict[str, list]:
+    return odd_rows()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, odd_dir) -> Tables:
+    return Tables(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Codes, rules and weights, but no data."""
+    return write_tables(tmp_path_factory.mktemp("empty"), **configuration(Random(0)))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
