@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,7 +92,12 @@ def _parser() -> ArgumentParser:
 
     _add_bounds(add("extract", _extract))
     add("merge-results", _merge_results).add_argument("batch", help="Parquet file or folder of result records")
-    add("load-weights", _load_weights).add_argument("files", help="folder of version=<name> folders of CSV files")
+    add("load-weights", _load_weights).add_argument("files", help="a <version>.csv file, or a folder of them")
+    add("load-mappings", _load_mappings).add_argument("files", nargs="+", metavar="RULE=FILE")
+
+    fetch = add("fetch", _fetch)
+    fetch.add_argument("csv", help="headed CSV file of keys and their doc_type")
+    fetch.add_argument("transport", type=resolve_name, help="module:function that calls the service")
     return parser
 
 
@@ -160,7 +166,7 @@ def _stream(tables: Tables, options: Namespace) -> DataFrame:
 def _lookup(tables: Tables, options: Namespace) -> DataFrame:
     """Show the leading records that runs have stored for some keys."""
     keys = literal_frame(tables.spark, [{KEY: key} for key in options.keys], f"{KEY} string")
-    return records.look_up(ResultStore.inside(tables.spark, options.output).history(), keys, options.records)
+    return records.look_up(ResultStore(tables.spark, options.output).history(), keys, options.records)
 
 
 def _extract(tables: Tables, options: Namespace) -> DataFrame:
@@ -178,3 +184,14 @@ def _merge_results(tables: Tables, options: Namespace) -> DataFrame:
 def _load_weights(tables: Tables, options: Namespace) -> DataFrame:
     """Validate weights files and load them into a table."""
     return loads.load_weights(tables.spark, options.files, options.output)
+
+
+def _load_mappings(tables: Tables, options: Namespace) -> DataFrame:
+    """Validate mapping files and write a rule registry that uses them."""
+    return loads.load_mappings(tables, dict(pair.split("=", 1) for pair in options.files), options.output)
+
+
+def _fetch(tables: Tables, options: Namespace) -> DataFrame:
+    """Fetch the documents of a list of keys from the document service."""
+    items = read_key_list(tables.spark, options.csv, [KEY, "doc_type"])
+    return loads.fetch_items(tables, items, options.transport, options.output).groupBy("outcome").count()

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldgauge.session import checkpoint
-
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null."""
@@ -37,25 +33,12 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
     """Share a freshly read table out by ``keys`` if it has too few splits to occupy half the cores.
 
     Nested and JSON data compress so well that one split can be a lot of work. A large table has
-    enough splits and is not shuffled.
+    enough splits and is not shuffled. If ``frame`` is more than a scan, pass the ``scan`` it stems from.
     """
     n_cores = frame.sparkSession.sparkContext.defaultParallelism
-    n_splits = frame.select().rdd.getNumPartitions()
+    n_splits = (frame if scan is None else scan).select().rdd.getNumPartitions()
     return frame.repartition(n_cores, *keys) if 2 * n_splits < n_cores else frame
-
-
-class Measured:
-    """A frame that has been checkpointed, with its measured size."""
-
-    def __init__(self, frame: DataFrame) -> None:
-        self.frame = checkpoint(frame)
-        self.n_rows, n_bytes = self.frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
-        self.is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
-
-    def for_join(self) -> DataFrame:
-        """The frame, to be broadcast if it is small and shuffled if not."""
-        return F.broadcast(self.frame) if self.is_small else self.frame.hint("merge")

@@ -3,6 +3,7 @@
 A run is identified by its kind and its run time. It writes into ``output_dir``::
 
     results/run_id=<id>     one record per key that has a document
+    inputs/run_id=<id>      only if a key has too many documents for its record: these documents
     outcomes/run_id=<id>    one row per key and rule; this is what a run returns
     summaries/run_id=<id>   one row of counts
     alerts/run_id=<id>      messages, from scheduled runs only
@@ -22,10 +23,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import Measured, literal_frame
+from fieldgauge.frames import literal_frame
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import as_utc, record_stamp
+from fieldgauge.jobs.storing import score_and_store
+from fieldgauge.key_set import KeySet
 from fieldgauge.operators import accounts, assessment, changes, lineage, polling
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.session import checkpoint, side_by_side
@@ -48,7 +51,7 @@ class Run:
 
     @property
     def store(self) -> ResultStore:
-        return ResultStore.inside(self.tables.spark, self.output_dir)
+        return ResultStore(self.tables.spark, self.output_dir)
 
     def id_for(self, kind: str) -> str:
         """The ``run_id`` of the run that the method named ``kind`` starts. Ids sort by time."""
@@ -107,14 +110,13 @@ class Run:
         spark, began = self.tables.spark, time.monotonic()
         run_time, run_id = as_utc(self.run_time), self.id_for(kind)
 
-        corpus = self.tables.corpus(rules)
-        items = Measured(work.withColumn("timestamp", record_stamp(F.lit(run_time))))
-        stored = self.store.put(run_id, assessment.result_records(corpus, items.for_join()))
-        judged = checkpoint(assessment.key_accounts(items.frame, stored).withColumn("run_id", F.lit(run_id)))
+        items = KeySet(work.withColumn("timestamp", record_stamp(F.lit(run_time))))
+        judged = score_and_store(self.tables, rules, items, self.store, run_id)
+        judged = checkpoint(judged.withColumn("run_id", F.lit(run_id)))
 
         # Keys are scored together, so each is charged an equal share of the time.
         seconds = time.monotonic() - began
-        timed = judged.withColumn("micros", F.lit(int(seconds * 1e6 / max(items.n_rows, 1))))
+        timed = judged.withColumn("micros", F.lit(int(seconds * 1e6 / max(items.n_keys, 1))))
         run = literal_frame(
             spark,
             [{"run_id": run_id, "started_at": run_time, "seconds": seconds}],
@@ -132,5 +134,5 @@ class Run:
         if with_alerts:
             reports.append(lambda: write("alerts", accounts.alerts(timed)))
         outcomes, *_ = side_by_side(spark, *reports)
-        logger.info("run %s worked on %d keys in %.1f s", run_id, items.n_rows, time.monotonic() - began)
+        logger.info("run %s worked on %d keys in %.1f s", run_id, items.n_keys, time.monotonic() - began)
         return outcomes

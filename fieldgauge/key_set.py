@@ -1,0 +1,42 @@
+"""A set of keys of measured size, so that joins against large tables can take the cheapest safe form."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldgauge.functions.keys import KEY
+from fieldgauge.session import checkpoint
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_LISTED_KEYS = 100
+
+
+class KeySet:
+    """A checkpointed ``frame`` with one row per key, and any other columns."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        self.frame = checkpoint(frame)
+        self.n_keys, n_bytes = self.frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+        self._is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+    def for_join(self) -> DataFrame:
+        """The frame, to be broadcast if it is small and shuffled if not."""
+        return F.broadcast(self.frame) if self._is_small else self.frame.hint("merge")
+
+    def prefilter(self, table: DataFrame, column: str = KEY) -> DataFrame:
+        """Drop the rows of other keys if that takes no shuffle; otherwise leave it to a later join.
+
+        A handful of keys becomes a filter that lets the Parquet reader skip row groups.
+        """
+        if not self._is_small:
+            return table
+        if self.n_keys <= MAX_LISTED_KEYS:
+            return table.where(F.col(column).isin(self._listed))
+        return table.join(self.for_join().select(F.col(KEY).alias(column)), column, "left_semi")
+
+    @cached_property
+    def _listed(self) -> list[str]:
+        return [key for (key,) in self.frame.select(KEY).dropna().collect()]

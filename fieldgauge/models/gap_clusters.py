@@ -48,7 +48,8 @@ def cluster(scores: DataFrame, rule: Rule, n_clusters: int = 8, seed: int = 0) -
     centres = profiles.groupBy("cluster").agg(
         F.expr("sort_array(collect_list(struct(field, missing_share))) AS centre")
     )
-    distance = "aggregate(centre, 0D, (sum, c) -> sum + pow(int(array_contains(missing, c.field)) - c.missing_share, 2))"
+    offset = "int(array_contains(missing, c.field)) - c.missing_share"
+    distance = f"aggregate(centre, 0D, (sum, c) -> sum + pow({offset}, 2))"
     placed = assigned.join(F.broadcast(centres), "cluster").selectExpr(
         "missing", "size(missing) AS n_missing", "cluster", f"{distance} AS squared_distance"
     )
@@ -59,6 +60,7 @@ def _k_means(patterns: DataFrame, n_patterns: int, fields: list[str], n_clusters
     """Seeding samples by partition and row, so both are made to depend on the patterns alone."""
     n_partitions = -(-n_patterns // _PATTERNS_PER_PARTITION)
     encoder = CountVectorizerModel.from_vocabulary(fields, inputCol="missing", outputCol="features")
-    vectors = checkpoint(encoder.transform(patterns.repartition(n_partitions, "missing").sortWithinPartitions("missing")))
+    arranged = patterns.repartition(n_partitions, "missing").sortWithinPartitions("missing")
+    vectors = checkpoint(encoder.transform(arranged))
     learner = KMeans(k=n_clusters, seed=seed, weightCol="n", predictionCol="cluster", maxIter=100, initSteps=3)
     return learner.fit(vectors).transform(vectors).drop("features")

@@ -1,6 +1,7 @@
 """From work items to result records and outcomes: the steps that batch runs and the stream share.
 
 Work has one row per key, with ``doc_type``, ``trial_year`` and the ``rule_names`` it is routed to.
+Before it is scored it also gets the ``timestamp`` that its record will carry.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import SEPARATOR
 from fieldgauge.functions.sql_text import literal, switch
@@ -17,7 +19,8 @@ from fieldgauge.operators.catalog import routed_rules, short_doc_type, with_cata
 from fieldgauge.operators.records import compact
 from fieldgauge.scoring.corpus import Corpus
 from fieldgauge.scoring.rules import Rule
-from fieldgauge.scoring.scorer import score_work
+
+_RECORD_HEAD = (KEY, "trial_year", "timestamp", "doc_type")
 
 
 def work_from_catalog(keys: DataFrame, catalog: DataFrame, codes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -39,16 +42,31 @@ def work_from_stated_types(items: DataFrame, rules: Sequence[Rule]) -> DataFrame
     )
 
 
-def result_records(corpus: Corpus, work: DataFrame) -> DataFrame:
-    """One record per key that has a document, carrying the ``timestamp`` of its work item.
+def routed(work: DataFrame) -> DataFrame:
+    """The items that a rule takes, with just the columns that go into their records."""
+    return work.where("size(rule_names) > 0").select(*_RECORD_HEAD, "rule_names")
+
+
+def asked_for(rows: DataFrame, work: DataFrame) -> DataFrame:
+    """Of rows with a key and a ``rule_name``, those that ``work`` asks for, with its columns."""
+    return rows.join(work, KEY).where("array_contains(rule_names, rule_name)").drop("rule_names")
+
+
+def crowded_keys(corpus: Corpus, max_documents: int) -> DataFrame:
+    """The keys that more than ``max_documents`` documents share."""
+    keys = union_all(table.frame.select(corpus.document_key()) for table in corpus.tables)
+    return keys.groupBy(KEY).count().where(F.col("count") > max_documents).select(KEY)
+
+
+def result_records(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Bundle the rows of ``score_work`` into one record per key, compressing those that are oversize.
 
-    A rule that finds a document but nothing to count leaves an entry without a score.
+    A rule that found a document but nothing to count leaves an entry without a score.
     """
-    routed = work.where("size(rule_names) > 0").select(KEY, "trial_year", "timestamp", "doc_type", "rule_names")
     entry = f"""
         struct(
             rule_name,
-            {switch("rule_name", {rule.name: literal(rule.version) for rule in corpus.rules})} AS version,
+            {switch("rule_name", {rule.name: literal(rule.version) for rule in rules})} AS version,
             CAST(score AS decimal(7,4)) AS score,
             IF(possible > 0, missing, NULL) AS missing_fields,
             input,
@@ -56,8 +74,7 @@ def result_records(corpus: Corpus, work: DataFrame) -> DataFrame:
             nullif(possible, 0) AS possible)
     """
     bundled = (
-        score_work(corpus, routed)
-        .groupBy(KEY, "trial_year", "timestamp", "doc_type")
+        scored.groupBy(*_RECORD_HEAD)
         .agg(F.expr(f"sort_array(collect_list({entry})) AS rule_results"))
         .withColumn("compressed_input", F.lit(None).cast("binary"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import as_utc, record_time, time_slice
 from fieldgauge.operators.sequences import SLICE
+from fieldgauge.session import checkpoint
 
 # A run looks at the edits made from 18 to 11.5 hours before it, which gives late rows time to arrive.
 LOOK_BACK = timedelta(hours=18)
@@ -40,9 +41,19 @@ def changed_keys(log: DataFrame) -> DataFrame:
 
 
 def keys_of_latest_changes(log: DataFrame, n_changes: int) -> DataFrame:
-    """The keys of the ``n_changes`` most recent changes; ties go to the smaller key."""
-    latest = distinct_changes(log).orderBy(F.desc("create_date"), KEY).limit(n_changes)
-    return latest.select(KEY).distinct()
+    """The keys of the ``n_changes`` most recent changes; ties go to the smaller key.
+
+    The most recent rows nearly always hold enough distinct changes, and finding them takes no
+    shuffle. Only if copies crowd them out is the whole log made distinct first.
+    """
+
+    def latest(rows: DataFrame, n_rows: int) -> DataFrame:
+        return rows.orderBy(F.desc("create_date"), KEY).limit(n_rows)
+
+    found = checkpoint(latest(distinct_changes(latest(valid(log), 100 * n_changes)), n_changes))
+    if found.count() < n_changes:
+        found = latest(distinct_changes(log), n_changes)
+    return found.select(KEY).distinct()
 
 
 def changes_per_key(log: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import Measured, with_costly_column
+from fieldgauge.frames import with_costly_column
 from fieldgauge.functions.compression import deflate, inflate
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.sql_text import switch
 from fieldgauge.functions.timestamps import record_time
+from fieldgauge.key_set import KeySet
 from fieldgauge.scoring.raw import RawDocuments
 from fieldgauge.scoring.rules import TD_STATUS_0, TD_STATUS_1, TRIAL, Rule
 from fieldgauge.scoring.scorer import result_columns
@@ -67,12 +68,8 @@ def leading_summaries(records: DataFrame, n_records: int) -> DataFrame:
 
 def look_up(records: DataFrame, keys: DataFrame, n_records: int = 1) -> DataFrame:
     """The entries of the leading records of ``keys``, with compressed inputs restored."""
-    wanted = Measured(keys.select(KEY).distinct())
-    if wanted.is_small:
-        found = leading(records.join(wanted.for_join(), KEY), n_records)
-    else:
-        found = leading(records, n_records).join(wanted.for_join(), KEY)
-    return entries_with_inputs(found)
+    wanted = KeySet(keys.select(KEY).distinct())
+    return entries_with_inputs(leading(wanted.prefilter(records), n_records).join(wanted.for_join(), KEY))
 
 
 def entries_with_inputs(records: DataFrame) -> DataFrame:

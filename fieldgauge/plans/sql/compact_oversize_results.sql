@@ -11,5 +11,6 @@ WITH sized AS (
                  e.rule_name) = 1
 )
 SELECT tpt_id_key, "timestamp", (moved_rule IS NOT NULL)::INTEGER AS flag, moved_rule, sha256(input) AS moved_sha256,
-       bytes_before, bytes_before + coalesce(2 - strlen(input), 0) AS bytes_after, bytes_after > 409600 AS still_oversize
+       bytes_before, bytes_before + coalesce(2 - strlen(input), 0) AS bytes_after,
+       bytes_after > 409600 AS still_oversize
 FROM sized LEFT JOIN moved USING (tpt_id_key, "timestamp")

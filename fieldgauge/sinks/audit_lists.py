@@ -48,10 +48,11 @@ def read_audit_lists(spark: SparkSession, path: str, run_id_type: str = "string"
     that no task has to hold a whole list.
     """
     schema = f"{KEY} string, detail string, folder string, run_id {run_id_type}, list_name string"
-    rows = spark.read.schema(schema).options(**VERBATIM).csv(path).fillna({KEY: ""})
+    rows = spark.read.schema(schema).options(**VERBATIM).csv(path)
     in_file = Window.partitionBy(*_LIST, "file")
     numbered = (
-        rows.withColumn("file", F.input_file_name())
+        rows.withColumn("file", F.col("_metadata.file_name"))
+        .fillna({KEY: ""})
         .withColumn("place", F.row_number().over(in_file.orderBy(KEY, "detail")))
         .select(*_LIST, "file", "place", F.concat_ws(",", KEY, "detail").alias("line"))
     )

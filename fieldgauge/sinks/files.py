@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fieldgauge.frames import literal_frame
+from fieldgauge.session import matching_paths
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,10 +43,3 @@ def in_order(frame: DataFrame, order: Sequence[str], all_cores: bool = False) ->
 
 def replacing_partitions(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob, on whichever file system it names."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or ())

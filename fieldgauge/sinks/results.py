@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import Measured
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import record_time
+from fieldgauge.key_set import KeySet
 from fieldgauge.operators import records
 from fieldgauge.sinks.files import read_table, write_table
 from fieldgauge.sinks.upsert_table import UpsertTable
@@ -38,16 +38,16 @@ class ResultStore:
     """
 
     spark: SparkSession
-    path: str
-
-    @classmethod
-    def inside(cls, spark: SparkSession, output_dir: str) -> ResultStore:
-        """The store of the jobs that write to ``output_dir``."""
-        return cls(spark, f"{output_dir}/results")
+    output_dir: str
 
     def put(self, run_id: str, new_records: DataFrame) -> DataFrame:
         """Store a run's records and return them as read back. Files are sorted by key, for lookups."""
-        return write_table(new_records.sortWithinPartitions(KEY), f"{self.path}/run_id={run_id}")
+        return write_table(new_records.sortWithinPartitions(KEY), f"{self.output_dir}/results/run_id={run_id}")
+
+    def put_separate_inputs(self, run_id: str, documents: DataFrame) -> None:
+        """Store, one per row, the scored documents of keys whose entries have no ``input`` of their own."""
+        rows = documents.select(KEY, "timestamp", "rule_name", "root", "document")
+        write_table(rows, f"{self.output_dir}/inputs/run_id={run_id}")
 
     def import_records(self, stored_results: DataFrame) -> None:
         """Take over the records that an earlier system wrote."""
@@ -56,7 +56,7 @@ class ResultStore:
 
     def history(self) -> DataFrame:
         """All records. One replaces an earlier run's record of the same key and record time."""
-        rows = read_table(self.spark, self.path, f"{RECORD}, run_id string")
+        rows = read_table(self.spark, f"{self.output_dir}/results", f"{RECORD}, run_id string")
         age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(F.desc("run_id")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
@@ -93,8 +93,8 @@ class CurrentResults:
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
         """Upsert the records that are newer than the table's, and return the id of the batch."""
         batch_id = self.table.next_batch_id() if batch_id is None else batch_id
-        keys = Measured(batch.select(KEY).distinct())
-        standing = self.table.look_up(keys, KEY, before=batch_id).selectExpr(
+        keys = KeySet(batch.select(KEY).distinct())
+        standing = self.table.read(before=batch_id, only=keys.prefilter).selectExpr(
             f"{KEY} AS old_key",
             "trial_year AS old_year",
             "struct(timestamp, arrays_zip(rule_results.rule_name, rule_results.score) AS entries) AS replaced",

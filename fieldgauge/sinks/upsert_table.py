@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import Measured, literal_frame
-from fieldgauge.sinks.files import matching_paths
+from fieldgauge.frames import literal_frame
+from fieldgauge.session import matching_paths
 
 Span = tuple[int, int]
 
@@ -53,11 +53,6 @@ class UpsertTable:
         rows = self._rows(self._live(before))
         return self._latest(only(rows) if only else rows).where("NOT removed").drop("removed")
 
-    def look_up(self, keys: Measured, column: str, before: int | None = None) -> DataFrame:
-        """The rows that agree with one of ``keys`` in a key column. Few keys cost no shuffle of the table."""
-        wanted = keys.for_join().select(column)
-        return self.read(before, only=lambda rows: rows.join(wanted, column, "left_semi"))
-
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch upserted."""
         return self._rows([(batch_id, batch_id)]).where("NOT removed").drop("removed", "batch_id")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
+from fieldgauge.session import matching_paths
 
 # RFC 4180 quoting, with spaces kept, for reading and writing alike.
 VERBATIM = {"escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -28,11 +29,15 @@ def read_key_list(spark: SparkSession, path: str, columns: Sequence[str] = (KEY,
 
 
 def read_weights(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the weights files in the folders ``version=<name>`` of ``path``.
+    """The rows of the weights files at ``path``: folders ``version=<name>``, or files ``<name>.csv``.
 
     A row that cannot be used names its ``defect``; ``source`` is its text.
     """
-    rows = _read_headed(spark, path, [*WEIGHT_COLUMNS, "unparsed", "version"])
+    if matching_paths(spark, f"{path}/version=*"):
+        rows = _read_headed(spark, path, [*WEIGHT_COLUMNS, "unparsed", "version"])
+    else:
+        version = F.regexp_replace("_metadata.file_name", r"\.csv$", "")
+        rows = _read_headed(spark, path, [*WEIGHT_COLUMNS, "unparsed"]).withColumn("version", version)
     return rows.selectExpr(
         "version",
         "Field AS field",

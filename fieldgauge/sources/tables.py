@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from fieldgauge.frames import spread
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import as_utc
+from fieldgauge.key_set import KeySet
 from fieldgauge.scoring.corpus import Corpus, DocumentTable
 from fieldgauge.scoring.rules import Rule, RuleError, load_rules, with_weights
 from fieldgauge.scoring.selection import selected_type
@@ -87,23 +88,29 @@ class Tables:
     def weighted_rules(self, names: Collection[str] | None = None) -> list[Rule]:
         return with_weights(self.rules(names), self.field_weights())
 
-    def corpus(self, rules: Sequence[Rule] | None = None) -> Corpus:
+    def corpus(self, rules: Sequence[Rule] | None = None, keys: KeySet | None = None) -> Corpus:
         """The documents that ``rules`` apply to; by default all documents, with all weighted rules.
 
-        Only the tables, roots and nested members that the rules need are read.
+        Only the tables, roots and nested members that the rules need are read. If only some ``keys``
+        matter, other documents may be left out.
         """
         rules = self.weighted_rules() if rules is None else rules
         homeless = sorted(rule.name for rule in rules if rule.root not in schemas.DOCUMENT_BY_ROOT)
         if homeless:
             raise RuleError(f"no table holds the root of these rules: {homeless}")
-        tables = []
-        for read, roots in [(self.plan_documents, schemas.PLAN_ROOTS), (self.trial_documents, [schemas.TRIAL_ROOT])]:
-            own = [rule for rule in rules if rule.root in roots]
-            if own:
-                documents = read([*FIELD_TRIALS.paths, *(path for rule in own for path in rule.selection)])
-                wanted = documents.where(F.col("root").isin(sorted({rule.root for rule in own})))
-                tables.append(DocumentTable(spread(wanted, FIELD_TRIALS.key_member), own))
-        return Corpus(tables)
+        readers = {schemas.PLAN_ROOTS: self.plan_documents, (schemas.TRIAL_ROOT,): self.trial_documents}
+        shares = {read: [rule for rule in rules if rule.root in roots] for roots, read in readers.items()}
+        return Corpus([_document_table(read, own, keys) for read, own in shares.items() if own])
+
+
+def _document_table(
+    read: Callable[[Sequence[str]], DataFrame], rules: Sequence[Rule], keys: KeySet | None
+) -> DocumentTable:
+    scan = read([*FIELD_TRIALS.paths, *(path for rule in rules for path in rule.selection)])
+    wanted = scan.where(F.col("root").isin(sorted({rule.root for rule in rules})))
+    if keys:
+        wanted = keys.prefilter(wanted, FIELD_TRIALS.key_member)
+    return DocumentTable(spread(wanted, FIELD_TRIALS.key_member, scan=scan), rules)
 
 
 def _document_schema(schema: str, paths: Sequence[str] | None) -> StructType:

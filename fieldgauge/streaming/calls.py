@@ -61,10 +61,9 @@ class FetchScoreMatch(StreamJob):
             .where("has_news AND fetched_at IS NOT NULL")
         )
         in_time = F.col("sent_at").between(F.col("fetched_at"), shifted("fetched_at", self.limit))
-        scored_at = F.when(in_time, F.col("sent_at"))
-        self.matches.upsert(
-            batch_id, pairs.select(*CALL, "fetched_at", scored_at.isNotNull().alias("matched"), scored_at.alias("scored_at"))
-        )
+        timed = pairs.withColumn("scored_at", F.when(in_time, F.col("sent_at")))
+        flagged = timed.selectExpr(*CALL, "fetched_at", "scored_at IS NOT NULL AS matched", "scored_at")
+        self.matches.upsert(batch_id, flagged)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("batch_id")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import Measured
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import record_stamp
+from fieldgauge.jobs.storing import score_and_store
+from fieldgauge.key_set import KeySet
 from fieldgauge.operators import assessment, changes
 from fieldgauge.session import side_by_side
 from fieldgauge.sinks.files import write_table
@@ -36,7 +37,7 @@ class LiveScoring(StreamJob):
     def __init__(self, tables: Tables, output_dir: str) -> None:
         super().__init__(tables.spark, output_dir)
         self.tables = tables
-        self.store = ResultStore.inside(self.spark, output_dir)
+        self.store = ResultStore(self.spark, output_dir)
         self.outcomes = UpsertTable(self.spark, f"{output_dir}/outcomes", _OUTCOMES, [KEY])
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -63,12 +64,11 @@ class LiveScoring(StreamJob):
         keys = batch.groupBy(KEY).agg(
             F.max("create_date").alias("last_change"), record_stamp(F.max("seen_at")).alias("timestamp")
         )
-        corpus = self.tables.corpus()
-        work = Measured(assessment.work_from_catalog(keys, self.tables.catalog(), self.tables.codes(), corpus.rules))
-        stored = self.store.put(f"batch-{batch_id:010d}", assessment.result_records(corpus, work.for_join()))
-        earlier = self.outcomes.look_up(work, KEY, before=batch_id).selectExpr(KEY, "last_change AS earlier_change")
+        rules = self.tables.weighted_rules()
+        work = KeySet(assessment.work_from_catalog(keys, self.tables.catalog(), self.tables.codes(), rules))
+        earlier = self.outcomes.read(batch_id, only=work.prefilter).selectExpr(KEY, "last_change AS earlier_change")
         return (
-            assessment.key_accounts(work.frame, stored)
+            score_and_store(self.tables, rules, work, self.store, f"batch-{batch_id:010d}")
             .join(earlier, KEY, "left")
             .withColumn("last_change", F.greatest("last_change", "earlier_change"))
             .drop("earlier_change", "compressed")

@@ -156,8 +156,8 @@ def _calls(random: Random) -> list:
             + [{"data": {root: documents, "other": 1}} for documents in ([], [None], [{}, 7], [drifted], "")]
         )
         number = random.choice(["100", "33.33335", "1e1", "-2.5", "999.99995", '"50"', "true", "null", "0.00004"])
-        labels = random.choice([',"missing_fields":["b","a",null,"a"]', ',"missing_fields":[]', ',"missing_fields":"x"'])
-        result = f'[{{"other":3,"{name}":{{"score":{number}{labels},"version":"v1"}}}},4]'
+        labels = random.choice(['["b","a",null,"a"]', "[]", '"x"'])
+        result = f'[{{"other":3,"{name}":{{"score":{number},"missing_fields":{labels},"version":"v1"}}}},4]'
         reply = random.choice([result] * 6 + [f'[{{"{name}":{{"score":7}}}}]', result[:-1], result + "]", "[]", "{}"])
         started = at(random.randint(0, 5) / 2, microseconds=random.choice([0, 999_500]))
         for service, body, offset in [("fetch", answer, 0), ("score", reply, random.choice([-1, 0, 300, 301]))]:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fieldgauge import frames
+from fieldgauge import frames, key_set
 from fieldgauge.operators import history, records
 from fieldgauge.plans import call_log, changes, dashboards, scores, store
 from fieldgauge.scoring.rules import TD_STATUS_0
@@ -18,7 +18,7 @@ from tests.comparing import physical_plan
 def as_if_large(configure, monkeypatch):
     """Nothing is small enough to be broadcast unasked, and every table has enough splits."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"})
-    monkeypatch.setattr(tables_module, "spread", lambda frame, *keys: frame)
+    monkeypatch.setattr(tables_module, "spread", lambda frame, *keys, scan=None: frame)
 
 
 def nodes(frame) -> list[str]:
@@ -81,16 +81,23 @@ def test_bodies_are_parsed_in_one_place_and_never_shuffled(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [changes.poll_window_replay, changes.poll_run_workload, changes.change_to_fetch_latency, dashboards.site_scorecard]
+    "query",
+    [changes.poll_window_replay, changes.poll_run_workload, changes.change_to_fetch_latency, dashboards.site_scorecard],
 )
 def test_range_and_lookup_joins_are_equi_joins(spark, data_dir, query):
     assert not [node for node in nodes(query(spark, data_dir)) if re.search("Cartesian|NestedLoop", node)]
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_side_is_broadcast_only_if_it_measures_small(spark, monkeypatch, limit, join):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
-    assert join in nodes(spark.range(1000).join(frames.Measured(spark.range(100)).for_join(), "id"))
+@pytest.mark.parametrize(
+    ("n_keys", "prefilter", "join"),
+    [(3, "In(tpt_id_key", "BroadcastHashJoin"), (500, "LeftSemi", "BroadcastHashJoin"), (5000, "", "SortMergeJoin")],
+)
+def test_the_measured_size_of_a_key_set_decides_how_it_is_joined(spark, tables, monkeypatch, n_keys, prefilter, join):
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", 10_000)
+    keys = key_set.KeySet(spark.range(n_keys).selectExpr("string(id) AS tpt_id_key"))
+    narrowed = keys.prefilter(tables.stored_results())
+    assert prefilter in physical_plan(narrowed) and "Exchange" not in nodes(narrowed)
+    assert join in nodes(tables.stored_results().join(keys.for_join(), "tpt_id_key"))
 
 
 def test_only_a_table_with_few_splits_is_spread(spark):

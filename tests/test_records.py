@@ -7,7 +7,7 @@ from hashlib import sha256
 
 import pytest
 
-from fieldgauge import frames
+from fieldgauge import key_set
 from fieldgauge.operators import records
 from fieldgauge.plans import store
 from fieldgauge.scoring.corpus import Corpus
@@ -42,7 +42,7 @@ def recency(row):
 
 @pytest.mark.parametrize(("n_records", "broadcast_limit"), [(1, 10**6), (4, 10**6), (4, 0)])
 def test_lookup(spark, odd, odd_dir, stored, monkeypatch, n_records, broadcast_limit):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", broadcast_limit)
     expected = []
     for key in {key for key, _ in odd["backfill_keys"]}:
         for row in sorted((row for row in stored if row["tpt_id_key"] == key), key=recency)[-n_records:]:
@@ -64,7 +64,8 @@ def test_restoring_sets_damaged_records_aside_unchanged(spark, odd_dir, stored,
         name = min((item["rule_name"] for item in row["rule_results"] if item["input"] == "{}"), default=None)
         data = name and unzipped(row) and unzipped(row).encode()
         state = "restored" if data else "damaged" if name else "no_entry"
-        expected.append((row["tpt_id_key"], row["timestamp"], name, state, data and len(data), data and sha256(data).hexdigest()))
+        measures = (len(data), sha256(data).hexdigest()) if data else (None, None)
+        expected.append((row["tpt_id_key"], row["timestamp"], name, state, *measures))
         unusable += [] if data else [row]
     assert {row[3] for row in expected} == {"restored", "damaged", "no_entry"}
 

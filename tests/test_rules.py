@@ -2,12 +2,11 @@
 
 import pytest
 
-from fieldgauge.jobs.loads import load_weights
+from fieldgauge.jobs.loads import load_mappings, load_weights
 from fieldgauge.operators import rule_audit
 from fieldgauge.scoring import rules
 from fieldgauge.scoring.rules import FieldWeight, RuleError, load_rules, parse_mapping, with_weights
 from fieldgauge.sources import schemas
-from fieldgauge.sources.csv_files import with_mapping_files
 from fieldgauge.sources.tables import Tables
 from tests.builders import frame
 from tests.comparing import tuples
@@ -67,10 +66,24 @@ def test_weights_are_picked_by_version_status_and_region(spark):
         with_weights(loaded, frame(spark, schemas.FIELD_WEIGHTS, rows * 2))
 
 
-def test_a_mapping_can_come_from_a_file(spark, tmp_path):
-    (tmp_path / "r.json").write_text('{\n  "r.a": "From a file"\n}\n')
-    [rule] = load_rules(with_mapping_files(registry(spark), {"R": str(tmp_path / "r.json")}))
-    assert rule.mapping == {"a": "From a file"}
+def test_mappings_are_loaded_from_files_only_if_valid(spark, odd_tables, tmp_path):
+    file, output = tmp_path / "mapping.json", tmp_path / "out"
+    file.write_text("")
+    with pytest.raises(RuleError):
+        load_mappings(odd_tables, {rules.TRIAL: str(file)}, str(output))
+    assert not output.exists()
+
+    file.write_text('{\n  "fieldtrials.status": "From a file"\n}\n')
+    audit = load_mappings(odd_tables, {rules.TRIAL: str(file)}, str(output))
+    assert (rules.TRIAL, "field_not_weighted", "From a file") in tuples(audit)
+    [rule] = Tables(spark, str(output)).rules([rules.TRIAL])
+    assert rule.mapping == {"status": "From a file"}
+
+
+def test_a_weights_file_from_a_spreadsheet_is_named_by_its_version(spark, tmp_path):
+    (tmp_path / "td_1.0.csv").write_text(f"{HEADER}\r\nCrop,0,TBD,R,I,5,,crop\r\n", encoding="utf-8-sig")
+    totals = load_weights(spark, str(tmp_path / "td_1.0.csv"), str(tmp_path / "out"))
+    assert tuples(totals, "version", "total_weight", "sections") == [("td_1.0", 5, "crop")]
 
 
 def test_weights_files_are_loaded_and_bad_rows_quarantined(spark, tmp_path):
@@ -102,6 +115,7 @@ def test_a_version_with_a_doubled_field_is_refused(spark, tmp_path):
 
 
 def test_a_weights_file_with_another_header_is_refused(spark, tmp_path):
-    files = weights_files(tmp_path / "in", v1=[HEADER.replace("Trial,Indication", "Indication,Trial"), "A,0,T,I,R,5,,a"])
+    swapped = HEADER.replace("Trial,Indication", "Indication,Trial")
+    files = weights_files(tmp_path / "in", v1=[swapped, "A,0,TBD,I,R,5,,a"])
     with pytest.raises(Exception, match="header"):
         load_weights(spark, files, str(tmp_path / "out"))

@@ -8,9 +8,12 @@ from random import Random
 
 import pytest
 
-from fieldgauge import frames
+from fieldgauge import key_set
 from fieldgauge.cli import main
+from fieldgauge.jobs import storing
 from fieldgauge.jobs.runs import Run
+from fieldgauge.operators import records
+from fieldgauge.operators.changes import keys_of_latest_changes
 from fieldgauge.scoring.rules import PROTOCOL, TD_STATUS_0, TD_STATUS_1, TRIAL, RuleError
 from fieldgauge.sinks.audit_lists import LIST_NAMES
 from fieldgauge.sinks.results import ResultStore
@@ -20,7 +23,12 @@ from tests.builders import at, entry, frame, plan, record, write_tables
 from tests.comparing import dicts, tuples
 from tests.odd_tables import configuration
 
-TD, LARGE, UNWEIGHTED, ABSENT, UNKNOWN, EARLY = "IR22XAB00ADR", "IR22XAB001", "ZZ22XAB001", "IR22XAB00ADR01", "a,\"b", "X"
+TD = "IR22XAB00ADR"
+LARGE = "IR22XAB001"
+UNWEIGHTED = "ZZ22XAB001"
+ABSENT = "IR22XAB00ADR01"
+UNKNOWN = 'a,"b'
+EARLY = "X"
 
 OUTCOMES = [
     (LARGE, PROTOCOL, "scored"),
@@ -139,12 +147,33 @@ def test_a_retry_after_a_partial_write_equals_one_clean_run(spark, inputs, finis
 
 
 def test_work_too_large_to_broadcast_gives_the_same_records(inputs, finished, tmp_path, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", 0)
     run = Run(inputs, at(20), str(tmp_path))
     run.scheduled()
     assert tuples(run.store.history()) == tuples(finished.store.history())
 
 
+def test_a_key_with_very_many_documents_keeps_them_beside_its_record(spark, odd_tables, tmp_path, monkeypatch):
+    usual, split = (Run(odd_tables, at(20), str(tmp_path / name)) for name in ("usual", "split"))
+    expected = tuples(usual.scheduled())
+    monkeypatch.setattr(storing, "MAX_DOCUMENTS_PER_RECORD", 1)
+    assert tuples(split.scheduled()) == expected
+
+    def documents_in_records(run):
+        entries = tuples(records.entries_with_inputs(run.store.history()), "tpt_id_key", "rule_name", "input")
+        parsed = [(key, name, json.loads(text).popitem()[1]) for key, name, text in entries if text]
+        return [(key, name, json.dumps(document)) for key, name, documents in parsed for document in documents]
+
+    beside = tuples(table(split, "inputs"), "tpt_id_key", "rule_name", "document")
+    beside = [(key, name, json.dumps(json.loads(text))) for key, name, text in beside]
+    assert beside and sorted(documents_in_records(split) + beside) == sorted(documents_in_records(usual))
+
+
+def test_copies_do_not_crowd_other_changes_out_of_a_quick_check(spark):
+    rows = [("flood", at(9), at(9))] * 500 + [(key, at(1), at(1)) for key in "cba"]
+    assert tuples(keys_of_latest_changes(frame(spark, schemas.CHANGE_LOG, rows), 3)) == [("a",), ("b",), ("flood",)]
+
+
 def test_an_empty_window_gives_empty_outputs(inputs, tmp_path):
     run = Run(inputs, at(500), str(tmp_path))
     assert tuples(run.scheduled()) == tuples(run.store.history()) == tuples(table(run, "alerts")) == []

@@ -211,7 +211,8 @@ def test_requests_parse_back_and_are_written_per_rule(spark, odd, odd_dir, tmp_p
     parsed = []
     for row in rows:
         name, version, request = row["rule_name"], row["version"], json.loads(row["request"])
-        assert request["tests"] == [{name: {"attributeMapping": f"m/{name}", "weights": f"w/{version}", "version": version}}]
+        files = {"attributeMapping": f"m/{name}", "weights": f"w/{version}", "version": version}
+        assert request["tests"] == [{name: files}]
         [documents] = request["data"].values()
         assert len(documents) == row["n_documents"]
         parsed += [(row["tpt_id_key"], name, json.dumps(document, sort_keys=True)) for document in documents]

@@ -33,7 +33,9 @@ def rows(spark, histories):
 
 
 def test_with_previous(rows, histories):
-    expected = [(k, t, *before) for k, history in histories.items() for before, (t, _) in pairwise([(None, None), *history])]
+    expected = [
+        (key, t, *before) for key, history in histories.items() for before, (t, _) in pairwise([(None, None), *history])
+    ]
     assert_rows(with_previous(rows, ["k"], ["t"]).selectExpr("k", "t", "previous.t AS pt", "previous.s"), expected)
 
 

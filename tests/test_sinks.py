@@ -65,7 +65,8 @@ def test_merging_keeps_the_latest_record_and_survives_a_stop(spark, tmp_path):
     assert tuples(current.read()) == before
 
     report = current.merge_report(current.merge(news))
-    assert tuples(report, "tpt_id_key", "trial_year", "action", "substr(timestamp, 20)", "substr(previous_timestamp, 20)") == [
+    stamps = ("substr(timestamp, 20)", "substr(previous_timestamp, 20)")
+    assert tuples(report, "tpt_id_key", "trial_year", "action", *stamps) == [
         ("a", None, "replaced", ".100Z", ".95Z"),
         ("a", 2022, "inserted", ".1Z", None),
         ("b", 2022, "kept", ".100Z", None),

@@ -54,11 +54,13 @@ def scored(key, second, *scores, year=2022):
 def test_clean_changes(spark, tmp_path):
     job = CleanChanges(spark, str(tmp_path))
     deliver(job, change("a", 0), change("a", 0), change("future", 900, 1), change(None, 1), change("b", 18))
-    deliver(job, change("a", 0, 18), change("edge", 0, 18), change("late", 0, 18.001), change("c", None, 19), replay=True)
+    just_in_time = [change("a", 0, 18), change("edge", 0, 18)]
+    deliver(job, *just_in_time, change("late", 0, 18.001), change("c", None, 19), replay=True)
     query = deliver(job, change("a", 100), change("future", 900, 100))
 
     assert tuples(job.result()) == [("a", at(0)), ("a", at(100)), ("b", at(18)), ("edge", at(0)), ("future", at(900))]
-    assert tuples(job.quarantine(), "tpt_id_key", "reason") == [(None, "no_key"), ("c", "no_time"), ("late", "too_late")]
+    set_aside = tuples(job.quarantine(), "tpt_id_key", "reason")
+    assert set_aside == [(None, "no_key"), ("c", "no_time"), ("late", "too_late")]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
