@@ -28,13 +28,13 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import as_utc, record_stamp
 from fieldgauge.jobs.storing import score_and_store
-from fieldgauge.key_set import KeySet
 from fieldgauge.operators import accounts, assessment, changes, lineage, polling
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.session import checkpoint, side_by_side
 from fieldgauge.sinks.audit_lists import write_audit_lists
 from fieldgauge.sinks.files import write_table
 from fieldgauge.sinks.results import ResultStore
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources.csv_files import read_key_list
 from fieldgauge.sources.tables import Tables
 

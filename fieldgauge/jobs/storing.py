@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldgauge.key_set import KeySet
+from fieldgauge.frames import union_all
+from fieldgauge.functions.keys import KEY
 from fieldgauge.operators import assessment
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.scoring.scorer import rule_views, score, score_work
 from fieldgauge.sinks.results import ResultStore
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources.tables import Tables
 
 MAX_DOCUMENTS_PER_RECORD = 256
@@ -24,12 +26,12 @@ def score_and_store(tables: Tables, rules: Sequence[Rule], work: KeySet, store:
     """
     corpus = tables.corpus(rules, keys=work)
     routed = assessment.routed(work.for_join())
-    crowded = KeySet(assessment.crowded_keys(corpus, MAX_DOCUMENTS_PER_RECORD))
+    crowded = KeySet(routed.join(assessment.crowded_keys(corpus, MAX_DOCUMENTS_PER_RECORD), KEY))
     if crowded.n_keys:
-        crowd, corpus = (corpus.join_keys(crowded.for_join(), how) for how in ("left_semi", "left_anti"))
-        store.put_separate_inputs(run_id, assessment.asked_for(rule_views(crowd), routed))
-        without_inputs = assessment.asked_for(score(crowd), routed)
-        scored = score_work(corpus, routed).unionByName(without_inputs, allowMissingColumns=True)
+        items = crowded.for_join()
+        crowd, others = (corpus.join_keys(items.select(KEY), how) for how in ("left_semi", "left_anti"))
+        store.put_separate_inputs(run_id, assessment.asked_for(rule_views(crowd), items))
+        scored = union_all([score_work(others, routed), assessment.asked_for(score(crowd), items)])
     else:
         scored = score_work(corpus, routed)
     return assessment.key_accounts(work.frame, store.put(run_id, assessment.result_records(scored, rules)))

@@ -9,6 +9,7 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import micros, micros_between, shifted, time_slice
 from fieldgauge.operators import changes
 from fieldgauge.operators.sequences import SLICE, next_event
+from fieldgauge.sizing import broadcast_if_small
 
 
 def run_windows(poll_runs: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def _changes_with_runs(log: DataFrame, windows: DataFrame) -> DataFrame:
         .groupBy(KEY, "create_date")
         .agg(F.min("arrived_at").alias("arrived_at"))
         .withColumn("hour", time_slice("create_date", SLICE))
-        .join(windows_by_hour, "hour", "left")
+        .join(broadcast_if_small(windows_by_hour), "hour", "left")
         .withColumn(
             "runs", F.expr("filter(ifnull(runs, array()), r -> create_date BETWEEN r.window_start AND r.window_end)")
         )

@@ -13,10 +13,10 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.sql_text import switch
 from fieldgauge.functions.timestamps import record_time
-from fieldgauge.key_set import KeySet
 from fieldgauge.scoring.raw import RawDocuments
 from fieldgauge.scoring.rules import TD_STATUS_0, TD_STATUS_1, TRIAL, Rule
 from fieldgauge.scoring.scorer import result_columns
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources.schemas import DOCUMENT_BY_ROOT
 
 # The record size that key-value stores accept, the text that stands in for a compressed input, and the

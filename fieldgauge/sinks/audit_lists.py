@@ -15,6 +15,7 @@ from fieldgauge.functions.timestamps import run_folder
 from fieldgauge.operators.accounts import audit_lines
 from fieldgauge.session import side_by_side
 from fieldgauge.sinks.files import in_order, replacing_partitions
+from fieldgauge.sizing import broadcast_if_small
 from fieldgauge.sources.csv_files import VERBATIM
 
 LIST_NAMES = ("no_document", "no_score", "no_result", "write_flags", "timings")
@@ -25,7 +26,7 @@ _LIST = ("folder", "run_id", "list_name")
 def write_audit_lists(accounts: DataFrame, runs: DataFrame, path: str, many_runs: bool = False) -> None:
     """Replace all lists of ``runs`` (run_id, started_at); an empty list becomes an empty file."""
     folders = runs.select("run_id", run_folder("started_at").alias("folder"))
-    lines = folders.join(audit_lines(accounts), "run_id")
+    lines = broadcast_if_small(folders).join(audit_lines(accounts), "run_id")
     every_list = folders.withColumn("list_name", F.explode(F.lit(list(LIST_NAMES))))
     # The writer skips a row that is one null, but still creates its file.
     empty_lists = every_list.join(lines.select(*_LIST).distinct(), list(_LIST), "left_anti")

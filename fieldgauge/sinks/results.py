@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import record_time
-from fieldgauge.key_set import KeySet
 from fieldgauge.operators import records
 from fieldgauge.sinks.files import read_table, write_table
 from fieldgauge.sinks.upsert_table import UpsertTable
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources.schemas import STORED_RESULTS
 
 # The stored_results table, plus the two sums behind each score and a flag for compression.

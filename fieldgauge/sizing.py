@@ -1,4 +1,4 @@
-"""A set of keys of measured size, so that joins against large tables can take the cheapest safe form."""
+"""Choosing the form of a join by the measured size of one side."""
 
 from __future__ import annotations
 
@@ -13,14 +13,22 @@ from fieldgauge.session import checkpoint
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_LISTED_KEYS = 100
 
+# What a row takes in a hash table, beyond the text of its values.
+_ROW_OVERHEAD_BYTES = 48
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a lookup table that is cheap to compute, and mark it for broadcast if it fits."""
+    _, is_small = _measure(lookup)
+    return F.broadcast(lookup) if is_small else lookup
+
 
 class KeySet:
-    """A checkpointed ``frame`` with one row per key, and any other columns."""
+    """A checkpointed and measured ``frame`` with one row per key, and any other columns."""
 
     def __init__(self, frame: DataFrame) -> None:
         self.frame = checkpoint(frame)
-        self.n_keys, n_bytes = self.frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
-        self._is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
+        self.n_keys, self._is_small = _measure(self.frame)
 
     def for_join(self) -> DataFrame:
         """The frame, to be broadcast if it is small and shuffled if not."""
@@ -40,3 +48,9 @@ class KeySet:
     @cached_property
     def _listed(self) -> list[str]:
         return [key for (key,) in self.frame.select(KEY).dropna().collect()]
+
+
+def _measure(frame: DataFrame) -> tuple[int, bool]:
+    """The number of rows, and whether they may be broadcast."""
+    n_rows, n_bytes = frame.selectExpr("count(*)", "ifnull(sum(octet_length(string(struct(*)))), 0)").first()
+    return n_rows, n_bytes + n_rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES

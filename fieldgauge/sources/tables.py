@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 from fieldgauge.frames import spread
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import as_utc
-from fieldgauge.key_set import KeySet
 from fieldgauge.scoring.corpus import Corpus, DocumentTable
 from fieldgauge.scoring.rules import Rule, RuleError, load_rules, with_weights
 from fieldgauge.scoring.selection import selected_type
 from fieldgauge.scoring.slots import FIELD_TRIALS
+from fieldgauge.sizing import KeySet, broadcast_if_small
 from fieldgauge.sources import schemas
 
 
@@ -45,7 +45,8 @@ class Tables:
         return self.read("field_testing", schemas.CATALOG)
 
     def codes(self) -> DataFrame:
-        return self.read("master_code", schemas.CODES)
+        """The dictionary. A few codes cover most of the catalog, so joins to it should not shuffle."""
+        return broadcast_if_small(self.read("master_code", schemas.CODES))
 
     def parent_links(self) -> DataFrame:
         return self.read("td_reference", schemas.PARENT_LINKS)

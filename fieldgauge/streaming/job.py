@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldgauge.functions.timestamps import micros
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """Reads a folder of Parquet files as a stream and keeps its tables in ``output_dir``.
@@ -26,22 +28,34 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
 
-    def start(self, source_dir: str, every: str | None = None, files_per_batch: int = 1000) -> StreamingQuery:
-        """Start or resume. Without an interval such as '1 minute' the job ends once it has caught up."""
+    def start(
+        self, source_dir: str, every: str | None = None, files_per_batch: int = 1000, n_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. Without an interval such as '1 minute' the job ends once it has caught up.
+
+        ``n_partitions`` replaces the session's number of shuffle partitions. For a job with streaming
+        state it is fixed by the first start, and every batch pays for every partition.
+        """
         reader = self.spark.readStream.schema(self.source_schema)
         source = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(source_dir)
-        return (
+        writer = (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
-
-    def catch_up(self, source_dir: str, files_per_batch: int = 1000) -> None:
+        # A query copies the session's settings as it starts.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, n_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self, source_dir: str, **options: int) -> None:
         """Process the files that are new since the last stop, then stop again."""
-        self.start(source_dir, files_per_batch=files_per_batch).awaitTermination()
+        self.start(source_dir, **options).awaitTermination()
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """The streaming plan whose output goes to ``write_batch``."""

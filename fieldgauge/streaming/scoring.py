@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import record_stamp
 from fieldgauge.jobs.storing import score_and_store
-from fieldgauge.key_set import KeySet
 from fieldgauge.operators import assessment, changes
 from fieldgauge.session import side_by_side
 from fieldgauge.sinks.files import write_table
 from fieldgauge.sinks.results import ResultStore
 from fieldgauge.sinks.upsert_table import UpsertTable
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources import schemas
 from fieldgauge.sources.tables import Tables
 from fieldgauge.streaming.job import StreamJob

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fieldgauge import frames, key_set
+from fieldgauge import frames, sizing
 from fieldgauge.operators import history, records
 from fieldgauge.plans import call_log, changes, dashboards, scores, store
 from fieldgauge.scoring.rules import TD_STATUS_0
@@ -93,8 +93,8 @@ def test_range_and_lookup_joins_are_equi_joins(spark, data_dir, query):
     [(3, "In(tpt_id_key", "BroadcastHashJoin"), (500, "LeftSemi", "BroadcastHashJoin"), (5000, "", "SortMergeJoin")],
 )
 def test_the_measured_size_of_a_key_set_decides_how_it_is_joined(spark, tables, monkeypatch, n_keys, prefilter, join):
-    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", 10_000)
-    keys = key_set.KeySet(spark.range(n_keys).selectExpr("string(id) AS tpt_id_key"))
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 100_000)
+    keys = sizing.KeySet(spark.range(n_keys).selectExpr("string(id) AS tpt_id_key"))
     narrowed = keys.prefilter(tables.stored_results())
     assert prefilter in physical_plan(narrowed) and "Exchange" not in nodes(narrowed)
     assert join in nodes(tables.stored_results().join(keys.for_join(), "tpt_id_key"))

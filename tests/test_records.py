@@ -7,7 +7,7 @@ from hashlib import sha256
 
 import pytest
 
-from fieldgauge import key_set
+from fieldgauge import sizing
 from fieldgauge.operators import records
 from fieldgauge.plans import store
 from fieldgauge.scoring.corpus import Corpus
@@ -42,7 +42,7 @@ def recency(row):
 
 @pytest.mark.parametrize(("n_records", "broadcast_limit"), [(1, 10**6), (4, 10**6), (4, 0)])
 def test_lookup(spark, odd, odd_dir, stored, monkeypatch, n_records, broadcast_limit):
-    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_limit)
     expected = []
     for key in {key for key, _ in odd["backfill_keys"]}:
         for row in sorted((row for row in stored if row["tpt_id_key"] == key), key=recency)[-n_records:]:

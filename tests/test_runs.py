@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from fieldgauge import key_set
+from fieldgauge import sizing
 from fieldgauge.cli import main
 from fieldgauge.jobs import storing
 from fieldgauge.jobs.runs import Run
@@ -147,7 +147,7 @@ def test_a_retry_after_a_partial_write_equals_one_clean_run(spark, inputs, finis
 
 
 def test_work_too_large_to_broadcast_gives_the_same_records(inputs, finished, tmp_path, monkeypatch):
-    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
     run = Run(inputs, at(20), str(tmp_path))
     run.scheduled()
     assert tuples(run.store.history()) == tuples(finished.store.history())
