@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.keys import KEY
-from fieldgauge.functions.labels import joined
+from fieldgauge.functions.labels import SEPARATOR, joined
 from fieldgauge.functions.timestamps import micros_between, record_stamp
 from fieldgauge.operators.outside_scorer import with_reply
 from fieldgauge.operators.records import MAX_RECORD_BYTES
@@ -80,6 +80,17 @@ def result_records(paired: DataFrame) -> DataFrame:
     )
 
 
+def record_summaries(records: DataFrame) -> DataFrame:
+    """Each record of a run on one line, with its entries written as ``rule=score``."""
+    entries = "transform(rule_results, e -> concat_ws('', e.rule_name, '=', e.score))"
+    return records.selectExpr(
+        *("run_id", KEY, "trial_year", "timestamp", "doc_type"),
+        "size(rule_results) AS n_entries",
+        "size(filter(rule_results, e -> e.score IS NULL)) AS n_empty",
+        f"array_join({entries}, '{SEPARATOR}') AS results",
+    )
+
+
 def top_reasons(paired: DataFrame) -> DataFrame:
     """Per run, its most frequent reason for a failure; ties go to the first by name."""
     return (

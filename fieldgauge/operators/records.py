@@ -105,6 +105,20 @@ def compact(records: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     ).drop("_moved")
 
 
+def compaction_report(compacted: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """What ``compact`` did to each record. The hash is of the new stream decompressed, as proof that it can be."""
+    was_moved = F.col("moved_rule").isNotNull()
+    return compacted.select(
+        KEY,
+        "timestamp",
+        was_moved.cast("int").alias("flag"),
+        "moved_rule",
+        F.sha2(inflate(F.when(was_moved, F.col("compressed_input"))), 256).alias("moved_sha256"),
+        "bytes_before",
+        input_bytes().alias("bytes_after"),
+    ).withColumn("still_oversize", F.col("bytes_after") > max_bytes)
+
+
 def restore(records: DataFrame) -> DataFrame:
     """Undo ``compact``. A record that cannot be restored stays as it is.
 
@@ -129,6 +143,18 @@ def restore(records: DataFrame) -> DataFrame:
     )
 
 
+def restoration_report(restored: DataFrame) -> DataFrame:
+    """What ``restore`` did to each compressed record, with the size and hash of the input it got back."""
+    return restored.where("state IS NOT NULL").selectExpr(
+        KEY,
+        "timestamp",
+        "restored_rule AS rule_name",
+        "state",
+        "bigint(octet_length(restored_input)) AS input_bytes",
+        "sha2(restored_input, 256) AS input_sha256",
+    )
+
+
 def rescore(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Score every entry again from its stored input, under the present rules."""
     reader = RawDocuments(rules, DOCUMENT_BY_ROOT)

@@ -113,9 +113,9 @@ def fetch_changes(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Bodies are compared by their SHA-256, so that they need not be sorted or shuffled.
     """
     usable = (
-        with_verdict(fetches(calls), envelopes(rules).complete_paths("body"))
+        with_verdict(fetches(calls), envelopes(rules).gap_paths("body"))
         .where("verdict = 'usable'")
-        .selectExpr(*CALL, "started_at", "sha2(body, 256) AS digest", "reading.summary AS complete")
+        .selectExpr(*CALL, "started_at", "sha2(body, 256) AS digest", "reading.summary AS gaps")
         .distinct()
     )
     return (
@@ -125,7 +125,7 @@ def fetch_changes(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             *CALL,
             F.expr("previous.run_id AS previous_run_id"),
             F.expr("digest = previous.digest AS same_body"),
-            joined(F.array_except("complete", "previous.complete")).alias("completed_paths"),
-            joined(F.array_except("previous.complete", "complete")).alias("broken_paths"),
+            joined(F.array_except("previous.gaps", "gaps")).alias("completed_paths"),
+            joined(F.array_except("gaps", "previous.gaps")).alias("broken_paths"),
         )
     )

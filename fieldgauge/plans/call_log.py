@@ -64,12 +64,7 @@ def result_records_from_calls(spark: SparkSession, data_dir: str, output_dir: st
     records = ledger.result_records(_paired(tables, keep_input=True))
     typed = checkpoint(catalog.with_catalog_entry(records, tables.catalog(), tables.codes()).drop("n_catalog_rows"))
     write_by_run(typed, f"{output_dir}/record_history", [KEY])
-    return typed.selectExpr(
-        *("run_id", KEY, "trial_year", "timestamp", "doc_type"),
-        "size(rule_results) AS n_entries",
-        "size(filter(rule_results, e -> e.score IS NULL)) AS n_empty",
-        f"array_join(transform(rule_results, e -> concat_ws('', e.rule_name, '=', e.score)), '{SEPARATOR}') AS results",
-    )
+    return ledger.record_summaries(typed)
 
 
 def outcome_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

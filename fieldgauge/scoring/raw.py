@@ -51,15 +51,15 @@ class RawDocuments:
         n_words = max(marks.n_words for marks in self._marks.values())
         return self._read(text, self._declared_type, lambda rule: self._marks[rule].words(n_words))
 
-    def complete_paths(self, text: str) -> Column:
-        """A reading whose summary lists the mapped paths that have no gap."""
+    def gap_paths(self, text: str) -> Column:
+        """A reading whose summary lists the mapped paths that have a gap."""
 
-        def complete(rule: Rule) -> str:
+        def with_gaps(rule: Rule) -> str:
             gaps = {self._slots[rule].gap(path): f"{rule.root}.{path}" for path in rule.mapped_leaves}
             paths = array_of(literal(gaps[gap]) for gap in sorted(gaps))
-            return f"array_compact(zip_with({paths}, {count_true(list(gaps))}, (_p, _n) -> IF(_n = 0, _p, NULL)))"
+            return f"array_compact(zip_with({paths}, {count_true(list(gaps))}, (_p, _n) -> IF(_n > 0, _p, NULL)))"
 
-        return self._read(text, self._declared_type, complete)
+        return self._read(text, self._declared_type, with_gaps)
 
     def weigh(self, marked: DataFrame) -> DataFrame:
         """Score rows that have a key, a ``rule_name`` and ``marks``."""

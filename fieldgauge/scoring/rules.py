@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -12,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 TD_STATUS_0 = "TDCompleteness_0"
 TD_STATUS_1 = "TDCompleteness_1"
 PROTOCOL = "ProtocolCompleteness"
@@ -150,6 +153,9 @@ def with_weights(
             raise RuleError(f"weights version {row_version} has a row without field or weight")
         found[row_version, status].append(weight)
     versioned = [replace(rule, version=version or rule.version) for rule in rules]
+    for rule in versioned:
+        if not found[rule.version, rule.status]:
+            logger.warning("%s will score nothing: %s has no weights for it", rule.name, rule.version)
     return [replace(rule, weights=tuple(found[rule.version, rule.status])) for rule in versioned]
 
 

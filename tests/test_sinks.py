@@ -1,18 +1,22 @@
 """Writers can be stopped and repeated without losing or doubling anything."""
 
+import json
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from fieldgauge.plans import call_log
+from fieldgauge.scoring.rules import TD_STATUS_0, TD_STATUS_1
 from fieldgauge.sinks.audit_lists import read_audit_lists, write_audit_lists
 from fieldgauge.sinks.files import write_by_run
 from fieldgauge.sinks.results import CurrentResults
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources import schemas
-from tests.builders import at, entry, frame, record
+from tests.builders import at, call, entry, frame, record, write_tables
 from tests.comparing import tuples
+from tests.odd_tables import configuration
 
 ROW = "k string, v int"
 ACCOUNT = """
@@ -101,6 +105,19 @@ def test_audit_lists_are_numbered_across_files_and_replaced_whole(spark, tmp_pat
     ]
 
 
+def test_rebuilt_records_keep_the_scorer_s_input(spark, tmp_path):
+    documents = {schemas.TD_ROOT: [{"siteType": "é", "crops": None}]}
+    calls = [
+        *(call(1, "k", name, "fetch", {"data": documents}) for name in (TD_STATUS_0, TD_STATUS_1)),
+        call(1, "k", TD_STATUS_0, "score", [{TD_STATUS_0: {"score": 12.5, "input": documents}}]),
+    ]
+    data_dir = write_tables(tmp_path, **configuration(Random(0)), service_calls=calls)
+    summaries = call_log.result_records_from_calls(spark, data_dir, str(tmp_path))
+    assert tuples(summaries, "results") == [(f"{TD_STATUS_0}=12.5000|{TD_STATUS_1}=",)]
+    [([scored, failed],)] = tuples(spark.read.parquet(str(tmp_path / "record_history" / "run_id=1")), "rule_results")
+    assert (json.loads(scored["input"]), failed["input"]) == (documents, None)
+
+
 def test_the_outbox_holds_each_message_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         messages = call_log.alert_feed(spark, odd_dir, str(tmp_path))
