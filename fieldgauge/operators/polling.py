@@ -9,7 +9,7 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import micros, micros_between, shifted, time_slice
 from fieldgauge.operators import changes
 from fieldgauge.operators.sequences import SLICE, next_event
-from fieldgauge.sizing import broadcast_if_small
+from fieldgauge.sizing import KeySet, broadcast_if_small
 
 
 def run_windows(poll_runs: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def workload(log: DataFrame, poll_runs: DataFrame) -> DataFrame:
 def fetch_latency(log: DataFrame, calls: DataFrame) -> DataFrame:
     """For each change of a key that was ever fetched, the wait until its next fetch."""
     fetches = calls.where("service = 'fetch'")
-    matched = next_event(changes.distinct_changes(log), fetches, KEY, "create_date", ["started_at", "run_id"])
+    traced = KeySet(fetches.select(KEY).distinct()).prefilter(log)
+    matched = next_event(changes.distinct_changes(traced), fetches, KEY, "create_date", ["started_at", "run_id"])
     return matched.select(
         KEY,
         "create_date",

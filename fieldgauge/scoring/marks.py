@@ -6,10 +6,12 @@ before the shuffle. Weights are applied afterwards, from masks over the same bit
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fieldgauge.functions.sql_text import array_of, identifier
 from fieldgauge.scoring.corpus import join_profiles
@@ -24,34 +26,68 @@ _PROFILE_COLUMNS = f"total bigint, fields {_FIELDS}, waivable {_FIELDS}"
 
 
 class Marks:
-    """The bits that ``rules`` need on one kind of document.
+    """The bits that some rules need. Rules that look at the same slots share their bits.
 
     Besides its gap bits, a field that can be waived as a whole has bits that say a slot was kept.
     """
 
-    def __init__(self, slots: Slots, rules: Iterable[Rule]) -> None:
-        self._slots = slots
-        conditions = set()
-        for rule in rules:
-            for variant in rule.field_variants:
-                conditions.update(*self._conditions(rule, *variant))
-        self._positions = {condition: position for position, condition in enumerate(sorted(conditions))}
-        self.n_words = max(1, -(-len(conditions) // BITS_PER_WORD))
-
-    def words(self, n_words: int) -> str:
-        """SQL for the marks of one row, as an array of ``n_words`` bigints."""
-        terms = [[] for _ in range(n_words)]
-        for condition, position in self._positions.items():
+    def __init__(self, slots_by_rule: Mapping[Rule, Slots], conventions: Conventions) -> None:
+        self._slots_by_rule = slots_by_rule
+        self._conventions = conventions
+        self._positions: dict[Slots, dict[Term, int]] = defaultdict(dict)
+        for rule, slots in slots_by_rule.items():
+            positions = self._positions[slots]
+            for field, exception in rule.field_variants:
+                gaps, kept = self._conditions(rule, field, exception)
+                for condition in gaps + kept:
+                    positions.setdefault(condition, len(positions))
+        self._n_words = max(map(len, self._positions.values())) // BITS_PER_WORD + 1
+
+    def words(self, slots: Slots) -> str:
+        """SQL for the marks of the documents that ``slots`` describes, as an array of bigints."""
+        terms = [[] for _ in range(self._n_words)]
+        for condition, position in self._positions[slots].items():
             word, bit = divmod(position, BITS_PER_WORD)
             terms[word].append(Term(condition.lists, f"IF({condition.sql}, {1 << bit}L, 0L)"))
         return array_of(bitwise_or(word) for word in terms)
 
-    def profiles(self, rule: Rule, n_words: int) -> Iterator[dict[str, Any]]:
+    def pooled(self) -> Column:
+        """The aggregate that makes one column ``marks`` of several."""
+        return F.expr(array_of(f"bit_or(marks[{word}])" for word in range(self._n_words))).alias("marks")
+
+    def weigh(self, marked: DataFrame, rules: Iterable[Rule], prefix: str = "") -> DataFrame:
+        """Turn the column ``marks`` of rows with a key and the name of one of ``rules`` into results.
+
+        Adds ``earned``, ``possible``, ``score``, the sorted labels ``missing``, and ``counted``, an
+        array of (field, weight, section, is_missing). All five names start with ``prefix``.
+        """
+        has_gap, has_slot = self._any_bit_of("f.gaps"), self._any_bit_of("f.kept")
+        waived = f"filter(waivable, f -> NOT {has_slot})"
+        counted = f"filter(ifnull(fields, array()), f -> f.kept IS NULL OR {has_slot})"
+        verdict = f"struct(f.field, f.weight, f.section, {has_gap} AS is_missing)"
+        profiles = [profile for rule in rules for profile in self._profiles(rule)]
+        return (
+            join_profiles(marked, self._conventions, profiles, _PROFILE_COLUMNS, "left")
+            .selectExpr(
+                *map(identifier, marked.columns),
+                f"ifnull(total - {_weight_of(waived)}, 0) AS {prefix}possible",
+                f"transform({counted}, f -> {verdict}) AS {prefix}counted",
+                f"filter(ifnull(fields, array()), f -> {has_gap}) AS lost",
+            )
+            .selectExpr("*", f"{prefix}possible - {_weight_of('lost')} AS {prefix}earned")
+            .selectExpr(
+                "* EXCEPT (lost)",
+                f"try_divide(100 * {prefix}earned, {prefix}possible) AS {prefix}score",
+                f"lost.field AS {prefix}missing",
+            )
+        )
+
+    def _profiles(self, rule: Rule) -> Iterator[dict[str, Any]]:
         """For each profile of ``rule``, its fields with their weights and masks."""
         masks = {}
         for variant in rule.field_variants:
             gaps, kept = self._conditions(rule, *variant)
-            masks[variant] = {"gaps": self._mask(gaps, n_words), "kept": self._mask(kept, n_words)}
+            masks[variant] = {"gaps": self._mask(rule, gaps), "kept": self._mask(rule, kept) if kept else None}
         for profile, weights in rule.weights_by_profile.items():
             fields = [weight._asdict() | masks[weight.field, weight.exception] for weight in weights]
             yield {
@@ -63,53 +99,24 @@ class Marks:
             }
 
     def _conditions(self, rule: Rule, field: str, exception: str | None) -> tuple[list[Term], list[Term]]:
-        paths = rule.leaves_by_field[field]
-        gaps = [self._slots.gap(path, exception) for path in paths]
-        if all(self._slots.is_waivable(path, exception) for path in paths):
-            return gaps, [self._slots.slot(path, exception) for path in paths]
+        """What shows that a field has a gap, and that it has a slot left; the latter only if in doubt."""
+        slots, paths = self._slots_by_rule[rule], rule.leaves_by_field[field]
+        gaps = [slots.gap(path, exception) for path in paths]
+        if all(slots.is_waivable(path, exception) for path in paths):
+            return gaps, [slots.slot(path, exception) for path in paths]
         return gaps, []
 
-    def _mask(self, conditions: Sequence[Term], n_words: int) -> list[int] | None:
-        mask = [0] * n_words
+    def _mask(self, rule: Rule, conditions: Sequence[Term]) -> list[int]:
+        positions = self._positions[self._slots_by_rule[rule]]
+        mask = [0] * self._n_words
         for condition in conditions:
-            word, bit = divmod(self._positions[condition], BITS_PER_WORD)
+            word, bit = divmod(positions[condition], BITS_PER_WORD)
             mask[word] |= 1 << bit
-        return mask if conditions else None
+        return mask
 
+    def _any_bit_of(self, mask: str) -> str:
+        return "(" + " | ".join(f"(marks[{word}] & {mask}[{word}])" for word in range(self._n_words)) + ") != 0"
 
-def weigh(
-    marked: DataFrame, rules: Sequence[tuple[Rule, Marks]], conventions: Conventions, prefix: str = ""
-) -> DataFrame:
-    """Turn the column ``marks`` of rows with a key and a ``rule_name`` into results.
 
-    Adds ``earned``, ``possible``, ``score``, the sorted labels ``missing``, and ``counted``, an array
-    of (field, weight, section, is_missing). All five names start with ``prefix``.
-    """
-    n_words = max(marks.n_words for _, marks in rules)
-    profiles = [row for rule, marks in rules for row in marks.profiles(rule, n_words)]
-
-    def any_set(mask: str) -> str:
-        return "(" + " | ".join(f"(marks[{word}] & {mask}[{word}])" for word in range(n_words)) + ") != 0"
-
-    def weight_of(fields: str) -> str:
-        return f"aggregate({fields}, 0L, (sum, f) -> sum + f.weight)"
-
-    carried = [identifier(name) for name in marked.columns]
-    waived = f"filter(waivable, f -> NOT {any_set('f.kept')})"
-    counted = f"filter(ifnull(fields, array()), f -> f.kept IS NULL OR {any_set('f.kept')})"
-    verdict = f"struct(f.field, f.weight, f.section, {any_set('f.gaps')} AS is_missing)"
-    return (
-        join_profiles(marked, conventions, profiles, _PROFILE_COLUMNS, "left")
-        .selectExpr(
-            *carried,
-            f"ifnull(total - {weight_of(waived)}, 0) AS {prefix}possible",
-            f"transform({counted}, f -> {verdict}) AS {prefix}counted",
-            f"filter(ifnull(fields, array()), f -> {any_set('f.gaps')}) AS lost",
-        )
-        .selectExpr("*", f"{prefix}possible - {weight_of('lost')} AS {prefix}earned")
-        .selectExpr(
-            "* EXCEPT (lost)",
-            f"try_divide(100 * {prefix}earned, {prefix}possible) AS {prefix}score",
-            f"lost.field AS {prefix}missing",
-        )
-    )
+def _weight_of(fields: str) -> str:
+    return f"aggregate({fields}, 0L, (sum, f) -> sum + f.weight)"

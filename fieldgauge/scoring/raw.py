@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fieldgauge.functions.json_text import read_json
 from fieldgauge.functions.sql_text import array_of, identifier, let, literal, switch, type_name
-from fieldgauge.scoring.marks import Marks, weigh
+from fieldgauge.scoring.marks import Marks
 from fieldgauge.scoring.nested import Place, count_true
 from fieldgauge.scoring.rules import Rule, RuleError
 from fieldgauge.scoring.selection import require_paths, selected_type
@@ -48,8 +48,7 @@ class RawDocuments:
 
     def marks(self, text: str) -> Column:
         """A reading whose summary is the marks that ``weigh`` takes."""
-        n_words = max(marks.n_words for marks in self._marks.values())
-        return self._read(text, self._declared_type, lambda rule: self._marks[rule].words(n_words))
+        return self._read(text, self._declared_type, lambda rule: self._marks.words(self._slots[rule]))
 
     def gap_paths(self, text: str) -> Column:
         """A reading whose summary lists the mapped paths that have a gap."""
@@ -63,7 +62,7 @@ class RawDocuments:
 
     def weigh(self, marked: DataFrame) -> DataFrame:
         """Score rows that have a key, a ``rule_name`` and ``marks``."""
-        return weigh(marked, list(self._marks.items()), self._conventions).drop("marks")
+        return self._marks.weigh(marked, self._rules).drop("marks")
 
     @cached_property
     def _slots(self) -> dict[Rule, Slots]:
@@ -78,8 +77,8 @@ class RawDocuments:
         return slots
 
     @cached_property
-    def _marks(self) -> dict[Rule, Marks]:
-        return {rule: Marks(slots, [rule]) for rule, slots in self._slots.items()}
+    def _marks(self) -> Marks:
+        return Marks(self._slots, self._conventions)
 
     def _declared_type(self, rule: Rule) -> str:
         return type_name(ArrayType(self._slots[rule].document.type))

@@ -15,7 +15,7 @@ from fieldgauge.frames import union_all
 from fieldgauge.functions.labels import SEPARATOR
 from fieldgauge.functions.sql_text import array_of, literal, switch
 from fieldgauge.scoring.corpus import Corpus, DocumentTable, per_rule
-from fieldgauge.scoring.marks import Marks, weigh
+from fieldgauge.scoring.marks import Marks
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.scoring.selection import selected_json
 from fieldgauge.scoring.slots import Conventions
@@ -55,20 +55,16 @@ def score_variants(corpus: Corpus, variants: Mapping[str, Sequence[Rule]]) -> Da
 
     Each variant adds the columns of ``score`` with its name as a prefix.
     """
-    table_of = {rule.name: index for index, table in enumerate(corpus.tables) for rule in table.rules}
-    every_rule = [rule for rules in variants.values() for rule in rules]
-    marks = [
-        Marks(corpus.slots(table), (rule for rule in every_rule if table_of[rule.name] == index))
-        for index, table in enumerate(corpus.tables)
-    ]
-    n_words = max(table_marks.n_words for table_marks in marks)
+    tables = [(table, corpus.slots(table)) for table in corpus.tables]
+    slots_by_name = {rule.name: slots for table, slots in tables for rule in table.rules}
+    marks = Marks({rule: slots_by_name[rule.name] for rules in variants.values() for rule in rules}, corpus.conventions)
     marked = union_all(
-        table.frame.select(corpus.document_key(), "root", F.expr(table_marks.words(n_words)).alias("marks"))
-        for table, table_marks in zip(corpus.tables, marks)
+        table.frame.select(corpus.document_key(), "root", F.expr(marks.words(slots)).alias("marks"))
+        for table, slots in tables
     )
-    scored = per_rule(marked.groupBy(corpus.key, "root").agg(_pooled_marks(n_words)), corpus.rules)
+    scored = per_rule(marked.groupBy(corpus.key, "root").agg(marks.pooled()), corpus.rules)
     for prefix, rules in variants.items():
-        scored = weigh(scored, [(rule, marks[table_of[rule.name]]) for rule in rules], corpus.conventions, prefix)
+        scored = marks.weigh(scored, rules, prefix)
     return scored.drop("marks")
 
 
@@ -77,25 +73,25 @@ def score_work(corpus: Corpus, work: DataFrame) -> DataFrame:
 
     ``work`` has one row per key. The result has its other columns, those of ``score``, and
     ``input``. It is partitioned by key, so bundling a key's rows does not move the inputs again.
+    All documents of a key end up in one value, so keys with very many must be left out of ``corpus``.
     """
-    marks = [Marks(corpus.slots(table), table.rules) for table in corpus.tables]
-    n_words = max(table_marks.n_words for table_marks in marks)
+    tables = [(table, corpus.slots(table)) for table in corpus.tables]
+    marks = Marks({rule: slots for table, slots in tables for rule in table.rules}, corpus.conventions)
     carried = [name for name in work.columns if name != "rule_names"]
     items = work.select(F.struct(*work.columns).alias("_item"))
     documents = union_all(
         table.frame.join(items, corpus.document_key() == F.col("_item")[corpus.key])
-        .selectExpr("_item", "root", f"{table_marks.words(n_words)} AS marks", f"{_views(table)} AS views")
+        .selectExpr("_item", "root", f"{marks.words(slots)} AS marks", f"{_views(table)} AS views")
         .selectExpr("_item.*", "root", "marks", "inline_outer(views)")
-        for table, table_marks in zip(corpus.tables, marks)
+        for table, slots in tables
     )
     pooled = (
         documents.where("document IS NOT NULL AND array_contains(rule_names, rule_name)")
         .repartition(corpus.key)
         .groupBy(*carried, "root", "rule_name")
-        .agg(_pooled_marks(n_words), _pooled_input())
+        .agg(marks.pooled(), _pooled_input())
     )
-    rules = [(rule, table_marks) for table, table_marks in zip(corpus.tables, marks) for rule in table.rules]
-    return weigh(pooled, rules, corpus.conventions).drop("marks")
+    return marks.weigh(pooled, corpus.rules).drop("marks")
 
 
 def rule_views(corpus: Corpus) -> DataFrame:
@@ -122,10 +118,6 @@ def _views(table: DocumentTable) -> str:
     )
 
 
-def _pooled_marks(n_words: int) -> Column:
-    return F.expr(array_of(f"bit_or(marks[{word}])" for word in range(n_words))).alias("marks")
-
-
 def _pooled_input() -> Column:
     """A key's documents in text order, so that a repeated run writes the same bytes."""
     documents = "array_join(sort_array(collect_list(document)), ',')"
