@@ -48,6 +48,29 @@ def cohort_trials(catalog: DataFrame, codes: DataFrame, parent_links: DataFrame,
     return decoded.selectExpr("type_text AS doc_type", "parent_td", KEY, "status").distinct()
 
 
+def broken_links(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:
+    """The links that do not lead from a catalog row to another trial description, with their ``defect``."""
+    children = catalog.selectExpr("field_testing_id", KEY, "true AS child_is_known")
+    parents = catalog.groupBy(F.col(KEY).alias("td_key")).agg(
+        F.bool_or(F.col("field_testing_type").eqNullSafe(TD_TYPE)).alias("parent_is_td")
+    )
+    defect = f"""
+        CASE WHEN field_testing_id IS NULL OR td_key IS NULL THEN 'incomplete'
+             WHEN child_is_known IS NULL THEN 'child_unknown'
+             WHEN td_key = {KEY} THEN 'self_link'
+             WHEN parent_is_td IS NULL THEN 'parent_unknown'
+             WHEN NOT parent_is_td THEN 'parent_not_td' END
+    """
+    return (
+        parent_links.groupBy("field_testing_id", "td_key")
+        .agg(F.count("*").alias("n_rows"))
+        .join(children, "field_testing_id", "left")
+        .join(parents, "td_key", "left")
+        .selectExpr("field_testing_id", KEY, "td_key", f"{defect} AS defect", "n_rows")
+        .where("defect IS NOT NULL")
+    )
+
+
 def key_links(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:
     """The distinct links between different keys, as (node, ancestor)."""
     links = catalog.join(parent_links, "field_testing_id").selectExpr(f"{KEY} AS node", "td_key AS ancestor")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
-from fieldgauge.operators import catalog, changes, estimates, polling
+from fieldgauge.operators import catalog, changes, duplicates, estimates, polling
 from fieldgauge.session import scratch_dir
 from fieldgauge.sinks.files import write_table
 from fieldgauge.sources.tables import Tables
@@ -46,6 +46,12 @@ def catalog_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.coverage(tables.catalog(), document_keys, tables.stored_results())
 
 
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys with several documents, and the members in which these disagree."""
+    tables = Tables(spark, data_dir)
+    return union_all(map(duplicates.differences, (tables.plan_documents(), tables.trial_documents())))
+
+
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that were edited after their last stored result, or that have none."""
     tables = Tables(spark, data_dir)

@@ -31,6 +31,12 @@ def parent_child_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.parents_and_trials(tables.catalog(), tables.parent_links(), scores[TD_STATUS_1], scores[TRIAL])
 
 
+def broken_parent_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parent links that lead nowhere, to the wrong kind of document or back to their child."""
+    tables = Tables(spark, data_dir)
+    return lineage.broken_links(tables.catalog(), tables.parent_links())
+
+
 def lineage_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial description that a document descends from, at any depth."""
     tables = Tables(spark, data_dir)

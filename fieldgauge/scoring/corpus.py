@@ -47,6 +47,8 @@ class Corpus:
         roots = {rule.root for rule in rules}
         if len(roots) != 1:
             raise RuleError(f"expected the rules of one root, got {sorted(roots)}")
+        if "root" in {path.split(".")[0] for rule in rules for path in rule.selection}:
+            raise RuleError("the column name 'root' is reserved; rename it before scoring")
         return cls([DocumentTable(documents.withColumn("root", F.lit(roots.pop())), rules)], conventions)
 
     @property

@@ -136,6 +136,11 @@ def test_every_unknown_path_is_reported(spark):
         score_table(frame(spark, "id int, a struct<b int>", []), "id", [rule])
 
 
+def test_a_column_named_root_is_refused_and_not_overwritten(spark):
+    with pytest.raises(RuleError, match="reserved"):
+        score_table(frame(spark, "id int, root string", []), "id", [Rule.from_path_weights("R", "v", "r", {"root": 1})])
+
+
 def test_a_crowded_parent_is_split_without_changing_its_score(spark):
     parents = frame(spark, "id int", [(1,), (2,), (3,)])
     children = frame(spark, "id int, x int", [(1, n) for n in range(200)] + [(1, None), (2, 5), (2, 5), (9, 1)])
