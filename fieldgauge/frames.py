@@ -24,6 +24,15 @@ def literal_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def spare_names(taken: Iterable[str], *wanted: str) -> list[str]:
+    """Names for working columns, lengthened until none clashes with a ``taken`` one."""
+    used = {name.lower() for name in taken}
+    names = list(wanted)
+    while used.intersection(names):
+        names = [f"{name}_" for name in names]
+    return names
+
+
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated exactly once per row.
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -40,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fieldgauge-")
     if context.getCheckpointDir() is None:
@@ -53,6 +58,22 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Hold ``frame`` as Parquet in a fresh shared folder, which is removed when the block ends.
+
+    Unlike a checkpoint, the table can be read column by column. Checkpoint whatever must outlive the block.
+    """
+    spark = frame.sparkSession
+    folder = scratch_dir(spark, purpose)
+    frame.write.parquet(folder)
+    try:
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on whichever file system it names."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)
