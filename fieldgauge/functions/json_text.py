@@ -2,29 +2,88 @@
 
 from __future__ import annotations
 
-from fieldgauge.functions.sql_text import let, literal
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from fieldgauge.functions.sql_text import identifier, let, literal, type_name
 
+_NO_LIMIT = "'2147483647'"
 _STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'misfit')"
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit',"
+    f" 'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT})"
 )
+_CAST_FROM_TEXT = (IntegralType, FloatType, DoubleType, BooleanType)
 
 
 def read_json(text: str, data_type: str) -> str:
     """SQL that reads the column ``text`` as ``data_type``.
 
-    The result is null unless the text is exactly one complete JSON value. A member of the wrong
-    type becomes null and spoils nothing else.
+    The result is null unless the text is exactly one complete JSON value of the outermost kind. That verdict does not
+    depend on the members' types, their size or repeated names. A value of the wrong type becomes null and spoils
+    nothing else.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is placed in an
-    object in front of a member named after its own hash, and is whole only if that member comes
-    next. ``from_json`` reads nearly every row, since it skips undeclared members cheaply. It cannot
-    tell a wrong type from broken syntax, so the rows it objects to go to the variant parser.
+    Spark's parser stops after the first value and ignores what follows. So the text is placed in an object in front
+    of a member named after its own hash, and is whole only if that member comes next. One typed reading serves nearly
+    every row. It cannot tell a wrong type from broken syntax, so a row that it objects to has its syntax checked
+    alone, and is then read one level of lists at a time.
     """
     seal = f"string(xxhash64({text}))"
     sealed = f"""concat('{{"whole":{{"value":', {text}, ',"', {seal}, '":null}}}}')"""
-    members = f"map<string, {data_type}>"
-    quick = f"from_json({sealed}, {literal(f'whole {members}, misfit string')}, {_STRICT})"
-    careful = f"try_variant_get(try_parse_json({sealed}), '$.whole', {literal(members)})"
-    parsed = let("_quick", quick, f"IF(_quick.misfit IS NULL, _quick.whole, {careful})")
-    return let("_read", parsed, f"IF(size(_read) = 2 AND map_contains_key(_read, {seal}), _read['value'], NULL)")
+
+    def reading(value_type: str, otherwise: str) -> str:
+        read = f"from_json({sealed}, {literal(f'whole map<string, {value_type}>, misfit string')}, {_STRICT})"
+        value = f"IF(size(_read.whole) = 2 AND map_contains_key(_read.whole, {seal}), _read.whole['value'], NULL)"
+        return let("_read", read, f"IF(_read.misfit IS NULL, {value}, {otherwise})")
+
+    careful = f"IF({reading('string', 'NULL')} IS NULL, NULL, {_from_text(text, DataType.fromDDL(data_type), 0)})"
+    return reading(data_type, careful)
+
+
+def _from_text(text: str, data_type: DataType, depth: int) -> str:
+    """SQL for the typed value of a piece of well-formed JSON."""
+    if isinstance(data_type, StringType):
+        return text
+    if isinstance(data_type, _CAST_FROM_TEXT):
+        name = type_name(data_type)
+        return f"ifnull(try_cast({text} AS {name}), try_cast(try_cast({text} AS double) AS {name}))"
+    schema = literal(f"value {type_name(_outline(data_type))}")
+    outline = f"""from_json(concat('{{"value":', {text}, '}}'), {schema}, {_STRICT}).value"""
+    return let(f"_outline{depth}", outline, _filled_in(f"_outline{depth}", data_type, depth + 1))
+
+
+def _outline(data_type: DataType) -> DataType:
+    """The type with text in place of numbers and of list elements. The parser loses its place only inside a list."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(member.name, _outline(member.dataType)) for member in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(StringType())
+    if isinstance(data_type, MapType):
+        return MapType(StringType(), StringType())
+    return StringType() if isinstance(data_type, _CAST_FROM_TEXT) else data_type
+
+
+def _filled_in(outline: str, data_type: DataType, depth: int) -> str:
+    item = f"_text{depth}"
+    if _outline(data_type) == data_type:
+        return outline
+    if isinstance(data_type, ArrayType):
+        return f"transform({outline}, {item} -> {_from_text(item, data_type.elementType, depth)})"
+    if isinstance(data_type, MapType):
+        return f"transform_values({outline}, (_name, {item}) -> {_from_text(item, data_type.valueType, depth)})"
+    if not isinstance(data_type, StructType):
+        return _from_text(outline, data_type, depth)
+    members = (
+        f"{literal(member.name)}, {_filled_in(f'{outline}.{identifier(member.name)}', member.dataType, depth)}"
+        for member in data_type
+    )
+    return f"IF({outline} IS NULL, NULL, named_struct({', '.join(members)}))"

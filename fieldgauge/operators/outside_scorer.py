@@ -48,12 +48,20 @@ def with_reply(calls: DataFrame, keep_input: bool = False) -> DataFrame:
     members = {"version": "string", "score": "variant", "missing_fields": "array<string>"}
     if keep_input:
         members["input"] = "string"
-    result_type = ", ".join(f"{name}: {data_type}" for name, data_type in members.items())
-    result = f"get({read_json('body', f'array<map<string, struct<{result_type}>>>')}, 0)[rule_name]"
-    is_number = "schema_of_variant(_result.score) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    score = "try_cast(_result.score AS decimal(7,4))"
-    typed = ", ".join(f"{score if name == 'score' else '_result.' + name} AS {name}" for name in members)
-    reply = let("_result", result, f"IF({is_number} AND {score} IS NOT NULL, struct({typed}), NULL)")
+
+    def result(members: dict[str, str]) -> str:
+        result_type = ", ".join(f"{name}: {data_type}" for name, data_type in members.items())
+        return f"get({read_json('body', f'array<map<string, struct<{result_type}>>>')}, 0)[rule_name]"
+
+    # A variant tells numbers from text, but holds one with an exponent or over 38 digits as a float.
+    score = f"""
+        CASE WHEN schema_of_variant(_result.score) NOT RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN NULL
+             WHEN schema_of_variant(_result.score) = 'DOUBLE' AND abs(double(_result.score)) BETWEEN 0.00001 AND 1000
+                THEN {result({"score": "decimal(7,4)"})}.score
+             ELSE try_cast(_result.score AS decimal(7,4)) END
+    """
+    typed = ", ".join(f"{'_score' if name == 'score' else '_result.' + name} AS {name}" for name in members)
+    reply = let("_result", result(members), let("_score", score, f"IF(_score IS NOT NULL, struct({typed}), NULL)"))
     return with_costly_column(calls, "reply", F.expr(f"IF(service = 'score' AND http_status < 400, {reply}, NULL)"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fieldgauge.frames import with_costly_column
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
+from fieldgauge.functions.sql_text import literal, switch
 from fieldgauge.operators.sequences import with_previous
 from fieldgauge.scoring.raw import RawDocuments
 from fieldgauge.scoring.rules import Rule
@@ -64,11 +65,15 @@ def triage(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def schema_drift(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The outermost members that usable responses hold although their rule does not select them."""
-    usable = with_verdict(fetches(calls), envelopes(rules).count("body")).where("verdict = 'usable'")
+    """The outermost members that usable responses hold although their rule does not select them.
+
+    A pattern clears the bodies that hold nothing unexpected. Only the others are parsed, each call once.
+    """
+    patterns = {rule.name: f"body RLIKE {literal(_expected_body(rule))}" for rule in rules}
+    suspects = fetches(calls).where(f"http_status < 400 AND NOT {switch('rule_name', patterns)}").dropDuplicates(CALL)
+    usable = with_verdict(suspects, envelopes(rules).count("body")).where("verdict = 'usable'")
     return (
         usable.select(*CALL, "started_at", F.explode(_unexpected_paths(rules)).alias("path"))
-        .distinct()
         .groupBy("rule_name", "path")
         .agg(
             F.count("*").alias("n_calls"),
@@ -79,6 +84,21 @@ def schema_drift(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _expected_body(rule: Rule) -> str:
+    """A pattern for JSON whose only members are the envelope's and the selected ones, each in its place.
+
+    Every repetition is possessive, so matching takes linear time and no stack.
+    """
+    no_member = r'[^"{}]++|"(?:[^"\\]++|\\.)*+"(?!\s*+:)'
+
+    def value(paths: list[list[str]]) -> str:
+        names = sorted({path[0] for path in paths if path})
+        members = (rf'"\Q{name}\E"\s*+:' + value([path[1:] for path in paths if path[:1] == [name]]) for name in names)
+        return rf"(?:{no_member}|\{{\s*+(?:{'|'.join(members)})*+\}})*+"
+
+    return r"\A" + value([["data", rule.root, *path.split(".")] for path in rule.selection]) + r"\z"
+
+
 def _unexpected_paths(rules: Sequence[Rule]) -> Column:
     """No schema can describe members of unknown name, type and depth, so Python walks the body."""
     expected = {rule.name: (rule.root, rule.containers | set(rule.selection)) for rule in rules}

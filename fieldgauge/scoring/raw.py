@@ -60,6 +60,20 @@ class RawDocuments:
 
         return self._read(text, self._declared_type, with_gaps)
 
+    def documents(self, text: str) -> Column:
+        """The parsed documents themselves, as a ``documents_type`` in which only the row's own rule is set."""
+        members = []
+        for rule in self._rules:
+            json_type, holder = self._envelope(f"{identifier(rule.root)}: {self._declared_type(rule)}")
+            documents = let("_json", read_json(text, json_type), f"{holder}.{identifier(rule.root)}")
+            members.append(f"{literal(rule.name)}, IF(rule_name = {literal(rule.name)}, {documents}, NULL)")
+        return F.expr(f"named_struct({', '.join(members)})")
+
+    @property
+    def documents_type(self) -> str:
+        """A struct with a member for each rule: the list of documents as that rule selects them."""
+        return f"struct<{', '.join(f'{identifier(rule.name)}: {self._declared_type(rule)}' for rule in self._rules)}>"
+
     def weigh(self, marked: DataFrame) -> DataFrame:
         """Score rows that have a key, a ``rule_name`` and ``marks``."""
         return self._marks.weigh(marked, self._rules).drop("marks")
@@ -83,22 +97,21 @@ class RawDocuments:
     def _declared_type(self, rule: Rule) -> str:
         return type_name(ArrayType(self._slots[rule].document.type))
 
-    def _read(self, text: str, array_type: Callable[[Rule], str], summary: Callable[[Rule], str]) -> Column:
-        holder = f"_json.{identifier(self._wrapper)}" if self._wrapper else "_json"
+    def _envelope(self, members: str) -> tuple[str, str]:
+        """The type of a whole text, and SQL for the object in it that holds ``members``."""
+        if not self._wrapper:
+            return f"struct<{members}>", "_json"
+        return f"struct<{identifier(self._wrapper)}: struct<{members}>>", f"_json.{identifier(self._wrapper)}"
 
-        def reading(members: str, documents: str, summary: str) -> str:
-            json_type = f"struct<{members}>"
-            if self._wrapper:
-                json_type = f"struct<{identifier(self._wrapper)}: {json_type}>"
+    def _read(self, text: str, array_type: Callable[[Rule], str], summary: Callable[[Rule], str]) -> Column:
+        def reading(rule: Rule | None) -> str:
+            json_type, holder = self._envelope(f"{identifier(rule.root)}: {array_type(rule)}" if rule else "")
+            documents = f"{holder}.{identifier(rule.root)}" if rule else "CAST(NULL AS array<int>)"
             result = (
                 f"struct({holder} IS NOT NULL AS is_wrapped,"
-                f" array_size(_documents) AS n_documents, {summary} AS summary)"
+                f" array_size(_documents) AS n_documents, {summary(rule) if rule else 'NULL'} AS summary)"
             )
             body = f"IF(_json IS NULL, NULL, {let('_documents', documents, result)})"
             return let("_json", read_json(text, json_type), body)
 
-        branches = {}
-        for rule in self._rules:
-            root = identifier(rule.root)
-            branches[rule.name] = reading(f"{root}: {array_type(rule)}", f"{holder}.{root}", summary(rule))
-        return F.expr(switch("rule_name", branches, reading("", "CAST(NULL AS array<int>)", "NULL")))
+        return F.expr(switch("rule_name", {rule.name: reading(rule) for rule in self._rules}, reading(None)))

@@ -74,6 +74,9 @@ def test_only_one_whole_json_value_is_read(spark):
         (' {"a": 1, "z": [{}]}\n', {"a": 1, "b": None}),
         ('{"A": 1}', {"a": None, "b": None}),
         ('{"b": [1, {}, 3], "a": 2}', {"a": 2, "b": [1, None, 3]}),
+        ('{"z": 1, "z": 2, "b": [[1], "x", 3.0], "a": 2e0}', {"a": 2, "b": [None, None, 3]}),
+        ('{"a": [{"b": [1]}], "b": {"a": 1}}', {"a": None, "b": None}),
+        ('{"a": [], "b": [1, 2', None),
         ('{"a": 1, "z": "line\nbreak"}', None),
         ("[1]", None),
         (None, None),
