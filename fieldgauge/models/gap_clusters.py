@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from fieldgauge.functions.keys import KEY
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.session import checkpoint
+from fieldgauge.skew import salted_join
 
-_PATTERNS_PER_PARTITION = 200_000
+_MIN_PARTITIONS = 8
+_PATTERNS_PER_PARTITION = 50_000
 
 
 class Clustering(NamedTuple):
@@ -53,12 +55,15 @@ def cluster(scores: DataFrame, rule: Rule, n_clusters: int = 8, seed: int = 0) -
     placed = assigned.join(F.broadcast(centres), "cluster").selectExpr(
         "missing", "size(missing) AS n_missing", "cluster", f"{distance} AS squared_distance"
     )
-    return Clustering(incomplete.join(placed, "missing").drop("missing"), profiles)
+    return Clustering(salted_join(incomplete, placed, "missing", spread_by=KEY).drop("missing"), profiles)
 
 
 def _k_means(patterns: DataFrame, n_patterns: int, fields: list[str], n_clusters: int, seed: int) -> DataFrame:
-    """Seeding samples by partition and row, so both are made to depend on the patterns alone."""
-    n_partitions = -(-n_patterns // _PATTERNS_PER_PARTITION)
+    """Seeding samples by partition and row, so both are made to depend on the patterns alone.
+
+    The sums behind the centres are whole numbers, so the order in which tasks finish cannot change them.
+    """
+    n_partitions = max(_MIN_PARTITIONS, -(-n_patterns // _PATTERNS_PER_PARTITION))
     encoder = CountVectorizerModel.from_vocabulary(fields, inputCol="missing", outputCol="features")
     arranged = patterns.repartition(n_partitions, "missing").sortWithinPartitions("missing")
     vectors = checkpoint(encoder.transform(arranged))

@@ -16,6 +16,7 @@ from fieldgauge.frames import literal_frame
 from fieldgauge.functions import keys
 from fieldgauge.functions.keys import KEY
 from fieldgauge.session import checkpoint, side_by_side
+from fieldgauge.skew import salted_join
 
 FEATURES = ("country", "key_year", "trial_type", "status_code")
 
@@ -67,8 +68,8 @@ def forecast(scores: DataFrame, statuses: DataFrame, pass_mark: float = 80) -> F
         [{"n_train": n_train, "n_test": n_test, "model_auc": model_auc, "baseline_auc": baseline_auc}],
         "n_train bigint, n_test bigint, model_auc double, baseline_auc double",
     )
-    predictions = trials.join(cells, [*FEATURES, "split", "label"]).select(KEY, "split", "label", "probability")
-    return Forecast(predictions, quality)
+    predictions = salted_join(trials, cells, [*FEATURES, "split", "label"], spread_by=KEY)
+    return Forecast(predictions.select(KEY, "split", "label", "probability"), quality)
 
 
 def _with_probability(cells: DataFrame, n_train: int) -> DataFrame:

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from fieldgauge.operators.gap_patterns import label_set_counts
 from fieldgauge.session import checkpoint
+from fieldgauge.skew import salted_join
+
+# The normal equations of this many fields take 200 MB.
+MAX_FIELDS = 5000
 
 
 def learn_points(replies: DataFrame, penalty: float = 0.01) -> DataFrame:
     """Per rule and field, the ``points`` that a missing field takes off 100, and the rule's ``rmse``.
 
     Spark sums up the normal equations. Their size depends on a rule's fields and not on the number
-    of replies, so one task solves them exactly.
+    of replies, so one task solves them exactly. A rule whose replies name over ``MAX_FIELDS`` is an error.
     """
     examples = checkpoint(
         replies.where("ok AND missing_fields IS NOT NULL")
@@ -24,7 +28,9 @@ def learn_points(replies: DataFrame, penalty: float = 0.01) -> DataFrame:
         .agg(F.count("*").alias("n"), F.avg("lost").alias("mean_lost"), F.var_pop("lost").alias("spread"))
     )
     fields = examples.selectExpr("*", "explode(labels) AS field").groupBy("rule_name", "field")
-    singles = fields.agg(F.expr("sum(n) AS n_missing"), F.expr("sum(n * mean_lost) AS lost"))
+    singles = checkpoint(fields.agg(F.expr("sum(n) AS n_missing"), F.expr("sum(n * mean_lost) AS lost")))
+    if crowded := singles.groupBy("rule_name").count().where(F.col("count") > MAX_FIELDS).first():
+        raise ValueError(f"the replies for {crowded['rule_name']} name {crowded['count']} fields, over {MAX_FIELDS}")
     pairs = label_set_counts(examples, 2).where("size(labels) = 2")
 
     def solve(own: pa.Table, shared: pa.Table) -> pa.Table:
@@ -42,7 +48,7 @@ def learn_points(replies: DataFrame, penalty: float = 0.01) -> DataFrame:
     prices = fitted.groupBy("rule_name").agg(F.expr("map_from_entries(collect_list(struct(field, points))) AS price"))
     error = "mean_lost - aggregate(labels, 0D, (total, label) -> total + price[label])"
     quality = (
-        examples.join(prices, "rule_name")
+        salted_join(examples, prices, "rule_name", spread_by="labels")
         .groupBy("rule_name")
         .agg(F.expr("sum(n) AS n_examples"), F.expr(f"sqrt(sum(n * (spread + pow({error}, 2))) / sum(n)) AS rmse"))
     )

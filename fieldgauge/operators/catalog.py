@@ -131,7 +131,7 @@ def unrouted(items: DataFrame, catalog: DataFrame, codes: DataFrame, rules: Sequ
     """
     stranded = with_catalog_entry(items, catalog, codes).where(F.size(routed_rules(rules)) == 0)
     known = catalog.selectExpr(f"{KEY} AS known_as").distinct()
-    tidied = F.when(F.col("n_catalog_rows") == 0, tidy(F.col(KEY)))
+    is_meant = (tidy(F.col(KEY)) == F.col("known_as")) & (F.col("n_catalog_rows") == 0)
     reason = (
         F.when(F.col("known_as").isNotNull(), "misspelt")
         .when(F.col("n_catalog_rows") == 0, "not_in_catalog")
@@ -139,6 +139,6 @@ def unrouted(items: DataFrame, catalog: DataFrame, codes: DataFrame, rules: Sequ
         .when(F.col("doc_type").isin([rule.doc_type for rule in rules]), "wrong_length")
         .otherwise("type_without_rule")
     )
-    return stranded.join(known, tidied == F.col("known_as"), "left").select(
+    return stranded.join(known, is_meant, "left").select(
         *items.columns, "doc_type", reason.alias("reason"), "known_as"
     )

@@ -7,31 +7,41 @@ from pyspark.sql import functions as F
 
 from fieldgauge.functions.batches import local_components
 from fieldgauge.session import checkpoint
+from fieldgauge.skew import salt, salted_join
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """From distinct links (node, ancestor) without self links, every pair with its least ``hops``.
 
-    Each pass doubles the length covered: a shortest path longer than the present reach is one of
-    exactly that reach followed by a known one. Leaves, which are most nodes, join only at the end.
-    ``links`` is read several times, so it should be checkpointed.
+    ``is_origin`` says that the ancestor has none of its own. Paths are first found among the parents, which are few.
+    Every node then takes over those of its parents in one join. ``links`` should be checkpointed.
     """
-    parents = links.selectExpr("ancestor AS node").distinct()
-    direct = links.withColumn("hops", F.lit(1))
-    paths, reach = checkpoint(direct.join(parents, "node", "left_semi")), 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        paths, reach = checkpoint(_extended(paths, longest, paths)), 2 * reach
-    return _extended(direct, direct, paths)
+    parents = checkpoint(links.selectExpr("ancestor AS node").distinct())
+    inner = checkpoint(links.join(parents, "node", "left_semi").withColumn("hops", F.lit(1)))
+    descended = inner.selectExpr("node", "true AS has_parent").distinct()
+    selves = parents.join(descended, "node", "left").selectExpr(
+        "node", "node AS ancestor", "has_parent IS NULL AS is_origin", "0 AS hops"
+    )
+    onward = selves.unionByName(_closure(checkpoint(_continued(inner, selves))))
+    return _continued(links.withColumn("hops", F.lit(1)), onward).select("node", "ancestor", "hops", "is_origin")
 
 
-def _extended(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
-    onward = tails.selectExpr("node AS ancestor", "ancestor AS end", "hops AS more")
-    longer = heads.join(onward, "ancestor").selectExpr("node", "end AS ancestor", "hops + more AS hops")
-    return (
-        known.unionByName(longer.where("node != ancestor"))
-        .groupBy("node", "ancestor")
-        .agg(F.min("hops").alias("hops"))
-    )
+def _closure(steps: DataFrame) -> DataFrame:
+    """Each pass doubles the length covered, and saves only the paths that are new.
+
+    A shortest path longer than the present reach is one of exactly that reach followed by a known one.
+    """
+    known, newest, reach = steps, steps, 1
+    while not (longest := newest.where(F.col("hops") == reach)).isEmpty():
+        newest = checkpoint(_continued(longest, known).join(known, ["node", "ancestor"], "left_anti"))
+        known, reach = known.unionByName(newest), 2 * reach
+    return known
+
+
+def _continued(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    onward = tails.selectExpr("node AS ancestor", "ancestor AS end", "is_origin", "hops AS more")
+    longer = salted_join(heads.drop("is_origin"), onward, "ancestor", spread_by="node").where("node != end")
+    return longer.groupBy("node", F.col("end").alias("ancestor"), "is_origin").agg(F.expr("min(hops + more) AS hops"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -39,31 +49,28 @@ def components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every task merges
     what its share of the edges connects, and the edges between merged groups form the next, smaller
-    graph. Rebalancing bounds a task's share, also around a node with very many edges.
+    graph. The edges of a node that has very many are dealt out over several tasks.
     """
     edges = links.selectExpr("node AS a", "ancestor AS b")
     merges = []
     while not merges or not edges.isEmpty():
         seed = len(merges)
+        both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         merged = checkpoint(
-            edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-            .hint("rebalance", "a")
+            both_ways.withColumn("share", salt(both_ways, "a", spread_by="b"))
+            .hint("rebalance", "a", "share")
             .selectExpr("*", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
             .mapInArrow(local_components, "node string, component string")
             .groupBy("node")
             .agg(F.expr(f"min_by(component, struct(xxhash64({seed}, component), component)) AS component"))
         )
         merges.append(merged)
-        between_groups = (
-            edges.join(merged.toDF("a", "x"), "a")
-            .join(merged.toDF("b", "y"), "b")
-            .where("x != y")
-            .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-        )
-        edges = checkpoint(between_groups.distinct())
+        half = checkpoint(salted_join(edges, merged.toDF("a", "x"), "a", spread_by="b").select("x", "b").distinct())
+        between_groups = salted_join(half, merged.toDF("b", "y"), "b", spread_by="x").where("x != y")
+        edges = checkpoint(between_groups.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
 
     labels = merges.pop()
     for merged in reversed(merges):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left")
+        labels = salted_join(merged, labels.toDF("component", "final"), "component", spread_by="node", how="left")
         labels = labels.selectExpr("node", "ifnull(final, component) AS component")
     return labels

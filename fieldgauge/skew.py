@@ -18,25 +18,29 @@ MIN_HOT_ROWS = 32
 def salted_join(
     many: DataFrame, few: DataFrame, on: str | Sequence[str], spread_by: str | Column, how: str = "inner"
 ) -> DataFrame:
-    """``many.join(few, on, how)`` for an inner or left join in which ``few`` has few rows per key.
+    """``many.join(few, on, how)`` for an inner, left or semi join in which ``few`` has few rows per key.
 
     One pass over the keys of ``many`` finds the hot ones. Their rows are dealt out by the value of ``spread_by``, and
     their partners in ``few`` are repeated for every share. The estimate decides only the plan, never the rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    shares = _shares_of_hot_keys(many, keys)
-    if not shares:
+    n_shares = _n_shares(many, keys)
+    if n_shares is None:
         return many.join(few, keys, how)
-    [salt] = spare_names([*many.columns, *few.columns], "salt")
-    listed = F.expr("map({})".format(", ".join(f"{key}L, {n}" for key, n in shares.items())))
-    n_shares = F.coalesce(F.try_element_at(listed, F.xxhash64(*keys)), F.lit(1))
-    dealt = many.withColumn(salt, F.pmod(F.hash(spread_by), n_shares))
-    repeated = few.withColumn(salt, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return dealt.join(repeated, [*keys, salt], how).drop(salt)
+    [share] = spare_names([*many.columns, *few.columns], "share")
+    dealt = many.withColumn(share, F.pmod(F.hash(spread_by), n_shares))
+    repeated = few.withColumn(share, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.join(repeated, [*keys, share], how).drop(share)
 
 
-def _shares_of_hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By key hash, into how many shares a key is cut so that each is about a quarter of a task."""
+def salt(frame: DataFrame, key: str, spread_by: str | Column) -> Column:
+    """A number that deals out the rows of each hot key by the value of ``spread_by``, and is 0 for other keys."""
+    n_shares = _n_shares(frame, [key])
+    return F.lit(0) if n_shares is None else F.pmod(F.hash(spread_by), n_shares)
+
+
+def _n_shares(frame: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many shares of about a quarter of a task a row's key is cut; None if no key is hot."""
     n_rows, commonest = (
         frame.select(F.xxhash64(*keys).alias("key"))
         .selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
@@ -45,4 +49,5 @@ def _shares_of_hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]
     share = max(MIN_HOT_ROWS, n_rows / (4 * shuffle_partitions(frame.sparkSession)))
     # The sketch may overcount by up to this floor.
     floor = max(2 * share, n_rows / MAX_HOT_KEYS)
-    return {key: math.ceil(n / share) for key, n in commonest or () if n > floor}
+    listed = ", ".join(f"{key}L, {math.ceil(n / share)}" for key, n in commonest or () if n > floor)
+    return F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*keys)], F.lit(1)) if listed else None

@@ -88,7 +88,9 @@ def distances(start, links):
 
 def test_shortest_paths(spark, links):
     expected = [(a, b, hops) for a in {a for a, _ in links} for b, hops in distances(a, links).items() if hops]
-    assert_rows(graphs.shortest_paths(frame(spark, "node string, ancestor string", links)), expected)
+    children = {node for node, _ in links}
+    paths = graphs.shortest_paths(frame(spark, "node string, ancestor string", links))
+    assert_rows(paths, [(node, ancestor, hops, ancestor not in children) for node, ancestor, hops in expected])
 
 
 def test_components_over_several_tasks_and_passes(spark, links, configure):
