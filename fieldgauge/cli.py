@@ -22,6 +22,7 @@ from fieldgauge.operators.lineage import Cohort
 from fieldgauge.plans import call_log, changes, dashboards, lineage, models, scores, store
 from fieldgauge.session import build_session
 from fieldgauge.sinks.files import write_table
+from fieldgauge.sinks.mirror import DocumentMirror
 from fieldgauge.sinks.results import CurrentResults, ResultStore
 from fieldgauge.sources import schemas
 from fieldgauge.sources.csv_files import read_key_list
@@ -79,7 +80,9 @@ def _parser() -> ArgumentParser:
 
     names = add("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
-        names.add_parser(name, help=function.__doc__.splitlines()[0])
+        query = names.add_parser(name, help=function.__doc__.splitlines()[0])
+        if "store_dir" in inspect.signature(function).parameters:
+            query.add_argument("--store", dest="store_dir", help="read the records that runs wrote to this folder")
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -92,6 +95,7 @@ def _parser() -> ArgumentParser:
 
     _add_bounds(add("extract", _extract))
     add("merge-results", _merge_results).add_argument("batch", help="Parquet file or folder of result records")
+    add("mirror", _mirror).add_argument("batch", help="Parquet file or folder of logged service calls")
     add("load-weights", _load_weights).add_argument("files", help="a <version>.csv file, or a folder of them")
     add("load-mappings", _load_mappings).add_argument("files", nargs="+", metavar="RULE=FILE")
 
@@ -103,6 +107,7 @@ def _parser() -> ArgumentParser:
 
 def _add_runs(parser: ArgumentParser) -> None:
     parser.add_argument("--at", type=datetime.fromisoformat, help="run time, by default now; repeat it to retry a run")
+    parser.add_argument("--transport", type=resolve_name, help="module:function with which to fetch the documents")
     kinds = parser.add_subparsers(required=True, metavar="KIND")
 
     def add(method: Callable, arguments: Callable[[SparkSession, Namespace], tuple] = lambda *_: ()) -> ArgumentParser:
@@ -124,9 +129,9 @@ def _add_runs(parser: ArgumentParser) -> None:
         kind.add_argument("csv", help="headed CSV file of keys")
         kind.add_argument("year", type=int, help="the year to store the results under")
 
-    cohort = add(Run.cohort_backfill, lambda _, o: (Cohort(o.suffix, o.year, o.statuses),))
-    cohort.add_argument("suffix")
-    cohort.add_argument("year", type=int)
+    cohort = add(Run.cohort_backfill, lambda _, o: (Cohort(o.suffixes, o.years, o.statuses),))
+    cohort.add_argument("--suffixes", nargs="+", help="by default any")
+    cohort.add_argument("--years", nargs="+", type=int, help="by default any")
     cohort.add_argument("--statuses", nargs="+", default=Cohort.statuses)
 
 
@@ -144,7 +149,7 @@ def _tables(spark: SparkSession, options: Namespace) -> Tables:
 
 def _run(tables: Tables, options: Namespace) -> DataFrame:
     """Score a set of keys, store the results and account for every key."""
-    run = Run(tables, options.at or datetime.now(timezone.utc), options.output)
+    run = Run(tables, options.at or datetime.now(timezone.utc), options.output, options.transport)
     outcomes = options.method(run, *options.arguments(tables.spark, options))
     return outcomes.groupBy("rule_name", "outcome").count().orderBy("rule_name", "outcome")
 
@@ -152,8 +157,9 @@ def _run(tables: Tables, options: Namespace) -> DataFrame:
 def _query(tables: Tables, options: Namespace) -> DataFrame:
     """Run a named query and save its result under reports/."""
     function = QUERIES[options.name]
-    writes = {"output_dir": options.output} if "output_dir" in inspect.signature(function).parameters else {}
-    return write_table(function(tables.spark, options.data, **writes), f"{options.output}/reports/{options.name}")
+    folders = {"output_dir": options.output, "store_dir": getattr(options, "store_dir", None)}
+    taken = {name: folder for name, folder in folders.items() if name in inspect.signature(function).parameters}
+    return write_table(function(tables.spark, options.data, **taken), f"{options.output}/reports/{options.name}")
 
 
 def _stream(tables: Tables, options: Namespace) -> DataFrame:
@@ -166,7 +172,8 @@ def _stream(tables: Tables, options: Namespace) -> DataFrame:
 def _lookup(tables: Tables, options: Namespace) -> DataFrame:
     """Show the leading records that runs have stored for some keys."""
     keys = literal_frame(tables.spark, [{KEY: key} for key in options.keys], f"{KEY} string")
-    return records.look_up(ResultStore(tables.spark, options.output).history(), keys, options.records)
+    entries = records.look_up(ResultStore(tables.spark, options.output).history(), keys, options.records)
+    return entries.orderBy(KEY, "place", "rule_name")
 
 
 def _extract(tables: Tables, options: Namespace) -> DataFrame:
@@ -181,6 +188,13 @@ def _merge_results(tables: Tables, options: Namespace) -> DataFrame:
     return current.merge_report(batch_id).groupBy("action").count()
 
 
+def _mirror(tables: Tables, options: Namespace) -> DataFrame:
+    """Merge a batch of the service's answers into the local copy of the documents."""
+    mirror = DocumentMirror(tables.spark, f"{options.output}/mirror", tables.rules())
+    mirror.merge(tables.spark.read.schema(schemas.SERVICE_CALLS).parquet(options.batch))
+    return mirror.read().groupBy("rule_name", "state").count().orderBy("rule_name", "state")
+
+
 def _load_weights(tables: Tables, options: Namespace) -> DataFrame:
     """Validate weights files and load them into a table."""
     return loads.load_weights(tables.spark, options.files, options.output)

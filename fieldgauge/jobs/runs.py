@@ -1,15 +1,17 @@
 """Scoring runs. They differ only in how they choose their keys.
 
-A run is identified by its kind and its run time. It writes into ``output_dir``::
+A run writes into ``output_dir``::
 
     results/run_id=<id>     one record per key that has a document
-    inputs/run_id=<id>      only if a key has too many documents for its record: these documents
     outcomes/run_id=<id>    one row per key and rule; this is what a run returns
     summaries/run_id=<id>   one row of counts
+    fetches/run_id=<id>     the service's answers, if the documents come from there
     alerts/run_id=<id>      messages, from scheduled runs only
-    audit/folder=run_<time> five CSV lists
+    audit/folder=run_<time> five CSV lists, in a folder run_id=<id>
 
-Starting it again with the same run time replaces exactly these, so a retry is always safe.
+The id holds the run time, the kind of run, and a digest of its arguments and its work. So a retry replaces exactly
+what its first attempt wrote, and any other run leaves that alone. A scheduled run needs no digest: its run time
+decides its window, to which the log can only add.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ import time
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +31,7 @@ from fieldgauge.frames import literal_frame
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import as_utc, record_stamp
-from fieldgauge.jobs.storing import score_and_store
+from fieldgauge.jobs.storing import store_from_fetches, store_from_tables
 from fieldgauge.operators import accounts, assessment, changes, lineage, polling
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.session import checkpoint, side_by_side
@@ -36,103 +40,121 @@ from fieldgauge.sinks.files import write_table
 from fieldgauge.sinks.results import ResultStore
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources.csv_files import read_key_list
+from fieldgauge.sources.document_service import Limits, Transport, fetch_documents
 from fieldgauge.sources.tables import Tables
 
+SCHEDULED = "scheduled"
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run reads and writes, and the time that its records carry."""
+    """Where a run reads and writes, and the time that its records carry.
+
+    With a ``transport`` the documents are fetched from the service, and their tables are not read. A pair whose fetch
+    fails has the outcome 'no_document'. The outcomes then also show each pair's ``fetch_outcome`` and whether its key
+    was ``stored``. A key's line in the audit list ``timings`` is its wait for the service, so zero without one.
+    """
 
     tables: Tables
     run_time: datetime
     output_dir: str
+    transport: Transport | None = None
+    limits: Limits = Limits()
 
     @property
     def store(self) -> ResultStore:
         return ResultStore(self.tables.spark, self.output_dir)
 
     def id_for(self, kind: str) -> str:
-        """The ``run_id`` of the run that the method named ``kind`` starts. Ids sort by time."""
+        """The id of a scheduled run, or how the ids of another ``kind`` start. Ids sort by time."""
         return f"{as_utc(self.run_time):%Y%m%dT%H%M%S.%f}Z-{kind}"
 
     def scheduled(self) -> DataFrame:
         """Score what changed in the lagged window before the run time, and leave alert messages."""
         keys = changes.changed_keys(self.tables.changes_between(*changes.poll_window(self.run_time)))
-        return self._score_keys("scheduled", keys, with_alerts=True)
+        return self._score_keys(SCHEDULED, (), keys)
 
     def window(self, start: datetime, end: datetime, rule_names: Collection[str] | None = None) -> DataFrame:
         """Score what changed between two bounds, both included, under some rules or all."""
         keys = changes.changed_keys(self.tables.changes_between(start, end))
-        return self._score_keys("window", keys, rule_names=rule_names)
+        return self._score_keys("window", (as_utc(start), as_utc(end)), keys, rule_names=rule_names)
 
     def quick_check(self, n_changes: int = 10) -> DataFrame:
         """Try the whole job on the latest few changes before starting a long run."""
-        return self._score_keys("quick_check", changes.keys_of_latest_changes(self.tables.change_log(), n_changes))
+        keys = changes.keys_of_latest_changes(self.tables.change_log(), n_changes)
+        return self._score_keys("quick_check", (n_changes,), keys)
 
     def catch_up(self) -> DataFrame:
         """Score the keys with changes that every scheduled run missed."""
         keys = polling.keys_with_lost_changes(self.tables.change_log(), self.tables.poll_runs())
-        return self._score_keys("catch_up", keys)
+        return self._score_keys("catch_up", (), keys)
 
     def backfill(self, csv_path: str, year: int) -> DataFrame:
         """Score every key of a CSV list, changed or not, and store the results under one year."""
-        return self._score_keys("backfill", read_key_list(self.tables.spark, csv_path), year=year)
+        return self._score_keys("backfill", (year,), read_key_list(self.tables.spark, csv_path), year=year)
 
     def cohort_backfill(self, cohort: lineage.Cohort) -> DataFrame:
-        """Score the trials of a cohort of trial descriptions, and store them under the cohort's year."""
+        """Score the trials of a cohort, and store them under its year or, if it spans several, under their own."""
         trials = lineage.cohort_trials(self.tables.catalog(), self.tables.codes(), self.tables.parent_links(), cohort)
         keys = trials.dropna(subset=KEY).groupBy(KEY).agg(joined(F.collect_set("parent_td")).alias("parent_tds"))
-        return self._score_keys("cohort_backfill", keys, year=cohort.year)
+        return self._score_keys("cohort_backfill", (cohort,), keys, year=cohort.only_year)
 
     def explicit_items(self, items: DataFrame, year: int) -> DataFrame:
         """Score keys under the ``doc_type`` stated for them, without asking the log or the catalog."""
         rules = self.tables.weighted_rules()
         work = assessment.work_from_stated_types(items, rules).withColumn("trial_year", F.lit(year))
-        return self._execute("explicit_items", work, rules)
+        return self._execute("explicit_items", (year,), work, rules)
 
     def _score_keys(
         self,
         kind: str,
+        arguments: tuple,
         keys: DataFrame,
         rule_names: Collection[str] | None = None,
         year: int | None = None,
-        with_alerts: bool = False,
     ) -> DataFrame:
-        rules = self.tables.weighted_rules(rule_names)
-        work = assessment.work_from_catalog(keys, self.tables.catalog(), self.tables.codes(), rules)
+        tables = self.tables
+        rules, codes, chosen = side_by_side(
+            tables.spark, lambda: tables.weighted_rules(rule_names), tables.codes, lambda: KeySet(keys)
+        )
+        work = assessment.work_from_catalog(chosen, tables.catalog(), codes, rules)
         if year is not None:
             work = work.withColumn("trial_year", F.lit(year))
-        return self._execute(kind, work, rules, with_alerts)
-
-    def _execute(self, kind: str, work: DataFrame, rules: Sequence[Rule], with_alerts: bool = False) -> DataFrame:
-        spark, began = self.tables.spark, time.monotonic()
-        run_time, run_id = as_utc(self.run_time), self.id_for(kind)
+        return self._execute(kind, arguments, work, rules)
 
+    def _execute(self, kind: str, arguments: tuple, work: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        spark, began, run_time = self.tables.spark, time.monotonic(), as_utc(self.run_time)
         items = KeySet(work.withColumn("timestamp", record_stamp(F.lit(run_time))))
-        judged = score_and_store(self.tables, rules, items, self.store, run_id)
-        judged = checkpoint(judged.withColumn("run_id", F.lit(run_id)))
+        digest = sha256(" ".join(map(str, [*arguments, items.digest])).encode()).hexdigest()[:16]
+        run_id = self.id_for(kind) if kind == SCHEDULED else f"{self.id_for(kind)}-{digest}"
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            return write_table(rows.drop("run_id"), f"{self.output_dir}/{name}/run_id={run_id}")
+
+        put = partial(self.store.put, run_id)
+        if self.transport:
+            fetched = write("fetches", fetch_documents(items.frame, rules, self.transport, self.limits))
+            judged = checkpoint(store_from_fetches(fetched, rules, items, put))
+            outcomes = assessment.with_fetch_outcomes(assessment.outcome_rows(judged.drop("micros"), rules), fetched)
+        else:
+            judged = checkpoint(store_from_tables(self.tables, rules, items, put)).withColumn("micros", F.lit(0))
+            outcomes = assessment.outcome_rows(judged.drop("micros"), rules)
 
-        # Keys are scored together, so each is charged an equal share of the time.
-        seconds = time.monotonic() - began
-        timed = judged.withColumn("micros", F.lit(int(seconds * 1e6 / max(items.n_keys, 1))))
+        judged = judged.withColumn("run_id", F.lit(run_id))
         run = literal_frame(
             spark,
-            [{"run_id": run_id, "started_at": run_time, "seconds": seconds}],
+            [{"run_id": run_id, "started_at": run_time, "seconds": time.monotonic() - began}],
             "run_id string, started_at timestamp, seconds double",
         )
-
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            return write_table(rows.drop("run_id"), f"{self.output_dir}/{name}/run_id={run_id}")
-
         reports = [
-            lambda: write("outcomes", assessment.outcome_rows(judged, rules)),
-            lambda: write("summaries", accounts.summaries(timed, run)),
-            lambda: write_audit_lists(timed, run, f"{self.output_dir}/audit"),
+            lambda: write("outcomes", outcomes),
+            lambda: write("summaries", accounts.summaries(judged, run)),
+            lambda: write_audit_lists(judged, run, f"{self.output_dir}/audit"),
         ]
-        if with_alerts:
-            reports.append(lambda: write("alerts", accounts.alerts(timed)))
-        outcomes, *_ = side_by_side(spark, *reports)
+        if kind == SCHEDULED:
+            reports.append(lambda: write("alerts", accounts.alerts(judged)))
+        written, *_ = side_by_side(spark, *reports)
         logger.info("run %s worked on %d keys in %.1f s", run_id, items.n_keys, time.monotonic() - began)
-        return outcomes
+        return written

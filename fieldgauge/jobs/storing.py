@@ -1,37 +1,39 @@
-"""Scoring work and storing its records: the core of every batch run and of the scoring stream."""
+"""Scoring work and storing its records: the core of every batch run and of the scoring stream.
+
+Both functions store a record for each key of ``work`` that has a document, and return every key's account.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
+from fieldgauge.functions.timestamps import micros_between
 from fieldgauge.operators import assessment
 from fieldgauge.scoring.rules import Rule
-from fieldgauge.scoring.scorer import rule_views, score, score_work
-from fieldgauge.sinks.results import ResultStore
+from fieldgauge.scoring.scorer import score_with_inputs
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources.tables import Tables
 
-MAX_DOCUMENTS_PER_RECORD = 256
-
-
-def score_and_store(tables: Tables, rules: Sequence[Rule], work: KeySet, store: ResultStore, run_id: str) -> DataFrame:
-    """Store a record for each key of ``work`` that has a document, and return every key's account.
-
-    A record holds the documents that were scored. For a key with too many to fit one row, they are
-    stored beside the record instead, and the key is scored without ever bringing them together.
-    """
-    corpus = tables.corpus(rules, keys=work)
-    routed = assessment.routed(work.for_join())
-    crowded = KeySet(routed.join(assessment.crowded_keys(corpus, MAX_DOCUMENTS_PER_RECORD), KEY))
-    if crowded.n_keys:
-        items = crowded.for_join()
-        crowd, others = (corpus.join_keys(items.select(KEY), how) for how in ("left_semi", "left_anti"))
-        store.put_separate_inputs(run_id, assessment.asked_for(rule_views(crowd), items))
-        scored = union_all([score_work(others, routed), assessment.asked_for(score(crowd), items)])
-    else:
-        scored = score_work(corpus, routed)
-    return assessment.key_accounts(work.frame, store.put(run_id, assessment.result_records(scored, rules)))
+# Stores records and returns them as read back.
+Put = Callable[[DataFrame], DataFrame]
+
+
+def store_from_tables(tables: Tables, rules: Sequence[Rule], work: KeySet, put: Put) -> DataFrame:
+    """Take the documents from their tables. Only those of the work's keys are shuffled, and only once."""
+    return _store(score_with_inputs(tables.corpus(rules, keys=work)), rules, work, put)
+
+
+def store_from_fetches(fetched: DataFrame, rules: Sequence[Rule], work: KeySet, put: Put) -> DataFrame:
+    """Take the documents from the rows of ``fetch_documents``. Adds the ``micros`` that each key's requests took."""
+    waits = fetched.groupBy(KEY).agg(F.sum(micros_between("started_at", "ended_at")).alias("micros"))
+    accounts = _store(assessment.score_fetched(fetched, rules), rules, work, put)
+    return accounts.join(waits, KEY, "left").fillna({"micros": 0})
+
+
+def _store(scored: DataFrame, rules: Sequence[Rule], work: KeySet, put: Put) -> DataFrame:
+    wanted = assessment.asked_for(scored, assessment.routed(work.for_join()))
+    return assessment.key_accounts(work.frame, put(assessment.result_records(wanted, rules)))

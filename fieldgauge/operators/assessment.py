@@ -8,24 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import union_all
+from fieldgauge.frames import with_costly_column
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import SEPARATOR
 from fieldgauge.functions.sql_text import literal, switch
 from fieldgauge.operators.catalog import routed_rules, short_doc_type, with_catalog_entry
 from fieldgauge.operators.records import compact
-from fieldgauge.scoring.corpus import Corpus
+from fieldgauge.operators.responses import envelopes
 from fieldgauge.scoring.rules import Rule
+from fieldgauge.sizing import KeySet
 
 _RECORD_HEAD = (KEY, "trial_year", "timestamp", "doc_type")
 
 
-def work_from_catalog(keys: DataFrame, catalog: DataFrame, codes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Route distinct keys by the type that the catalog gives them. Other columns are kept."""
-    items = with_catalog_entry(keys, catalog, codes).drop("n_catalog_rows")
+def work_from_catalog(keys: KeySet, catalog: DataFrame, codes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Route keys by the type that the catalog gives them. Other columns are kept.
+
+    The catalog is cut down to these keys before any of it is shuffled.
+    """
+    items = with_catalog_entry(keys.frame, keys.prefilter(catalog), codes).drop("n_catalog_rows")
     return items.withColumn("rule_names", routed_rules(rules))
 
 
@@ -52,16 +56,18 @@ def asked_for(rows: DataFrame, work: DataFrame) -> DataFrame:
     return rows.join(work, KEY).where("array_contains(rule_names, rule_name)").drop("rule_names")
 
 
-def crowded_keys(corpus: Corpus, max_documents: int) -> DataFrame:
-    """The keys that more than ``max_documents`` documents share."""
-    keys = union_all(table.frame.select(corpus.document_key()) for table in corpus.tables)
-    return keys.groupBy(KEY).count().where(F.col("count") > max_documents).select(KEY)
+def score_fetched(fetched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Like ``score_with_inputs``, for the rows of ``fetch_documents`` that hold documents."""
+    reader = envelopes(rules)
+    marked = with_costly_column(fetched.where("outcome = 'fetched'"), "reading", reader.marks("body"))
+    unwrapped = F.regexp_extract("body", r'(?s)\A\{"data":(.*)\}\z', 1)
+    return reader.weigh(marked.select(KEY, "rule_name", F.expr("reading.summary AS marks"), unwrapped.alias("input")))
 
 
 def result_records(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Bundle the rows of ``score_work`` into one record per key, compressing those that are oversize.
+    """Bundle the rows of ``score_with_inputs`` into one record per key, compressing those that are oversize.
 
-    A rule that found a document but nothing to count leaves an entry without a score.
+    A rule that found a document but nothing to count leaves an entry with only its name and version.
     """
     entry = f"""
         struct(
@@ -69,7 +75,7 @@ def result_records(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             {switch("rule_name", {rule.name: literal(rule.version) for rule in rules})} AS version,
             CAST(score AS decimal(7,4)) AS score,
             IF(possible > 0, missing, NULL) AS missing_fields,
-            input,
+            IF(possible > 0, input, NULL) AS input,
             IF(possible > 0, earned, NULL) AS earned,
             nullif(possible, 0) AS possible)
     """
@@ -122,5 +128,14 @@ def outcome_rows(accounts: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     )
 
 
+def with_fetch_outcomes(outcomes: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Add how each pair's fetch ended, null if unrouted, and whether any fetch gave its key a ``stored`` record."""
+    ends = fetched.selectExpr(KEY, "rule_name", "outcome AS fetch_outcome").repartition(KEY)
+    ends = ends.withColumn("stored", F.expr("bool_or(fetch_outcome = 'fetched')").over(Window.partitionBy(KEY)))
+    place = outcomes.columns.index("outcome")
+    columns = [*outcomes.columns[:place], "fetch_outcome", *outcomes.columns[place:], "stored"]
+    return outcomes.join(ends, [KEY, "rule_name"], "left").fillna({"stored": False}).select(columns)
+
+
 def _doc_type_of(rule_name: str, rules: Sequence[Rule]) -> str:
     return switch(rule_name, {rule.name: literal(rule.doc_type) for rule in rules})

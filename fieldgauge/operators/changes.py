@@ -64,6 +64,13 @@ def changes_per_key(log: DataFrame) -> DataFrame:
     )
 
 
+def freshness(log: DataFrame, records: DataFrame) -> DataFrame:
+    """Every stored key, and whether it ``is_stale``: changed after its last record."""
+    stored = records.groupBy(KEY).agg(F.max(record_time()).alias("last_stored"))
+    changed = valid(log).groupBy(KEY).agg(F.max("create_date").alias("last_change"))
+    return stored.join(changed, KEY, "left").selectExpr(KEY, "(last_stored < last_change) IS TRUE AS is_stale")
+
+
 def unserved_changes(log: DataFrame, records: DataFrame) -> DataFrame:
     """Per key, the changes made after its last stored record.
 

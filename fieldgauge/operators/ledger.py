@@ -21,12 +21,13 @@ def paired_calls(calls: DataFrame, rules: Sequence[Rule], keep_input: bool = Fal
     """One row per run, key and rule, with the ``outcome`` of its fetch and score call.
 
     One aggregation both pairs the two calls and drops their copies. A score call without a fetch has
-    no outcome, but its times still count towards its key's.
+    no outcome, but its times still count towards its key's. Rows that keep their input are partitioned
+    by run and key, so that ``result_records`` does not move them again.
     """
     judged = with_reply(with_verdict(calls, envelopes(rules).count("body")), keep_input).selectExpr(
         *CALL, "service", "started_at", "ended_at", "verdict", "reply", "octet_length(body) AS body_bytes"
     )
-    paired = judged.groupBy(*CALL).agg(
+    paired = (judged.repartition("run_id", KEY) if keep_input else judged).groupBy(*CALL).agg(
         F.expr("max(verdict) AS verdict"),
         F.expr("first(reply, true) AS reply"),
         F.expr("bool_or(service = 'score') AS was_sent"),

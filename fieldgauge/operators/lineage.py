@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.operators import graphs
 from fieldgauge.operators.catalog import with_status, with_type_text
 from fieldgauge.session import checkpoint
+from fieldgauge.skew import salted_join
 
 # Values of the catalog's field_testing_type.
 TD_TYPE = "1"
@@ -22,32 +24,55 @@ TRIAL_TYPE = "3"
 
 @dataclass(frozen=True)
 class Cohort:
-    """The trial descriptions with this key suffix and catalog year, in one of these statuses."""
+    """The trial descriptions with one of these key suffixes, catalog years and statuses. None stands for any."""
 
-    suffix: str
-    year: int
+    suffixes: Sequence[str] | None = None
+    years: Sequence[int] | None = None
     statuses: Sequence[str] = ("0", "1")
 
+    @property
+    def only_year(self) -> int | None:
+        return self.years[0] if self.years and len(set(self.years)) == 1 else None
+
 
 def cohort_members(catalog: DataFrame, codes: DataFrame, cohort: Cohort) -> DataFrame:
     """The cohort's keys, each with its ``status_code``."""
-    candidates = catalog.where(
-        (F.col("field_testing_type") == TD_TYPE)
-        & (F.col("field_year") == str(cohort.year))
-        & (keys.suffix() == cohort.suffix)
-    )
-    members = with_status(candidates, codes).where(F.col("status_code").isin(*cohort.statuses))
-    return members.select(KEY, "status_code").distinct()
+    return _cohort_rows(catalog, codes, cohort).select(KEY, "status_code").distinct()
 
 
 def cohort_trials(catalog: DataFrame, codes: DataFrame, parent_links: DataFrame, cohort: Cohort) -> DataFrame:
     """The trials linked directly to a member of the cohort, once under each such parent."""
-    parents = cohort_members(catalog, codes, cohort).selectExpr(f"{KEY} AS parent_td")
-    trials = _trials_with_parents(catalog, parent_links).join(parents, "parent_td", "left_semi")
-    decoded = with_status(with_type_text(trials, codes), codes)
+    parents = _cohort_rows(catalog, codes, cohort).selectExpr(f"{KEY} AS td_key")
+    links = salted_join(parent_links.dropna(), parents, "td_key", spread_by="field_testing_id", how="left_semi")
+    decoded = with_status(with_type_text(_trials_with_parents(catalog, links), codes), codes)
     return decoded.selectExpr("type_text AS doc_type", "parent_td", KEY, "status").distinct()
 
 
+class BackfillPlan(NamedTuple):
+    """The ``counts`` of each suffix and year, and the ``due_keys`` of all their trials without a current result."""
+
+    counts: DataFrame
+    due_keys: DataFrame
+
+
+def backfill_plan(
+    catalog: DataFrame, codes: DataFrame, parent_links: DataFrame, cohort: Cohort, freshness: DataFrame
+) -> BackfillPlan:
+    """Count the parents and trials of each suffix and year. ``freshness`` says of every stored key if it ``is_stale``."""
+    names = ["suffix", "field_year"]
+    parents = checkpoint(_cohort_rows(catalog, codes, cohort).selectExpr(*names, f"{KEY} AS td_key").distinct())
+    links = salted_join(parent_links.dropna(), parents, "td_key", spread_by="field_testing_id")
+    trials = _trials_with_parents(catalog.drop("field_year"), links).select(*names, KEY).dropna().distinct()
+    judged = checkpoint(trials.join(freshness, KEY, "left"))
+    counts = union_all([parents, judged]).groupBy(*names).agg(
+        F.expr("count(td_key) AS n_parents"),
+        F.expr(f"count({KEY}) AS n_trials"),
+        F.expr(f"count({KEY}) - count(is_stale) AS n_never_stored"),
+        F.expr("count_if(is_stale) AS n_stale"),
+    )
+    return BackfillPlan(counts, judged.where("is_stale IS NOT FALSE").select(KEY).distinct())
+
+
 def broken_links(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:
     """The links that do not lead from a catalog row to another trial description, with their ``defect``."""
     children = catalog.selectExpr("field_testing_id", KEY, "true AS child_is_known")
@@ -61,11 +86,12 @@ def broken_links(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:
              WHEN parent_is_td IS NULL THEN 'parent_unknown'
              WHEN NOT parent_is_td THEN 'parent_not_td' END
     """
+    links = checkpoint(parent_links.groupBy("field_testing_id", "td_key").agg(F.count("*").alias("n_rows")))
+    with_parents = salted_join(links, parents, "td_key", spread_by="field_testing_id", how="left")
+    # Links without a child would all meet in one task of the next join, and can match nothing there.
+    with_children = with_parents.dropna(subset="field_testing_id").join(children, "field_testing_id", "left")
     return (
-        parent_links.groupBy("field_testing_id", "td_key")
-        .agg(F.count("*").alias("n_rows"))
-        .join(children, "field_testing_id", "left")
-        .join(parents, "td_key", "left")
+        union_all([with_children, links.where("field_testing_id IS NULL")])
         .selectExpr("field_testing_id", KEY, "td_key", f"{defect} AS defect", "n_rows")
         .where("defect IS NOT NULL")
     )
@@ -79,13 +105,7 @@ def key_links(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:
 
 def ancestors(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:
     """Every key that a document descends from, how many links away, and whether it has no parent."""
-    links = checkpoint(key_links(catalog, parent_links))
-    children = links.selectExpr("node AS ancestor", "true AS has_parent").distinct()
-    return (
-        graphs.shortest_paths(links)
-        .join(children, "ancestor", "left")
-        .selectExpr(f"node AS {KEY}", "ancestor", "hops", "has_parent IS NULL AS is_origin")
-    )
+    return graphs.shortest_paths(checkpoint(key_links(catalog, parent_links))).withColumnRenamed("node", KEY)
 
 
 def family_scores(catalog: DataFrame, parent_links: DataFrame, scores: DataFrame) -> DataFrame:
@@ -141,6 +161,15 @@ def parents_and_trials(
     return trials.join(parents, "parent_td", "left").select(*parents.columns, *trials.columns[1:])
 
 
+def _cohort_rows(catalog: DataFrame, codes: DataFrame, cohort: Cohort) -> DataFrame:
+    rows = catalog.where(F.col("field_testing_type") == TD_TYPE).dropna(subset=[KEY, "field_year"])
+    if cohort.suffixes is not None:
+        rows = rows.where(keys.suffix().isin(*cohort.suffixes))
+    if cohort.years is not None:
+        rows = rows.where(F.col("field_year").isin(*map(str, cohort.years)))
+    return with_status(rows.withColumn("suffix", keys.suffix()), codes).where(F.col("status_code").isin(*cohort.statuses))
+
+
 def _trials_with_parents(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:
     trials = catalog.where(F.col("field_testing_type") == TRIAL_TYPE)
     return trials.join(parent_links.withColumnRenamed("td_key", "parent_td"), "field_testing_id")

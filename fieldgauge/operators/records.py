@@ -72,6 +72,13 @@ def look_up(records: DataFrame, keys: DataFrame, n_records: int = 1) -> DataFram
     return entries_with_inputs(leading(wanted.prefilter(records), n_records).join(wanted.for_join(), KEY))
 
 
+def with_document_counts(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``n_documents``, the length of the root array in an entry's input; null unless that is readable and filled."""
+    reading = RawDocuments(rules, DOCUMENT_BY_ROOT).count("input")
+    counted = with_costly_column(entries, "n_documents", reading["n_documents"].cast("long"))
+    return counted.withColumn("n_documents", F.nullifzero("n_documents"))
+
+
 def entries_with_inputs(records: DataFrame) -> DataFrame:
     """One row per entry. The ``input`` of one that ``was_compressed`` is restored, or null if damaged."""
     return (
@@ -88,13 +95,8 @@ def compact(records: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
 
     Adds ``bytes_before`` and ``moved_rule``, which is null for a record left as it was.
     """
-    rank = switch("e.rule_name", {name: str(i) for i, name in enumerate(COMPRESS_FIRST)}, str(len(COMPRESS_FIRST)))
-    first = f"""
-        array_min(transform(
-            filter(rule_results, e -> e.input IS NOT NULL), e -> struct({rank} AS rank, e.rule_name, e.input)))
-    """
     chosen = records.withColumn("bytes_before", input_bytes()).withColumn(
-        "_moved", F.expr(f"IF(bytes_before > {max_bytes} AND compressed_input IS NULL, {first}, NULL)")
+        "_moved", F.expr(f"IF(bytes_before > {max_bytes} AND compressed_input IS NULL, {_first_input()}, NULL)")
     )
     return chosen.withColumns(
         {
@@ -105,18 +107,32 @@ def compact(records: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     ).drop("_moved")
 
 
-def compaction_report(compacted: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """What ``compact`` did to each record. The hash is of the new stream decompressed, as proof that it can be."""
-    was_moved = F.col("moved_rule").isNotNull()
-    return compacted.select(
-        KEY,
-        "timestamp",
-        was_moved.cast("int").alias("flag"),
-        "moved_rule",
-        F.sha2(inflate(F.when(was_moved, F.col("compressed_input"))), 256).alias("moved_sha256"),
-        "bytes_before",
-        input_bytes().alias("bytes_after"),
-    ).withColumn("still_oversize", F.col("bytes_after") > max_bytes)
+def compact_store(records: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """The distinct records, compacted. Only the few that are oversize pass through Python."""
+    distinct = distinct_records(records)
+    is_due = (input_bytes() > max_bytes) & F.col("compressed_input").isNull()
+    return distinct.where(~is_due).unionByName(compact(distinct.where(is_due), max_bytes).select(*records.columns))
+
+
+def compaction_report(before: DataFrame, after: DataFrame, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """What ``compact_store`` did to each record, judged by the streams that it actually wrote."""
+    has_stream, identity = F.col("compressed_input").isNotNull(), [KEY, "timestamp"]
+    moved = (
+        after.where(has_stream)
+        .select(*identity, F.expr(f"{_first_input()}.rule_name AS moved_rule"), "compressed_input")
+        .join(before.where(has_stream).select(identity), identity, "left_anti")
+        .withColumn("text", inflate(F.col("compressed_input")))
+        .selectExpr(*identity, "moved_rule", "sha2(text, 256) AS moved_sha256", "octet_length(text) AS n_moved")
+    )
+    sizes = after.select(*identity, input_bytes().alias("bytes_after"))
+    return sizes.join(moved, identity, "left").selectExpr(
+        *identity,
+        "int(moved_rule IS NOT NULL) AS flag",
+        *("moved_rule", "moved_sha256"),
+        f"bytes_after + ifnull(n_moved - {len(PLACEHOLDER)}, 0) AS bytes_before",
+        "bytes_after",
+        f"bytes_after > {max_bytes} AS still_oversize",
+    )
 
 
 def restore(records: DataFrame) -> DataFrame:
@@ -178,6 +194,13 @@ def rescore(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return scored.withColumns({name: F.expr(f"IF(state = 'scored', {name}, NULL)") for name in results})
 
 
+def _first_input() -> str:
+    """SQL for the ``rule_name`` and ``input`` of the entry that is compressed first."""
+    rank = switch("e.rule_name", {name: str(i) for i, name in enumerate(COMPRESS_FIRST)}, str(len(COMPRESS_FIRST)))
+    ranked = f"e -> struct({rank} AS rank, e.rule_name, e.input)"
+    return f"array_min(transform(filter(rule_results, e -> e.input IS NOT NULL), {ranked}))"
+
+
 def _with_input(rule_name: str, text: Column) -> Column:
     """The entries, with ``text`` as the input of the one that the column ``rule_name`` names."""
     return F.transform(

@@ -12,6 +12,7 @@ from fieldgauge.operators.responses import CALL
 from fieldgauge.session import checkpoint, scratch_dir
 from fieldgauge.sinks.audit_lists import read_audit_lists, write_audit_lists
 from fieldgauge.sinks.files import write_by_run, write_table
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources.tables import Tables
 
 
@@ -61,8 +62,7 @@ def result_records_from_calls(spark: SparkSession, data_dir: str, output_dir: st
     """Rebuild each run's result records, write them whole to a history by run, and summarise each."""
     output_dir = output_dir or scratch_dir(spark, "records")
     tables = Tables(spark, data_dir)
-    records = ledger.result_records(_paired(tables, keep_input=True))
-    typed = checkpoint(catalog.with_catalog_entry(records, tables.catalog(), tables.codes()).drop("n_catalog_rows"))
+    typed = checkpoint(_typed_records(tables))
     write_by_run(typed, f"{output_dir}/record_history", [KEY])
     return ledger.record_summaries(typed)
 
@@ -115,6 +115,14 @@ def _paired(tables: Tables, keep_input: bool = False) -> DataFrame:
     return ledger.paired_calls(tables.service_calls(to_parse=True), tables.rules(), keep_input)
 
 
+def _typed_records(tables: Tables) -> DataFrame:
+    """The catalog is asked about the bare keys of the calls, and its answers travel to the records."""
+    called = tables.service_calls().select("run_id", KEY).distinct()
+    known = KeySet(called.select(KEY).distinct()).prefilter(tables.catalog())
+    entries = catalog.with_catalog_entry(called, known, tables.codes()).drop("n_catalog_rows")
+    return ledger.result_records(_paired(tables, keep_input=True)).join(entries, ["run_id", KEY], "left")
+
+
 def _write_sorted_out(rows: DataFrame, is_usable: str, path: str) -> DataFrame:
     """Write the good rows and the quarantine in one pass, as two partitions of one table."""
     return write_table(rows.withColumn("state", F.expr(f"IF({is_usable}, 'usable', 'quarantined')")), path, ["state"])

@@ -52,9 +52,9 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(duplicates.differences, (tables.plan_documents(), tables.trial_documents())))
 
 
-def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_results(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The documents that were edited after their last stored result, or that have none."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, store_dir=store_dir)
     return changes.unserved_changes(tables.change_log(), tables.stored_results())
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldgauge.operators import lineage
+from fieldgauge.operators import changes, lineage
 from fieldgauge.scoring.rules import TD_STATUS_1, TRIAL
 from fieldgauge.scoring.scorer import score
+from fieldgauge.session import scratch_dir
+from fieldgauge.sources.csv_files import VERBATIM
 from fieldgauge.sources.tables import Tables
 
-DEFAULT_COHORT = lineage.Cohort(suffix="ADR", year=2022)
+DEFAULT_COHORT = lineage.Cohort(suffixes=("ADR",), years=(2022,))
 
 
 def cohort_parents(spark: SparkSession, data_dir: str, cohort: lineage.Cohort = DEFAULT_COHORT) -> DataFrame:
@@ -24,6 +26,18 @@ def cohort_child_trials(spark: SparkSession, data_dir: str, cohort: lineage.Coho
     return lineage.cohort_trials(tables.catalog(), tables.codes(), tables.parent_links(), cohort)
 
 
+def cohort_backfill_plan(
+    spark: SparkSession, data_dir: str, cohort: lineage.Cohort = lineage.Cohort(), output_dir: str | None = None
+) -> DataFrame:
+    """Per suffix and year, the trials without a current result. Writes their keys as a list for a backfill."""
+    output_dir = output_dir or scratch_dir(spark, "backfill-plan")
+    tables = Tables(spark, data_dir)
+    freshness = changes.freshness(tables.change_log(), tables.stored_results())
+    plan = lineage.backfill_plan(tables.catalog(), tables.codes(), tables.parent_links(), cohort, freshness)
+    plan.due_keys.write.mode("overwrite").options(**VERBATIM).csv(f"{output_dir}/due_trials", header=True)
+    return plan.counts
+
+
 def parent_child_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial description's completeness beside that of the trials run under it."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,6 @@
 """The scoring runs, with defaults that suit a snapshot of the tables taken at ``SNAPSHOT_TIME``.
 
-Each returns one row per key and rule; see ``jobs.runs`` for what it writes.
+A run returns one row per key and rule; see ``jobs.runs`` for what it writes.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldgauge.jobs.runs import Run
 from fieldgauge.operators.lineage import Cohort
 from fieldgauge.plans.lineage import DEFAULT_COHORT
+from fieldgauge.plans.store import result_standing
 from fieldgauge.scoring.rules import TD_STATUS_0, TD_STATUS_1
-from fieldgauge.session import scratch_dir
+from fieldgauge.session import scratch_dir, side_by_side
 from fieldgauge.sources.tables import Tables
 
 SNAPSHOT_TIME = datetime(2024, 1, 30, 20, tzinfo=timezone.utc)
+WINDOW_START = datetime(2024, 1, 17, 0, tzinfo=timezone.utc)
+WINDOW_END = datetime(2024, 1, 17, 16, tzinfo=timezone.utc)
 
 
 def scheduled_run(
@@ -30,8 +33,8 @@ def scheduled_run(
 def manual_window_run(
     spark: SparkSession,
     data_dir: str,
-    start: datetime = datetime(2024, 1, 17, 0, tzinfo=timezone.utc),
-    end: datetime = datetime(2024, 1, 17, 16, tzinfo=timezone.utc),
+    start: datetime = WINDOW_START,
+    end: datetime = WINDOW_END,
     rule_names: Collection[str] = (TD_STATUS_0, TD_STATUS_1),
     run_time: datetime = SNAPSHOT_TIME,
     output_dir: str | None = None,
@@ -81,5 +84,14 @@ def catch_up_run(
     return _run(spark, data_dir, run_time, output_dir).catch_up()
 
 
+def post_run_report(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Take over the stored results, run the scheduled job on top of them, and return the store's ``result_standing``."""
+    run = _run(spark, data_dir, run_time, output_dir)
+    side_by_side(spark, lambda: run.store.import_records(run.tables.stored_results()), run.scheduled)
+    return result_standing(spark, data_dir, store_dir=run.output_dir)
+
+
 def _run(spark: SparkSession, data_dir: str, run_time: datetime, output_dir: str | None) -> Run:
     return Run(Tables(spark, data_dir), run_time, output_dir or scratch_dir(spark, "run"))

@@ -70,11 +70,6 @@ class Corpus:
         """Apply ``step``, such as a filter or a semi join, to every table."""
         return replace(self, tables=[replace(table, frame=step(table.frame)) for table in self.tables])
 
-    def join_keys(self, keys: DataFrame, how: str) -> Corpus:
-        """The documents whose key is ('left_semi') or is not ('left_anti') in the one column of ``keys``."""
-        member = self.conventions.key_member
-        return self.transform(lambda documents: documents.join(keys.toDF(member), member, how))
-
 
 def per_rule(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Repeat each row for every rule of its ``root``, adding ``rule_name``."""

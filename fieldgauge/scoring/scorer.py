@@ -68,27 +68,24 @@ def score_variants(corpus: Corpus, variants: Mapping[str, Sequence[Rule]]) -> Da
     return scored.drop("marks")
 
 
-def score_work(corpus: Corpus, work: DataFrame) -> DataFrame:
-    """Score the keys of ``work`` under their ``rule_names`` and keep the JSON that was scored.
+def score_with_inputs(corpus: Corpus) -> DataFrame:
+    """The columns of ``score``, and the JSON that was scored as ``input``.
 
-    ``work`` has one row per key. The result has its other columns, those of ``score``, and
-    ``input``. It is partitioned by key, so bundling a key's rows does not move the inputs again.
-    All documents of a key end up in one value, so keys with very many must be left out of ``corpus``.
+    The result is partitioned by key, so joining it to work and bundling a key's rows do not move the inputs again.
+    All documents of a key end up in one value, as a record demands. Spark fails the job if they do not fit.
     """
     tables = [(table, corpus.slots(table)) for table in corpus.tables]
     marks = Marks({rule: slots for table, slots in tables for rule in table.rules}, corpus.conventions)
-    carried = [name for name in work.columns if name != "rule_names"]
-    items = work.select(F.struct(*work.columns).alias("_item"))
-    documents = union_all(
-        table.frame.join(items, corpus.document_key() == F.col("_item")[corpus.key])
-        .selectExpr("_item", "root", f"{marks.words(slots)} AS marks", f"{_views(table)} AS views")
-        .selectExpr("_item.*", "root", "marks", "inline_outer(views)")
+    views = union_all(
+        table.frame.select(
+            corpus.document_key(), "root", F.expr(f"{marks.words(slots)} AS marks"), F.expr(f"{_views(table)} AS views")
+        ).selectExpr("* EXCEPT (views)", "inline_outer(views)")
         for table, slots in tables
     )
     pooled = (
-        documents.where("document IS NOT NULL AND array_contains(rule_names, rule_name)")
+        views.where("document IS NOT NULL")
         .repartition(corpus.key)
-        .groupBy(*carried, "root", "rule_name")
+        .groupBy(corpus.key, "root", "rule_name")
         .agg(marks.pooled(), _pooled_input())
     )
     return marks.weigh(pooled, corpus.rules).drop("marks")

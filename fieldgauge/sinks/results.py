@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.keys import KEY
@@ -25,16 +25,18 @@ RECORD = """
     compressed_input binary, compressed boolean
 """
 
-# Sorts before the id of any run, which starts with its year.
+_STORED_RECORD = f"{RECORD}, stored_at timestamp, run_id string"
+
 IMPORTED = "0-imported"
 
 
 @dataclass(frozen=True)
 class ResultStore:
-    """Every record of every run, in Parquet partitioned by ``run_id``.
+    """Every record of every run and of the scoring stream.
 
-    A run writes its own partition and reads no other. Writing it again replaces it, so a retry leaves
-    what one clean run would have left.
+    A run writes its own partition and reads no other. Writing it again replaces it, so a retry leaves what one clean
+    run would have left. Across partitions, a record replaces only one of the same key and record time that was stored
+    earlier or imported.
     """
 
     spark: SparkSession
@@ -42,12 +44,14 @@ class ResultStore:
 
     def put(self, run_id: str, new_records: DataFrame) -> DataFrame:
         """Store a run's records and return them as read back. Files are sorted by key, for lookups."""
-        return write_table(new_records.sortWithinPartitions(KEY), f"{self.output_dir}/results/run_id={run_id}")
+        rows = new_records.withColumn("stored_at", F.current_timestamp()).sortWithinPartitions(KEY)
+        return write_table(rows, f"{self.output_dir}/results/run_id={run_id}")
 
-    def put_separate_inputs(self, run_id: str, documents: DataFrame) -> None:
-        """Store, one per row, the scored documents of keys whose entries have no ``input`` of their own."""
-        rows = documents.select(KEY, "timestamp", "rule_name", "root", "document")
-        write_table(rows, f"{self.output_dir}/inputs/run_id={run_id}")
+    def put_batch(self, batch_id: int, new_records: DataFrame) -> DataFrame:
+        """Like ``put``, for the many small batches of a stream, which are folded into few folders as they pile up."""
+        stamps = {"stored_at": F.current_timestamp(), "run_id": F.lit(f"batch-{batch_id:010d}")}
+        self._streamed.upsert(batch_id, new_records.withColumns(stamps).sortWithinPartitions(KEY))
+        return self._streamed.batch(batch_id)
 
     def import_records(self, stored_results: DataFrame) -> None:
         """Take over the records that an earlier system wrote."""
@@ -55,14 +59,16 @@ class ResultStore:
         self.put(IMPORTED, distinct.withColumn("compressed", F.col("compressed_input").isNotNull()))
 
     def history(self) -> DataFrame:
-        """All records. One replaces an earlier run's record of the same key and record time."""
-        rows = read_table(self.spark, f"{self.output_dir}/results", f"{RECORD}, run_id string")
-        age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(F.desc("run_id")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        """All records that have not been replaced."""
+        age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(_precedence().desc()))
+        return self._rows().withColumn("_age", age).where("_age = 1").drop("_age", "stored_at")
 
     def current(self) -> DataFrame:
-        """The latest record of each key and year."""
-        return records.current(self.history())
+        """The latest record of each key and year. It is chosen on narrow columns, so inputs move once at most."""
+        identity = [KEY, "timestamp", "run_id"]
+        latest = records.current(self.history().select(*identity, "trial_year"))
+        rows = self._rows().drop("stored_at")
+        return rows.join(latest, identity, "left_semi").select(*rows.columns)
 
     def overview(self, run_id: str) -> DataFrame:
         """Per key and year, the number of records, the latest one, and whether that is from ``run_id``."""
@@ -79,6 +85,18 @@ class ResultStore:
             .select(KEY, "trial_year", "n_records", "latest.*")
         )
 
+    @property
+    def _streamed(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.output_dir}/streamed_results", _STORED_RECORD, [KEY, "timestamp"])
+
+    def _rows(self) -> DataFrame:
+        of_runs = read_table(self.spark, f"{self.output_dir}/results", _STORED_RECORD)
+        return of_runs.unionByName(self._streamed.versions().select(*of_runs.columns))
+
+
+def _precedence() -> Column:
+    return F.struct(F.col("run_id") != IMPORTED, "stored_at", "run_id")
+
 
 class CurrentResults:
     """One whole record per key and year, kept up to date by merging batches in any order.

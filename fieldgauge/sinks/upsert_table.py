@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import literal_frame
+from fieldgauge.frames import literal_frame, union_all
 from fieldgauge.session import matching_paths
 
 Span = tuple[int, int]
@@ -22,7 +22,9 @@ class UpsertTable:
     Each batch is a folder, which counts once Spark has marked it complete. So a stopped write leaves
     the table as it was, and a batch that is already there is not written again. Of a key's rows the
     one from the latest batch stands, unless its column ``removed`` is true. Every ``fan_in`` folders
-    are also written as one, which keeps the number of folders to read logarithmic.
+    are also written as one, which keeps the number of folders to read logarithmic. Such a fold forgets
+    the removed keys if it starts at the first batch. Within a folder, files are laid out by the columns
+    ``partition_by``, so that a filter on those skips whole files.
     """
 
     spark: SparkSession
@@ -30,6 +32,7 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     fan_in: int = 16
+    partition_by: Sequence[str] = ()
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Write ``rows``, at most one per key."""
@@ -43,16 +46,21 @@ class UpsertTable:
         first = batch_id + 1 - length
         if length > 1 and (first, batch_id) not in written:
             spans = [span for span in self._live(batch_id + 1) if span[0] >= first]
-            self._write((first, batch_id), self._latest(self._rows(spans)))
+            folded = self._latest(self._rows(spans))
+            self._write((first, batch_id), folded if first else folded.where("NOT removed"))
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table, or what it was ``before`` a batch, with the ``batch_id`` that wrote each row.
 
         ``only`` narrows the scan. It must keep all later rows of any key of which it keeps one.
         """
-        rows = self._rows(self._live(before))
+        rows = self.versions(before)
         return self._latest(only(rows) if only else rows).where("NOT removed").drop("removed")
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows from which ``read`` chooses, without the shuffle that choosing takes."""
+        return self._rows(self._live(before))
+
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch upserted."""
         return self._rows([(batch_id, batch_id)]).where("NOT removed").drop("removed", "batch_id")
@@ -85,7 +93,8 @@ class UpsertTable:
         schema = f"{self.schema}, removed boolean, batch_id int"
         if not spans:
             return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, spans))
+        reader, folders = self.spark.read.schema(schema), map(self._folder, spans)
+        return union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
@@ -93,4 +102,4 @@ class UpsertTable:
 
     def _write(self, span: Span, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(span))
+        writer.partitionBy(*self.partition_by).parquet(self._folder(span))

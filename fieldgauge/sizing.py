@@ -8,49 +8,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.keys import KEY
+from fieldgauge.functions.sql_text import identifier
 from fieldgauge.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_FILTER_BYTES = 256 * 1024 * 1024
 MAX_LISTED_KEYS = 100
 
 # What a row takes in a hash table, beyond the text of its values.
 _ROW_OVERHEAD_BYTES = 48
 
+# With four keys to a 64-bit word and five bits to a key, about one other key in 200 passes a Bloom filter.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 5
+_WORDS_PER_ROW = 512
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup table that is cheap to compute, and mark it for broadcast if it fits."""
-    _, is_small = _measure(lookup)
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if lookup.selectExpr(_fits("*")).first()[0] else lookup
 
 
 class KeySet:
-    """A checkpointed and measured ``frame`` with one row per key, and any other columns."""
+    """A checkpointed and measured ``frame`` with one row per key, and any other columns.
+
+    Its ``digest`` is a number that depends on the rows but not on their order.
+    """
 
     def __init__(self, frame: DataFrame) -> None:
         self.frame = checkpoint(frame)
-        self.n_keys, self._is_small = _measure(self.frame)
+        measures = self.frame.selectExpr("count(*)", _fits("*"), _fits(KEY), "bit_xor(xxhash64(*))").first()
+        self.n_keys, self._rows_fit, self._keys_fit, self.digest = measures
 
     def for_join(self) -> DataFrame:
         """The frame, to be broadcast if it is small and shuffled if not."""
-        return F.broadcast(self.frame) if self._is_small else self.frame.hint("merge")
+        return F.broadcast(self.frame) if self._rows_fit else self.frame.hint("merge")
 
     def prefilter(self, table: DataFrame, column: str = KEY) -> DataFrame:
-        """Drop the rows of other keys if that takes no shuffle; otherwise leave it to a later join.
+        """Drop the rows of other keys without a shuffle. A few may stay, so an exact join must follow.
 
-        A handful of keys becomes a filter that lets the Parquet reader skip row groups.
+        A handful of keys becomes a filter that lets the Parquet reader skip row groups. More are broadcast, and too
+        many for that are summed up in a Bloom filter.
         """
-        if not self._is_small:
-            return table
+        if not self._keys_fit:
+            word, bits = self._place_of(identifier(column))
+            has_bits = f"_row = {word} div {_WORDS_PER_ROW} AND ({bits} & ~_words[int({word} % {_WORDS_PER_ROW})]) = 0"
+            return table.join(F.broadcast(self._bloom_filter), F.expr(has_bits), "left_semi")
         if self.n_keys <= MAX_LISTED_KEYS:
             return table.where(F.col(column).isin(self._listed))
-        return table.join(self.for_join().select(F.col(KEY).alias(column)), column, "left_semi")
+        return table.join(F.broadcast(self.frame.select(F.col(KEY).alias(column))), column, "left_semi")
 
     @cached_property
     def _listed(self) -> list[str]:
         return [key for (key,) in self.frame.select(KEY).dropna().collect()]
 
+    @property
+    def _n_words(self) -> int:
+        return min(self.n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_BYTES // 8)
+
+    def _place_of(self, key: str) -> tuple[str, str]:
+        """SQL for the number of a key's word in the Bloom filter, and for its bits in that word."""
+        bits = " | ".join(f"shiftleft(1L, hash({key}) >> {6 * n})" for n in range(_BITS_PER_KEY))
+        return f"pmod(xxhash64({key}), {self._n_words})", f"({bits})"
+
+    @cached_property
+    def _bloom_filter(self) -> DataFrame:
+        """The filter's words in numbered rows. It never exceeds ``MAX_FILTER_BYTES``; more keys only blunt it."""
+        zeros = self.frame.sparkSession.range(self._n_words).selectExpr("id AS word", "0L AS bits")
+        words = zeros.union(self.frame.selectExpr(*self._place_of(KEY))).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        rows = words.groupBy(F.expr(f"word div {_WORDS_PER_ROW} AS _row"))
+        return checkpoint(rows.agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS _words")))
+
 
-def _measure(frame: DataFrame) -> tuple[int, bool]:
-    """The number of rows, and whether they may be broadcast."""
-    n_rows, n_bytes = frame.selectExpr("count(*)", "ifnull(sum(octet_length(string(struct(*)))), 0)").first()
-    return n_rows, n_bytes + n_rows * _ROW_OVERHEAD_BYTES <= MAX_BROADCAST_BYTES
+def _fits(columns: str) -> str:
+    """SQL for whether some columns of all rows may be broadcast."""
+    return f"ifnull(sum(octet_length(string(struct({columns}))) + {_ROW_OVERHEAD_BYTES}), 0) <= {MAX_BROADCAST_BYTES}"

@@ -20,12 +20,17 @@ WEIGHT_COLUMNS = ("Field", "Status", "Region", "Trial", "Indication", "Weight",
 
 
 def read_key_list(spark: SparkSession, path: str, columns: Sequence[str] = (KEY,)) -> DataFrame:
-    """The distinct rows of a headed CSV file or folder, in ``columns``, without null or empty keys."""
+    """The distinct rows of a headed CSV file or folder, in ``columns``, without null or empty keys.
+
+    Many tasks can share a file, unless a quoted value in it holds a line break.
+    """
     header = spark.read.options(**VERBATIM).csv(path, header=True).columns
     lacking = [name for name in columns if name not in header]
     if lacking:
         raise ValueError(f"{path} has no column {', '.join(lacking)}; its header is {header}")
-    return _read_headed(spark, path, header).where(F.col(KEY) != "").select(*columns).distinct()
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    rows = _read_headed(spark, path, header, multi_line=open_quotes.count() > 0)
+    return rows.where(F.col(KEY) != "").select(*columns).distinct()
 
 
 def read_weights(spark: SparkSession, path: str) -> DataFrame:
@@ -66,8 +71,8 @@ def with_mapping_files(registry: DataFrame, path_by_rule: Mapping[str, str]) ->
     return registry.join(texts, "rule_name", "left").withColumn("attribute_mapping", mapping).drop("value")
 
 
-def _read_headed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def _read_headed(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Read every column as text, and fail on a file whose header differs."""
     schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.read.schema(schema).options(**VERBATIM)
+    reader = spark.read.schema(schema).options(**VERBATIM).option("multiLine", multi_line)
     return reader.csv(path, header=True, enforceSchema=False, columnNameOfCorruptRecord="unparsed")

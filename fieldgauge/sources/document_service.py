@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 from itertools import groupby, islice
@@ -14,8 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldgauge.frames import with_costly_column
-from fieldgauge.functions.json_text import read_json
 from fieldgauge.functions.keys import KEY
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.scoring.slots import FIELD_TRIALS
@@ -24,9 +24,12 @@ from fieldgauge.scoring.slots import FIELD_TRIALS
 # {"data": {ROOT: [documents]}}, or raises. It runs on the executors and does its own authentication.
 Transport = Callable[[str, Sequence[str], Sequence[str]], tuple[int, str]]
 
-_REQUESTS = """
-    rule_name string, root string, keys array<string>, attempts int, started_at timestamp, ended_at timestamp,
-    http_status int, body string, error string
+# Statuses that no choice of keys can change: not authenticated, forbidden, too many requests.
+_ABOUT_THE_CALLER = (401, 403, 429)
+
+_ANSWERS = """
+    tpt_id_key string, documents array<string>, rule_name string, root string,
+    http_status int, error string, attempts int, started_at timestamp, ended_at timestamp
 """
 
 
@@ -44,35 +47,27 @@ class Limits:
 def fetch_documents(
     work: DataFrame, rules: Sequence[Rule], transport: Transport, limits: Limits = Limits()
 ) -> DataFrame:
-    """One row per key of ``work`` and rule in its ``rule_names``: 'fetched', 'not_found' or 'failed'.
+    """One row per key of ``work`` and rule in its ``rule_names``: 'fetched', 'no_document' or 'failed'.
 
-    A fetched row's ``body`` has the form of an answer for that key alone. Every action on the result
-    calls the service, so write it before using it.
+    A fetched row's ``body`` has the form of an answer for that key alone. A request that fails is halved until the
+    keys at fault stand alone, so a key's outcome does not depend on its batch. Every action on the result calls the
+    service, so write it before using it.
     """
-    schema = StructType.fromDDL(_REQUESTS)
-    requests = (
+    schema = StructType.fromDDL(_ANSWERS)
+    answers = (
         work.select(F.explode("rule_names").alias("rule_name"), KEY)
         .repartition(limits.n_connections, KEY)
         .sortWithinPartitions("rule_name", KEY)
         .mapInArrow(_caller(rules, transport, limits, to_arrow_schema(schema)), schema)
     )
-    documents = read_json("body", "struct<data: map<string, array<string>>>") + ".data[root]"
-    keyed = f"transform({documents}, d -> struct(get_json_object(d, '$.{FIELD_TRIALS.key_member}') AS key, d AS text))"
-    per_key = f"transform(keys, k -> struct(k AS {KEY}, filter(answer, d -> d.key = k).text AS documents))"
-    return (
-        with_costly_column(requests, "answer", F.expr(f"IF(http_status < 400, {keyed}, NULL)"))
-        .selectExpr("* EXCEPT (keys, body, answer)", f"inline({per_key})")
-        .selectExpr(
-            KEY,
-            "rule_name",
-            "CASE WHEN documents IS NULL THEN 'failed' WHEN size(documents) = 0 THEN 'not_found' ELSE 'fetched' END"
-            " AS outcome",
-            "ifnull(array_size(documents), 0) AS n_documents",
-            "http_status",
-            "IF(documents IS NULL, ifnull(error, IF(http_status < 400, 'unusable answer', 'refused')), NULL) AS error",
-            *("attempts", "started_at", "ended_at"),
-            """concat('{"data":{"', root, '":[', array_join(documents, ','), ']}}') AS body""",
-        )
+    return answers.selectExpr(
+        KEY,
+        "rule_name",
+        "CASE WHEN documents IS NULL THEN 'failed' WHEN size(documents) = 0 THEN 'no_document' ELSE 'fetched' END"
+        " AS outcome",
+        "ifnull(array_size(documents), 0) AS n_documents",
+        *("http_status", "error", "attempts", "started_at", "ended_at"),
+        """concat('{"data":{"', root, '":[', array_join(documents, ','), ']}}') AS body""",
     )
 
 
@@ -83,28 +78,50 @@ def _caller(
     selections = {rule.name: (rule.root, rule.selection) for rule in rules}
     keys_per_request, requests_per_second, n_connections, max_attempts, first_backoff = astuple(limits)
     pause = n_connections / requests_per_second
-
-    def request(rule_name: str, keys: list[str]) -> dict:
-        """Retry when the service is silent, overloaded or failing; other refusals are final."""
-        root, selection = selections[rule_name]
-        row = {"rule_name": rule_name, "root": root, "keys": keys, "started_at": datetime.now(timezone.utc)}
+    key_member = FIELD_TRIALS.key_member
+
+    def ask(root: str, selection: Sequence[str], keys: list[str]) -> tuple[int | None, list | None, str | None]:
+        """The status of one request, and its documents or else what went wrong."""
+        try:
+            status, body = transport(root, selection, keys)
+        except Exception as failure:
+            return None, None, f"{type(failure).__name__}: {failure}"
+        if status >= 400:
+            return status, None, "refused"
+        with suppress(ValueError, LookupError, TypeError):
+            if isinstance(documents := json.loads(body)["data"][root], list):
+                return status, documents, None
+        return status, None, "unusable answer"
+
+    def request(rule_name: str, keys: list[str], is_half: bool = False) -> list[dict]:
+        """Retry when the service is silent, overloaded or failing. A half that can be halved again is not retried."""
+        (root, selection), started_at = selections[rule_name], datetime.now(timezone.utc)
         for attempt in range(1, max_attempts + 1):
             next_turn = time.monotonic() + pause
-            try:
-                (status, body), error = transport(root, selection, keys), None
-            except Exception as failure:
-                status, body, error = None, None, f"{type(failure).__name__}: {failure}"
-            row.update(attempts=attempt, http_status=status, body=body, error=error)
-            row["ended_at"] = datetime.now(timezone.utc)
-            is_final = attempt == max_attempts or (status is not None and status != 429 and status < 500)
+            status, documents, error = ask(root, selection, keys)
+            ended_at = datetime.now(timezone.utc)
+            can_halve = documents is None and len(keys) > 1 and status not in _ABOUT_THE_CALLER
+            may_pass = status is None or status == 429 or status >= 500
+            is_final = attempt == max_attempts or not may_pass or (is_half and can_halve)
             time.sleep(max(next_turn - time.monotonic(), 0 if is_final else first_backoff * 2 ** (attempt - 1)))
             if is_final:
-                return row
+                break
+        if can_halve:
+            halves = keys[: len(keys) // 2], keys[len(keys) // 2 :]
+            return [row for half in halves for row in request(rule_name, half, is_half=True)]
+
+        by_key = {key: None if documents is None else [] for key in keys}
+        for document in documents or ():
+            with suppress(LookupError, TypeError):
+                text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
+                by_key[document[key_member]].append(text.encode(errors="backslashreplace"))
+        shared = rule_name, root, status, error, attempt, started_at, ended_at
+        return [dict(zip(schema.names, (*own, *shared))) for own in by_key.items()]
 
     def call(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tasks = (task for batch in batches for task in batch.to_pylist())
         for rule_name, group in groupby(tasks, key=lambda task: task["rule_name"]):
             while keys := [task[KEY] for task in islice(group, keys_per_request)]:
-                yield pa.RecordBatch.from_pylist([request(rule_name, keys)], schema)
+                yield pa.RecordBatch.from_pylist(request(rule_name, keys), schema)
 
     return call

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from fieldgauge.scoring.corpus import Corpus, DocumentTable
 from fieldgauge.scoring.rules import Rule, RuleError, load_rules, with_weights
 from fieldgauge.scoring.selection import selected_type
 from fieldgauge.scoring.slots import FIELD_TRIALS
+from fieldgauge.sinks.results import ResultStore
 from fieldgauge.sizing import KeySet, broadcast_if_small
 from fieldgauge.sources import schemas
 
@@ -25,11 +26,13 @@ from fieldgauge.sources import schemas
 class Tables:
     """Reads ``<folder>/<table>.parquet``, a file or a folder on any file system that Spark knows.
 
-    Every call reads afresh. Override a method to take that table from somewhere else.
+    Every call reads afresh. Override a method to take that table from somewhere else. ``store_dir`` names an output
+    folder of runs, whose records then stand in for the table ``stored_results``.
     """
 
     spark: SparkSession
     folder: str
+    store_dir: str | None = field(default=None, kw_only=True)
 
     def read(self, name: str, schema: str | StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
@@ -70,6 +73,8 @@ class Tables:
 
     def stored_results(self, to_parse: bool = False) -> DataFrame:
         """The records of earlier runs; if their inputs are ``to_parse``, they are spread over the cores."""
+        if self.store_dir:
+            return ResultStore(self.spark, self.store_dir).history().to(StructType.fromDDL(schemas.STORED_RESULTS))
         records = self.read("stored_results", schemas.STORED_RESULTS)
         return spread(records, KEY, "timestamp") if to_parse else records
 

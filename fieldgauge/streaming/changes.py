@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
-from fieldgauge.functions.timestamps import micros, micros_between, shifted, time_slice
+from fieldgauge.functions.timestamps import micros, micros_between, shifted, time_slice, utc_date
 from fieldgauge.operators import changes
+from fieldgauge.session import side_by_side
 from fieldgauge.sinks.files import read_table, write_table
 from fieldgauge.sinks.upsert_table import UpsertTable
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources import schemas
 from fieldgauge.streaming.job import StreamJob, time_span
 
@@ -117,15 +119,19 @@ class ChangeWindows(StreamJob):
 
 
 class EditSessions(StreamJob):
-    """Merges each key's edits into sessions that end with a pause, however late a row arrives."""
+    """Merges each key's edits into sessions that end with a pause, however late a row arrives.
+
+    Sessions are filed by the day on which they end. A batch reads the days that it can reach, and shuffles only the
+    sessions of its own keys.
+    """
 
     source_schema = schemas.CHANGE_LOG
 
     def __init__(self, spark: SparkSession, output_dir: str, pause: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(spark, output_dir)
         self.pause = pause
-        schema = "tpt_id_key string, first_change timestamp, last_change timestamp, n_rows bigint"
-        self.sessions = UpsertTable(spark, f"{output_dir}/sessions", schema, [KEY, "first_change"])
+        schema = "tpt_id_key string, first_change timestamp, last_change timestamp, n_rows bigint, day date"
+        self.sessions = UpsertTable(spark, f"{output_dir}/sessions", schema, [KEY, "first_change"], partition_by=["day"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return changes.valid(source).select(KEY, "create_date")
@@ -141,13 +147,21 @@ class EditSessions(StreamJob):
             )
             .drop("slice")
         )
-        earliest, latest = time_span(batch, "create_date", self.pause)
-        within_reach = (F.col("last_change") >= earliest) & (F.col("first_change") <= latest)
-        stored = self.sessions.read(before=batch_id, only=lambda rows: rows.where(within_reach))
-        self.sessions.upsert(batch_id, self._merged(union_all([bursts, stored])))
+        merged = self._merged(union_all([bursts, self.within_reach(batch, batch_id)]))
+        self.sessions.upsert(batch_id, merged.withColumn("day", utc_date("last_change")))
+
+    def within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sessions that a batch might extend or join."""
+        keys, (earliest, latest) = side_by_side(
+            self.spark, lambda: KeySet(batch.select(KEY).distinct()), lambda: time_span(batch, "create_date", self.pause)
+        )
+        ends_late = (F.col("day") >= utc_date(earliest)) & (F.col("last_change") >= earliest)
+        is_near = ends_late & (F.col("first_change") <= latest)
+        return self.sessions.read(before=batch_id, only=lambda rows: keys.prefilter(rows.where(is_near)))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("batch_id").withColumn("score_due_at", shifted("last_change", self.pause))
+        due = shifted("last_change", self.pause)
+        return self.sessions.read().select(KEY, "first_change", "last_change", "n_rows", due.alias("score_due_at"))
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """The sessions that new pieces belong to, and a removal for each stored one they swallowed."""

@@ -63,7 +63,7 @@ class ScoreTotals(StreamJob):
 class RegressionAlerts(StreamJob):
     """Keeps an alert open while a document's latest score lies ``min_loss`` points below its best.
 
-    The streaming state is four values per key and rule, however long the history grows.
+    The streaming state is five values per key and rule, however long the history grows.
     """
 
     source_schema = schemas.STORED_RESULTS
@@ -87,6 +87,7 @@ class RegressionAlerts(StreamJob):
                 F.expr("min_by(recorded_at, struct(-score, recorded_at)) AS best_at"),
                 F.expr("max_by(score, recorded_at) AS latest_score"),
                 F.expr("max(recorded_at) AS latest_at"),
+                F.expr("min(score) AS worst_score"),
             )
             .withColumn("points_lost", F.expr("best_score - latest_score"))
         )
@@ -95,7 +96,9 @@ class RegressionAlerts(StreamJob):
         if batch_id < self.alerts.next_batch_id():
             # The table skips a replayed batch, but Spark saves its state only if every row is read.
             batch.write.format("noop").mode("append").save()
-        self.alerts.upsert(batch_id, batch.withColumn("removed", F.col("points_lost") < self.min_loss))
+        # Scores that never lay far enough apart have no alert to open or to close.
+        unsteady = batch.where(F.expr("best_score - worst_score") >= self.min_loss).drop("worst_score")
+        self.alerts.upsert(batch_id, unsteady.withColumn("removed", F.col("points_lost") < self.min_loss))
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")

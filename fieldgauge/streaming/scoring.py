@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import record_stamp
-from fieldgauge.jobs.storing import score_and_store
+from fieldgauge.jobs.storing import store_from_tables
 from fieldgauge.operators import assessment, changes
 from fieldgauge.session import side_by_side
 from fieldgauge.sinks.files import write_table
@@ -64,11 +66,11 @@ class LiveScoring(StreamJob):
         keys = batch.groupBy(KEY).agg(
             F.max("create_date").alias("last_change"), record_stamp(F.max("seen_at")).alias("timestamp")
         )
-        rules = self.tables.weighted_rules()
-        work = KeySet(assessment.work_from_catalog(keys, self.tables.catalog(), self.tables.codes(), rules))
+        rules, changed = side_by_side(self.spark, self.tables.weighted_rules, lambda: KeySet(keys))
+        work = KeySet(assessment.work_from_catalog(changed, self.tables.catalog(), self.tables.codes(), rules))
         earlier = self.outcomes.read(batch_id, only=work.prefilter).selectExpr(KEY, "last_change AS earlier_change")
         return (
-            score_and_store(self.tables, rules, work, self.store, f"batch-{batch_id:010d}")
+            store_from_tables(self.tables, rules, work, partial(self.store.put_batch, batch_id))
             .join(earlier, KEY, "left")
             .withColumn("last_change", F.greatest("last_change", "earlier_change"))
             .drop("earlier_change", "compressed")

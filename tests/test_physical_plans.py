@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldgauge import frames, sizing
-from fieldgauge.operators import history, records
+from fieldgauge.jobs.storing import store_from_tables
+from fieldgauge.operators import assessment, history, records, responses
 from fieldgauge.plans import call_log, changes, dashboards, scores, store
 from fieldgauge.scoring.rules import TD_STATUS_0
-from fieldgauge.sinks.results import CurrentResults
+from fieldgauge.sinks.results import CurrentResults, ResultStore
 from fieldgauge.sources import tables as tables_module
 from tests.builders import at
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -25,6 +27,12 @@ def nodes(frame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(frame), re.MULTILINE)
 
 
+def shuffles_of(frame, columns: str) -> int:
+    """The number of shuffles that carry a column whose name matches."""
+    steps = physical_plan(frame).split("\n\n")
+    return sum(bool(re.search(rf"\) Exchange\nInput.*\b({columns})#", step)) for step in steps)
+
+
 def read_schemas(frame) -> str:
     return " ".join(re.findall(r"ReadSchema: (.*)", physical_plan(frame)))
 
@@ -90,7 +98,7 @@ def test_range_and_lookup_joins_are_equi_joins(spark, data_dir, query):
 
 @pytest.mark.parametrize(
     ("n_keys", "prefilter", "join"),
-    [(3, "In(tpt_id_key", "BroadcastHashJoin"), (500, "LeftSemi", "BroadcastHashJoin"), (5000, "", "SortMergeJoin")],
+    [(3, "In(tpt_id_key", "BroadcastHashJoin"), (500, "LeftSemi", "BroadcastHashJoin"), (5000, "_words", "SortMergeJoin")],
 )
 def test_the_measured_size_of_a_key_set_decides_how_it_is_joined(spark, tables, monkeypatch, n_keys, prefilter, join):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 100_000)
@@ -104,3 +112,53 @@ def test_only_a_table_with_few_splits_is_spread(spark):
     n_cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in nodes(frames.spread(spark.range(0, 1000, 1, n_cores), "id"))
     assert ("Exchange" in nodes(frames.spread(spark.range(0, 1000, 1, 1), "id"))) == (n_cores > 2)
+
+
+def test_the_bloom_filter_passes_all_its_keys_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)
+    table = spark.range(200_000).selectExpr("id", "string(id) AS tpt_id_key")
+    passed = sizing.KeySet(table.where("id < 20000")).prefilter(table)
+    [(n_own, n_others)] = tuples(passed, "count_if(id < 20000)", "count_if(id >= 20000)")
+    assert n_own == 20_000 and n_others < 0.01 * 180_000
+
+
+def test_wide_work_is_still_prefiltered_by_its_keys_alone(spark, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 100_000)
+    work = sizing.KeySet(spark.range(500).selectExpr("string(id) AS tpt_id_key", "repeat('x', 1000) AS note"))
+    plan = physical_plan(work.prefilter(tables.stored_results()).join(work.for_join(), "tpt_id_key"))
+    assert "LeftSemi" in plan and "_words" not in plan and "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**8])
+def test_a_run_filters_catalog_and_documents_before_any_shuffle(tables, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_limit)
+    rules, stored = tables.weighted_rules(), []
+    keys = sizing.KeySet(tables.key_list().selectExpr("tpt_id_key", "'stamp' AS timestamp").distinct())
+    work = assessment.work_from_catalog(keys, tables.catalog(), tables.codes(), rules)
+    store_from_tables(tables, rules, sizing.KeySet(work), lambda rows: stored.append(rows) or rows)
+    for frame, table in ((work, "field_testing"), (stored[0], "plan_documents"), (stored[0], "trial_documents")):
+        up_to_the_shuffle = physical_plan(frame).partition(f"{table}.parquet")[2].partition(") Exchange")[0]
+        assert "LeftSemi" in up_to_the_shuffle
+    assert shuffles_of(stored[0], "treatments|document|input|buf") == 1
+
+
+def test_inputs_are_shuffled_once(spark, tables, tmp_path):
+    results = ResultStore(spark, str(tmp_path))
+    results.import_records(tables.stored_results())
+    assert shuffles_of(results.current(), "rule_results") == 1
+    assert shuffles_of(call_log._typed_records(tables), "reply|result|first|buf|rule_results") == 1
+
+
+def test_only_oversize_records_are_compressed_and_only_once(spark, tables):
+    found = nodes(records.compact_store(tables.stored_results()))
+    assert found.count("ArrowEvalPython") == 1
+    assert "Filter" in found[found.index("ArrowEvalPython") - 2 : found.index("ArrowEvalPython")]
+    assert "zlib_deflate" not in physical_plan(store.compact_oversize_results(spark, tables.folder))
+
+
+def test_only_bodies_with_drift_reach_python(tables, monkeypatch):
+    walk = responses._unexpected_paths
+    outcome = F.when(F.size(walk(tables.rules())) > 0, "drift").otherwise("none")
+    monkeypatch.setattr(responses, "_unexpected_paths", lambda rules: F.array(outcome))
+    calls = tables.service_calls().where("size(json_object_keys(body)) = 1")
+    assert set(tuples(responses.schema_drift(calls, tables.rules()), "path")) == {("drift",)}

@@ -43,9 +43,11 @@ def recency(row):
 @pytest.mark.parametrize(("n_records", "broadcast_limit"), [(1, 10**6), (4, 10**6), (4, 0)])
 def test_lookup(spark, odd, odd_dir, stored, monkeypatch, n_records, broadcast_limit):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", broadcast_limit)
-    expected = []
+    expected, places = [], []
     for key in {key for key, _ in odd["backfill_keys"]}:
-        for row in sorted((row for row in stored if row["tpt_id_key"] == key), key=recency)[-n_records:]:
+        latest_first = sorted((row for row in stored if row["tpt_id_key"] == key), key=recency, reverse=True)
+        for place, row in enumerate(latest_first[:n_records], 1):
+            places += [(key, row["timestamp"], place)] * len(row["rule_results"])
             for item in row["rule_results"]:
                 gaps = item["missing_fields"]
                 expected.append(
@@ -53,7 +55,10 @@ def test_lookup(spark, odd, odd_dir, stored, monkeypatch, n_records, broadcast_l
                     + (None if gaps is None else "|".join(sorted(set(gaps) - {None})), is_compressed(row, item))
                     + (unzipped(row) if is_compressed(row, item) else item["input"],)
                 )
-    assert_rows(store.result_lookup(spark, odd_dir, n_records=n_records), expected)
+    found = store.result_lookup(spark, odd_dir, n_records=n_records)
+    assert_rows(found.drop("place", "n_documents"), expected)
+    if n_records > 1:
+        assert_rows(found.select("tpt_id_key", "timestamp", "place"), places)
 
 
 def test_restoring_sets_damaged_records_aside_unchanged(spark, odd_dir, stored, tmp_path):

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import time
 import zlib
 from pathlib import Path
 from random import Random
@@ -10,14 +11,16 @@ import pytest
 
 from fieldgauge import sizing
 from fieldgauge.cli import main
-from fieldgauge.jobs import storing
 from fieldgauge.jobs.runs import Run
-from fieldgauge.operators import records
 from fieldgauge.operators.changes import keys_of_latest_changes
+from fieldgauge.operators.lineage import Cohort
+from fieldgauge.plans import changes, runs, store
 from fieldgauge.scoring.rules import PROTOCOL, TD_STATUS_0, TD_STATUS_1, TRIAL, RuleError
+from fieldgauge.scoring.scorer import rule_views
 from fieldgauge.sinks.audit_lists import LIST_NAMES
-from fieldgauge.sinks.results import ResultStore
+from fieldgauge.sinks.results import RECORD, ResultStore
 from fieldgauge.sources import schemas
+from fieldgauge.sources.document_service import Limits
 from fieldgauge.sources.tables import Tables
 from tests.builders import at, entry, frame, plan, record, write_tables
 from tests.comparing import dicts, tuples
@@ -143,7 +146,7 @@ def test_a_retry_after_a_partial_write_equals_one_clean_run(spark, inputs, finis
     overview = run.store.overview(run.id_for("scheduled"))
     assert tuples(overview, "n_records", "from_this_run") == [(1, True), (1, True), (2, True)]
     assert tuples(table(run, "alerts")) == tuples(table(finished, "alerts"))
-    assert audit(run) | {"timings": None} == audit(finished) | {"timings": None}
+    assert audit(run) == audit(finished)
 
 
 def test_work_too_large_to_broadcast_gives_the_same_records(inputs, finished, tmp_path, monkeypatch):
@@ -153,20 +156,120 @@ def test_work_too_large_to_broadcast_gives_the_same_records(inputs, finished, tm
     assert tuples(run.store.history()) == tuples(finished.store.history())
 
 
-def test_a_key_with_very_many_documents_keeps_them_beside_its_record(spark, odd_tables, tmp_path, monkeypatch):
-    usual, split = (Run(odd_tables, at(20), str(tmp_path / name)) for name in ("usual", "split"))
-    expected = tuples(usual.scheduled())
-    monkeypatch.setattr(storing, "MAX_DOCUMENTS_PER_RECORD", 1)
-    assert tuples(split.scheduled()) == expected
+def test_a_key_with_very_many_documents_keeps_them_all_in_its_record(spark, tmp_path):
+    documents = [plan(LARGE, schemas.PROTOCOL_ROOT, siteType=f"{n:03}" * 700, crops=None) for n in range(300)]
+    data_dir = write_tables(tmp_path / "tables", **configuration(Random(0)), plan_documents=documents)
+    run = Run(Tables(spark, data_dir), at(20), str(tmp_path))
+    items = frame(spark, schemas.KEY_LIST, [(LARGE, "Protocol")])
+    [(score,)] = tuples(run.explicit_items(items, 2022), "score")
 
-    def documents_in_records(run):
-        entries = tuples(records.entries_with_inputs(run.store.history()), "tpt_id_key", "rule_name", "input")
-        parsed = [(key, name, json.loads(text).popitem()[1]) for key, name, text in entries if text]
-        return [(key, name, json.dumps(document)) for key, name, documents in parsed for document in documents]
+    assert tuples(run.store.history(), "compressed") == [(True,)] and audit(run)["write_flags"] == [[LARGE, "1"]]
+    [(text,)] = tuples(store.result_lookup(spark, data_dir, items, store_dir=run.output_dir), "input")
+    found = json.loads(text)[schemas.PROTOCOL_ROOT]
+    assert sorted(document["siteType"] for document in found) == [document["siteType"] for document in documents]
+    rescored = store.rescore_stored_inputs(spark, data_dir, store_dir=run.output_dir)
+    assert tuples(rescored, "state", "score") == [("scored", score)] and 0 < score < 100
 
-    beside = tuples(table(split, "inputs"), "tpt_id_key", "rule_name", "document")
-    beside = [(key, name, json.dumps(json.loads(text))) for key, name, text in beside]
-    assert beside and sorted(documents_in_records(split) + beside) == sorted(documents_in_records(usual))
+
+def test_runs_of_one_kind_and_time_keep_each_other_s_output(spark, tmp_path):
+    keys = [f"IR22XAB00ADR0{n}" for n in range(6)]
+    catalog = [(n, key, "3", 103, 200, "2022") for n, key in enumerate(keys)]
+    data_dir = write_tables(
+        tmp_path / "tables",
+        **configuration(Random(0)),
+        field_testing=catalog + [(10 + n, f"IR22XAB00AD{n}", "1", 101, 200, "2022") for n in (4, 5)],
+        td_reference=[(n, f"IR22XAB00AD{n}") for n in (4, 5)],
+        change_log=[(keys[n], at(n), at(n)) for n in (0, 1)],
+        trial_documents=[{"tptIdKey": key} for key in keys],
+    )
+    run = Run(Tables(spark, data_dir), at(20), str(tmp_path))
+    for n in (0, 1, 0):
+        run.window(at(n), at(n))
+        (tmp_path / "keys.csv").write_text(f"tpt_id_key\n{keys[2 + n]}\n")
+        run.backfill(str(tmp_path / "keys.csv"), 2022)
+        run.cohort_backfill(Cohort([f"AD{4 + n}"], [2022]))
+
+    assert tuples(table(run, "results"), "tpt_id_key") == tuples(table(run, "outcomes"), "tpt_id_key") == [*zip(keys)]
+    assert sorted(audit(run)["write_flags"]) == [[key, "0"] for key in keys]
+    assert tuples(run.cohort_backfill(Cohort(["AD4", "AD5"], [2021, 2022])), "tpt_id_key") == [*zip(keys[4:])]
+
+
+def test_of_two_records_with_one_key_and_time_the_later_put_stands(spark, tmp_path):
+    results = ResultStore(spark, str(tmp_path))
+    for run_id, year in (("b", 2020), ("a", 2021)):
+        results.put(run_id, frame(spark, RECORD, [record(TD, "2024-01-30T20:00:00.000Z", year=year)]))
+    results.import_records(frame(spark, schemas.STORED_RESULTS, [record(TD, "2024-01-30T20:00:00.0Z")]))
+    assert tuples(results.history(), "trial_year") == tuples(results.current(), "trial_year") == [(2021,)]
+
+
+def test_reports_read_what_a_run_stored(spark, inputs, finished):
+    def stale(**source):
+        return {key for (key,) in tuples(changes.stale_results(spark, inputs.folder, **source), "tpt_id_key")}
+
+    assert stale() - stale(store_dir=finished.output_dir) == {TD, LARGE, UNWEIGHTED}
+    latest = store.latest_n_results(spark, inputs.folder, store_dir=finished.output_dir)
+    assert tuples(latest, "tpt_id_key", "compressed") == [(LARGE, True), (TD, False), (UNWEIGHTED, False)]
+
+
+def test_the_report_after_a_run(spark, tmp_path):
+    def old(key, day, *entries):
+        return record(key, f"2024-01-{day:02}T00:00:00.0Z", *entries)
+
+    data_dir = write_tables(
+        tmp_path,
+        **configuration(Random(0)),
+        field_testing=[(1, LARGE, "2", 102, 200, "2022"), (2, UNWEIGHTED, "2", 102, 200, "2022")],
+        change_log=[(key, at(hour), at(hour)) for key in (LARGE, UNWEIGHTED, "stale", "new") for hour in (3, 4, 4)],
+        plan_documents=[plan(key, schemas.PROTOCOL_ROOT) for key in (LARGE, UNWEIGHTED)],
+        stored_results=[
+            *(old(LARGE, day, entry(PROTOCOL, score)) for day, score in ((1, 10), (2, 20), (3, None))),
+            *(old(key, 29, entry("R", 50)) for key in ("stale", "quiet", "quiet")),
+        ],
+    )
+    assert tuples(runs.post_run_report(spark, data_dir)) == [
+        (LARGE, PROTOCOL, "current", at(20), 0, 100, 20, 100.0),
+        (UNWEIGHTED, PROTOCOL, "current", at(20), 0, None, None, None),
+        ("new", "none", "never_stored", None, 2, None, None, None),
+        ("quiet", "R", "current", at(-24), 0, 50, None, None),
+        ("stale", "R", "stale", at(-24), 2, 50, None, None),
+    ]
+
+
+def test_a_fetching_run_scores_like_one_from_tables_and_accounts_for_failures(spark, inputs, tmp_path):
+    rules = {(rule.root, rule.selection): rule.name for rule in inputs.rules()}
+    views = tuples(rule_views(inputs.corpus()), "tpt_id_key", "rule_name", "document")
+    down = TD, TD_STATUS_0
+
+    def transport(root, selection, keys):
+        time.sleep(0.05)
+        pairs = [(key, rules[root, selection]) for key in keys]
+        documents = [json.loads(text) for *pair, text in views if tuple(pair) in pairs]
+        return 500 if down in pairs else 200, json.dumps({"data": {root: documents}})
+
+    types = [(TD, "TD"), (LARGE, "Protocol"), (UNWEIGHTED, "Protocol"), (ABSENT, "Trial"), (UNKNOWN, None)]
+    items = frame(spark, schemas.KEY_LIST, types)
+    plain = Run(inputs, at(20), str(tmp_path / "plain")).explicit_items(items, 2021)
+    bare = Tables(spark, write_tables(tmp_path / "tables", **configuration(Random(0))))
+    run = Run(bare, at(20), str(tmp_path), transport, Limits(requests_per_second=1000, max_attempts=1))
+    outcomes = run.explicit_items(items, 2021)
+
+    unaffected = f"rule_name != '{TD_STATUS_0}'"
+    assert tuples(outcomes.where(unaffected), *plain.columns) == tuples(plain.where(unaffected))
+    assert tuples(outcomes, "tpt_id_key", "fetch_outcome", "outcome", "stored") == [
+        (LARGE, "fetched", "scored", True),
+        (TD, "failed", "no_document", True),
+        (TD, "fetched", "scored", True),
+        (ABSENT, "no_document", "no_document", False),
+        (UNWEIGHTED, "fetched", "no_score", True),
+        (UNKNOWN, None, "unrouted", False),
+    ]
+    lists = audit(run)
+    assert lists["no_document"] == [[TD, TD_STATUS_0], [ABSENT, TRIAL]]
+    assert lists["write_flags"] == [[LARGE, "1"], [TD, "0"], [UNWEIGHTED, "0"]]
+    seconds = {key: float(text) for key, text in lists["timings"]}
+    assert seconds[TD] >= 0.1 and seconds[ABSENT] >= 0.05 and seconds[UNKNOWN] == 0
+    rescored = store.rescore_stored_inputs(spark, bare.folder, store_dir=run.output_dir)
+    assert tuples(rescored.dropna(), "tpt_id_key", "score") == tuples(outcomes.dropna(), "tpt_id_key", "score")
 
 
 def test_copies_do_not_crowd_other_changes_out_of_a_quick_check(spark):

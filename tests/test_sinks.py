@@ -11,7 +11,7 @@ from fieldgauge.plans import call_log
 from fieldgauge.scoring.rules import TD_STATUS_0, TD_STATUS_1
 from fieldgauge.sinks.audit_lists import read_audit_lists, write_audit_lists
 from fieldgauge.sinks.files import write_by_run
-from fieldgauge.sinks.results import CurrentResults
+from fieldgauge.sinks.results import RECORD, CurrentResults, ResultStore
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources import schemas
 from tests.builders import at, call, entry, frame, record, write_tables
@@ -135,3 +135,18 @@ def test_unusable_answers_are_quarantined_with_their_bodies(spark, odd, odd_dir,
         quarantine = spark.read.parquet(str(tmp_path / folder / "state=quarantined"))
         expected = [(*ids, bodies[*ids, service]) for ids in tuples(rejected, "run_id", "tpt_id_key", "rule_name")]
         assert expected and tuples(quarantine, "run_id", "tpt_id_key", "rule_name", column) == expected
+
+
+def test_a_fold_from_the_start_forgets_removed_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ROW, ["k"], fan_in=2)
+    for batch_id, rows in enumerate([[("a", 0, False), ("b", 0, False)], [("a", 1, True), ("never there", 1, True)]]):
+        table.upsert(batch_id, frame(spark, f"{ROW}, removed boolean", rows))
+    assert tuples(table.versions(), "k") == [("b",)]
+
+
+def test_the_records_of_many_stream_batches_are_read_from_few_folders(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    for batch_id in range(17):
+        store.put_batch(batch_id, frame(spark, RECORD, [record("k", f"2024-01-01T00:00:00.{batch_id}Z")]))
+    assert store.history().count() == 17
+    assert len({Path(file).parent for file in store.history().inputFiles()}) == 2

@@ -1,5 +1,6 @@
 """Streaming jobs, fed one file at a time, stopped after each, and made to replay a batch."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 from random import Random
@@ -15,8 +16,8 @@ from fieldgauge.streaming.changes import ChangeWindows, CleanChanges, EditSessio
 from fieldgauge.streaming.job import StreamJob
 from fieldgauge.streaming.results import RegressionAlerts, ScoreTotals
 from fieldgauge.streaming.scoring import LiveScoring
-from tests.builders import at, call, entry, plan, record, write_file, write_tables
-from tests.comparing import tuples
+from tests.builders import at, call, entry, frame, plan, record, write_file, write_tables
+from tests.comparing import physical_plan, tuples
 from tests.odd_tables import configuration
 
 
@@ -90,6 +91,16 @@ def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     ]
 
 
+def test_one_late_edit_reads_only_its_own_key_s_sessions_of_later_days(spark, tmp_path):
+    job = EditSessions(spark, str(tmp_path))
+    deliver(job, *(change(f"key{key}", 24 * day) for key in range(150) for day in range(10)))
+    batch = job.prepare(frame(spark, schemas.CHANGE_LOG, [change("key7", 24 * 6), change("new", 24 * 11)]))
+    reached = job.within_reach(batch, 1)
+    assert tuples(reached, "tpt_id_key", "first_change") == [("key7", at(24 * day)) for day in range(6, 10)]
+    scan = physical_plan(reached).partition(") Exchange")[0]
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-02-04", scan) and "key7" in scan
+
+
 def test_totals_withdraw_replaced_records(spark, tmp_path):
     job = ScoreTotals(spark, str(tmp_path))
     deliver(job, scored("a", 5, 40, 100), scored("b", 5, 100), scored("a", 1, None, year=None))
@@ -101,6 +112,7 @@ def test_regression_alerts_open_and_close(spark, tmp_path):
     job = RegressionAlerts(spark, str(tmp_path))
     deliver(job, scored("a", 2, 90), scored("a", 3, 85), scored("b", 5, 60), scored("b", 6, None))
     assert tuples(job.result(), "tpt_id_key", "points_lost") == [("a", 5)]
+    assert job.alerts.versions().count() == 1
     deliver(job, scored("a", 4, "85.0001"), scored("b", 2, 80), replay=True)
     deliver(job, scored("b", 1, 80), scored("a", 3, 85))
     assert tuples(job.result()) == [("b", "A", 80, at(seconds=1), 60, at(seconds=5), 20)]
