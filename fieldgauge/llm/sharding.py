@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import spare_names
+from fieldgauge.frames import spare_names, with_costly_column
 from fieldgauge.llm.expressions import literal_array
 from fieldgauge.session import checkpoint
 
 RANGES_PER_SHARD = 64
+FINER_AT_ENDS = 16
 SAMPLES_PER_RANGE = 8
 # Bounds the sample and the splitters, which are all that leaves the executors.
 MAX_RANGES = 100_000
@@ -23,6 +24,8 @@ MAX_RANGES = 100_000
 _LEAST = -(2**63)
 
 Key = tuple[int, int]
+# Sorted keys, each with the bytes that it stands for.
+Sample = list[tuple[Key, float]]
 
 
 class _Range(NamedTuple):
@@ -47,10 +50,10 @@ def assign_shards(docs: DataFrame, n_shards: int, row_overhead: int = 16, part_b
     """Add each row's ``size``, its ``shard`` from 0 and its ``slot``, which counts gaplessly from 0 in each shard.
 
     A row's size is its text's UTF-8 bytes (none if null) plus ``row_overhead``. Rows are ordered by a hash of the
-    text and then of the id, so equal texts are neighbours. Splitters cut that order into ranges of about 1/64 shard,
-    and overfull ranges are sampled and cut again. A shard therefore misses the mean size by at most 1/32 of it or by
-    one document, whichever is more, and only a group of copies above that share is ever parted. The texts are
-    shuffled once, into tasks of about ``part_bytes`` however large a shard is.
+    text and then of the id, so equal texts are neighbours. Splitters cut that order into ranges. Overfull ranges are
+    sampled and cut again, and so, more finely, are those in which a shard ends. Equal texts stay in one shard unless
+    they fill over 1/32 of it. A shard misses the mean size by at most 1/512 of it, or by one document or such group
+    if that is more. The texts are shuffled once, into tasks of about ``part_bytes`` however large a shard is.
 
     Every row gets a slot of its own, also if its id is null or the row is repeated. Shards stay empty if there are
     too few rows. The same rows give the same result however they are partitioned, unless repeats of one whole row
@@ -108,16 +111,25 @@ def _cut_ranges(records: DataFrame, n_shards: int, part_bytes: int) -> tuple[lis
     splitters: list[Key] = []
     ranges = _measure(records, splitters)
     total = sum(whole.n_bytes for whole in ranges)
-    target = total / min(MAX_RANGES, max(n_shards * RANGES_PER_SHARD, math.ceil(2 * total / part_bytes)))
-    while overfull := [each for each in ranges if each.n_bytes > 2 * target and each.first != each.last]:
-        is_overfull = [False] * (len(splitters) + 1)
-        for each in overfull:
-            is_overfull[each.number] = True
-        inside = records.where(literal_array(is_overfull, "boolean")[_range_number(F.col("key"), splitters)])
-        sample = _weighted_sample(inside, target / SAMPLES_PER_RANGE, seed=len(splitters))
-        splitters = sorted({*splitters, *_new_splitters(overfull, sample, target)})
+    coarse = total / min(MAX_RANGES, max(n_shards * RANGES_PER_SHARD, math.ceil(2 * total / part_bytes)))
+
+    def target(each: _Range, end: int) -> float | None:
+        """The size into which a range is to be cut, if at all."""
+        if each.n_bytes > 2 * coarse:
+            return coarse if each.first != each.last else None
+        ends_a_shard = (end - each.n_bytes) * n_shards // total < (end * n_shards - 1) // total
+        fine = coarse / FINER_AT_ENDS
+        return fine if ends_a_shard and each.n_bytes > 2 * fine and each.first[0] != each.last[0] else None
+
+    while True:
+        ends = accumulate(each.n_bytes for each in ranges)
+        targets = {each: size for each, end in zip(ranges, ends) if (size := target(each, end))}
+        if not targets:
+            return ranges, all(each.n_rows == 1 or each.n_bytes <= 2 * coarse for each in ranges)
+        samples = _weighted_samples(records, splitters, targets)
+        cuts = (_splitters_within(each, samples[each.number], size) for each, size in targets.items())
+        splitters = sorted(set(splitters).union(*cuts))
         ranges = _measure(records, splitters)
-    return ranges, all(each.n_rows == 1 or each.n_bytes <= 2 * target for each in ranges)
 
 
 def _measure(records: DataFrame, splitters: Sequence[Key]) -> list[_Range]:
@@ -126,36 +138,38 @@ def _measure(records: DataFrame, splitters: Sequence[Key]) -> list[_Range]:
     return sorted(_Range(number, tuple(low), tuple(high), *sums) for number, low, high, *sums in totals.collect())
 
 
-def _weighted_sample(records: DataFrame, bytes_per_draw: float, seed: int) -> list[tuple[Key, float]]:
-    """Sorted keys, drawn with a chance in proportion to their size, each with the bytes that it stands for."""
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2.0**53
-    distinct = records.groupBy("key").agg(F.sum("size").alias("size"))
-    drawn = distinct.where(chance * bytes_per_draw < F.col("size")).select("key.*", "size")
-    return sorted(((group, tie), max(size, bytes_per_draw)) for group, tie, size in drawn.collect())
+def _weighted_samples(records: DataFrame, splitters: Sequence[Key], targets: dict[_Range, float]) -> dict[int, Sample]:
+    """By range number, keys that are drawn with a chance in proportion to their size."""
+    steps = [0.0] * (len(splitters) + 1)
+    for each, size in targets.items():
+        steps[each.number] = size / SAMPLES_PER_RANGE
+    numbered = with_costly_column(records, "number", _range_number(F.col("key"), splitters))
+    inside = numbered.withColumn("step", literal_array(steps, "double")[F.col("number")]).where("step > 0")
+    distinct = inside.groupBy("number", "step", "key").agg(F.sum("size").alias("size"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(len(splitters)), "key"), 11) / 2.0**53
+    samples = defaultdict(list)
+    for number, step, key, size in sorted(distinct.where(chance * F.col("step") < F.col("size")).collect()):
+        samples[number].append((tuple(key), max(size, step)))
+    return samples
 
 
-def _new_splitters(overfull: Sequence[_Range], sample: Sequence[tuple[Key, float]], target: float) -> Iterable[Key]:
-    """At least one splitter strictly inside each overfull range."""
-    firsts = [each.first for each in overfull]
-    samples = [[] for _ in overfull]
+def _splitters_within(whole: _Range, sample: Sample, target: float) -> list[Key]:
+    """A key about every ``target`` bytes, and at least one.
+
+    While a range holds several texts, a quantile moves to the edge of its group of copies. So a group is only
+    cut once it has been measured alone and found overfull.
+    """
+    quantiles, filled = [], 0.0
     for key, weight in sample:
-        samples[bisect_right(firsts, key) - 1].append((key, weight))
-    for each, drawn in zip(overfull, samples):
-        before_last = each.last if each.first[0] == each.last[0] else (each.last[0], _LEAST)
-        yield from [key for key in _quantiles(drawn, target) if key > each.first] or [before_last]
-
-
-def _quantiles(sample: Sequence[tuple[Key, float]], target: float) -> Iterable[Key]:
-    """A key about every ``target`` bytes, moved to the start of its group of copies unless that group is overfull."""
-    group_bytes = Counter()
-    for (group, _), weight in sample:
-        group_bytes[group] += weight
-    filled = 0.0
-    for (group, tie), weight in sample:
         if filled + weight > target:
-            yield group, tie if group_bytes[group] > 2 * target else _LEAST
+            quantiles.append(key)
             filled = 0.0
         filled += weight
+    if whole.first[0] == whole.last[0]:
+        return [key for key in quantiles if key > whole.first] or [whole.last]
+    hits = Counter(group for group, _ in quantiles)
+    groups = [*hits, *(group + 1 for group, n_hits in hits.items() if n_hits > 1)]
+    return [(group, _LEAST) for group in groups if whole.first[0] < group <= whole.last[0]] or [(whole.last[0], _LEAST)]
 
 
 def _group_into_parts(ranges: Sequence[_Range], n_shards: int, part_bytes: int) -> list[_Part]:

@@ -38,7 +38,13 @@ def test_shards_are_even_and_part_only_an_overfull_group(spark, rows):
         shards[row["text"]].add(row["shard"])
         sizes[row["text"]] += row["size"]
     assert len(shards[rows[-1][1]]) > 1
-    assert all(len(shards[text]) == 1 for text, size in sizes.items() if size < sizes.total() / 7 / 40)
+    assert all(len(shards[text]) == 1 for text, size in sizes.items() if size < sizes.total() / 7 / 32)
+
+
+def test_shards_of_many_small_texts_differ_by_a_fraction_of_a_percent(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat(id, repeat('x', int(id % 50))) AS text")
+    sizes = [size for _, size in tuples(assign_shards(docs, 3).groupBy("shard").sum("size"))]
+    assert sizes == pytest.approx([sum(sizes) / 3] * 3, rel=1 / 512)
 
 
 def test_the_result_does_not_depend_on_the_partitioning(spark, rows):
