@@ -103,7 +103,8 @@ def _context_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             _add_neighbours(sums, Words.of(texts[part]))
     sums = sums.astype(np.int64).reshape(N_WORD_SLOTS, CONTEXT_WIDTH)
     slots = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch([slots, lists(sums[slots].ravel(), np.arange(len(slots) + 1) * CONTEXT_WIDTH)], ["slot", "sums"])
+    rows = lists(sums[slots].ravel(), np.arange(len(slots) + 1) * CONTEXT_WIDTH)
+    yield pa.record_batch([slots, rows], ["slot", "sums"])
 
 
 def _add_neighbours(sums: np.ndarray, words: Words) -> None:

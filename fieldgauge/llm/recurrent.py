@@ -77,7 +77,8 @@ def backward(weights: Weights, trace: Trace, errors: np.ndarray) -> tuple[Weight
         reset, update = gates[:, :size], gates[:, size:]
         at_state = at_state + np.stack([at_states[step, :size], at_states[-1 - step, size:]])
         at_proposal = at_state * (1 - update) * (1 - proposal**2)
-        at_gates = np.concatenate([at_proposal * recalled, at_state * (before - proposal)], axis=1) * gates * (1 - gates)
+        at_gates = np.concatenate([at_proposal * recalled, at_state * (before - proposal)], axis=1)
+        at_gates *= gates * (1 - gates)
         at_given = np.concatenate([at_gates, at_proposal], axis=1)
         at_recalled = np.concatenate([at_gates, at_proposal * reset], axis=1)
         gradients["input"] += at_given @ trace.inputs[step].mT

@@ -1,89 +1,77 @@
 """A toxicity classifier: a recurrent network over words and their characters, run on all overlapping windows.
 
-A document is as toxic as its worst window, so a short insult is not diluted by a long text around it.
+Every window gives a non-negative amount of evidence, and a document's logit adds up that of its few worst windows. So
+scattered insults add up, a short one is not diluted by a long text around it, and length alone is no evidence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
-from typing import NamedTuple
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.llm.arrays import SLICE_BYTES, Words, hash_runs, offsets_of, runs, scramble, slices, text_function
+from fieldgauge.llm.arrays import text_function
 from fieldgauge.llm.recurrent import backward, forward, initial_weights
 from fieldgauge.llm.training import Adam, Weights, clean_labels, drawn, examples, log_odds, sigmoid
+from fieldgauge.llm.windows import N_SLOTS, Reading, Spelling, read, read_in_slices
 from fieldgauge.session import checkpoint
 
-WINDOW_WORDS = 48
-WINDOW_STRIDE = 40
-CHAR_GRAM = 5
-
-# Words and character grams are hashed into one table of vectors each, which bounds the model.
-N_SLOTS = 2**19
 VECTOR_WIDTH = 4
 N_HIDDEN = 8
+N_WORST_WINDOWS = 3
 
 N_PASSES = 4
 STEPS_PER_PASS = 100
-BATCH_SIZE = 64
+BATCH_SIZE = 32
+NETWORK_RATE = 0.02
+VECTOR_RATE = 0.3
+WEIGHT_DECAY = 0.05
+MAX_GRADIENT_NORM = 0.5
+# The chance that a text is labelled toxic for no reason in its words. Without it, such texts are learnt by heart.
+UNEXPLAINED_SHARE = 0.05
 
 _WINDOWS_AT_ONCE = 512
 
 
-class _Spelling(NamedTuple):
-    """Distinct words as slots: one for each word, and a run of slots for its character grams."""
-
-    word_slots: np.ndarray
-    gram_slots: np.ndarray
-    gram_offsets: np.ndarray
-
-    def take(self, words: np.ndarray) -> _Spelling:
-        sizes = self.gram_offsets[words + 1] - self.gram_offsets[words]
-        return _Spelling(self.word_slots[words], self.gram_slots[runs(self.gram_offsets[words], sizes)], offsets_of(sizes))
-
-
-class _Reading(NamedTuple):
-    """Texts as windows of word numbers, padded with -1. Every text has at least one window."""
-
-    spelling: _Spelling
-    windows: np.ndarray
-    text_offsets: np.ndarray
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two tables of vectors and the network: 17 MB, whatever the corpus."""
+    """A vector for each slot of words and of character grams, and the network: 17 MB, whatever the corpus."""
 
     word_vectors: np.ndarray
     gram_vectors: np.ndarray
     weights: Weights
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        reading = _read(texts)
-        logits = self.window_logits(reading)
-        return pa.array(sigmoid(logits[_worst_windows(logits, reading.text_offsets)].astype(np.float64)))
+        logits, _ = self.judge(read(texts))
+        return pa.array(sigmoid(logits.astype(np.float64)))
 
-    def window_logits(self, reading: _Reading) -> np.ndarray:
+    def judge(self, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
+        """Score all windows; return each text's logit and its worst windows."""
         vectors = self.vectors(reading.spelling)
         logits = np.empty(len(reading.windows), np.float32)
         for first in range(0, len(logits), _WINDOWS_AT_ONCE):
-            words = reading.windows[first : first + _WINDOWS_AT_ONCE].T
-            trace = forward(self.weights, vectors.take(words, axis=0), words >= 0)
-            logits[first : first + _WINDOWS_AT_ONCE] = trace.logits
-        return logits
+            part = slice(first, first + _WINDOWS_AT_ONCE)
+            words = reading.windows[part].T
+            logits[part] = forward(self.weights, vectors.take(words, axis=0), words >= 0).logits
+        worst = reading.worst_windows(logits, N_WORST_WINDOWS)
+        return self.document_logits(logits[worst], worst >= 0), worst
+
+    def document_logits(self, window_logits: np.ndarray, is_present: np.ndarray) -> np.ndarray:
+        return self.weights["document_bias"] + (np.logaddexp(0, window_logits) * is_present).sum(axis=1)
 
-    def vectors(self, spelling: _Spelling) -> np.ndarray:
-        """For each word its own vector beside the mean of its grams' vectors; then a row of zeros for padding."""
+    def vectors(self, spelling: Spelling) -> np.ndarray:
+        """For each word its own vector beside the scaled sum of its grams'; then a row of zeros for padding."""
         vectors = np.zeros((len(spelling.word_slots) + 1, 2 * VECTOR_WIDTH), np.float32)
         if len(spelling.word_slots):
             sums = np.add.reduceat(self.gram_vectors.take(spelling.gram_slots, axis=0), spelling.gram_offsets[:-1])
             vectors[:-1, :VECTOR_WIDTH] = self.word_vectors.take(spelling.word_slots, axis=0)
-            vectors[:-1, VECTOR_WIDTH:] = sums / np.diff(spelling.gram_offsets)[:, None]
+            vectors[:-1, VECTOR_WIDTH:] = sums / np.sqrt(np.diff(spelling.gram_offsets))[:, None]
         return vectors
 
 
@@ -100,15 +88,9 @@ def fit_toxicity(
     usable = checkpoint(clean_labels(labels).join(short, "doc_id", "left_semi"))
     clean, toxic = (drawn(usable.where(F.col("label") == label), max_per_class, seed) for label in (0, 1))
     table = examples(short, clean.union(toxic)).toArrow().sort_by("doc_id")
-    texts, targets = table["text"].combine_chunks(), table["label"].to_numpy()
-
-    random = np.random.default_rng(seed)
-    tables = (np.zeros((N_SLOTS, VECTOR_WIDTH), np.float32) for _ in range(2))
-    model = ToxicityModel(*tables, initial_weights(2 * VECTOR_WIDTH, N_HIDDEN, random))
-    if len(np.unique(targets)) == 2:
-        _train(model, _read_all(texts), targets, random)
+    model = _train(table["text"].combine_chunks(), table["label"].to_numpy(), np.random.default_rng(seed))
     # Training shows both classes equally often.
-    model.weights["output_bias"] += log_odds(*usable.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
+    model.weights["document_bias"] += log_odds(*usable.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
     return model
 
 
@@ -117,83 +99,74 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", text_function(model.probabilities, "double")("text"))
 
 
-def _is_word_byte(data: np.ndarray) -> np.ndarray:
-    return (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
-
-
-def _read(texts: pa.Array) -> _Reading:
-    words = Words.of(pc.utf8_lower(texts), _is_word_byte)
-    data, offsets, numbers = words.distinct()
-    n_windows = 1 + -(-np.maximum(np.diff(words.text_offsets) - WINDOW_WORDS, 0) // WINDOW_STRIDE)
-    starts = np.repeat(words.text_offsets[:-1], n_windows) + WINDOW_STRIDE * runs(np.zeros_like(n_windows), n_windows)
-    places = starts[:, None] + np.arange(WINDOW_WORDS)
-    places[places >= np.repeat(words.text_offsets[1:], n_windows)[:, None]] = -1
-    return _Reading(_spell(data, offsets), np.append(numbers, np.int32(-1))[places], offsets_of(n_windows))
-
-
-def _spell(data: np.ndarray, offsets: np.ndarray) -> _Spelling:
-    """A gram ends at each byte of a word and at the space after it, and reaches back at most to the word's start."""
-    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    grams = sum(np.where(places >= back, np.roll(data, back), 0).astype(np.uint64) << 8 * back for back in range(CHAR_GRAM))
-    slots = ((hashes % N_SLOTS).astype(np.int32) for hashes in (hash_runs(data, offsets), scramble(grams)))
-    return _Spelling(*slots, offsets)
-
-
-def _read_all(texts: pa.Array) -> _Reading:
-    """``_read`` in slices, to bound its working memory. A word may get a number in each slice."""
-    readings = [_read(texts[part]) for part in slices(pc.binary_length(texts), SLICE_BYTES)]
-    spellings, windows, text_offsets = zip(*readings)
-    word_slots, gram_slots, gram_offsets = zip(*spellings)
-    for own, first_word in zip(windows, offsets_of([len(slots) for slots in word_slots]).tolist()):
-        own[own >= 0] += first_word
-
-    def chained(parts: tuple[np.ndarray, ...]) -> np.ndarray:
-        return offsets_of(np.concatenate([np.diff(part) for part in parts]))
+def _train(texts: pa.Array, targets: np.ndarray, random: np.random.Generator) -> ToxicityModel:
+    weights = initial_weights(2 * VECTOR_WIDTH, N_HIDDEN, random) | {"document_bias": np.zeros(1, np.float32)}
+    model = ToxicityModel(*np.zeros((2, N_SLOTS, VECTOR_WIDTH), np.float32), weights)
+    if len(np.unique(targets)) < 2:
+        # No window gives any evidence.
+        weights["output_bias"][:] = -np.inf
+        return model
+    # This offsets the evidence that windows give before any training.
+    weights["document_bias"][:] = -N_WORST_WINDOWS * np.log(2)
+    reading = read_in_slices(texts)
+    _start_from_counts(model, reading, targets)
+    return min(_passes(model, reading, targets, random), key=itemgetter(0))[1]
 
-    spelling = _Spelling(np.concatenate(word_slots), np.concatenate(gram_slots), chained(gram_offsets))
-    return _Reading(spelling, np.concatenate(windows), chained(text_offsets))
 
+def _passes(
+    model: ToxicityModel, reading: Reading, targets: np.ndarray, random: np.random.Generator
+) -> Iterator[tuple[float, ToxicityModel]]:
+    """The loss on whole documents and a copy of the model after each pass.
 
-def _worst_windows(logits: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    texts = np.repeat(np.arange(len(text_offsets) - 1), np.diff(text_offsets))
-    return np.lexsort((-logits, texts))[text_offsets[:-1]]
+    Labels belong to documents, so a pass learns from the windows that were each document's worst when it began.
+    """
+    first_impression = model.vectors(reading.spelling).sum(axis=1)[reading.windows].max(axis=1)
+    worst = reading.worst_windows(first_impression, N_WORST_WINDOWS)
+    clean, toxic = (np.flatnonzero(targets == label) for label in (0, 1))
+    optimiser = Adam(model.weights, WEIGHT_DECAY)
+    for _ in range(N_PASSES):
+        for _ in range(STEPS_PER_PASS):
+            batch = np.concatenate([random.choice(members, BATCH_SIZE // 2) for members in (clean, toxic)])
+            left = 1 - optimiser.n_steps / (N_PASSES * STEPS_PER_PASS)
+            gradients = _learn(model, reading, worst[batch], targets[batch], VECTOR_RATE * left)
+            optimiser.step(gradients, NETWORK_RATE * left)
+        logits, worst = model.judge(reading)
+        toxic_loss = -np.log(_chance_of_label(sigmoid(logits[toxic])))
+        yield np.logaddexp(0, logits[clean]).mean() + toxic_loss.mean(), deepcopy(model)
 
 
-def _train(model: ToxicityModel, reading: _Reading, targets: np.ndarray, random: np.random.Generator) -> None:
-    """Labels belong to documents, so each pass first finds every document's worst window and then learns from those."""
-    _start_from_counts(model, reading, targets)
-    logits = model.vectors(reading.spelling).sum(axis=1)[reading.windows].max(axis=1)
-    classes = [np.flatnonzero(targets == label) for label in (0, 1)]
-    optimiser = Adam(model.weights)
-    for n_done in range(N_PASSES):
-        if n_done:
-            logits = model.window_logits(reading)
-        worst = reading.windows[_worst_windows(logits, reading.text_offsets)]
-        for _ in range(STEPS_PER_PASS):
-            batch = np.concatenate([random.choice(members, BATCH_SIZE // 2) for members in classes])
-            rate = 1 - optimiser.n_steps / (N_PASSES * STEPS_PER_PASS)
-            optimiser.step(_learn(model, reading.spelling, worst[batch].T, targets[batch], rate), 0.03 * rate)
+def _chance_of_label(chances: np.ndarray) -> np.ndarray:
+    return chances + UNEXPLAINED_SHARE * (1 - chances)
 
 
-def _learn(model: ToxicityModel, spelling: _Spelling, windows: np.ndarray, targets: np.ndarray, rate: float) -> Weights:
+def _learn(model: ToxicityModel, reading: Reading, worst: np.ndarray, targets: np.ndarray, rate: float) -> Weights:
     """Move the vectors of the words in a batch down their gradient, and return the network's gradients."""
+    windows = reading.windows[worst.ravel()].T
     mask = windows >= 0
     words, numbers = np.unique(windows[mask], return_inverse=True)
-    used = spelling.take(words)
+    used = reading.spelling.take(words)
     sequences = np.zeros((*windows.shape, 2 * VECTOR_WIDTH), np.float32)
     sequences[mask] = model.vectors(used)[numbers]
     trace = forward(model.weights, sequences, mask, for_training=True)
-    errors = ((sigmoid(trace.logits) - targets) / len(targets)).astype(np.float32)
-    gradients, at_sequences = backward(model.weights, trace, errors)
 
-    steps = np.stack([np.bincount(numbers, -rate * column, len(words)) for column in at_sequences[mask].T], axis=1)
+    window_logits = trace.logits.reshape(worst.shape)
+    chances = sigmoid(model.document_logits(window_logits, worst >= 0))
+    errors = (chances * (1 - targets / _chance_of_label(chances)) / len(targets)).astype(np.float32)
+    at_windows = errors[:, None] * sigmoid(window_logits) * (worst >= 0)
+    gradients, at_sequences = backward(model.weights, trace, at_windows.ravel())
+    gradients["document_bias"] = errors.sum()
+    norm = np.sqrt(sum(np.square(gradient).sum() for gradient in (at_sequences, *gradients.values())))
+    clip = MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM)
+
+    steps = -rate * clip * np.stack([np.bincount(numbers, own, len(words)) for own in at_sequences[mask].T], axis=1)
     n_grams = np.diff(used.gram_offsets)
+    gram_steps = np.repeat(steps[:, VECTOR_WIDTH:] / np.sqrt(n_grams)[:, None], n_grams, axis=0)
     np.add.at(model.word_vectors, used.word_slots, steps[:, :VECTOR_WIDTH])
-    np.add.at(model.gram_vectors, used.gram_slots, np.repeat(steps[:, VECTOR_WIDTH:] / n_grams[:, None], n_grams, axis=0))
-    return gradients
+    np.add.at(model.gram_vectors, used.gram_slots, gram_steps)
+    return {name: clip * gradient for name, gradient in gradients.items()}
 
 
-def _start_from_counts(model: ToxicityModel, reading: _Reading, targets: np.ndarray) -> None:
+def _start_from_counts(model: ToxicityModel, reading: Reading, targets: np.ndarray) -> None:
     """Start one component of every vector at the evidence that its word or gram gives for label 1.
 
     From zero, gradient descent would need far more examples to find the few telling words of long documents.
@@ -211,9 +184,8 @@ def _start_from_counts(model: ToxicityModel, reading: _Reading, targets: np.ndar
 def _evidence(n_clean: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
     """The chance that a feature marks label 1, from the documents of each class that hold it.
 
-    The prior is that one feature in a thousand does, and that such a feature is rarely seen in a clean document.
+    The prior is that one feature in a thousand does, and that clean documents then hold a tenth of their usual share.
     """
     share = (n_toxic.sum() + 1) / (n_toxic.sum() + n_clean.sum() + 2)
-    telling = 1 - (1 - share) / 20
-    odds = n_toxic * np.log(telling / share) + n_clean * np.log((1 - telling) / (1 - share)) - np.log(1000)
+    odds = n_toxic * np.log((1 - (1 - share) / 10) / share) - n_clean * np.log(10) - np.log(1000)
     return np.where(n_toxic > 0, sigmoid(odds), 0)

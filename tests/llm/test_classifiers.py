@@ -8,8 +8,9 @@ import pytest
 
 from fieldgauge.llm import random_indexing, recurrent
 from fieldgauge.llm.quality import drop_low_quality, fit_quality, fit_temperature, score_quality
-from fieldgauge.llm.toxicity import WINDOW_STRIDE, WINDOW_WORDS, fit_toxicity, score_toxicity
+from fieldgauge.llm.toxicity import fit_toxicity, score_toxicity
 from fieldgauge.llm.training import clean_labels, sigmoid
+from fieldgauge.llm.windows import WINDOW_STRIDE, WINDOW_WORDS
 from tests.builders import frame
 from tests.comparing import tuples
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
@@ -82,7 +83,8 @@ def test_insults_are_found_anywhere_in_a_very_long_text(toxicity):
 
 def test_training_does_not_depend_on_the_partitioning(spark, quality, toxicity):
     texts = [text for _, text, _ in labelled(insulting, 1)[:50]]
-    for model, fit, rows in ((quality, fit_quality, labelled(junk, 0)), (toxicity, fit_toxicity, labelled(insulting, 1))):
+    cases = (quality, fit_quality, labelled(junk, 0)), (toxicity, fit_toxicity, labelled(insulting, 1))
+    for model, fit, rows in cases:
         assert np.array_equal(scores(fitted(spark, fit, rows[::-1], 5), texts), scores(model, texts))
 
 
@@ -91,7 +93,8 @@ def test_every_odd_row_gets_a_score_from_its_text_alone(spark, quality, toxicity
     for score, model in ((score_quality, quality), (score_toxicity, toxicity)):
         found = tuples(score(docs, model), "text", "score")
         assert len(found) == len(odd_rows())
-        assert all(0 <= own <= 1 and own == pytest.approx(scores(model, [text or ""])[0], abs=1e-5) for text, own in found)
+        for text, own in found:
+            assert 0 <= own <= 1 and own == pytest.approx(scores(model, [text or ""])[0], abs=1e-5)
         assert tuples(score(docs.limit(0), model)) == []
 
 
