@@ -49,7 +49,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return with_token_digests(read_documents(spark, data_dir)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = with_token_digests(read_documents(spark, data_dir))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def with_token_digests(docs: DataFrame) -> DataFrame:
@@ -94,14 +95,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns found."""
-    docs = read_documents(spark, data_dir)
+    docs = read_table(spark, data_dir, "documents")
     model = secret_scan.RandomnessModel.fit(secret_scan.corpus_samples(docs))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     return secret_scan.find_secrets(docs, model).select(
         "doc_id",

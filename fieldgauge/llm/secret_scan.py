@@ -106,12 +106,12 @@ def find_secrets(docs: DataFrame, model: RandomnessModel | None = None, min_scor
     if model:
         searches.append((CANDIDATE, lambda match: model.score(match) >= min_score))
     found = F.sort_array(F.concat(*(_spans(number, *search) for number, search in enumerate(searches))))
-    kinds = F.lit([*PATTERN_KINDS, MODEL_KIND])
-    named = F.transform(
-        found,
-        lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), kinds[span["kind"]].alias("kind")),
-    )
-    return with_costly_column(docs.drop("secrets"), "secrets", named)
+
+    def named(span: Column) -> Column:
+        kind = F.lit([*PATTERN_KINDS, MODEL_KIND])[span["kind"]]
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), kind.alias("kind"))
+
+    return with_costly_column(docs.drop("secrets"), "secrets", F.transform(found, named))
 
 
 def _spans(kind: int, pattern: str, accepts: Callable[[Column], Column]) -> Column:

@@ -18,7 +18,8 @@ def rows() -> list[tuple]:
     random = Random(3)
     stem = "ab" * 20_000
     texts = [stem[: end + step] for _, end in exact_dedup.DIGITS[:4] for step in (-1, 0, 0, 1)]
-    texts += [stem + "x", stem + "y", stem + "x", "a" * 63 + "é", "a" * 63 + "è", "one\ntwo", "one \r\n two", "one two "]
+    texts += [stem + "x", stem + "y", stem + "x", "a" * 63 + "é", "a" * 63 + "è"]
+    texts += ["one\ntwo", "one \r\n two", "one two "]
     texts += [prose(random, 20) for _ in range(100)] + ["a hot text"] * 200
     random.shuffle(texts)
     return [*enumerate(texts), *odd_rows()]

@@ -56,7 +56,8 @@ def test_shards_are_merged_with_ties_repeats_and_odd_rows(spark, shard_size, blo
     unusable = [(None, [9] * 8), (600, None), (610, [9, None]), (620, [2**40] * 8)]
     table = frame(spark, VECTOR, usable + unusable).selectExpr("*", "'x' AS shard", "'x' AS query", "'x' AS score")
     queries = list({vec_id: (vec_id, own) for vec_id, own in usable if vec_id % 10 == 0}.values())
-    assert_rows(top_k(table.where("vec_id % 10 = 0"), table, 5, shard_size, block_size), brute_force(queries, usable, 5))
+    found = top_k(table.where("vec_id % 10 = 0"), table, 5, shard_size, block_size)
+    assert_rows(found, brute_force(queries, usable, 5))
 
 
 def test_fewer_vectors_than_k_and_none(spark):
