@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import spare_names
 from fieldgauge.llm import exact_dedup, mixing, quality, queries, simhash
 from fieldgauge.llm.corpus import for_heavy_work, read_table
 from fieldgauge.session import scratch_dir
@@ -30,10 +31,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until each source, null included, has its target of words. Wordless texts go."""
-    weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
-    mixed = mixing.mix(docs, weights, queries.MIX_SCALE, queries.MAX_EPOCHS)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
+    """Repeat or leave out rows until each source, null included, has its target of words. Wordless texts go.
+
+    The one row per source that is cut short gets a new ``n_chars``.
+    """
+    [whole] = spare_names(docs.columns, "whole")
+    weights, length = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS), F.length("text")
+    mixed = mixing.mix(docs.withColumn(whole, length), weights, queries.MIX_SCALE, queries.MAX_EPOCHS)
+    return mixed.withColumn("n_chars", F.when(length < F.col(whole), length).otherwise(F.col("n_chars"))).drop(whole)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
