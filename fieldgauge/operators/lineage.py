@@ -58,7 +58,7 @@ class BackfillPlan(NamedTuple):
 def backfill_plan(
     catalog: DataFrame, codes: DataFrame, parent_links: DataFrame, cohort: Cohort, freshness: DataFrame
 ) -> BackfillPlan:
-    """Count the parents and trials of each suffix and year. ``freshness`` says of every stored key if it ``is_stale``."""
+    """Count the parents and trials of each suffix and year. ``freshness`` has every stored key and ``is_stale``."""
     names = ["suffix", "field_year"]
     parents = checkpoint(_cohort_rows(catalog, codes, cohort).selectExpr(*names, f"{KEY} AS td_key").distinct())
     links = salted_join(parent_links.dropna(), parents, "td_key", spread_by="field_testing_id")
@@ -167,7 +167,8 @@ def _cohort_rows(catalog: DataFrame, codes: DataFrame, cohort: Cohort) -> DataFr
         rows = rows.where(keys.suffix().isin(*cohort.suffixes))
     if cohort.years is not None:
         rows = rows.where(F.col("field_year").isin(*map(str, cohort.years)))
-    return with_status(rows.withColumn("suffix", keys.suffix()), codes).where(F.col("status_code").isin(*cohort.statuses))
+    rows = with_status(rows, codes).where(F.col("status_code").isin(*cohort.statuses))
+    return rows.withColumn("suffix", keys.suffix())
 
 
 def _trials_with_parents(catalog: DataFrame, parent_links: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def look_up(records: DataFrame, keys: DataFrame, n_records: int = 1) -> DataFram
 
 
 def with_document_counts(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``n_documents``, the length of the root array in an entry's input; null unless that is readable and filled."""
+    """Add ``n_documents``, the length of the root array in an entry's input; null if unreadable or empty."""
     reading = RawDocuments(rules, DOCUMENT_BY_ROOT).count("input")
     counted = with_costly_column(entries, "n_documents", reading["n_documents"].cast("long"))
     return counted.withColumn("n_documents", F.nullifzero("n_documents"))

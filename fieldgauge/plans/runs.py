@@ -87,7 +87,7 @@ def catch_up_run(
 def post_run_report(
     spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, output_dir: str | None = None
 ) -> DataFrame:
-    """Take over the stored results, run the scheduled job on top of them, and return the store's ``result_standing``."""
+    """Take over the stored results, run the scheduled job on top of them, and return the ``result_standing``."""
     run = _run(spark, data_dir, run_time, output_dir)
     side_by_side(spark, lambda: run.store.import_records(run.tables.stored_results()), run.scheduled)
     return result_standing(spark, data_dir, store_dir=run.output_dir)

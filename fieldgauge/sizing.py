@@ -75,7 +75,8 @@ class KeySet:
     def _bloom_filter(self) -> DataFrame:
         """The filter's words in numbered rows. It never exceeds ``MAX_FILTER_BYTES``; more keys only blunt it."""
         zeros = self.frame.sparkSession.range(self._n_words).selectExpr("id AS word", "0L AS bits")
-        words = zeros.union(self.frame.selectExpr(*self._place_of(KEY))).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        marks = self.frame.selectExpr(*self._place_of(KEY))
+        words = zeros.union(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
         rows = words.groupBy(F.expr(f"word div {_WORDS_PER_ROW} AS _row"))
         return checkpoint(rows.agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS _words")))
 

@@ -131,7 +131,8 @@ class EditSessions(StreamJob):
         super().__init__(spark, output_dir)
         self.pause = pause
         schema = "tpt_id_key string, first_change timestamp, last_change timestamp, n_rows bigint, day date"
-        self.sessions = UpsertTable(spark, f"{output_dir}/sessions", schema, [KEY, "first_change"], partition_by=["day"])
+        identity = [KEY, "first_change"]
+        self.sessions = UpsertTable(spark, f"{output_dir}/sessions", schema, identity, partition_by=["day"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return changes.valid(source).select(KEY, "create_date")
@@ -153,7 +154,9 @@ class EditSessions(StreamJob):
     def within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The stored sessions that a batch might extend or join."""
         keys, (earliest, latest) = side_by_side(
-            self.spark, lambda: KeySet(batch.select(KEY).distinct()), lambda: time_span(batch, "create_date", self.pause)
+            self.spark,
+            lambda: KeySet(batch.select(KEY).distinct()),
+            lambda: time_span(batch, "create_date", self.pause),
         )
         ends_late = (F.col("day") >= utc_date(earliest)) & (F.col("last_change") >= earliest)
         is_near = ends_late & (F.col("first_change") <= latest)

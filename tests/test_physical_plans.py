@@ -98,7 +98,11 @@ def test_range_and_lookup_joins_are_equi_joins(spark, data_dir, query):
 
 @pytest.mark.parametrize(
     ("n_keys", "prefilter", "join"),
-    [(3, "In(tpt_id_key", "BroadcastHashJoin"), (500, "LeftSemi", "BroadcastHashJoin"), (5000, "_words", "SortMergeJoin")],
+    [
+        (3, "In(tpt_id_key", "BroadcastHashJoin"),
+        (500, "LeftSemi", "BroadcastHashJoin"),
+        (5000, "_words", "SortMergeJoin"),
+    ],
 )
 def test_the_measured_size_of_a_key_set_decides_how_it_is_joined(spark, tables, monkeypatch, n_keys, prefilter, join):
     monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 100_000)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timezone
+from functools import partial
 
 import pytest
 
@@ -21,11 +22,12 @@ def folder(spark, tmp_path):
     fields = {f"{PROTOCOL_ROOT}.{member}": label for member, label in zip(("siteType", "gepCode", "keywords"), "ABC")}
     registry = [(PROTOCOL, "Protocol", 10, PROTOCOL_ROOT, 1, "v", list(fields), json.dumps(fields))]
     weights = [("v", label, 1, "TBD", "R", "I", weight, None, "s") for label, weight in zip("ABC", (1, 1, 2))]
-    return lambda **rows: write_tables(tmp_path, master_code=CODES, rule_registry=registry, field_weights=weights, **rows)
+    return partial(write_tables, tmp_path, master_code=CODES, rule_registry=registry, field_weights=weights)
 
 
 def protocol(number: int, *sites: str | None, **members) -> dict:
-    return plan(f"IR22XAB{number:03}", PROTOCOL_ROOT, trialResponsibles=[{"siteName": site} for site in sites], **members)
+    responsibles = [{"siteName": site} for site in sites]
+    return plan(f"IR22XAB{number:03}", PROTOCOL_ROOT, trialResponsibles=responsibles, **members)
 
 
 def stored(key: str, day: str, score: int | None, *gaps: str) -> dict:
@@ -61,7 +63,8 @@ def test_month_end_scores(spark, folder):
 
 
 def test_site_scorecard(spark, folder):
-    documents = [protocol(1, " nörd", "NöRD", "west"), protocol(2, "West\t", keywords=[], gepCode=""), protocol(3, " ", None)]
+    documents = [protocol(1, " nörd", "NöRD", "west"), protocol(2, "West\t", keywords=[], gepCode="")]
+    documents.append(protocol(3, " ", None))
     assert tuples(dashboards.site_scorecard(spark, folder(plan_documents=documents)).drop("rule_name")) == [
         ("(none)", 1, 1, 100, None, 0),
         ("NöRD", 1, 1, 100, None, 0),
@@ -110,12 +113,13 @@ def test_broken_parent_links(spark, folder):
 
 
 def test_cohort_backfill_plan(spark, folder, tmp_path):
-    parents = [("123456789A", 200, "2021"), ("987654321A", 201, "2021"), ("123456789A", 200, "2022"), ("short", 200, "")]
+    parents = [("123456789A", 200, "2021"), ("987654321A", 201, "2021"), ("123456789A", 200, "2022")]
+    parents += [("short", 200, ""), ("other", 202, "")]
     trials = ["fresh", "stale", 'never,\n"stored"']
     data_dir = folder(
         field_testing=[
             *((number, key, "3", None, None, None) for number, key in enumerate(trials)),
-            *((number, key, "1", None, *more) for number, (key, *more) in enumerate([*parents, ("other", 202, "")], 10)),
+            *((number, key, "1", None, *more) for number, (key, *more) in enumerate(parents, 10)),
         ],
         td_reference=[(0, "987654321A"), (1, "987654321A"), (2, "987654321A"), (1, "123456789A"), (1, "123456789A")],
         stored_results=[stored("fresh", "2024-01-02", 1), stored("stale", "2024-01-01", 1)],

@@ -40,7 +40,9 @@ def test_misfits_repeated_names_and_size_lose_no_document(spark, tmp_path):
         tmp_path,
         **configuration(Random(0)),
         service_calls=[call(n, KEY, PROTOCOL, "fetch", f'{{"data":{text}}}') for n, text in enumerate(inputs)],
-        stored_results=[record(KEY, f"2024-01-01T00:00:00.{n}Z", entry(PROTOCOL, text=text)) for n, text in enumerate(inputs)],
+        stored_results=[
+            record(KEY, f"2024-01-01T00:00:00.{n}Z", entry(PROTOCOL, text=text)) for n, text in enumerate(inputs)
+        ],
     )
     assert tuples(call_log.response_triage(spark, data_dir), "verdict") == [("usable",)] * 5
     scores = [score for _, score in tuples(call_log.score_raw_responses(spark, data_dir), "run_id", "score")]
@@ -74,7 +76,8 @@ def test_drift_is_reported_at_its_outermost_member(spark, tmp_path):
         document(syncState={"at": 1}),
         document(syncState=None, crops=[[{"siteType": "known elsewhere"}]], keywords=[{"below a leaf": 1}]),
     ]
-    calls = [call(n, f"k{n // 2}", PROTOCOL, "fetch", {"data": {ROOT: [own]}}, started=at(n)) for n, own in enumerate(drifted)]
+    bodies = [{"data": {ROOT: [own]}} for own in drifted]
+    calls = [call(n, f"k{n // 2}", PROTOCOL, "fetch", body, started=at(n)) for n, body in enumerate(bodies)]
     data_dir = write_tables(tmp_path, **configuration(Random(0)), service_calls=calls * 2)
     assert tuples(call_log.response_schema_drift(spark, data_dir).drop("rule_name")) == [
         (f"{ROOT}.crops.siteType", 1, 1, at(2), at(2)),
@@ -105,7 +108,8 @@ def test_the_mirror_holds_each_pair_s_last_deciding_fetch(spark, odd_tables, tmp
         ("down", "unknown", None, None, 0),
         ("gone", "absent", 2, at(2), 0),
     ]
-    assert [row[-1] and json.loads(row[-1]) for row in rows] == [[document(numberOfReplicates=None, siteType=None), None], None, None]
+    typed = document(numberOfReplicates=None, siteType=None)
+    assert [row[-1] and json.loads(row[-1]) for row in rows] == [[typed, None], None, None]
     assert tuples(mirror.quarantine.read(), "tpt_id_key", "verdict") == [(KEY, "no_answer"), ("down", "http_error")]
     [scored] = dicts(score_sheet(mirror.corpus(*odd_tables.weighted_rules([PROTOCOL]))))
     assert (scored["tpt_id_key"], scored["earned"]) == (KEY, 0) and scored["possible"] > 0
