@@ -24,6 +24,7 @@ from fieldgauge.session import build_session
 from fieldgauge.sinks.files import write_table
 from fieldgauge.sinks.mirror import DocumentMirror
 from fieldgauge.sinks.results import CurrentResults, ResultStore
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources import schemas
 from fieldgauge.sources.csv_files import read_key_list
 from fieldgauge.sources.database import Connection, DatabaseTables
@@ -171,8 +172,8 @@ def _stream(tables: Tables, options: Namespace) -> DataFrame:
 
 def _lookup(tables: Tables, options: Namespace) -> DataFrame:
     """Show the leading records that runs have stored for some keys."""
-    keys = literal_frame(tables.spark, [{KEY: key} for key in options.keys], f"{KEY} string")
-    entries = records.look_up(ResultStore(tables.spark, options.output).history(), keys, options.records)
+    keys = KeySet(literal_frame(tables.spark, [{KEY: key} for key in set(options.keys)], f"{KEY} string"))
+    entries = records.look_up(ResultStore(tables.spark, options.output).history(keys), keys, options.records)
     return entries.orderBy(KEY, "place", "rule_name")
 
 

@@ -66,10 +66,9 @@ def leading_summaries(records: DataFrame, n_records: int) -> DataFrame:
     return leading(summaries, n_records).select(KEY, "place", *summaries.columns[1:])
 
 
-def look_up(records: DataFrame, keys: DataFrame, n_records: int = 1) -> DataFrame:
-    """The entries of the leading records of ``keys``, with compressed inputs restored."""
-    wanted = KeySet(keys.select(KEY).distinct())
-    return entries_with_inputs(leading(wanted.prefilter(records), n_records).join(wanted.for_join(), KEY))
+def look_up(records: DataFrame, wanted: KeySet, n_records: int = 1) -> DataFrame:
+    """The entries of the leading records of some keys, with inputs restored. Pass ``records`` prefiltered by those."""
+    return entries_with_inputs(leading(records, n_records).join(wanted.for_join(), KEY))
 
 
 def with_document_counts(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:

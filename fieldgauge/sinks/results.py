@@ -58,10 +58,11 @@ class ResultStore:
         distinct = records.distinct_records(stored_results)
         self.put(IMPORTED, distinct.withColumn("compressed", F.col("compressed_input").isNotNull()))
 
-    def history(self) -> DataFrame:
-        """All records that have not been replaced."""
+    def history(self, keys: KeySet | None = None) -> DataFrame:
+        """All records that have not been replaced. If only some ``keys`` matter, others may be left out."""
+        rows = keys.prefilter(self._rows()) if keys else self._rows()
         age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(_precedence().desc()))
-        return self._rows().withColumn("_age", age).where("_age = 1").drop("_age", "stored_at")
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "stored_at")
 
     def current(self) -> DataFrame:
         """The latest record of each key and year. It is chosen on narrow columns, so inputs move once at most."""

@@ -71,12 +71,16 @@ class Tables:
         calls = self.read("service_calls", schemas.SERVICE_CALLS)
         return spread(calls, "run_id", KEY) if to_parse else calls
 
-    def stored_results(self, to_parse: bool = False) -> DataFrame:
-        """The records of earlier runs; if their inputs are ``to_parse``, they are spread over the cores."""
+    def stored_results(self, to_parse: bool = False, keys: KeySet | None = None) -> DataFrame:
+        """The records of earlier runs; if their inputs are ``to_parse``, they are spread over the cores.
+
+        If only some ``keys`` matter, other records may be left out.
+        """
         if self.store_dir:
-            return ResultStore(self.spark, self.store_dir).history().to(StructType.fromDDL(schemas.STORED_RESULTS))
+            return ResultStore(self.spark, self.store_dir).history(keys).drop("compressed", "run_id")
         records = self.read("stored_results", schemas.STORED_RESULTS)
-        return spread(records, KEY, "timestamp") if to_parse else records
+        wanted = keys.prefilter(records) if keys else records
+        return spread(wanted, KEY, "timestamp", scan=records) if to_parse else wanted
 
     def plan_documents(self, paths: Sequence[str] | None = None) -> DataFrame:
         """Trial descriptions and protocols with their ``root``; of their members only ``paths``, if given."""

@@ -166,3 +166,11 @@ def test_only_bodies_with_drift_reach_python(tables, monkeypatch):
     monkeypatch.setattr(responses, "_unexpected_paths", lambda rules: F.array(outcome))
     calls = tables.service_calls().where("size(json_object_keys(body)) = 1")
     assert set(tuples(responses.schema_drift(calls, tables.rules()), "path")) == {("drift",)}
+
+
+def test_reports_on_a_store_of_runs_read_and_shuffle_only_what_they_need(spark, tables, tmp_path):
+    ResultStore(spark, str(tmp_path)).import_records(tables.stored_results())
+    for report in (changes.stale_results, store.latest_n_results, store.score_history_changes):
+        assert not re.search(r"\binput:", read_schemas(report(spark, tables.folder, store_dir=str(tmp_path))))
+    lookup = physical_plan(store.result_lookup(spark, tables.folder, store_dir=str(tmp_path)))
+    assert "LeftSemi" in lookup.partition("/results]")[2].partition(") Exchange")[0]
