@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldgauge.llm.arrays import runs
 from fieldgauge.session import checkpoint
@@ -17,19 +18,18 @@ from fieldgauge.session import checkpoint
 SHARD_SIZE = 32_768
 QUERY_BLOCK_SIZE = 8_192
 
-# Up to this squared length, no inner product and no part of one leaves the range of a long.
-MAX_SQUARED_LENGTH = 9e18
+# "exact" is the score as bytes that sort like numbers, however large.
+_FOUND = pa.schema(dict.fromkeys(("query", "query_id", "vec_id", "score"), pa.int64()) | {"exact": pa.binary()})
 
 _SEED_TERMS_SHARE = 0.25
 _SEEDS_PER_RESULT = 8
 
 
 def quantise(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component, which is null if x is null or not finite, or the result no long."""
+    """``floor(scale * x)`` of each component, as the nearest long; null if x is null or not finite."""
 
     def floored(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(component) < math.inf, F.floor(component.cast("double") * scale))
 
     return F.transform(vector, floored)
 
@@ -41,8 +41,8 @@ def top_k(
 
     Both inputs have the columns ``vec_id`` and ``vector``, a list of integers; other columns are ignored. A query
     never finds its own id. Missing trailing components count as zero. A row takes no part if its id, its vector or a
-    component is null, or if its scores might not fit a long. Repeated rows of ``vectors`` are separate results, and
-    each distinct row of ``queries`` gets one ranking.
+    component is null. Repeated rows of ``vectors`` are separate results, and each distinct row of ``queries`` gets one
+    ranking. A score beyond the range of a long is ranked exactly, but shown as the nearest long.
 
     Every block of queries meets every shard of vectors in a task of bounded size, and the shards' results are merged.
     Nothing is broadcast or collected.
@@ -63,8 +63,8 @@ def top_k(
 
     blocks = _dealt(asked, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
     shards = _dealt(held, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-    found = blocks.cogroup(shards).applyInArrow(search, "query long, query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    found = blocks.cogroup(shards).applyInArrow(search, from_arrow_schema(_FOUND))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("exact"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -88,6 +88,8 @@ class Postings:
         terms = terms[np.argsort(bounds[terms], kind="stable")]
         reach = [0, *accumulate(bounds[terms].tolist())]
         candidates = np.flatnonzero(self.ids != own_id)
+        if not len(candidates):
+            return candidates, candidates
 
         n_unread = int(len(terms) * (1 - _SEED_TERMS_SHARE))
         scores = self._traverse(query, terms[n_unread:])
@@ -110,18 +112,15 @@ class Postings:
         return query[term] * self.lists[term][candidates]
 
     def _score_to_beat(self, query: np.ndarray, candidates: np.ndarray, partial_scores: np.ndarray, k: int) -> int:
-        """A score that k candidates reach, found by scoring the most promising few in full."""
-        if len(candidates) < k:
-            return np.iinfo(np.int64).min
+        """A score that k candidates reach, or all if they are fewer, from the most promising few."""
         n_seeds = min(len(candidates), _SEEDS_PER_RESULT * k)
         seeds = candidates[np.argpartition(partial_scores, -n_seeds)[-n_seeds:]]
-        return int(np.sort(query @ self.lists[:, seeds])[-k])
+        return int(np.sort(query @ self.lists[:, seeds])[-k:][0])
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
-    return typed.where(F.col("vec_id").isNotNull() & (squared_length <= MAX_SQUARED_LENGTH))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda weight: weight.isNotNull()))
 
 
 def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -133,11 +132,15 @@ def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> D
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     queries, vectors = _matrix(block["vector"]), _matrix(shard["vector"])
     width = min(queries.shape[1], vectors.shape[1])
+    if width * math.prod(np.abs(own, dtype=float).max(initial=0) for own in (queries, vectors)) >= 2**62:
+        queries, vectors = queries.astype(object), vectors.astype(object)
     postings = Postings(shard["vec_id"].to_numpy(), vectors[:, :width])
-    found = [np.empty((0, 4), np.int64)]
-    for number, query_id, query in zip(block["query"].to_numpy(), block["vec_id"].to_numpy(), queries[:, :width]):
-        found.append(np.stack(np.broadcast_arrays(number, query_id, *postings.best(query, query_id, k)), axis=1))
-    return pa.table(list(np.concatenate(found).T), ["query", "query_id", "vec_id", "score"])
+    found = [
+        (number, query_id, vec_id, min(max(score, -(2**63)), 2**63 - 1), (score + 2**159).to_bytes(20))
+        for number, query_id, query in zip(block["query"].to_pylist(), block["vec_id"].to_pylist(), queries[:, :width])
+        for vec_id, score in zip(*(own.tolist() for own in postings.best(query, query_id, k)))
+    ]
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -16,7 +16,8 @@ def brute_force(queries: list[tuple], vectors: list[tuple], k: int) -> list[tupl
     results = []
     for query_id, query in queries:
         scored = [(-sum(map(int.__mul__, query, own)), vec_id) for vec_id, own in vectors if vec_id != query_id]
-        results += [(query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(sorted(scored)[:k], 1)]
+        for rank, (cost, vec_id) in enumerate(sorted(scored)[:k], 1):
+            results.append((query_id, rank, vec_id, min(max(-cost, -(2**63)), 2**63 - 1)))
     return results
 
 
@@ -53,7 +54,8 @@ def test_shards_are_merged_with_ties_repeats_and_odd_rows(spark, shard_size, blo
     usable = [(n, [random.randint(-4, 4) for _ in range(8)]) for n in range(-20, 200)]
     usable += [*((n, usable[0][1]) for n in range(300, 400)), (500, []), (510, [7]), (520, [2**31, *[3] * 11])]
     usable += [usable[10]] * 9
-    unusable = [(None, [9] * 8), (600, None), (610, [9, None]), (620, [2**40] * 8)]
+    usable += [(620, [2**40] * 8), (621, [2**50] * 8), (622, [2**63 - 1] * 8), (630, [-(2**63)] * 8)]
+    unusable = [(None, [9] * 8), (600, None), (610, [9, None])]
     table = frame(spark, VECTOR, usable + unusable).selectExpr("*", "'x' AS shard", "'x' AS query", "'x' AS score")
     queries = list({vec_id: (vec_id, own) for vec_id, own in usable if vec_id % 10 == 0}.values())
     found = top_k(table.where("vec_id % 10 = 0"), table, 5, shard_size, block_size)
@@ -68,4 +70,5 @@ def test_fewer_vectors_than_k_and_none(spark):
 
 def test_quantising_floors_and_blanks_what_is_not_finite(spark):
     table = frame(spark, "v array<float>", [([0.5, -0.001, None, float("nan"), float("-inf"), 3e38],), (None,)])
-    assert dicts(table.select(quantise("v", 256).alias("q"))) == [{"q": [128, -1, None, None, None, None]}, {"q": None}]
+    quantised = [row["q"] for row in dicts(table.select(quantise("v", 256).alias("q")))]
+    assert quantised == [[128, -1, None, None, None, 2**63 - 1], None]
