@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.llm.arrays import SLICE_BYTES, Words, hash_runs, lists, run_sums, scramble, slices
+from fieldgauge.llm.arrays import SLICE_BYTES, Words, hash_runs, lists, run_sums, runs, scramble, slices
 
 FORM_WIDTH = 64
 CONTEXT_WIDTH = 16
 SIGNS_PER_INDEX = 4
 # Words share this many context vectors by their hash, which bounds the table whatever the vocabulary.
 N_WORD_SLOTS = 2**15
+PASSAGE_WORDS = 512
 
 N_FEATURES = FORM_WIDTH + CONTEXT_WIDTH + 3
 
@@ -47,21 +48,23 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
 def document_vectors(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
     """One row per text: the mean of its words' vectors, and three figures that a mean cannot show.
 
-    These are the share of words that repeat their predecessor, the share of distinct words, and the length.
+    These are the share of words that repeat their predecessor, the share of those that are new in their passage, and
+    how short the text is. All three level off, so a text far longer than any example is still judged by its words.
     """
     words = Words.of(texts)
     data, offsets, numbers = words.distinct()
     vectors = np.concatenate([_form_vectors(data, offsets), contexts[:, _slots(hash_runs(data, offsets))]])
     n_words = np.diff(words.text_offsets)
-    uses = np.repeat(np.arange(len(texts)), n_words) << 32 | numbers
+    passage_starts = np.arange(len(numbers)) - runs(np.zeros_like(n_words), n_words) % PASSAGE_WORDS
+    uses = passage_starts << 32 | numbers
     n_repeats = run_sums((np.diff(uses, prepend=-1) == 0).astype(np.int64), words.text_offsets)
 
     used, counts = np.unique(uses, return_counts=True)
-    starts = np.searchsorted(used, np.arange(len(texts) + 1) << 32)
+    starts = np.searchsorted(used, words.text_offsets << 32)
     used, counts = used & 0xFFFFFFFF, counts.astype(np.float32)
     sums = [run_sums(dimension.take(used) * counts, starts) for dimension in vectors]
     shares = np.array([*sums, n_repeats, np.diff(starts)]) / np.maximum(n_words, 1)
-    return np.vstack([shares, np.log1p(n_words)]).T.astype(np.float32)
+    return np.vstack([shares, (1 + n_words) ** -0.5]).T.astype(np.float32)
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

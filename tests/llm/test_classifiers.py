@@ -70,6 +70,12 @@ def test_quality_on_held_out_documents(quality):
     assert held_out_accuracy(quality, labelled(junk, 0), 0.7) >= 0.99
 
 
+def test_length_does_not_sway_the_quality_of_a_very_long_text(quality):
+    text = prose(Random(18), 400_000)
+    usual, very_long = scores(quality, [text[:20_000], text])
+    assert very_long == pytest.approx(usual, abs=0.02) and very_long > 0.7
+
+
 def test_toxicity_on_held_out_documents(toxicity):
     assert held_out_accuracy(toxicity, labelled(insulting, 1), 0.3) >= 0.99
 
