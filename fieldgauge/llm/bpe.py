@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import with_costly_column
 from fieldgauge.llm.arrays import SLICE_BYTES, cut_bytes, flat_bytes, lists, offsets_of, slices, text_function
 from fieldgauge.llm.pre_tokens import PreTokenizer
 
@@ -114,7 +115,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special token is added, but one that is spelled out in the text becomes its id.
     """
-    return docs.withColumn("token_ids", text_function(vocabulary.encode, "array<int>")("text"))
+    token_ids = text_function(vocabulary.encode, "array<int>")
+    return with_costly_column(docs.drop("token_ids"), "token_ids", token_ids("text"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
