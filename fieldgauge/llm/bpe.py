@@ -32,6 +32,7 @@ class Vocabulary:
         spelled |= {number: token.encode() for token, number in special_tokens.items()}
         # The last entry stands for every unknown id.
         self._spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.large_binary())
+        self._longest_token = max(map(len, spelled.values()))
         self._byte_ids = np.array([tokens[chr(char)] for char in sorted(byte_of, key=byte_of.get)], np.int32)
 
         keys = np.array([tokens[left] << 32 | tokens[right] for left, right in merges], np.int64)
@@ -39,6 +40,9 @@ class Vocabulary:
         self._pair_keys = np.append(keys[ranks], np.iinfo(np.int64).max)
         self._pair_ranks = np.append(ranks, _NO_MERGE).astype(np.int32)
         self._merged_ids = np.array([tokens[left + right] for left, right in merges], np.int32)
+        made_by = {left + right: rank for rank, (left, right) in enumerate(merges)}
+        if any(made_by.get(part, -1) >= rank for rank, parts in enumerate(merges) for part in parts):
+            raise ValueError("every merge must rank after those that make its parts")
         self._special_tokens = pa.array([token.encode() for token in special_tokens], pa.large_binary())
         self._special_ids = pa.array([[number] for number in special_tokens.values()], pa.list_(pa.int32()))
         self.pre_tokenizer = PreTokenizer(special_tokens)
@@ -93,7 +97,9 @@ class Vocabulary:
             stays = lowest != _NO_MERGE
             result[places[~stays]] = symbols[~stays]
 
-            left = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            if sizes.max() > self._longest_token:
+                lowest = _lowest_within(ranks, is_last, self._longest_token)
+            left = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE)), ranks)
             symbols[left] = self._merged_ids[ranks[left]]
             ranks[left], is_last[left], stays[left + 1] = _NO_MERGE, is_last[left + 1], False
             is_stale = np.zeros(len(symbols), bool)
@@ -127,7 +133,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(tokens: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vocabulary.decode(tokens[part]) for part in slices(_lengths(tokens), SLICE_BYTES // 4)])
+        parts = slices(_lengths(tokens), SLICE_BYTES // 4)
+        return pa.concat_arrays([vocabulary.decode(tokens[part]) for part in parts])
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
@@ -147,10 +154,27 @@ def _lengths(tokens: pa.ListArray) -> np.ndarray:
     return tokens.value_lengths().fill_null(0).to_numpy()
 
 
-def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Of each run of consecutive places, the first, third and so on."""
+def _lowest_within(ranks: np.ndarray, is_last: np.ndarray, reach: int) -> np.ndarray:
+    """For each pair, the lowest rank in a stretch of its word that extends at least ``reach`` symbols either way.
+
+    A merge further away than the longest token cannot take a pair's symbols first. So distant parts of a very long word
+    need not wait for each other.
+    """
+    opens_word = np.roll(is_last, 1)
+    opens = opens_word.copy()
+    opens[::reach] = True
+    starts = np.flatnonzero(opens)
+    own = np.minimum.reduceat(ranks, starts)
+    lowest, inner = own.copy(), np.flatnonzero(~opens_word[starts])
+    lowest[inner] = np.minimum(own[inner], own[inner - 1])
+    lowest[inner - 1] = np.minimum(lowest[inner - 1], own[inner])
+    return np.repeat(lowest, np.diff(starts, append=len(ranks)))
+
+
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of each run of equal pairs the first, third and so on; none if ``places`` lacks the start of the run."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
-    return places[(places - run_starts) & 1 == 0]
+    return places[((places - run_starts) & 1 == 0) & (ranks[run_starts - 1] != ranks[places])]
 
 
 def _require_plain_byte_level(spec: dict) -> None:

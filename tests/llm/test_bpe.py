@@ -1,5 +1,6 @@
 """Encoding and decoding equal those of the tokenizers library."""
 
+import string
 from random import Random
 
 import pyarrow as pa
@@ -31,6 +32,15 @@ def test_dense_mixtures_of_awkward_pieces(vocabulary, library):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_very_long_words(vocabulary, library):
+    random = Random(17)
+    alphabets = [string.ascii_lowercase, "ACGT", "-=*", "01", "ÃÂ日", ["-" * 90, "=" * 37, "." * 200, "_", "-"]]
+    texts = ["".join(random.choices(own, k=random.randint(100, 2000))) for own in alphabets for _ in range(20)]
+    texts.append("".join(random.choices(string.ascii_letters, k=300_000)))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
+
+
 @settings(max_examples=200, deadline=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 50_300), max_size=12))
 def test_any_ids_are_decoded_like_the_library(vocabulary, library, ids):
