@@ -20,5 +20,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     key, place = spare_names(docs.columns, "key", "place")
     others = map(column, docs.drop("text").columns)
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
-    single = docs.withColumn(key, row_key()).withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    # With the very type of the other side, the join needs no cast and so keeps the window's partitioning.
+    keyed = docs.withColumn(key, row_key().cast(keys.schema[0].dataType))
+    single = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
     return single.join(keys.toDF(key), key, "left_semi").drop(key, place)

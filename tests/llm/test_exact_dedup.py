@@ -8,7 +8,7 @@ import pytest
 
 from fieldgauge.llm import exact_dedup
 from fieldgauge.session import matching_paths, shared_dir
-from tests.comparing import assert_rows, tuples
+from tests.comparing import assert_rows, physical_plan, tuples
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -45,10 +45,12 @@ def test_groups_equal_those_of_a_dictionary(spark, rows, monkeypatch, broadcast_
     assert not matching_paths(spark, f"{shared_dir(spark)}/digits-*")
 
 
-def test_one_unchanged_row_of_each_group_stays(spark, rows):
+def test_one_unchanged_row_of_each_group_stays(spark, rows, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = with_clashing_columns(documents(spark, rows))
     kept = exact_dedup.drop_copies(docs)
     assert kept.dtypes == docs.dtypes
+    assert len(re.findall(r"\) Exchange\nInput.* text#.*\nArguments: hash", physical_plan(kept))) == 1
     assert_rows(kept.select("doc_id", "text"), [group[0] for group in groups(rows)])
 
 
