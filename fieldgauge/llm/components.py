@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from fieldgauge.session import checkpoint
 from fieldgauge.skew import salted_join
 
+# Links are far fewer than the documents for which a session's partitions are chosen.
+LINKS_PER_TASK = 200_000
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each node's smallest relative, given the ``roots`` so far and more links between nodes."""
@@ -30,14 +33,20 @@ def component_roots(links: DataFrame) -> DataFrame:
     and Beyond", 2014). No step adds links, and long chains take a logarithmic number of steps.
     """
     links = checkpoint(links.distinct())
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_TASK)
+
+    def saved(frame: DataFrame) -> DataFrame:
+        return checkpoint(frame.coalesce(n_tasks))
+
+    links = links.coalesce(n_tasks)
     while True:
         ends = links.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
         nodes = ends.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-        inner = checkpoint(nodes.where("least < node AND degree > 1").select(F.col("node").alias("low"), "least"))
+        inner = saved(nodes.where("least < node AND degree > 1").select(F.col("node").alias("low"), "least"))
         if inner.isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
         lowered = salted_join(links, inner, "low", spread_by="high", how="left")
-        links = checkpoint(_small_star(checkpoint(lowered.select("high", F.coalesce("least", "low").alias("low")))))
+        links = saved(_small_star(saved(lowered.select("high", F.coalesce("least", "low").alias("low")))))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
