@@ -77,7 +77,8 @@ def _cell_starts(cells: DataFrame, weights: DataFrame, scale: float, max_epochs:
     cells = cells.withColumn("origin", F.col("cell.origin"))
     positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin")).agg(F.sum("weight"))
     sizes = cells.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    sources = checkpoint(sizes.join(positive.toDF("origin", "weight"), "origin", "left"))
+    sources = sizes.join(positive.toDF("origin", "weight"), "origin", "left")
+    sources = checkpoint(sources.coalesce(cells.sparkSession.sparkContext.defaultParallelism))
     earlier = F.sum("size").over(Window.partitionBy("origin").orderBy("cell.range")) - F.col("size")
     targeted = cells.join(sources.withColumn("target", _target(sources, scale, max_epochs)), "origin")
     return targeted.select("cell", earlier, "source_size", "target")
