@@ -19,7 +19,6 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests mostly plan queries, which the quick compiler does with half the processor time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
