@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take a few dozen times the text that they describe.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:

@@ -11,7 +11,7 @@ N_FOLDS = 4
 HELD_OUT_FOLD = 2
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 * 1024 * 1024
+ARROW_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
