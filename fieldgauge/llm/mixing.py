@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,22 @@ from fieldgauge.frames import spare_names
 from fieldgauge.llm.expressions import NOT_SPACE, SPACE, literal_array, text_or_empty
 from fieldgauge.session import checkpoint, shuffle_partitions
 from fieldgauge.sizing import broadcast_if_small
+from fieldgauge.skew import MIN_HOT_ROWS
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Rows of (source, weight) that repeat ``cycle`` over the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return docs.select("source").distinct().withColumn("weight", literal_array(cycle, "double")[place % len(cycle)])
+    """Rows of (source, weight) that repeat ``cycle`` over the sources in code point order, null last.
+
+    The sources are numbered range by range. Only one count per range is collected.
+    """
+    order = F.col("source").asc_nulls_last()
+    sources = docs.select("source").distinct().repartitionByRange(order)
+    ranged = checkpoint(sources.withColumn("range", F.spark_partition_id()))
+    counts = dict(ranged.groupBy("range").count().collect())
+    firsts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    place = literal_array(firsts, "long")[F.col("range")] + in_range
+    return ranged.select("source", literal_array(cycle, "double")[place % len(cycle)].alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_epochs: float, seed: int = 0) -> DataFrame:
@@ -33,9 +44,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_epochs: floa
     - ``taken``: the words taken from the row, repeats counted.
 
     Null is a source like any other, and a source without a positive weight gives nothing. Null and blank texts have
-    size 0. Rows with null or repeated ids are separate documents. Reruns agree, whatever the partitioning.
+    size 0. Rows with null or repeated ids are separate documents, and a row with more repeats than one task should
+    sort is dealt out over many. Reruns agree, whatever the partitioning.
     """
-    key, cell, before = spare_names(docs.columns, "key", "cell", "before")
+    key, share, cell, before = spare_names(docs.columns, "key", "share", "cell", "before")
     keyed = docs.drop("source_size", "target").withColumns(
         {
             "size": F.regexp_count(text_or_empty(), F.lit(f"{NOT_SPACE}+")).cast("long"),
@@ -43,14 +55,18 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float, max_epochs: floa
         }
     )
     # Every source is cut into more key ranges than there are tasks, so even the largest is sorted by all of them.
-    range_bits = shuffle_partitions(docs.sparkSession).bit_length() + 1
-    key_range = F.shiftright(key, 63 - range_bits).alias("range")
-    keyed = keyed.withColumn(cell, F.struct(F.struct("source").alias("origin"), key_range))
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    key_range = F.shiftright(key, 62 - n_tasks.bit_length())
+    ranged, cells = _into_cells(keyed, cell, key_range)
+    if hot_keys := _hot_keys(keyed.select(key), cells, n_tasks):
+        # Only their position tells repeats apart, and only a checkpoint keeps it the same in every pass.
+        dealt = F.when(F.col(key).isin(hot_keys), F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(n_tasks)))
+        finer_range = F.array(key_range, _stretch(F.col(key), hot_keys), share)
+        ranged, cells = _into_cells(checkpoint(keyed.withColumn(share, dealt.otherwise(0))), cell, finer_range)
 
-    cells = checkpoint(keyed.groupBy(F.col(cell).alias("cell")).agg(F.sum("size").alias("size")))
     starts = _cell_starts(cells, weights, scale, max_epochs).toDF(cell, before, "source_size", "target")
     in_cell = Window.partitionBy(cell).orderBy(key, "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = keyed.join(broadcast_if_small(checkpoint(starts)), cell)
+    placed = ranged.join(broadcast_if_small(checkpoint(starts)), cell)
     placed = placed.withColumn("position", F.col(before) + F.sum("size").over(in_cell) - F.col("size"))
     return placed.withColumn("taken", _taken(max_epochs)).drop(key, cell, before)
 
@@ -72,6 +88,31 @@ def mix(docs: DataFrame, weights: DataFrame, scale: float, max_epochs: float, se
     return mixed.select(names).toDF(*docs.columns)
 
 
+def _into_cells(keyed: DataFrame, cell: str, key_range: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows with their source and key range as the column ``cell``, and each cell's ``size`` and ``n_rows``."""
+    ranged = keyed.withColumn(cell, F.struct(F.struct("source").alias("origin"), key_range.alias("range")))
+    cells = ranged.groupBy(F.col(cell).alias("cell")).agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+    return ranged, checkpoint(cells)
+
+
+def _hot_keys(keys: DataFrame, cells: DataFrame, n_tasks: int) -> list[int]:
+    """The keys, fewer than ``n_tasks``, that hold over a task's share of the rows. Only a full cell can hide one."""
+    n_rows, fullest = cells.select(F.zeroifnull(F.sum("n_rows")), F.zeroifnull(F.max("n_rows"))).first()
+    limit = max(MIN_HOT_ROWS, n_rows / n_tasks)
+    if fullest <= limit:
+        return []
+    return [key for key, _ in keys.groupBy(*keys.columns).count().where(F.col("count") > limit).collect()]
+
+
+def _stretch(key: Column, hot_keys: Sequence[int]) -> Column:
+    """A number that rises with the key, and that each hot key has to itself."""
+
+    def passed(so_far: Column, hot: Column) -> Column:
+        return so_far + (hot <= key).cast("int") + (hot < key).cast("int")
+
+    return F.aggregate(literal_array(hot_keys, "long"), F.lit(0), passed)
+
+
 def _cell_starts(cells: DataFrame, weights: DataFrame, scale: float, max_epochs: float) -> DataFrame:
     """For each key range of each source: the words in its earlier ranges, and the source's size and target."""
     cells = cells.withColumn("origin", F.col("cell.origin"))

@@ -6,6 +6,7 @@ from itertools import cycle
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldgauge.llm.mixing import cyclic_weights, mix, plan_mix
 from tests.builders import frame
@@ -63,6 +64,26 @@ def test_reruns_agree_whatever_the_partitioning(spark, rows, configure):
     assert tuples(planned(documents(spark, rows[::-1], 4))) == first
 
 
+def test_many_sources_are_numbered_across_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sources = [*sorted(f"host-{number}" for number in range(500)), "Ｚ", "𝔸", None]
+    weights = cyclic_weights(documents(spark, [(0, "text", source) for source in sources * 2]), (5, 2, 1))
+    found = tuples(weights.withColumn("task", F.spark_partition_id()))
+    assert {source: weight for source, weight, _ in found} == dict(zip(sources, cycle((5, 2, 1))))
+    assert len(found) == len(sources) and len({task for *_, task in found}) > 1
+
+
+def test_the_repeats_of_one_row_are_dealt_out_and_keep_their_places(spark, rows, configure):
+    docs = with_clashing_columns(documents(spark, [*rows, *[(None, "one row again", "hot")] * 2000]))
+    shown = ("doc_id", "text", "source", "position", "taken")
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"})
+    in_one_task = tuples(planned(docs), *shown)
+    configure({"spark.sql.shuffle.partitions": "16"})
+    dealt_out = tuples(planned(docs).withColumn("task", F.spark_partition_id()), *shown, "task")
+    assert Counter(row[:-1] for row in dealt_out) == Counter(in_one_task)
+    assert max(Counter(task for *_, task in dealt_out).values()) < 800
+
+
 def test_the_mixed_corpus_holds_the_planned_words(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
     mixed = mix(docs, cyclic_weights(docs, (5, 2, 1)), 1.5, 2)
