@@ -27,6 +27,8 @@ N_HIDDEN = 8
 N_WORST_WINDOWS = 3
 
 N_PASSES = 4
+# The vectors stand still at first. Otherwise they learn the examples by heart before the network learns to add up.
+N_NETWORK_ONLY_PASSES = 2
 STEPS_PER_PASS = 100
 BATCH_SIZE = 32
 NETWORK_RATE = 0.02
@@ -124,11 +126,12 @@ def _passes(
     worst = reading.worst_windows(first_impression, N_WORST_WINDOWS)
     clean, toxic = (np.flatnonzero(targets == label) for label in (0, 1))
     optimiser = Adam(model.weights, WEIGHT_DECAY)
-    for _ in range(N_PASSES):
+    for number in range(N_PASSES):
+        vector_rate = 0.0 if number < N_NETWORK_ONLY_PASSES else VECTOR_RATE
         for _ in range(STEPS_PER_PASS):
             batch = np.concatenate([random.choice(members, BATCH_SIZE // 2) for members in (clean, toxic)])
             left = 1 - optimiser.n_steps / (N_PASSES * STEPS_PER_PASS)
-            gradients = _learn(model, reading, worst[batch], targets[batch], VECTOR_RATE * left)
+            gradients = _learn(model, reading, worst[batch], targets[batch], vector_rate * left)
             optimiser.step(gradients, NETWORK_RATE * left)
         logits, worst = model.judge(reading)
         toxic_loss = -np.log(_chance_of_label(sigmoid(logits[toxic])))
@@ -169,16 +172,20 @@ def _learn(model: ToxicityModel, reading: Reading, worst: np.ndarray, targets: n
 def _start_from_counts(model: ToxicityModel, reading: Reading, targets: np.ndarray) -> None:
     """Start one component of every vector at the evidence that its word or gram gives for label 1.
 
-    From zero, gradient descent would need far more examples to find the few telling words of long documents.
+    From zero, gradient descent would need far more examples to find the few telling words of long documents. The
+    stem of an insult also turns up in the odd harmless word, so a gram is judged a second time, by the documents that
+    hold it in several words.
     """
-    word_counts, gram_counts = np.zeros((2, 2, N_SLOTS), np.float32)
+    word_counts, gram_counts, repeat_counts = np.zeros((3, 2, N_SLOTS), np.float32)
     for text, label in enumerate(targets):
         windows = reading.windows[reading.text_offsets[text] : reading.text_offsets[text + 1]]
         used = reading.spelling.take(np.unique(windows[windows >= 0]))
+        grams, n_uses = np.unique(used.gram_slots, return_counts=True)
         word_counts[label, used.word_slots] += 1
-        gram_counts[label, used.gram_slots] += 1
+        gram_counts[label, grams] += 1
+        repeat_counts[label, grams[n_uses > 1]] += 1
     model.word_vectors[:, 0] = _evidence(*word_counts)
-    model.gram_vectors[:, 0] = _evidence(*gram_counts)
+    model.gram_vectors[:, 0] = np.maximum(_evidence(*gram_counts), _evidence(*repeat_counts))
 
 
 def _evidence(n_clean: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:

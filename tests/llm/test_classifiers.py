@@ -1,6 +1,7 @@
 """Both classifiers on held-out documents. The junk and the insults are made up for the test."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,16 @@ def test_toxicity_on_held_out_documents(toxicity):
     assert held_out_accuracy(toxicity, labelled(insulting, 1), 0.3) >= 0.99
 
 
+def test_a_stem_is_learnt_although_harmless_words_hold_it_too(spark):
+    random, rows = Random(19), []
+    for number in range(N_TRAINING + 300):
+        own, is_toxic = words(prose(random, random.randint(20, 300))), number % 15 == 0
+        for _ in range(4 if is_toxic else number % 7 == 0):
+            own.insert(random.randint(0, len(own)), "grubn" + "".join(random.choices(ascii_lowercase, k=3)))
+        rows.append((number, " ".join(own), int(is_toxic)))
+    assert held_out_accuracy(fitted(spark, fit_toxicity, rows), rows, 0.3) >= 0.98
+
+
 def test_insults_are_found_anywhere_in_a_very_long_text(toxicity):
     own = words(prose(Random(16), 30_000))
     places = [0, WINDOW_STRIDE - 1, WINDOW_WORDS - 1, 17_001, len(own)]
