@@ -34,9 +34,9 @@ def for_heavy_work(docs: DataFrame) -> DataFrame:
     return spread(docs, "doc_id")
 
 
-def is_held_out() -> Column:
+def is_held_out(n_folds: int = N_FOLDS, fold: int = HELD_OUT_FOLD) -> Column:
     """Whether a row belongs to the fold that no model learns from. A null id does not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgauge.llm import bpe, exact_dedup, mixing, search, secret_scan, sharding, simhash, token_counts
-from fieldgauge.llm.corpus import is_held_out, read_documents, read_table, training_labels
+from fieldgauge.llm import bpe, collocations, exact_dedup, mixing, search, secret_scan, sharding, simhash, token_counts
+from fieldgauge.llm.corpus import for_heavy_work, is_held_out, read_documents, read_table, training_labels
+from fieldgauge.llm.language_model import score_texts
 from fieldgauge.llm.quality import QualityModel, fit_quality, score_quality
 from fieldgauge.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -26,6 +27,10 @@ SECRET_MASK = "[SECRET]"
 VECTOR_SCALE = 256
 QUERY_EVERY = 50
 N_NEIGHBOURS = 5
+N_MODEL_FOLDS = 10
+MAX_PHRASE_WORDS = 5
+MIN_PHRASE_COUNT = 100
+N_PHRASES = 2000
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +141,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, N_NEIGHBOURS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model and a unigram baseline, learnt from nine tenths."""
+    held_out = is_held_out(N_MODEL_FOLDS, fold=0)
+    scored = score_texts(read_documents(spark, data_dir), learn_from=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.drop("doc_id").columns)
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 frequent phrases whose parts are bound most strongly."""
+    docs = for_heavy_work(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"))
+    return collocations.strongest(collocations.find_collocations(docs, MAX_PHRASE_WORDS, MIN_PHRASE_COUNT), N_PHRASES)
+
+
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
