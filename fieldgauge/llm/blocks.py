@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fieldgauge.llm.arrays import cut_bytes, flat_bytes, lists, offsets_of
+from fieldgauge.llm.arrays import cut_bytes, flat_bytes, lists
 from fieldgauge.llm.varints import pack, unpack
 from fieldgauge.session import checkpoint
 

@@ -3,8 +3,8 @@
 Nearly all n-grams of a corpus are rare, so none is spelled out until it is known to be frequent. Every block sends the
 shards a Rabin-Karp fingerprint, a count and a pointer for each of its n-grams. A pointer names the block and an entry
 of the block's index, under which the occurrences are listed. The pointers of frequent fingerprints come back, the
-occurrences are compared word by word, and only then phrases are written out. A collision can make a rare phrase look
-frequent for a while, but never changes a count.
+occurrences are compared word by word, and only then spelled out. The shards compare those spellings between blocks. So
+a collision can make a rare phrase look frequent for a while, but never changes a count.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.llm.arrays import flat_bytes, hash_runs, runs
-from fieldgauge.llm.blocks import Block, Blocks, add_up, equal_runs
+from fieldgauge.llm.arrays import cut_bytes, flat_bytes, hash_runs, offsets_of, runs
+from fieldgauge.llm.blocks import Block, Blocks, add_up, by_shard, equal_runs
 from fieldgauge.llm.varints import pack, pack_ascending, unpack, unpack_ascending
 from fieldgauge.session import checkpoint, shuffle_partitions
 from fieldgauge.skew import salted_join
@@ -36,7 +36,11 @@ _BASE = 0x9E3779B97F4A7C15
 
 _PARCELS = "block long, shard long, length long, first_entry long, fingerprints binary, counts binary"
 _POINTERS = "block long, shard long, length long, entries binary"
-_PHRASES = "lang string, phrase binary, count long"
+_SPELLINGS = "block long, shard long, spellings binary, sizes binary, counts binary"
+
+# What stands between a phrase and its language in a spelling; no phrase holds it.
+_JOINT = "\n"
+_SHARES_PER_MERGE = 64
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100) -> DataFrame:
@@ -52,13 +56,10 @@ def frequent_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100)
     blocks = Blocks.of(texts, n_carried=max_words - 1, breaks=PIECE_ENDS)
     miner = _Miner(max_words, min_count, FINGERPRINT_BITS, blocks.n_shards)
     pointers = blocks.answers(blocks.apply(miner.parcels, _PARCELS), miner.frequent_pointers, _POINTERS, "length")
-    return (
-        blocks.with_answers("pointers", pointers)
-        .apply(miner.phrases, _PHRASES)
-        .groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_count)
-    )
+    spellings = blocks.with_answers("pointers", pointers).apply(miner.spellings, _SPELLINGS)
+    parts = F.split(F.col("spelling").cast("string"), _JOINT, 2)
+    frequent = blocks.answers(spellings, miner.frequent_spellings, "spelling binary, count long")
+    return frequent.select(parts[1].alias("lang"), parts[0].alias("phrase"), "count")
 
 
 def find_collocations(
@@ -99,16 +100,18 @@ def find_collocations(
 def strongest(collocations: DataFrame, n_phrases: int) -> DataFrame:
     """Each language's first phrases with their ``rank``: by score and count, both descending, then in byte order.
 
-    They are first chosen within random shares of a language, so no task sorts a whole one.
+    They are first chosen within random shares of a language, which are then merged a few dozen at a time.
     """
 
     def leading(rows: DataFrame, *group: str) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
         return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= n_phrases)
 
-    n_shares = shuffle_partitions(collocations.sparkSession)
-    shares = collocations.withColumn("share", F.pmod(F.xxhash64("phrase"), n_shares))
-    return leading(leading(shares, "lang", "share"), "lang").select("lang", "rank", *collocations.drop("lang").columns)
+    leaders, n_shares = collocations, shuffle_partitions(collocations.sparkSession)
+    while n_shares > 1:
+        leaders = leading(leaders.withColumn("share", F.pmod(F.xxhash64("phrase"), n_shares)), "lang", "share")
+        n_shares //= _SHARES_PER_MERGE
+    return leading(leaders, "lang").select("lang", "rank", *collocations.drop("lang").columns)
 
 
 def _part(first: str, n_words: str) -> str:
@@ -155,19 +158,38 @@ class _Miner:
         addresses = parcels.select(["block", "shard", "length"]).take(answered)
         yield addresses.append_column("entries", pack_ascending(entries, offsets))
 
-    def phrases(self, block: Block) -> Iterator[pa.RecordBatch]:
-        """Spell out and count what the pointers lead to."""
+    def spellings(self, block: Block) -> Iterator[pa.RecordBatch]:
+        texts, fingerprints, counts = zip(*self._spelled(block))
+        order, shards, offsets = by_shard(np.concatenate(fingerprints), self.n_shards)
+        data, text_offsets = flat_bytes(pa.concat_arrays(texts).take(order))
+        yield block.parcels(
+            shards,
+            spellings=cut_bytes(data, text_offsets[offsets]).cast(pa.binary()),
+            sizes=pack(np.diff(text_offsets), offsets),
+            counts=pack(np.concatenate(counts)[order], offsets),
+        )
+
+    def frequent_spellings(self, parcels: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        data, sizes = flat_bytes(parcels["spellings"])[0], unpack(parcels["sizes"])[0]
+        distinct = cut_bytes(data, offsets_of(sizes)).dictionary_encode()
+        totals = np.bincount(distinct.indices, unpack(parcels["counts"])[0]).astype(np.int64)
+        counted = pa.record_batch({"spelling": distinct.dictionary.cast(pa.binary()), "count": totals})
+        yield counted.filter(totals >= self.min_count)
+
+    def _spelled(self, block: Block) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """The spelling, fingerprint and count of each language's empty phrase, and of what the pointers lead to."""
         words, pointers, (names, languages) = block.words, block.answers("pointers"), _languages(block)
+        endings = pc.binary_join_element_wise("", names, _JOINT).cast(pa.binary())
         n_words = np.bincount(languages[block.n_carried :], block.tokens[block.n_carried :] != 0).astype(np.int64)
-        yield pa.record_batch({"lang": names, "phrase": pa.repeat(b"", len(names)), "count": n_words})
+        yield endings, hash_runs(*flat_bytes(names)), n_words
         for index in self._indexes(block):
             entries, _ = unpack_ascending(pointers.filter(pc.equal(pointers["length"], index.length))["entries"])
             sizes = index.offsets[entries + 1] - index.offsets[entries]
             ends = index.ends[runs(index.offsets[entries], sizes)]
-            spellings = np.stack([languages[ends], *(block.tokens[ends + step] for step in range(1 - index.length, 1))])
-            for (language, *spelling), counts in _verified(spellings, np.repeat(entries, sizes)):
-                phrases = pc.binary_join_element_wise(*map(words.take, spelling), b" ")
-                yield pa.record_batch({"lang": names.take(language), "phrase": phrases, "count": counts})
+            numbers = np.stack([languages[ends], *(block.tokens[ends + step] for step in range(1 - index.length, 1))])
+            for (language, *phrase), *counted in _verified(numbers, np.repeat(index.fingerprints[entries], sizes)):
+                text = pc.binary_join_element_wise(*map(words.take, phrase), b" ")
+                yield pc.binary_join_element_wise(text, endings.take(language), b""), *counted
 
     def _indexes(self, block: Block) -> Iterator[_Index]:
         """With prefix sums of the words' hashes times powers of the base, any n-gram's polynomial is one difference."""
@@ -192,14 +214,14 @@ def _languages(block: Block) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, block.per_token(encoded.indices.to_numpy())
 
 
-def _verified(spellings: np.ndarray, entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct columns of ``spellings`` with their counts.
+def _verified(numbers: np.ndarray, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The distinct columns of ``numbers`` with their fingerprints and counts.
 
-    Each is compared with the first of its entry. Those that differ have collided, and are compared among themselves.
+    Each is compared with the first of its fingerprint. Those that differ have collided, and are compared again.
     """
-    while len(entries):
-        _, offsets = equal_runs(entries)
-        firsts = spellings[:, offsets[:-1]]
-        agrees = (spellings == np.repeat(firsts, np.diff(offsets), axis=1)).all(axis=0)
-        yield firsts, np.add.reduceat(agrees, offsets[:-1], dtype=np.int64)
-        spellings, entries = spellings[:, ~agrees], entries[~agrees]
+    while len(fingerprints):
+        distinct, offsets = equal_runs(fingerprints)
+        firsts = numbers[:, offsets[:-1]]
+        agrees = (numbers == np.repeat(firsts, np.diff(offsets), axis=1)).all(axis=0)
+        yield firsts, distinct, np.add.reduceat(agrees, offsets[:-1], dtype=np.int64)
+        numbers, fingerprints = numbers[:, ~agrees], fingerprints[~agrees]
