@@ -20,33 +20,107 @@ from fieldgauge.functions.sql_text import identifier, let, literal, type_name
 _NO_LIMIT = "'2147483647'"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit',"
-    f" 'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT})"
+    f" 'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT}, 'maxNestingDepth', {_NO_LIMIT})"
 )
 _CAST_FROM_TEXT = (IntegralType, FloatType, DoubleType, BooleanType)
 
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+MARK = "#"
+
+# The parser refuses names of over 50,000 UTF-16 units, and cannot hand out a value of over 1,000 levels as text. Spark
+# has no option for either.
+MAX_NAME_CHARACTERS = 20_000
+MAX_DEPTH = 1000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+
+
+def parse(text: str, data_type: str) -> str:
+    """SQL that reads well-formed JSON of any size and depth."""
+    return f"from_json({text}, {literal(data_type)}, {_STRICT})"
+
+
+def with_marked_strings(text: str) -> str:
+    """SQL that puts the ``MARK`` in front of every name and string, so that none can pass for another kind of value."""
+    return _replaced(text, rf'\G([^"]*+")({STRING[1:]})', f"$1{MARK}$2")
+
+
+def with_quoted_numbers(text: str) -> str:
+    """SQL that turns the numbers of well-formed JSON into strings, which keep all their digits."""
+    return _replaced(text, rf'\G((?:{STRING}|[^"\d-]++)*+)([-\d][-+.\deE]*+)', '$1"$2"')
+
+
+def with_flat_lists(text: str) -> str:
+    """SQL that replaces each list in a list of well-formed JSON by its elements, or by null if it has none."""
+
+    def outside_strings(pattern: str) -> str:
+        return rf'\G((?:{STRING}|(?!{pattern})[^"])*+)(?:{pattern})'
+
+    inner_bracket = rf"(?<=[\[,])\s*+\[|\](?=\s*+(?:\]|,(?!\s*+{STRING}\s*+:)))"
+    return _replaced(_replaced(text, outside_strings(r"\[\s*+\]"), "$1[null]"), outside_strings(inner_bracket), "$1")
+
+
+def readable(text: str) -> str:
+    """SQL for the text in a form that the parser can take apart, or null if it is not one complete JSON value.
+
+    Names are cut to ``MAX_NAME_CHARACTERS``, and containers at ``MAX_DEPTH`` are emptied. No schema reaches that far.
+    """
+
+    def if_whole(name: str, value: str, otherwise: str) -> str:
+        return let(name, value, f"IF({read_fitting_json(name, 'string')} IS NULL, {otherwise}, {name})")
+
+    skipped = read_fitting_json("""concat('{"any":', _named, '}')""", "struct<>")
+    shallow = f"IF({skipped} IS NULL, NULL, {if_whole('_shallow', _without_depths('_named'), 'NULL')})"
+    return if_whole("_named", _with_short_names(text), shallow)
+
 
 def read_json(text: str, data_type: str) -> str:
     """SQL that reads the column ``text`` as ``data_type``.
 
     The result is null unless the text is exactly one complete JSON value of the outermost kind. That verdict does not
-    depend on the members' types, their size or repeated names. A value of the wrong type becomes null and spoils
+    depend on the members' types, size or depth, or on repeated names. A value of the wrong type becomes null and spoils
     nothing else.
 
+    One typed reading serves nearly every row. It cannot tell a wrong type from broken syntax, so a row that it objects
+    to has its syntax checked alone, and is then read one level of lists at a time.
+    """
+    careful = let("_readable", readable(text), _from_text("_readable", DataType.fromDDL(data_type), 0))
+    return read_fitting_json(text, data_type, otherwise=careful)
+
+
+def read_fitting_json(text: str, data_type: str, otherwise: str = "NULL") -> str:
+    """Like ``read_json``, but a text that the parser objects to in any way gives ``otherwise``.
+
     Spark's parser stops after the first value and ignores what follows. So the text is placed in an object in front
-    of a member named after its own hash, and is whole only if that member comes next. One typed reading serves nearly
-    every row. It cannot tell a wrong type from broken syntax, so a row that it objects to has its syntax checked
-    alone, and is then read one level of lists at a time.
+    of a member named after its own hash, and is whole only if that member comes next.
     """
     seal = f"string(xxhash64({text}))"
     sealed = f"""concat('{{"whole":{{"value":', {text}, ',"', {seal}, '":null}}}}')"""
+    value = f"IF(size(_read.whole) = 2 AND map_contains_key(_read.whole, {seal}), _read.whole['value'], NULL)"
+    read = parse(sealed, f"whole map<string, {data_type}>, misfit string")
+    return let("_read", read, f"IF(_read.misfit IS NULL, {value}, {otherwise})")
+
+
+def _with_short_names(text: str) -> str:
+    """Values stay, and so does any fault of syntax."""
+    start, rest = f"{_CHARACTER}{{0,{MAX_NAME_CHARACTERS}}}+", f"{_CHARACTER}*+"
+    cut = _replaced(text, rf'\G([^"]*+"{start})(?:{rest}(?="\s*+:)|({rest}))"', '$1$2"')
+    return f"IF(octet_length({text}) > {2 * MAX_NAME_CHARACTERS}, {cut}, {text})"
+
+
+def _without_depths(text: str) -> str:
+    """The text is split at its brackets, and each piece gets its depth from prefix sums that are found by doubling."""
+    pieces = literal(rf'[\[\]{{}}]|(?:{STRING}|[^"\[\]{{}}]++)++')
+    opens, closes = "int(_piece IN ('[', '{'))", "int(_piece IN (']', '}'))"
+    doubled = "transform(_sums, (_sum, _at) -> _sum + ifnull(get(_sums, _at - shiftleft(1, _power)), 0))"
+    steps = f"transform(_pieces, _piece -> {opens} - {closes})"
+    depths = f"aggregate(sequence(0, int(log2(size(_pieces)))), {steps}, (_sums, _power) -> {doubled})"
+    kept = f"array_join(filter(_pieces, (_piece, _at) -> _depths[_at] - {opens} < {MAX_DEPTH}), '')"
+    return let("_pieces", f"regexp_extract_all({text}, {pieces}, 0)", let("_depths", depths, kept))
 
-    def reading(value_type: str, otherwise: str) -> str:
-        read = f"from_json({sealed}, {literal(f'whole map<string, {value_type}>, misfit string')}, {_STRICT})"
-        value = f"IF(size(_read.whole) = 2 AND map_contains_key(_read.whole, {seal}), _read.whole['value'], NULL)"
-        return let("_read", read, f"IF(_read.misfit IS NULL, {value}, {otherwise})")
 
-    careful = f"IF({reading('string', 'NULL')} IS NULL, NULL, {_from_text(text, DataType.fromDDL(data_type), 0)})"
-    return reading(data_type, careful)
+def _replaced(text: str, pattern: str, replacement: str) -> str:
+    """Each pattern goes on where its last match ended, and is possessive. So it takes linear time and no stack."""
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
 def _from_text(text: str, data_type: DataType, depth: int) -> str:
@@ -56,8 +130,7 @@ def _from_text(text: str, data_type: DataType, depth: int) -> str:
     if isinstance(data_type, _CAST_FROM_TEXT):
         name = type_name(data_type)
         return f"ifnull(try_cast({text} AS {name}), try_cast(try_cast({text} AS double) AS {name}))"
-    schema = literal(f"value {type_name(_outline(data_type))}")
-    outline = f"""from_json(concat('{{"value":', {text}, '}}'), {schema}, {_STRICT}).value"""
+    outline = parse(f"""concat('{{"value":', {text}, '}}')""", f"value {type_name(_outline(data_type))}") + ".value"
     return let(f"_outline{depth}", outline, _filled_in(f"_outline{depth}", data_type, depth + 1))
 
 

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import with_costly_column
-from fieldgauge.functions.json_text import read_json
+from fieldgauge.functions.json_text import MARK, read_fitting_json, read_json, with_marked_strings, with_quoted_numbers
+from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import label_set
 from fieldgauge.functions.sql_text import let
 from fieldgauge.operators.responses import CALL, envelopes, with_verdict
-from fieldgauge.scoring.corpus import Corpus, join_rule_data
+from fieldgauge.scoring.corpus import join_rule_data
 from fieldgauge.scoring.rules import Rule
-from fieldgauge.scoring.scorer import result_columns, rule_inputs
+from fieldgauge.scoring.scorer import result_columns
 
+MAPPING_PATH = "mappings/{rule}.json"
+WEIGHTS_PATH = "weights/{version}.csv"
 
-def requests(corpus: Corpus, mapping_path: str, weights_path: str) -> DataFrame:
-    """One line of JSON per key and rule, holding the selected documents and the rule's files.
+
+def requests(inputs: DataFrame, rules: Sequence[Rule], mapping_path: str, weights_path: str) -> DataFrame:
+    """One line of JSON per row of ``rule_inputs``, holding the selected documents and the rule's files.
 
     In both paths, ``{rule}`` and ``{version}`` stand for the rule's name and version.
     """
@@ -29,9 +33,9 @@ def requests(corpus: Corpus, mapping_path: str, weights_path: str) -> DataFrame:
         files = {"attributeMapping": mapping_path.format(**names), "weights": weights_path.format(**names)}
         return json.dumps([{rule.name: files | {"version": rule.version}}], separators=(",", ":"))
 
-    rules = [{"rule_name": rule.name, "version": rule.version, "tests": tests(rule)} for rule in corpus.rules]
-    return join_rule_data(rule_inputs(corpus), rules, "rule_name string, version string, tests string").selectExpr(
-        corpus.key,
+    rows = [{"rule_name": rule.name, "version": rule.version, "tests": tests(rule)} for rule in rules]
+    return join_rule_data(inputs, rows, "rule_name string, version string, tests string").selectExpr(
+        KEY,
         "rule_name",
         "version",
         "n_documents",
@@ -42,26 +46,36 @@ def requests(corpus: Corpus, mapping_path: str, weights_path: str) -> DataFrame:
 def with_reply(calls: DataFrame, keep_input: bool = False) -> DataFrame:
     """Add ``reply``: the version, score and missing fields that a score call got for its own rule.
 
-    It is null unless the reply is whole and its score is a number that fits. The score is read as
-    written, never through a float. The echoed input is skipped unless it is asked for.
+    It is null unless the reply is whole and its score is a number that fits. The score is rounded as written. The
+    echoed input is skipped unless it is asked for.
     """
-    members = {"version": "string", "score": "variant", "missing_fields": "array<string>"}
+    members = {"version": "string", "score": "double", "missing_fields": "array<string>"}
     if keep_input:
         members["input"] = "string"
 
-    def result(members: dict[str, str]) -> str:
-        result_type = ", ".join(f"{name}: {data_type}" for name, data_type in members.items())
-        return f"get({read_json('body', f'array<map<string, struct<{result_type}>>>')}, 0)[rule_name]"
-
-    # A variant tells numbers from text, but holds one with an exponent or over 38 digits as a float.
-    score = f"""
-        CASE WHEN schema_of_variant(_result.score) NOT RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN NULL
-             WHEN schema_of_variant(_result.score) = 'DOUBLE' AND abs(double(_result.score)) BETWEEN 0.00001 AND 1000
-                THEN {result({"score": "decimal(7,4)"})}.score
-             ELSE try_cast(_result.score AS decimal(7,4)) END
-    """
-    typed = ", ".join(f"{'_score' if name == 'score' else '_result.' + name} AS {name}" for name in members)
-    reply = let("_result", result(members), let("_score", score, f"IF(_score IS NOT NULL, struct({typed}), NULL)"))
+    def reply_type(members: dict[str, str]) -> str:
+        return f"array<map<string, struct<{', '.join(f'`{name}`: {own}' for name, own in members.items())}>>>"
+
+    def typed(score: str, has_list: str = "true") -> str:
+        values = {"score": "_score", "missing_fields": f"IF({has_list}, _result.missing_fields, NULL)"}
+        reply = ", ".join(f"{values.get(name, f'_result.{name}')} AS {name}" for name in members)
+        return let("_score", f"try_cast({score} AS decimal(7,4))", f"IF(_score IS NULL, NULL, struct({reply}))")
+
+    # A reply with a misfit, or a score that a float might round the wrong way, is read again. In that reading numbers
+    # keep their digits, and a string can pass neither for a number nor for the JSON that it holds.
+    spelled = read_json("_spelled", reply_type({f"{MARK}score": "string", f"{MARK}missing_fields": "string"}))
+    own_result = f"get({spelled}, 0)['{MARK}' || rule_name]"
+    exact = let("_spelled", with_quoted_numbers(with_marked_strings("body")), own_result)
+    digits = f"_exact.`{MARK}score`"
+    size = f"abs(try_cast({digits} AS double))"
+    score = f"CASE WHEN {size} < 0.00001 THEN '0' WHEN {size} < 1000 THEN {digits} END"
+    from_exact = let("_exact", exact, typed(score, f"startswith(_exact.`{MARK}missing_fields`, '[')"))
+    whole = f"get({read_json('body', reply_type(members))}, 0)[rule_name]"
+    careful = let("_result", whole, f"IF(_result IS NULL, NULL, {from_exact})")
+
+    fitting = f"get({read_fitting_json('body', reply_type(members))}, 0)[rule_name]"
+    is_clear = "abs(_result.score) < 1000 AND abs(abs(_result.score) * 10000 % 1 - 0.5) > 0.000001"
+    reply = let("_result", fitting, f"IF({is_clear}, {typed('_result.score')}, {careful})")
     return with_costly_column(calls, "reply", F.expr(f"IF(service = 'score' AND http_status < 400, {reply}, NULL)"))
 
 

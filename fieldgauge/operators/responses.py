@@ -6,20 +6,20 @@ that bodies are shuffled only where they are part of the output.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import with_costly_column
+from fieldgauge.functions.json_text import STRING, parse
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
-from fieldgauge.functions.sql_text import literal, switch
+from fieldgauge.functions.sql_text import array_of, let, literal, switch
 from fieldgauge.operators.sequences import with_previous
 from fieldgauge.scoring.raw import RawDocuments
 from fieldgauge.scoring.rules import Rule
+from fieldgauge.scoring.slots import FIELD_TRIALS, Conventions
 from fieldgauge.sources.schemas import DOCUMENT_BY_ROOT
 
 CALL = ("run_id", KEY, "rule_name")
@@ -36,9 +36,9 @@ _VERDICT = """
 """
 
 
-def envelopes(rules: Sequence[Rule]) -> RawDocuments:
+def envelopes(rules: Sequence[Rule], conventions: Conventions = FIELD_TRIALS) -> RawDocuments:
     """The reader of bodies of the form ``{"data": {ROOT: [documents]}}``."""
-    return RawDocuments(rules, DOCUMENT_BY_ROOT, wrapper="data")
+    return RawDocuments(rules, DOCUMENT_BY_ROOT, "data", conventions)
 
 
 def with_verdict(calls: DataFrame, reading: Column) -> DataFrame:
@@ -100,31 +100,41 @@ def _expected_body(rule: Rule) -> str:
 
 
 def _unexpected_paths(rules: Sequence[Rule]) -> Column:
-    """No schema can describe members of unknown name, type and depth, so Python walks the body."""
-    expected = {rule.name: (rule.root, rule.containers | set(rule.selection)) for rule in rules}
-
-    def strangers(rule_name: str, body: str) -> list[str]:
-        root, known = expected[rule_name]
-        found = set()
-        pending = [("", json.loads(body)["data"][root])]
-        while pending:
-            prefix, value = pending.pop()
-            if isinstance(value, list):
-                pending.extend((prefix, item) for item in value)
-            elif isinstance(value, dict):
-                for name, member in value.items():
-                    if prefix + name not in known:
-                        found.add(f"{root}.{prefix}{name}")
-                    elif isinstance(member, (list, dict)):
-                        pending.append((f"{prefix}{name}.", member))
-        return [path.encode(errors="replace").decode() for path in found]
-
-    @F.arrow_udf("array<string>")
-    def unexpected_paths(rule_names: pa.Array, bodies: pa.Array) -> pa.Array:
-        paths = map(strangers, rule_names.to_pylist(), bodies.to_pylist())
-        return pa.array(list(paths), pa.list_(pa.string()))
-
-    return unexpected_paths("rule_name", "body")
+    """No schema can describe members of unknown name, type and depth, so this walks the braces and names of a body.
+
+    The walk keeps the paths of the ``open`` objects, innermost first, and the ``path`` of the member that it is in.
+    Outside the expected members it only counts how deep it is ``astray``. Every occurrence of a repeated name counts.
+    """
+    root = switch("rule_name", {rule.name: literal(rule.root) for rule in rules})
+    paths = {rule.name: [f"{rule.root}.{path}" for path in (*rule.containers, *rule.selection)] for rule in rules}
+    expected = switch("rule_name", {name: array_of(map(literal, sorted(own))) for name, own in paths.items()})
+
+    def state(open: str = "s.open", path: str = "s.path", astray: str = "s.astray", found: str = "s.found") -> str:
+        return f"named_struct('open', {open}, 'path', {path}, 'astray', {astray}, 'found', {found})"
+
+    in_document = let(
+        "path",
+        "concat(s.open[0], '.', name)",
+        f"IF(array_contains({expected}, path), {state(path='path')},"
+        f" {state(path='NULL', found='array_union(s.found, array(path))')})",
+    )
+    at_name = f"""
+        CASE size(s.open) WHEN 1 THEN {state(path="IF(name = 'data', name, NULL)")}
+                          WHEN 2 THEN {state(path=f"IF(name = {root}, name, NULL)")}
+                          ELSE {in_document} END
+    """
+    name = parse("concat('[', rtrim(':', token), ']')", "array<string>") + "[0]"
+    step = f"""
+        CASE WHEN token = '{{' AND s.path IS NULL THEN {state(astray="s.astray + 1")}
+             WHEN token = '{{' THEN {state(open="array_prepend(s.open, s.path)")}
+             WHEN token = '}}' AND s.astray > 0 THEN {state(astray="s.astray - 1")}
+             WHEN token = '}}' THEN {state(open="slice(s.open, 2, size(s.open))", path="s.open[0]")}
+             WHEN s.astray > 0 OR NOT endswith(token, ':') THEN s
+             ELSE {let("name", name, at_name)} END
+    """
+    tokens, none = literal(rf"[{{}}]|{STRING}(?:\s*+:)?"), "CAST(array() AS array<string>)"
+    start = state(none, "''", "0", none)
+    return F.expr(f"aggregate(regexp_extract_all(body, {tokens}, 0), {start}, (s, token) -> {step}).found")
 
 
 def fetch_changes(calls: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -76,14 +76,15 @@ def selected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_requests(
     spark: SparkSession,
     data_dir: str,
-    mapping_path: str = "mappings/{rule}.json",
-    weights_path: str = "weights/{version}.csv",
+    mapping_path: str = outside_scorer.MAPPING_PATH,
+    weights_path: str = outside_scorer.WEIGHTS_PATH,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export a request per document and rule for an outside scorer, as JSON lines in a folder per rule."""
     output_dir = output_dir or scratch_dir(spark, "requests")
     tables = Tables(spark, data_dir)
-    requests = checkpoint(outside_scorer.requests(tables.corpus(tables.rules()), mapping_path, weights_path))
+    corpus = tables.corpus(tables.rules())
+    requests = checkpoint(outside_scorer.requests(scorer.rule_inputs(corpus), corpus.rules, mapping_path, weights_path))
     lines = requests.select("rule_name", "request")
     lines.write.mode("overwrite").partitionBy("rule_name").text(f"{output_dir}/scoring_requests")
     return requests

@@ -12,7 +12,7 @@ from fieldgauge.scoring.scorer import score_sheet
 from fieldgauge.sinks.mirror import DocumentMirror
 from fieldgauge.sources import schemas
 from tests.builders import at, call, entry, frame, plan, record, write_tables
-from tests.comparing import dicts, tuples
+from tests.comparing import dicts, physical_plan, tuples
 from tests.odd_tables import configuration
 
 KEY = "IR22XAB001"
@@ -61,6 +61,14 @@ def test_repeated_names_and_long_numbers(spark, tmp_path):
         '[{"R": {"score": 1e-999999999}}]': "0",
         '[{"R": {"score": 9.9999995e2}}]': None,
         '[{"R": {"score": 1e999999999}}]': None,
+        '[{"note": "text", "R": {"score": 12.34564999999999999999}}]': "12.3456",
+        '[{"R": {"score": -12.34565, "missing_fields": 7}}, "junk"]': "-12.3457",
+        '[{"R": {"score": 1, "' + "n" * 60_000 + '": ' + "[" * 5000 + "]" * 5000 + "}}]": "1",
+        '[{"R": {"score": ' + "[" * 50_000 + "]" * 50_000 + "}}]": None,
+        '[{"R": {"score": "12.5"}}]': None,
+        '[{"note": 01, "R": {"score": 1}}]': None,
+        json.dumps([json.dumps({"R": {"score": 1}})]): None,
+        json.dumps([{"R": json.dumps({"score": 1})}]): None,
     }
     calls = [call(n, KEY, "R", "score", body) for n, body in enumerate(replies)]
     calls.append(call(0, KEY, PROTOCOL, "fetch", '{"x": 1, "x": 2, "data": 5}'))
@@ -70,6 +78,21 @@ def test_repeated_names_and_long_numbers(spark, tmp_path):
     assert scores == [text and Decimal(text) for text in replies.values()]
 
 
+def test_depth_and_long_names_change_no_verdict_and_fail_no_job(spark, tmp_path):
+    whole, name = json.dumps(document())[1:], "𝔸\\n" * 30_000
+    extras = ['"z": ' + '{"y":[' * 3000 + "]}" * 3000, f'"{name}": 1', '"z": ' + "9" * 5000, f'"{name}\\x": 1']
+    bodies = [f'{{"data": {{"{ROOT}": [{{{extra}, {whole}]}}}}' for extra in extras]
+    bodies.append(f'{{"data": {{"{ROOT}": [{{"\\u007a" : 1, {whole}]}}, "data": 5}}')
+    calls = [call(n, KEY, PROTOCOL, "fetch", body) for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, **configuration(Random(0)), service_calls=calls)
+    verdicts = [verdict for _, verdict in tuples(call_log.response_triage(spark, data_dir), "run_id", "verdict")]
+    assert verdicts == ["usable", "usable", "usable", "malformed", "usable"]
+    assert tuples(call_log.score_raw_responses(spark, data_dir), "score") == [(100,)] * 4
+    drift = call_log.response_schema_drift(spark, data_dir)
+    assert tuples(drift, "path", "n_calls") == [(f"{ROOT}.z", 3), (f"{ROOT}." + "𝔸\n" * 30_000, 1)]
+    assert "Python" not in physical_plan(drift)
+
+
 def test_drift_is_reported_at_its_outermost_member(spark, tmp_path):
     drifted = [
         document(siteType='a text that looks like {"a member": 1}'),
