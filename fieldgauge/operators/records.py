@@ -13,6 +13,7 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.sql_text import switch
 from fieldgauge.functions.timestamps import record_time
+from fieldgauge.scoring.free_form import free_form
 from fieldgauge.scoring.raw import RawDocuments
 from fieldgauge.scoring.rules import TD_STATUS_0, TD_STATUS_1, TRIAL, Rule
 from fieldgauge.scoring.scorer import result_columns
@@ -41,7 +42,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def current(records: DataFrame) -> DataFrame:
     """The latest record of each key and year; a null year is a year of its own."""
-    latest_first = Window.partitionBy(KEY, "trial_year").orderBy(record_time().desc())
+    return latest(records, "trial_year")
+
+
+def latest(records: DataFrame, *within: str) -> DataFrame:
+    """The latest record of each key, or of each key and value of some more columns."""
+    latest_first = Window.partitionBy(KEY, *within).orderBy(record_time().desc())
     return records.withColumn("_place", F.row_number().over(latest_first)).where("_place = 1").drop("_place")
 
 
@@ -193,6 +199,25 @@ def rescore(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return scored.withColumns({name: F.expr(f"IF(state = 'scored', {name}, NULL)") for name in results})
 
 
+def inputs_digest() -> Column:
+    """The SHA-256 of a record's restored inputs, one after another in the order of their rules."""
+    was_compressed = F.col("compressed_input").isNotNull()
+    texts = F.zip_with(
+        F.sort_array(F.arrays_zip("rule_results.rule_name", "rule_results.input")),
+        F.array_repeat(inflate(F.col("compressed_input")), F.size("rule_results")),
+        lambda entry, restored: F.when(was_compressed & (entry.input == PLACEHOLDER), restored).otherwise(entry.input),
+    )
+    return F.sha2(F.array_join(texts, ""), 256)
+
+
+def as_free_form(records: DataFrame) -> DataFrame:
+    """Each distinct record's ``identity``, and its ``results``: a map from rule names to score and free-form input."""
+    entry = f"struct(e.rule_name, struct(e.score, {free_form('e.input')} AS input))"
+    results = F.expr(f"map_from_entries(transform(rule_results, e -> {entry}))")
+    opened = with_costly_column(distinct_records(records), "results", results)
+    return opened.select(F.struct(KEY, "timestamp").alias("identity"), "results")
+
+
 def _first_input() -> str:
     """SQL for the ``rule_name`` and ``input`` of the entry that is compressed first."""
     rank = switch("e.rule_name", {name: str(i) for i, name in enumerate(COMPRESS_FIRST)}, str(len(COMPRESS_FIRST)))

@@ -93,5 +93,5 @@ def join_profiles(
     frame: DataFrame, conventions: Conventions, rows: Rows, schema: str, how: str = "inner"
 ) -> DataFrame:
     """Like ``join_rule_data``, for rows that hold for one ``rule_name`` and the ``profile`` of a key."""
-    profiled = frame.withColumn("profile", conventions.profile())
+    profiled = conventions.with_profile(frame)
     return join_rule_data(profiled, rows, f"rule_name string, profile array<string>, {schema}", how)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import union_all, with_costly_column
+from fieldgauge.functions.labels import joined
 from fieldgauge.functions.sql_text import array_of
 from fieldgauge.scoring.corpus import Corpus, join_profiles, join_rule_data, per_rule
 from fieldgauge.scoring.nested import Term, count_true
@@ -119,6 +120,18 @@ def field_slots(corpus: Corpus) -> DataFrame:
     )
 
 
+def counted_scores(corpus: Corpus) -> DataFrame:
+    """The result of each key and rule that has a counting field, with the slots of all those fields in total."""
+    return field_slots(corpus).groupBy(corpus.key, "root", "rule_name").agg(
+        F.expr("sum(n_slots) AS n_slots"),
+        F.expr("sum(n_filled) AS n_filled"),
+        F.expr("sum(IF(n_filled = n_slots, weight, 0)) AS earned"),
+        F.expr("sum(weight) AS possible"),
+        F.expr("100 * earned / possible AS score"),
+        joined(F.collect_list(F.expr("IF(n_filled < n_slots, field, NULL)"))).alias("missing_fields"),
+    )
+
+
 def missing_containers(corpus: Corpus) -> DataFrame:
     """How often each mapped list or struct is null or empty within a parent that exists."""
 

@@ -69,7 +69,7 @@ class Marks:
         return (
             join_profiles(marked, self._conventions, profiles, _PROFILE_COLUMNS, "left")
             .selectExpr(
-                *map(identifier, marked.columns),
+                *map(identifier, dict.fromkeys([*marked.columns, *self._conventions.profile_columns])),
                 f"ifnull(total - {_weight_of(waived)}, 0) AS {prefix}possible",
                 f"transform({counted}, f -> {verdict}) AS {prefix}counted",
                 f"filter(ifnull(fields, array()), f -> {has_gap}) AS lost",

@@ -2,6 +2,8 @@
 
 However many members are looked at, each list is walked once. A null or empty list is walked as if it
 held one null element, so everything below a missing container is seen exactly once, as null.
+
+Paths also lead through maps and free-form JSON, where the step ``*`` takes every member like the elements of a list.
 """
 
 from __future__ import annotations
@@ -11,9 +13,14 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+
+from fieldgauge.functions.json_text import MARK
+from fieldgauge.functions.sql_text import array_of, identifier, literal
+from fieldgauge.scoring import free_form
+from fieldgauge.scoring.free_form import FreeFormType
 
-from fieldgauge.functions.sql_text import array_of, identifier
+WILDCARD = "*"
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,14 +51,28 @@ class Place:
         return Place(self.type.elementType, f"_e{len(lists)}", lists, parent=self)
 
     def member(self, name: str) -> Place | None:
-        holder = self.element() if self.is_list else self
+        holder = self
+        while holder.is_list:
+            holder = holder.element()
+        if text := free_form.text_of(holder.value, holder.type):
+            objects = ArrayType(MapType(StringType(), FreeFormType()))
+            return Place(objects, free_form.objects(text), holder.lists, parent=holder).member(name)
+        if isinstance(holder.type, MapType):
+            return holder._map_member(name)
         if not isinstance(holder.type, StructType) or name not in holder.type.names:
             return None
         value = identifier(name) if holder.value is None else f"{holder.value}.{identifier(name)}"
         return Place(holder.type[name].dataType, value, holder.lists, name, holder)
 
+    def _map_member(self, name: str) -> Place:
+        key_type, value_type = self.type.keyType.simpleString(), self.type.valueType
+        if name == WILDCARD:
+            return Place(ArrayType(value_type), f"map_values({self.value})", self.lists, name, self).element()
+        key = literal(MARK + name if isinstance(value_type, FreeFormType) else name)
+        return Place(value_type, f"try_element_at({self.value}, try_cast({key} AS {key_type}))", self.lists, name, self)
+
     def find(self, path: str) -> Place | None:
-        """Follow a dotted path through structs and lists of structs."""
+        """Follow a dotted path. A step that meets a list applies to each element."""
         place = self
         for name in path.split("."):
             place = place and place.member(name)

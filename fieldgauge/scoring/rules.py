@@ -20,7 +20,7 @@ TD_STATUS_1 = "TDCompleteness_1"
 PROTOCOL = "ProtocolCompleteness"
 TRIAL = "TrialCompleteness"
 
-# Keys do not name a region, so every document takes the weights of this one.
+# Keys do not name a region, so a document takes the weights of this one unless another is stated for it.
 DEFAULT_REGION = "TBD"
 
 # Rules turn into expressions and broadcast tables, so a configuration beyond this size is refused.
@@ -45,7 +45,8 @@ class FieldWeight(NamedTuple):
 class Rule:
     """A named, versioned check of the documents of one root.
 
-    Paths are member names joined by dots, without the root and without list indexes.
+    Paths are member names joined by dots, without the root and without list indexes. In a map or in free-form JSON,
+    ``*`` stands for every member.
     """
 
     name: str
@@ -139,16 +140,24 @@ def load_rules(registry: DataFrame, names: Collection[str] | None = None) -> lis
 
 
 def with_weights(
-    rules: Sequence[Rule], weights: DataFrame, version: str | None = None, region: str = DEFAULT_REGION
+    rules: Sequence[Rule],
+    weights: DataFrame,
+    version: str | None = None,
+    region: str = DEFAULT_REGION,
+    all_regions: bool = False,
 ) -> list[Rule]:
-    """Give each rule the weights of its status, from its own version unless another is named."""
+    """Give each rule the weights of its status, from its own version unless another is named.
+
+    The profiles of ``region`` are pairs of indication and trial type. With ``all_regions``, those of the others come
+    too, and have their region as a third part.
+    """
     versions = sorted({version or rule.version for rule in rules})
-    wanted = weights.where(F.col("version").isin(versions) & (F.col("region") == region)).select(
-        "version", "status", "indication", "trial", "field", "weight", "section", "exception"
+    wanted = weights.where(F.col("version").isin(versions) & ((F.col("region") == region) | all_regions)).select(
+        "version", "status", "indication", "trial", "region", "field", "weight", "section", "exception"
     )
     found = defaultdict(list)
-    for row_version, status, indication, trial, *values in _config_rows(wanted, "weights table"):
-        weight = FieldWeight(*values, profile=(indication, trial))
+    for row_version, status, indication, trial, row_region, *values in _config_rows(wanted, "weights table"):
+        weight = FieldWeight(*values, profile=(indication, trial, row_region)[: 2 if row_region == region else 3])
         if weight.field is None or weight.weight is None:
             raise RuleError(f"weights version {row_version} has a row without field or weight")
         found[row_version, status].append(weight)

@@ -35,9 +35,17 @@ def score_sheet(corpus: Corpus) -> DataFrame:
     return score(corpus).select(corpus.key, "rule_name", *result_columns())
 
 
+def profile_sheet(corpus: Corpus) -> DataFrame:
+    """Like ``score_sheet``, with what is known of each key's profile and whether its ``outcome`` is a score."""
+    outcome = F.expr("IF(possible = 0, 'no_score', 'scored') AS outcome")
+    profile = corpus.conventions.profile_columns
+    return score(corpus).select(corpus.key, "rule_name", *profile, outcome, *result_columns())
+
+
 def score_table(documents: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     """Score a nested table of any domain, without profiles or waivers, and name each rule's version.
 
+    Paths may lead through structs, lists, maps, VARIANT and ``free_form`` JSON.
     Raises ``RuleError`` with every path of the rules that the table's schema lacks.
     """
     version = F.expr(switch("rule_name", {rule.name: literal(rule.version) for rule in rules})).alias("version")

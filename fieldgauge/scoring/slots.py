@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, FloatType, MapType, StringType
 
 from fieldgauge.functions import keys
+from fieldgauge.scoring import free_form
 from fieldgauge.scoring.nested import Place, Term
 
 
@@ -47,13 +49,18 @@ class Conventions:
     waivers: Mapping[str, Waiver] = field(default_factory=dict)
     false_is_gap: frozenset[str] = frozenset()
 
+    # What ``with_profile`` adds to say how it chose, and scores then show.
+    profile_columns: ClassVar[tuple[str, ...]] = ()
+
     @property
     def paths(self) -> list[str]:
         """The members that are needed whatever the rules select."""
         return [self.key_member, *(waiver.trigger for waiver in self.waivers.values())]
 
-    def profile(self) -> Column:
-        return F.array(*[part(self.key_column) for part in self.profile_parts]).cast("array<string>")
+    def with_profile(self, frame: DataFrame) -> DataFrame:
+        """Add the ``profile`` that picks the weights for a row's key and ``rule_name``."""
+        parts = [part(self.key_column) for part in self.profile_parts]
+        return frame.withColumn("profile", F.array(*parts).cast("array<string>"))
 
 
 FIELD_TRIALS = Conventions(
@@ -108,4 +115,8 @@ def _filled(value: str, data_type: DataType) -> str:
         return f"{value} != double('NaN')"
     if isinstance(data_type, ArrayType):
         return f"exists({value}, _item -> {_filled('_item', data_type.elementType)})"
+    if isinstance(data_type, MapType):
+        return f"size({value}) > 0"
+    if text := free_form.text_of(value, data_type):
+        return free_form.is_filled(text)
     return f"{value} IS NOT NULL"
