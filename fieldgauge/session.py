@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -60,14 +60,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def scratch_table(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Hold ``frame`` as Parquet in a fresh shared folder, which is removed when the block ends.
 
     Unlike a checkpoint, the table can be read column by column. Checkpoint whatever must outlive the block.
     """
     spark = frame.sparkSession
     folder = scratch_dir(spark, purpose)
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder)
     try:
         yield spark.read.schema(frame.schema).parquet(folder)
     finally:

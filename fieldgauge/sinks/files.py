@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from fieldgauge.frames import literal_frame
 from fieldgauge.session import matching_paths
 
+# With this option Spark marks a folder once all its files are written, whatever the cluster's default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted folders that match a glob and whose write was not stopped halfway."""
+    return [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back."""

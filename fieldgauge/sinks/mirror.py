@@ -27,13 +27,14 @@ class DocumentMirror:
     """Per key and rule, the documents of the last fetch that was usable ('present') or empty ('absent').
 
     A pair that has had only other answers is 'unknown'. Those answers never replace documents, and go to the
-    ``quarantine``. Batches may come in any order and more than once.
+    ``quarantine``. Batches may come in any order and more than once. Readers that name their ``keys`` pay only for
+    those, and may be spared the others.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule]) -> None:
         self.rules, self._reader = rules, envelopes(rules)
         schema = f"{_HEAD}, documents {self._reader.documents_type}"
-        self.table = UpsertTable(spark, f"{path}/documents", schema, _PAIR)
+        self.table = UpsertTable(spark, f"{path}/documents", schema, _PAIR, by_key=True)
         self.quarantine = UpsertTable(spark, f"{path}/quarantine", _REJECTED, CALL)
 
     def merge(self, calls: DataFrame) -> None:
@@ -41,24 +42,25 @@ class DocumentMirror:
         known = calls.where(F.col("rule_name").isin([rule.name for rule in self.rules]))
         answers = checkpoint(triage(known, self.rules))
         rejected = answers.where("verdict NOT IN ('usable', 'empty')").select(*CALL, "verdict", "http_status", "body")
+        keys = KeySet(answers.select(KEY).distinct())
         side_by_side(
             calls.sparkSession,
-            lambda: self.table.upsert(self.table.next_batch_id(), self._news(answers)),
+            lambda: self.table.upsert(self.table.next_batch_id(), self._news(answers, keys), keys.n_keys),
             lambda: self.quarantine.upsert(self.quarantine.next_batch_id(), rejected),
         )
 
-    def read(self) -> DataFrame:
+    def read(self, keys: KeySet | None = None) -> DataFrame:
         """Every pair, with its documents as a JSON array in which null members are written out."""
         texts = {rule.name: f"to_json({_of(rule)}, map('ignoreNullFields', 'false'))" for rule in self.rules}
-        return self.table.read().drop("batch_id").withColumn("documents", F.expr(switch("rule_name", texts)))
+        return self.table.read(keys=keys).drop("batch_id").withColumn("documents", F.expr(switch("rule_name", texts)))
 
-    def corpus(self, rule: Rule) -> Corpus:
+    def corpus(self, rule: Rule, keys: KeySet | None = None) -> Corpus:
         """The present documents of one weighted rule, for the scorer and its reports."""
-        pairs = self.table.read(only=lambda rows: rows.where(F.col("rule_name") == rule.name))
+        pairs = self.table.read(only=lambda rows: rows.where(F.col("rule_name") == rule.name), keys=keys)
         own = {FIELD_TRIALS.key_member: F.col(KEY), "root": F.lit(rule.root)}
         return Corpus([DocumentTable(pairs.select(KEY, F.inline(_of(rule))).withColumns(own).drop(KEY), [rule])])
 
-    def _news(self, answers: DataFrame) -> DataFrame:
+    def _news(self, answers: DataFrame, keys: KeySet) -> DataFrame:
         """The pairs that are new or have a later deciding fetch. Only their bodies are read in full."""
         decides = "verdict IN ('usable', 'empty')"
         candidates = answers.selectExpr(
@@ -71,7 +73,7 @@ class DocumentMirror:
         )
         recency = F.struct("fetched_at", "run_id")
         age = F.row_number().over(Window.partitionBy(*_PAIR).orderBy(recency.desc()))
-        held = self.table.read(only=KeySet(answers.select(KEY).distinct()).prefilter)
+        held = self.table.read(keys=keys)
         newer = (
             candidates.withColumn("age", age)
             .where("age = 1")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import literal_frame, union_all
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import record_time
 from fieldgauge.operators import records
-from fieldgauge.sinks.files import read_table, write_table
+from fieldgauge.session import checkpoint, matching_paths
+from fieldgauge.sinks.files import MARK_COMPLETE, complete_folders
+from fieldgauge.sinks.keyed import read_by_key, write_by_key
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources.schemas import STORED_RESULTS
@@ -30,22 +35,41 @@ _STORED_RECORD = f"{RECORD}, stored_at timestamp, run_id string"
 IMPORTED = "0-imported"
 
 
+class _Folders(NamedTuple):
+    """A store's latest consolidated ``table``, if any, the writes that it holds, and those that it does not."""
+
+    table: list[str]
+    covered: list[str]
+    of_runs: list[str]
+    of_streams: list[str]
+
+
 @dataclass(frozen=True)
 class ResultStore:
-    """Every record of every run and of the scoring stream.
+    """Every record of every run and of the scoring streams.
 
-    A run writes its own partition and reads no other. Writing it again replaces it, so a retry leaves what one clean
-    run would have left. Across partitions, a record replaces only one of the same key and record time that was stored
-    earlier or imported.
+    A record replaces only one of the same key and record time that was stored earlier or imported. Nothing else removes
+    any: each write goes to a folder of its own, which counts once it is complete. In ``output_dir`` these are::
+
+        results/run_id=<id>~<attempt>   what one put added
+        streamed_results/batches-*      what the batches of a stream added
+        consolidated/<n>                the records that stood at some time, laid out by key, and the writes they cover
     """
 
     spark: SparkSession
     output_dir: str
 
     def put(self, run_id: str, new_records: DataFrame) -> DataFrame:
-        """Store a run's records and return them as read back. Files are sorted by key, for lookups."""
-        rows = new_records.withColumn("stored_at", F.current_timestamp()).sortWithinPartitions(KEY)
-        return write_table(rows, f"{self.output_dir}/results/run_id={run_id}")
+        """Store some records of a run and return them as they now stand.
+
+        If the run has put records before, only those are written that the store does not hold already.
+        """
+        prefix = f"{self.output_dir}/results/run_id={run_id}~"
+        folder, is_repeat = prefix + uuid.uuid4().hex[:12], bool(complete_folders(self.spark, f"{prefix}*"))
+        offered = checkpoint(new_records) if is_repeat else new_records
+        rows = (self._news(offered) if is_repeat else offered).withColumn("stored_at", F.current_timestamp())
+        rows.sortWithinPartitions(KEY).write.options(**MARK_COMPLETE).parquet(folder)
+        return offered if is_repeat else self.spark.read.schema(offered.schema).parquet(folder)
 
     def put_batch(self, batch_id: int, new_records: DataFrame) -> DataFrame:
         """Like ``put``, for the many small batches of a stream, which are folded into few folders as they pile up."""
@@ -60,16 +84,40 @@ class ResultStore:
 
     def history(self, keys: KeySet | None = None) -> DataFrame:
         """All records that have not been replaced. If only some ``keys`` matter, others may be left out."""
-        rows = keys.prefilter(self._rows()) if keys else self._rows()
-        age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(_precedence().desc()))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "stored_at")
+        return _standing(self._rows(self._folders(), keys)).drop("stored_at", "_part")
 
     def current(self) -> DataFrame:
         """The latest record of each key and year. It is chosen on narrow columns, so inputs move once at most."""
-        identity = [KEY, "timestamp", "run_id"]
-        latest = records.current(self.history().select(*identity, "trial_year"))
-        rows = self._rows().drop("stored_at")
-        return rows.join(latest, identity, "left_semi").select(*rows.columns)
+        rows, identity = self._rows(self._folders()), [KEY, "timestamp", "stored_at", "run_id", "_part"]
+        latest = records.current(_standing(rows.select(*identity, "trial_year")))
+        return rows.join(latest, identity, "left_semi").select(*rows.drop("stored_at", "_part").columns)
+
+    def consolidate(self, into: str | None = None) -> None:
+        """Merge all writes into one table without replaced records, in which a lookup's cost follows its keys.
+
+        Readers switch to the table once it is complete, so a stop at any point changes nothing, and runs may go on
+        putting records meanwhile. With ``into``, a folder that holds no store yet, the table starts a new store there.
+        """
+        target, folders = ResultStore(self.spark, into or self.output_dir), self._folders()
+        if target != self and any(target._folders()):
+            raise ValueError(f"{into} already holds a store")
+        if target == self and not folders.of_runs + folders.of_streams:
+            return
+        begun = matching_paths(self.spark, f"{target.output_dir}/consolidated/*")
+        number = max((int(_name(folder).partition("-")[0]) + 1 for folder in begun), default=0)
+        folder = f"{target.output_dir}/consolidated/{number:010d}-{uuid.uuid4().hex[:12]}"
+        covered = folders.covered + folders.of_runs + folders.of_streams if target == self else []
+        names = literal_frame(self.spark, [{"name": _name(own)} for own in covered], "name string")
+        names.coalesce(1).write.text(f"{folder}/covers")
+        rows = self._rows(folders)
+        write_by_key(_standing(rows).drop("_part"), f"{folder}/records", rows.count())
+
+    def superseded(self) -> list[str]:
+        """Folders that consolidation has made needless, for a retention job to clear once their readers are done."""
+        folders = self._folders()
+        tables = complete_folders(self.spark, f"{self.output_dir}/consolidated/*/records")
+        older = [table.removesuffix("/records") for table in tables if [table] < folders.table]
+        return older + [folder for folder in folders.covered if _name(folder).startswith("run_id=")]
 
     def overview(self, run_id: str) -> DataFrame:
         """Per key and year, the number of records, the latest one, and whether that is from ``run_id``."""
@@ -90,13 +138,44 @@ class ResultStore:
     def _streamed(self) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.output_dir}/streamed_results", _STORED_RECORD, [KEY, "timestamp"])
 
-    def _rows(self) -> DataFrame:
-        of_runs = read_table(self.spark, f"{self.output_dir}/results", _STORED_RECORD)
-        return of_runs.unionByName(self._streamed.versions().select(*of_runs.columns))
+    def _news(self, offered: DataFrame) -> DataFrame:
+        content = F.sha2(F.to_json(F.struct(*offered.columns)), 256)
+        held = self.history(KeySet(offered.select(KEY).distinct())).select(content.alias("_held"))
+        return offered.join(held, content == F.col("_held"), "left_anti")
+
+    def _folders(self) -> _Folders:
+        table = complete_folders(self.spark, f"{self.output_dir}/consolidated/*/records")[-1:]
+        listed = self.spark.read.text(table[0].removesuffix("records") + "covers").collect() if table else []
+        names = {name for (name,) in listed}
+        of_runs, of_streams = complete_folders(self.spark, f"{self.output_dir}/results/*"), self._streamed.folders()
+        return _Folders(
+            table,
+            [folder for folder in of_runs + of_streams if _name(folder) in names],
+            [folder for folder in of_runs if _name(folder) not in names],
+            [folder for folder in of_streams if _name(folder) not in names],
+        )
+
+    def _rows(self, folders: _Folders, keys: KeySet | None = None) -> DataFrame:
+        """Every version of every record. A fold of a stream may repeat consolidated ones, so each names its part."""
+        tables = filter(None, [folders.table, folders.of_streams])
+        parts = [read_by_key(self.spark, paths, _STORED_RECORD, keys) for paths in tables]
+        if folders.of_runs:
+            reader = self.spark.read.schema(_STORED_RECORD).option("basePath", f"{self.output_dir}/results")
+            run_id = F.regexp_replace("run_id", r"~\w+\z", "")
+            parts.append(reader.parquet(*folders.of_runs).withColumn("run_id", run_id))
+        parts = parts or [literal_frame(self.spark, [], _STORED_RECORD)]
+        rows = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+        return keys.prefilter(rows) if keys else rows
+
+
+def _standing(versions: DataFrame) -> DataFrame:
+    precedence = F.struct(F.col("run_id") != IMPORTED, "stored_at", "run_id")
+    age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(precedence.desc()))
+    return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def _precedence() -> Column:
-    return F.struct(F.col("run_id") != IMPORTED, "stored_at", "run_id")
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]
 
 
 class CurrentResults:
@@ -107,13 +186,14 @@ class CurrentResults:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         replaced = "struct<timestamp string, entries array<struct<rule_name string, score decimal(7,4)>>>"
-        self.table = UpsertTable(spark, path, f"{STORED_RESULTS}, replaced {replaced}", [KEY, "trial_year"])
+        schema = f"{STORED_RESULTS}, replaced {replaced}"
+        self.table = UpsertTable(spark, path, schema, [KEY, "trial_year"], by_key=True)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
         """Upsert the records that are newer than the table's, and return the id of the batch."""
         batch_id = self.table.next_batch_id() if batch_id is None else batch_id
         keys = KeySet(batch.select(KEY).distinct())
-        standing = self.table.read(before=batch_id, only=keys.prefilter).selectExpr(
+        standing = self.table.read(before=batch_id, keys=keys).selectExpr(
             f"{KEY} AS old_key",
             "trial_year AS old_year",
             "struct(timestamp, arrays_zip(rule_results.rule_name, rule_results.score) AS entries) AS replaced",

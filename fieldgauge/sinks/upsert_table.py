@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.frames import literal_frame, union_all
-from fieldgauge.session import matching_paths
+from fieldgauge.frames import union_all
+from fieldgauge.sinks.files import MARK_COMPLETE, complete_folders
+from fieldgauge.sinks.keyed import read_by_key, write_by_key
+from fieldgauge.sizing import KeySet
 
 Span = tuple[int, int]
 
@@ -24,7 +25,7 @@ class UpsertTable:
     one from the latest batch stands, unless its column ``removed`` is true. Every ``fan_in`` folders
     are also written as one, which keeps the number of folders to read logarithmic. Such a fold forgets
     the removed keys if it starts at the first batch. Within a folder, files are laid out by the columns
-    ``partition_by``, so that a filter on those skips whole files.
+    ``partition_by``, so that a filter on those skips whole files, or else ``by_key`` (``sinks.keyed``).
     """
 
     spark: SparkSession
@@ -33,34 +34,49 @@ class UpsertTable:
     key: Sequence[str]
     fan_in: int = 16
     partition_by: Sequence[str] = ()
+    by_key: bool = False
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Write ``rows``, at most one per key."""
+    def upsert(self, batch_id: int, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Write ``rows``, at most one per key. Folds are laid out ``by_key``, and so is a batch of about ``n_rows``."""
         written = self._written()
         if (batch_id, batch_id) not in written:
             removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-            self._write((batch_id, batch_id), rows.withColumns({"removed": removed, "batch_id": F.lit(batch_id)}))
+            marked = rows.withColumns({"removed": removed, "batch_id": F.lit(batch_id)})
+            self._write((batch_id, batch_id), marked, n_rows)
         length = 1
         while (batch_id + 1) % (length * self.fan_in) == 0:
             length *= self.fan_in
         first = batch_id + 1 - length
         if length > 1 and (first, batch_id) not in written:
             spans = [span for span in self._live(batch_id + 1) if span[0] >= first]
-            folded = self._latest(self._rows(spans))
-            self._write((first, batch_id), folded if first else folded.where("NOT removed"))
-
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+            versions = self._rows(spans)
+            folded, n_rows = self._latest(versions), versions.count() if self.by_key else None
+            self._write((first, batch_id), folded if first else folded.where("NOT removed"), n_rows)
+
+    def read(
+        self,
+        before: int | None = None,
+        only: Callable[[DataFrame], DataFrame] | None = None,
+        keys: KeySet | None = None,
+    ) -> DataFrame:
         """The table, or what it was ``before`` a batch, with the ``batch_id`` that wrote each row.
 
-        ``only`` narrows the scan. It must keep all later rows of any key of which it keeps one.
+        ``only`` narrows the scan. It must keep all later rows of any key of which it keeps one. If only some
+        document ``keys`` matter, others may be left out.
         """
-        rows = self.versions(before)
-        return self._latest(only(rows) if only else rows).where("NOT removed").drop("removed")
+        spans = self._live(before)
+        rows = keys.prefilter(self._rows(spans, keys)) if keys else self._rows(spans)
+        rows = only(rows) if only else rows
+        return (self._latest(rows) if len(spans) > 1 else rows).where("NOT removed").drop("removed")
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The rows from which ``read`` chooses, without the shuffle that choosing takes."""
         return self._rows(self._live(before))
 
+    def folders(self) -> list[str]:
+        """The folders that hold the ``versions``."""
+        return [self._folder(span) for span in self._live(None)]
+
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch upserted."""
         return self._rows([(batch_id, batch_id)]).where("NOT removed").drop("removed", "batch_id")
@@ -78,8 +94,8 @@ class UpsertTable:
         return f"{self.path}/batches-{span[0]:010d}-{span[1]:010d}"
 
     def _written(self) -> list[Span]:
-        markers = matching_paths(self.spark, f"{self.path}/batches-*/_SUCCESS")
-        return [tuple(map(int, re.search(r"(\d+)-(\d+)/_SUCCESS$", marker).groups())) for marker in markers]
+        folders = complete_folders(self.spark, f"{self.path}/batches-*")
+        return [tuple(map(int, folder.split("-")[-2:])) for folder in folders]
 
     def _live(self, before: int | None) -> list[Span]:
         """The fewest folders that hold every batch below ``before``."""
@@ -89,17 +105,19 @@ class UpsertTable:
                 spans.append((first, last))
         return spans
 
-    def _rows(self, spans: Sequence[Span]) -> DataFrame:
-        schema = f"{self.schema}, removed boolean, batch_id int"
-        if not spans:
-            return literal_frame(self.spark, [], schema)
-        reader, folders = self.spark.read.schema(schema), map(self._folder, spans)
-        return union_all(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
+    def _rows(self, spans: Sequence[Span], keys: KeySet | None = None) -> DataFrame:
+        schema, folders = f"{self.schema}, removed boolean, batch_id int", [self._folder(span) for span in spans]
+        if self.partition_by and folders:
+            return union_all(map(self.spark.read.schema(schema).parquet, folders))
+        return read_by_key(self.spark, folders, schema, keys)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch_id")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _write(self, span: Span, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(self._folder(span))
+    def _write(self, span: Span, rows: DataFrame, n_rows: int | None) -> None:
+        folder = self._folder(span)
+        if self.by_key and n_rows:
+            write_by_key(rows, folder, n_rows)
+        else:
+            rows.write.mode("overwrite").options(**MARK_COMPLETE).partitionBy(*self.partition_by).parquet(folder)

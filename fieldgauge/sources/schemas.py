@@ -26,6 +26,8 @@ FIELD_WEIGHTS = """
     weight int, exception string, section string
 """
 
+STATED_PROFILES = "tpt_id_key string, region string, trial string, indication string"
+
 POLL_RUNS = "run_id bigint, scheduled_at timestamp, attempt int, started_at timestamp, state string"
 
 SERVICE_CALLS = """

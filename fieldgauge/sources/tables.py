@@ -14,9 +14,11 @@ from fieldgauge.frames import spread
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import as_utc
 from fieldgauge.scoring.corpus import Corpus, DocumentTable
-from fieldgauge.scoring.rules import Rule, RuleError, load_rules, with_weights
+from fieldgauge.scoring.profiles import StatedProfiles
+from fieldgauge.scoring.rules import DEFAULT_REGION, Rule, RuleError, load_rules, with_weights
 from fieldgauge.scoring.selection import selected_type
-from fieldgauge.scoring.slots import FIELD_TRIALS
+from fieldgauge.scoring.slots import FIELD_TRIALS, Conventions
+from fieldgauge.sinks.keyed import read_by_key
 from fieldgauge.sinks.results import ResultStore
 from fieldgauge.sizing import KeySet, broadcast_if_small
 from fieldgauge.sources import schemas
@@ -27,15 +29,21 @@ class Tables:
     """Reads ``<folder>/<table>.parquet``, a file or a folder on any file system that Spark knows.
 
     Every call reads afresh. Override a method to take that table from somewhere else. ``store_dir`` names an output
-    folder of runs, whose records then stand in for the table ``stored_results``.
+    folder of runs, whose records then stand in for the table ``stored_results``. ``documents_dir`` names another folder
+    for the two document tables. With a table of stated ``profiles``, keys are weighted by region (``StatedProfiles``).
+
+    A reader that is given ``keys`` may leave out the rows of other keys. It does if the table is laid out by key.
     """
 
     spark: SparkSession
     folder: str
     store_dir: str | None = field(default=None, kw_only=True)
+    documents_dir: str | None = field(default=None, kw_only=True)
+    profiles: DataFrame | None = field(default=None, kw_only=True)
+    default_region: str = field(default=DEFAULT_REGION, kw_only=True)
 
-    def read(self, name: str, schema: str | StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str, schema: str | StructType, keys: KeySet | None = None) -> DataFrame:
+        return read_by_key(self.spark, [f"{self.folder}/{name}.parquet"], schema, keys)
 
     def change_log(self) -> DataFrame:
         return self.read("change_log", schemas.CHANGE_LOG)
@@ -44,8 +52,8 @@ class Tables:
         """The log rows of edits made from ``start`` to ``end``, both included."""
         return self.change_log().where(F.col("create_date").between(as_utc(start), as_utc(end)))
 
-    def catalog(self) -> DataFrame:
-        return self.read("field_testing", schemas.CATALOG)
+    def catalog(self, keys: KeySet | None = None) -> DataFrame:
+        return self.read("field_testing", schemas.CATALOG, keys)
 
     def codes(self) -> DataFrame:
         """The dictionary. A few codes cover most of the catalog, so joins to it should not shuffle."""
@@ -78,17 +86,18 @@ class Tables:
         """
         if self.store_dir:
             return ResultStore(self.spark, self.store_dir).history(keys).drop("compressed", "run_id")
-        records = self.read("stored_results", schemas.STORED_RESULTS)
+        records = self.read("stored_results", schemas.STORED_RESULTS, keys)
         wanted = keys.prefilter(records) if keys else records
         return spread(wanted, KEY, "timestamp", scan=records) if to_parse else wanted
 
-    def plan_documents(self, paths: Sequence[str] | None = None) -> DataFrame:
+    def plan_documents(self, paths: Sequence[str] | None = None, keys: KeySet | None = None) -> DataFrame:
         """Trial descriptions and protocols with their ``root``; of their members only ``paths``, if given."""
-        return self.read("plan_documents", _document_schema(schemas.PLAN_DOCUMENT, paths).add("root", "string"))
+        schema = _document_schema(schemas.PLAN_DOCUMENT, paths).add("root", "string")
+        return self._documents("plan_documents", schema, keys)
 
-    def trial_documents(self, paths: Sequence[str] | None = None) -> DataFrame:
+    def trial_documents(self, paths: Sequence[str] | None = None, keys: KeySet | None = None) -> DataFrame:
         """Trials, in the same way."""
-        trials = self.read("trial_documents", _document_schema(schemas.TRIAL_DOCUMENT, paths))
+        trials = self._documents("trial_documents", _document_schema(schemas.TRIAL_DOCUMENT, paths), keys)
         return trials.withColumn("root", F.lit(schemas.TRIAL_ROOT))
 
     def rules(self, names: Collection[str] | None = None) -> list[Rule]:
@@ -96,7 +105,11 @@ class Tables:
         return load_rules(self.rule_registry(), names)
 
     def weighted_rules(self, names: Collection[str] | None = None) -> list[Rule]:
-        return with_weights(self.rules(names), self.field_weights())
+        regions = {"region": self.default_region, "all_regions": self.profiles is not None}
+        return with_weights(self.rules(names), self.field_weights(), **regions)
+
+    def conventions(self, rules: Sequence[Rule]) -> Conventions:
+        return FIELD_TRIALS if self.profiles is None else StatedProfiles.of(self.profiles, rules, self.default_region)
 
     def corpus(self, rules: Sequence[Rule] | None = None, keys: KeySet | None = None) -> Corpus:
         """The documents that ``rules`` apply to; by default all documents, with all weighted rules.
@@ -110,13 +123,16 @@ class Tables:
             raise RuleError(f"no table holds the root of these rules: {homeless}")
         readers = {schemas.PLAN_ROOTS: self.plan_documents, (schemas.TRIAL_ROOT,): self.trial_documents}
         shares = {read: [rule for rule in rules if rule.root in roots] for roots, read in readers.items()}
-        return Corpus([_document_table(read, own, keys) for read, own in shares.items() if own])
+        tables = [_document_table(read, own, keys) for read, own in shares.items() if own]
+        return Corpus(tables, self.conventions(rules))
+
+    def _documents(self, name: str, schema: StructType, keys: KeySet | None) -> DataFrame:
+        path = f"{self.documents_dir or self.folder}/{name}.parquet"
+        return read_by_key(self.spark, [path], schema, keys, FIELD_TRIALS.key_member)
 
 
-def _document_table(
-    read: Callable[[Sequence[str]], DataFrame], rules: Sequence[Rule], keys: KeySet | None
-) -> DocumentTable:
-    scan = read([*FIELD_TRIALS.paths, *(path for rule in rules for path in rule.selection)])
+def _document_table(read: Callable[..., DataFrame], rules: Sequence[Rule], keys: KeySet | None) -> DocumentTable:
+    scan = read([*FIELD_TRIALS.paths, *(path for rule in rules for path in rule.selection)], keys)
     wanted = scan.where(F.col("root").isin(sorted({rule.root for rule in rules})))
     if keys:
         wanted = keys.prefilter(wanted, FIELD_TRIALS.key_member)

@@ -40,7 +40,7 @@ class LiveScoring(StreamJob):
         super().__init__(tables.spark, output_dir)
         self.tables = tables
         self.store = ResultStore(self.spark, output_dir)
-        self.outcomes = UpsertTable(self.spark, f"{output_dir}/outcomes", _OUTCOMES, [KEY])
+        self.outcomes = UpsertTable(self.spark, f"{output_dir}/outcomes", _OUTCOMES, [KEY], by_key=True)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """In a stream the current time is the batch's, which a replay takes from the checkpoint."""
@@ -67,8 +67,8 @@ class LiveScoring(StreamJob):
             F.max("create_date").alias("last_change"), record_stamp(F.max("seen_at")).alias("timestamp")
         )
         rules, changed = side_by_side(self.spark, self.tables.weighted_rules, lambda: KeySet(keys))
-        work = KeySet(assessment.work_from_catalog(changed, self.tables.catalog(), self.tables.codes(), rules))
-        earlier = self.outcomes.read(batch_id, only=work.prefilter).selectExpr(KEY, "last_change AS earlier_change")
+        work = KeySet(assessment.work_from_catalog(changed, self.tables.catalog(changed), self.tables.codes(), rules))
+        earlier = self.outcomes.read(batch_id, keys=work).selectExpr(KEY, "last_change AS earlier_change")
         return (
             store_from_tables(self.tables, rules, work, partial(self.store.put_batch, batch_id))
             .join(earlier, KEY, "left")

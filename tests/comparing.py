@@ -29,6 +29,20 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query and return the number of rows that its Parquet scans decoded."""
+    conf = frame.sparkSession.conf
+    conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        plan = frame.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    finally:
+        conf.unset("spark.sql.adaptive.enabled")
+    leaves = plan.collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):

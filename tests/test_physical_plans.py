@@ -160,7 +160,7 @@ def test_only_oversize_records_are_compressed_and_only_once(spark, tables):
     assert "zlib_deflate" not in physical_plan(store.compact_oversize_results(spark, tables.folder))
 
 
-def test_only_bodies_with_drift_reach_python(tables, monkeypatch):
+def test_only_bodies_with_drift_are_walked(tables, monkeypatch):
     walk = responses._unexpected_paths
     outcome = F.when(F.size(walk(tables.rules())) > 0, "drift").otherwise("none")
     monkeypatch.setattr(responses, "_unexpected_paths", lambda rules: F.array(outcome))
@@ -173,4 +173,4 @@ def test_reports_on_a_store_of_runs_read_and_shuffle_only_what_they_need(spark,
     for report in (changes.stale_results, store.latest_n_results, store.score_history_changes):
         assert not re.search(r"\binput:", read_schemas(report(spark, tables.folder, store_dir=str(tmp_path))))
     lookup = physical_plan(store.result_lookup(spark, tables.folder, store_dir=str(tmp_path)))
-    assert "LeftSemi" in lookup.partition("/results]")[2].partition(") Exchange")[0]
+    assert "LeftSemi" in lookup.partition("/results/run_id=")[2].partition(") Exchange")[0]
