@@ -2,48 +2,55 @@
 
 A run writes into ``output_dir``::
 
-    results/run_id=<id>     one record per key that has a document
-    outcomes/run_id=<id>    one row per key and rule; this is what a run returns
-    summaries/run_id=<id>   one row of counts
-    fetches/run_id=<id>     the service's answers, if the documents come from there
-    alerts/run_id=<id>      messages, from scheduled runs only
-    audit/folder=run_<time> five CSV lists, in a folder run_id=<id>
+    results/                    one record per key that has a document; see ``ResultStore``
+    outcomes/run_id=<id>        one row per key and rule; this is what a run returns
+    summaries/run_id=<id>       one row of counts
+    phase_timings/run_id=<id>   the time and the Spark tasks of each phase, and of the whole run
+    fetches/run_id=<id>         the journal of the service's answers, if the documents come from there
+    replies/run_id=<id>         the journal of the outside scorer's replies, if it does the scoring
+    alerts/run_id=<id>          messages, from scheduled runs and from runs over given keys
+    audit/folder=run_<time>     five CSV lists, in a folder run_id=<id>
 
 The id holds the run time, the kind of run, and a digest of its arguments and its work. So a retry replaces exactly
-what its first attempt wrote, and any other run leaves that alone. A scheduled run needs no digest: its run time
-decides its window, to which the log can only add.
+the reports of its first attempt, and any other run leaves those alone. A scheduled run needs no digest: its run time
+decides its window, to which the log can only add. No attempt removes a stored record.
 """
 
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import literal_frame
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
-from fieldgauge.functions.timestamps import as_utc, record_stamp
-from fieldgauge.jobs.storing import store_from_fetches, store_from_tables
-from fieldgauge.operators import accounts, assessment, changes, lineage, polling
+from fieldgauge.functions.timestamps import as_utc, record_stamp, record_time
+from fieldgauge.jobs.phases import Phases
+from fieldgauge.jobs.storing import store_from_fetches, store_from_replies, store_from_tables, with_waits
+from fieldgauge.operators import accounts, assessment, changes, lineage, outside_scorer, polling
 from fieldgauge.scoring.rules import Rule
+from fieldgauge.scoring.scorer import rule_inputs
 from fieldgauge.session import checkpoint, side_by_side
 from fieldgauge.sinks.audit_lists import write_audit_lists
 from fieldgauge.sinks.files import write_table
+from fieldgauge.sinks.journal import Journal
 from fieldgauge.sinks.results import ResultStore
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources.csv_files import read_key_list
-from fieldgauge.sources.document_service import Limits, Transport, fetch_documents
+from fieldgauge.sources.document_service import Transport, fetch_documents, pairs_of
+from fieldgauge.sources.remote import Limits
+from fieldgauge.sources.scoring_service import OutsideScorer, send_requests
 from fieldgauge.sources.tables import Tables
 
 SCHEDULED = "scheduled"
+GIVEN_KEYS = "given_keys"
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +61,13 @@ class Run:
 
     With a ``transport`` the documents are fetched from the service, and their tables are not read. A pair whose fetch
     fails has the outcome 'no_document'. The outcomes then also show each pair's ``fetch_outcome`` and whether its key
-    was ``stored``. A key's line in the audit list ``timings`` is its wait for the service, so zero without one.
+    was ``stored``.
+
+    With a ``scorer`` the results are the replies of that, and no weights are read. A pair whose call fails has the
+    outcome 'no_score'. The outcomes then show each reply's ``version``, and the ``n_entries`` of the key's record.
+
+    If either service is down, the run stops with ``ServiceDown``. Started again to ``resume``, it asks only for what
+    has no answer yet. A key's line in the audit list ``timings`` is its wait for the services, so zero without any.
     """
 
     tables: Tables
@@ -62,6 +75,8 @@ class Run:
     output_dir: str
     transport: Transport | None = None
     limits: Limits = Limits()
+    scorer: OutsideScorer | None = None
+    resume: bool = False
 
     @property
     def store(self) -> ResultStore:
@@ -71,6 +86,10 @@ class Run:
         """The id of a scheduled run, or how the ids of another ``kind`` start. Ids sort by time."""
         return f"{as_utc(self.run_time):%Y%m%dT%H%M%S.%f}Z-{kind}"
 
+    def phase_timings(self) -> DataFrame:
+        """The measured phases of all runs that wrote to ``output_dir``."""
+        return self.tables.spark.read.parquet(f"{self.output_dir}/phase_timings")
+
     def scheduled(self) -> DataFrame:
         """Score what changed in the lagged window before the run time, and leave alert messages."""
         keys = changes.changed_keys(self.tables.changes_between(*changes.poll_window(self.run_time)))
@@ -101,11 +120,20 @@ class Run:
         keys = trials.dropna(subset=KEY).groupBy(KEY).agg(joined(F.collect_set("parent_td")).alias("parent_tds"))
         return self._score_keys("cohort_backfill", (cohort,), keys, year=cohort.only_year)
 
+    def given_keys(self, keys: DataFrame) -> DataFrame:
+        """Score the distinct keys of any table under their catalog type and year, and leave alert messages."""
+        return self._score_keys(GIVEN_KEYS, (), keys.select(KEY).dropna().distinct())
+
     def explicit_items(self, items: DataFrame, year: int) -> DataFrame:
         """Score keys under the ``doc_type`` stated for them, without asking the log or the catalog."""
-        rules = self.tables.weighted_rules()
-        work = assessment.work_from_stated_types(items, rules).withColumn("trial_year", F.lit(year))
-        return self._execute("explicit_items", (year,), work, rules)
+        phases = Phases(self.tables.spark)
+        with phases.measuring("choose_keys"):
+            rules = self._rules()
+            work = assessment.work_from_stated_types(items, rules)
+        return self._execute("explicit_items", (year,), lambda: work, year, rules, phases)
+
+    def _rules(self, names: Collection[str] | None = None) -> list[Rule]:
+        return self.tables.rules(names) if self.scorer else self.tables.weighted_rules(names)
 
     def _score_keys(
         self,
@@ -115,46 +143,101 @@ class Run:
         rule_names: Collection[str] | None = None,
         year: int | None = None,
     ) -> DataFrame:
-        tables = self.tables
-        rules, codes, chosen = side_by_side(
-            tables.spark, lambda: tables.weighted_rules(rule_names), tables.codes, lambda: KeySet(keys)
-        )
-        work = assessment.work_from_catalog(chosen, tables.catalog(), codes, rules)
-        if year is not None:
-            work = work.withColumn("trial_year", F.lit(year))
-        return self._execute(kind, arguments, work, rules)
-
-    def _execute(self, kind: str, arguments: tuple, work: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        spark, began, run_time = self.tables.spark, time.monotonic(), as_utc(self.run_time)
-        items = KeySet(work.withColumn("timestamp", record_stamp(F.lit(run_time))))
+        tables, phases = self.tables, Phases(self.tables.spark)
+        with phases.measuring("choose_keys"):
+            rules, codes, chosen = side_by_side(
+                tables.spark, lambda: self._rules(rule_names), tables.codes, lambda: KeySet(keys)
+            )
+
+        def route() -> DataFrame:
+            return assessment.work_from_catalog(chosen, tables.catalog(chosen), codes, rules)
+
+        return self._execute(kind, arguments, route, year, rules, phases)
+
+    def _execute(
+        self,
+        kind: str,
+        arguments: tuple,
+        route: Callable[[], DataFrame],
+        year: int | None,
+        rules: Sequence[Rule],
+        phases: Phases,
+    ) -> DataFrame:
+        with phases.measuring("route"):
+            work = route() if year is None else route().withColumn("trial_year", F.lit(year))
+            items = KeySet(work.withColumn("timestamp", self._stamp()))
+        arguments += ("outside",) * bool(self.scorer)
         digest = sha256(" ".join(map(str, [*arguments, items.digest])).encode()).hexdigest()[:16]
         run_id = self.id_for(kind) if kind == SCHEDULED else f"{self.id_for(kind)}-{digest}"
 
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            return write_table(rows.drop("run_id"), f"{self.output_dir}/{name}/run_id={run_id}")
-
-        put = partial(self.store.put, run_id)
+        fetched = replies = None
         if self.transport:
-            fetched = write("fetches", fetch_documents(items.frame, rules, self.transport, self.limits))
-            judged = checkpoint(store_from_fetches(fetched, rules, items, put))
-            outcomes = assessment.with_fetch_outcomes(assessment.outcome_rows(judged.drop("micros"), rules), fetched)
-        else:
-            judged = checkpoint(store_from_tables(self.tables, rules, items, put)).withColumn("micros", F.lit(0))
+            with phases.measuring("fetch"):
+                fetched = self._fetch(run_id, items, rules)
+        if self.scorer:
+            with phases.measuring("call_scorer"):
+                replies = self._call_scorer(run_id, items, rules, fetched)
+        with phases.measuring("score_and_store"):
+            judged = self._store(run_id, items, rules, fetched, replies)
+        with phases.measuring("account"):
+            judged = checkpoint(with_waits(judged, [calls for calls in (fetched, replies) if calls is not None]))
             outcomes = assessment.outcome_rows(judged.drop("micros"), rules)
+            if self.transport:
+                outcomes = assessment.with_fetch_outcomes(outcomes, fetched)
+        with phases.measuring("report"):
+            written = self._report(run_id, judged, outcomes, phases.seconds, kind in (SCHEDULED, GIVEN_KEYS))
+        self._write(run_id, "phase_timings", phases.table())
+        logger.info("run %s worked on %d keys in %.1f s", run_id, items.n_keys, phases.seconds)
+        return written
 
-        judged = judged.withColumn("run_id", F.lit(run_id))
+    def _fetch(self, run_id: str, items: KeySet, rules: Sequence[Rule]) -> DataFrame:
+        ask = partial(fetch_documents, rules=rules, transport=self.transport, limits=self.limits)
+        return self._journal(run_id, "fetches").answers(pairs_of(items.frame), ask, self.limits.keys_per_wave)
+
+    def _call_scorer(self, run_id: str, items: KeySet, rules: Sequence[Rule], fetched: DataFrame | None) -> DataFrame:
+        if fetched is None:
+            inputs = rule_inputs(self.tables.corpus(rules, items))
+        else:
+            inputs = assessment.fetched_inputs(fetched)
+        wanted = assessment.asked_for(inputs, items.for_join().select(KEY, "rule_names"))
+        requests = outside_scorer.requests(wanted, rules, self.scorer.mapping_path, self.scorer.weights_path)
+        ask = partial(send_requests, scorer=self.scorer, limits=self.limits)
+        return self._journal(run_id, "replies").answers(requests, ask, self.limits.requests_per_wave)
+
+    def _store(
+        self, run_id: str, items: KeySet, rules: Sequence[Rule], fetched: DataFrame | None, replies: DataFrame | None
+    ) -> DataFrame:
+        def of_the_same_time(keys: KeySet) -> DataFrame:
+            return self.store.history(keys).where(record_time() == record_time(self._stamp()))
+
+        put = partial(self.store.put, run_id)
+        if replies is not None:
+            return store_from_replies(replies, items, put, of_the_same_time, fetched)
+        if fetched is not None:
+            return store_from_fetches(self.tables, fetched, rules, items, put, of_the_same_time)
+        return store_from_tables(self.tables, rules, items, put)
+
+    def _report(self, run_id: str, judged: DataFrame, outcomes: DataFrame, seconds: float, alerts: bool) -> DataFrame:
+        spark, judged = self.tables.spark, judged.withColumn("run_id", F.lit(run_id))
         run = literal_frame(
             spark,
-            [{"run_id": run_id, "started_at": run_time, "seconds": time.monotonic() - began}],
+            [{"run_id": run_id, "started_at": as_utc(self.run_time), "seconds": seconds}],
             "run_id string, started_at timestamp, seconds double",
         )
         reports = [
-            lambda: write("outcomes", outcomes),
-            lambda: write("summaries", accounts.summaries(judged, run)),
+            lambda: self._write(run_id, "outcomes", outcomes),
+            lambda: self._write(run_id, "summaries", accounts.summaries(judged, run)),
             lambda: write_audit_lists(judged, run, f"{self.output_dir}/audit"),
         ]
-        if kind == SCHEDULED:
-            reports.append(lambda: write("alerts", accounts.alerts(judged)))
-        written, *_ = side_by_side(spark, *reports)
-        logger.info("run %s worked on %d keys in %.1f s", run_id, items.n_keys, time.monotonic() - began)
-        return written
+        if alerts:
+            reports.append(lambda: self._write(run_id, "alerts", accounts.alerts(judged)))
+        return side_by_side(spark, *reports)[0]
+
+    def _stamp(self) -> Column:
+        return record_stamp(F.lit(as_utc(self.run_time)))
+
+    def _journal(self, run_id: str, name: str) -> Journal:
+        return Journal(self.tables.spark, f"{self.output_dir}/{name}/run_id={run_id}", self.resume)
+
+    def _write(self, run_id: str, name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows.drop("run_id"), f"{self.output_dir}/{name}/run_id={run_id}")

@@ -1,6 +1,6 @@
-"""Scoring work and storing its records: the core of every batch run and of the scoring stream.
+"""Scoring work and storing its records: the core of every batch run and of the scoring streams.
 
-Both functions store a record for each key of ``work`` that has a document, and return every key's account.
+Each function stores a record for each key of ``work`` that has a document, and returns every key's account.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import micros_between
 from fieldgauge.operators import assessment
@@ -18,22 +19,66 @@ from fieldgauge.scoring.scorer import score_with_inputs
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources.tables import Tables
 
-# Stores records and returns them as read back.
+# Stores records and returns them as they then stand.
 Put = Callable[[DataFrame], DataFrame]
 
+# For some keys, the record that a new one takes the place of, if there is one.
+Earlier = Callable[[KeySet], DataFrame]
+
 
 def store_from_tables(tables: Tables, rules: Sequence[Rule], work: KeySet, put: Put) -> DataFrame:
     """Take the documents from their tables. Only those of the work's keys are shuffled, and only once."""
-    return _store(score_with_inputs(tables.corpus(rules, keys=work)), rules, work, put)
+    entries = assessment.scored_entries(score_with_inputs(tables.corpus(rules, keys=work)), rules)
+    return assessment.key_accounts(work.frame, _store(entries, work, put))
+
+
+def store_from_fetches(
+    tables: Tables, fetched: DataFrame, rules: Sequence[Rule], work: KeySet, put: Put, earlier: Earlier
+) -> DataFrame:
+    """Take the documents from the rows of ``fetch_documents``.
+
+    A rule whose fetch failed, or was not due, keeps the entry that it has in the ``earlier`` record.
+    """
+    by_key = fetched.groupBy(KEY).agg(
+        F.expr("collect_set(rule_name) FILTER (WHERE outcome != 'failed') AS answered"),
+        F.expr("bool_or(outcome = 'fetched') AS has_documents"),
+    )
+    unanswered = KeySet(
+        by_key.where("has_documents")
+        .join(work.for_join(), KEY)
+        .selectExpr(KEY, "array_except(rule_names, answered) AS rule_names")
+        .where("size(rule_names) > 0")
+    )
+    entries = assessment.scored_entries(assessment.score_fetched(fetched, rules, tables.conventions(rules)), rules)
+    stored = _store(entries.unionByName(_kept_entries(unanswered, earlier)), work, put)
+    return assessment.key_accounts(work.frame, stored, ignored=unanswered.for_join())
+
+
+def store_from_replies(
+    replies: DataFrame, work: KeySet, put: Put, earlier: Earlier, fetched: DataFrame | None = None
+) -> DataFrame:
+    """Take the results from the rows of ``send_requests``.
+
+    A failed call leaves an empty entry. But like a failed fetch it removes none that the ``earlier`` record has.
+    """
+    calls = union_all(rows.select(KEY, "rule_name", "outcome") for rows in (replies, fetched) if rows is not None)
+    failed = calls.where("outcome = 'failed'").groupBy(KEY).agg(F.collect_set("rule_name").alias("rule_names"))
+    kept = _kept_entries(KeySet(failed.join(replies, KEY, "left_semi")), earlier)
+    entries = assessment.reply_entries(replies).join(kept, [KEY, "rule_name"], "left_anti").unionByName(kept)
+    return assessment.reply_accounts(work.frame, replies, _store(entries, work, put))
+
+
+def with_waits(accounts: DataFrame, calls: Sequence[DataFrame]) -> DataFrame:
+    """Add the ``micros`` that each key's requests took."""
+    if not calls:
+        return accounts.withColumn("micros", F.lit(0))
+    waits = union_all(rows.select(KEY, micros_between("started_at", "ended_at").alias("wait")) for rows in calls)
+    return accounts.join(waits.groupBy(KEY).agg(F.sum("wait").alias("micros")), KEY, "left").fillna({"micros": 0})
 
 
-def store_from_fetches(fetched: DataFrame, rules: Sequence[Rule], work: KeySet, put: Put) -> DataFrame:
-    """Take the documents from the rows of ``fetch_documents``. Adds the ``micros`` that each key's requests took."""
-    waits = fetched.groupBy(KEY).agg(F.sum(micros_between("started_at", "ended_at")).alias("micros"))
-    accounts = _store(assessment.score_fetched(fetched, rules), rules, work, put)
-    return accounts.join(waits, KEY, "left").fillna({"micros": 0})
+def _kept_entries(pairs: KeySet, earlier: Earlier) -> DataFrame:
+    return assessment.asked_for(assessment.stored_entries(earlier(pairs)), pairs.for_join())
 
 
-def _store(scored: DataFrame, rules: Sequence[Rule], work: KeySet, put: Put) -> DataFrame:
-    wanted = assessment.asked_for(scored, assessment.routed(work.for_join()))
-    return assessment.key_accounts(work.frame, put(assessment.result_records(wanted, rules)))
+def _store(entries: DataFrame, work: KeySet, put: Put) -> DataFrame:
+    return put(assessment.result_records(assessment.asked_for(entries, assessment.routed(work.for_join()))))

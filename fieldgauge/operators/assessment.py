@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from fieldgauge.frames import with_costly_column
 from fieldgauge.functions.keys import KEY
-from fieldgauge.functions.labels import SEPARATOR
+from fieldgauge.functions.labels import SEPARATOR, joined
 from fieldgauge.functions.sql_text import literal, switch
 from fieldgauge.operators.catalog import routed_rules, short_doc_type, with_catalog_entry
-from fieldgauge.operators.records import compact
+from fieldgauge.operators.records import compact, entries_with_inputs
 from fieldgauge.operators.responses import envelopes
 from fieldgauge.scoring.rules import Rule
+from fieldgauge.scoring.slots import Conventions
 from fieldgauge.sizing import KeySet
 
 _RECORD_HEAD = (KEY, "trial_year", "timestamp", "doc_type")
+_ENVELOPE = r'(?s)\A\{"data":(.*)\}\z'
 
 
 def work_from_catalog(keys: KeySet, catalog: DataFrame, codes: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -56,43 +58,66 @@ def asked_for(rows: DataFrame, work: DataFrame) -> DataFrame:
     return rows.join(work, KEY).where("array_contains(rule_names, rule_name)").drop("rule_names")
 
 
-def score_fetched(fetched: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def fetched_inputs(fetched: DataFrame) -> DataFrame:
+    """The rows of ``fetch_documents`` that hold documents, with those as the ``input`` text ``{ROOT: [...]}``."""
+    return fetched.where("outcome = 'fetched'").withColumn("input", F.regexp_extract("body", _ENVELOPE, 1))
+
+
+def score_fetched(fetched: DataFrame, rules: Sequence[Rule], conventions: Conventions) -> DataFrame:
     """Like ``score_with_inputs``, for the rows of ``fetch_documents`` that hold documents."""
-    reader = envelopes(rules)
-    marked = with_costly_column(fetched.where("outcome = 'fetched'"), "reading", reader.marks("body"))
-    unwrapped = F.regexp_extract("body", r'(?s)\A\{"data":(.*)\}\z', 1)
-    return reader.weigh(marked.select(KEY, "rule_name", F.expr("reading.summary AS marks"), unwrapped.alias("input")))
+    reader = envelopes(rules, conventions)
+    marked = with_costly_column(fetched_inputs(fetched), "reading", reader.marks("body"))
+    return reader.weigh(marked.selectExpr(KEY, "rule_name", "reading.summary AS marks", "input"))
 
 
-def result_records(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Bundle the rows of ``score_with_inputs`` into one record per key, compressing those that are oversize.
+def scored_entries(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """A record's ``entry`` for each row of ``score_with_inputs``.
 
     A rule that found a document but nothing to count leaves an entry with only its name and version.
     """
-    entry = f"""
-        struct(
-            rule_name,
-            {switch("rule_name", {rule.name: literal(rule.version) for rule in rules})} AS version,
-            CAST(score AS decimal(7,4)) AS score,
-            IF(possible > 0, missing, NULL) AS missing_fields,
-            IF(possible > 0, input, NULL) AS input,
-            IF(possible > 0, earned, NULL) AS earned,
-            nullif(possible, 0) AS possible)
-    """
+    return _entries(
+        scored,
+        f"{switch('rule_name', {rule.name: literal(rule.version) for rule in rules})} AS version",
+        "CAST(score AS decimal(7,4)) AS score",
+        "IF(possible > 0, missing, NULL) AS missing_fields",
+        "IF(possible > 0, input, NULL) AS input",
+        "IF(possible > 0, earned, NULL) AS earned",
+        "nullif(possible, 0) AS possible",
+    )
+
+
+def reply_entries(replies: DataFrame) -> DataFrame:
+    """An ``entry`` for each call to an outside scorer, with only the rule's name if it failed."""
+    return _entries(replies, "reply.*", "bigint(NULL) AS earned", "bigint(NULL) AS possible")
+
+
+def stored_entries(stored: DataFrame) -> DataFrame:
+    """Each ``entry`` of some records, with its input restored."""
+    return _entries(entries_with_inputs(stored), "version", "score", "missing_fields", "input", "earned", "possible")
+
+
+def result_records(entries: DataFrame) -> DataFrame:
+    """Bundle the entries that work has ``asked_for`` into one record per key, compressing those that are oversize."""
     bundled = (
-        scored.groupBy(*_RECORD_HEAD)
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS rule_results"))
+        entries.groupBy(*_RECORD_HEAD)
+        .agg(F.expr("sort_array(collect_list(entry)) AS rule_results"))
         .withColumn("compressed_input", F.lit(None).cast("binary"))
     )
     return compact(bundled).selectExpr("* EXCEPT (bytes_before, moved_rule)", "moved_rule IS NOT NULL AS compressed")
 
 
-def key_accounts(work: DataFrame, stored: DataFrame) -> DataFrame:
-    """The work with the ``outcomes`` of its rules, judged by the records that were actually ``stored``."""
+def key_accounts(work: DataFrame, stored: DataFrame, ignored: DataFrame | None = None) -> DataFrame:
+    """The work with the ``outcomes`` of its rules, judged by the records that were actually ``stored``.
+
+    ``ignored`` lists for some keys the ``rule_names`` whose entries do not stem from this work.
+    """
     members = ("rule_name", "earned", "possible", "missing_fields")
     results = stored.select(
         KEY, F.arrays_zip(*[f"rule_results.{member}" for member in members]).alias("entries"), "compressed"
     )
+    if ignored is not None:
+        own = F.expr("filter(entries, e -> array_contains(rule_names, e.rule_name) IS NOT TRUE)")
+        results = results.join(ignored, KEY, "left").withColumn("entries", own).drop("rule_names")
     outcomes = f"""
         zip_with(
             rule_names,
@@ -111,6 +136,28 @@ def key_accounts(work: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def reply_accounts(work: DataFrame, replies: DataFrame, stored: DataFrame) -> DataFrame:
+    """The work with the ``outcomes`` of its calls to an outside scorer, and the ``n_entries`` that were ``stored``."""
+    result = F.struct("outcome", "reply.version", "reply.score", joined("reply.missing_fields").alias("missing_fields"))
+    calls = replies.groupBy(KEY).agg(F.map_from_entries(F.collect_list(F.struct("rule_name", result))).alias("calls"))
+    outcomes = """
+        transform(rule_names, name -> struct(
+            name AS rule_name,
+            CASE calls[name].outcome WHEN 'scored' THEN 'scored' WHEN 'failed' THEN 'no_score' ELSE 'no_document' END
+                AS outcome,
+            calls[name].version AS version,
+            calls[name].score AS score,
+            calls[name].missing_fields AS missing_fields))
+    """
+    sizes = stored.select(KEY, "compressed", F.size("rule_results.rule_name").alias("n_entries"))
+    return (
+        work.join(calls, KEY, "left")
+        .join(sizes, KEY, "left")
+        .selectExpr("* EXCEPT (rule_names, timestamp, calls)", f"{outcomes} AS outcomes")
+        .fillna({"n_entries": 0})
+    )
+
+
 def outcome_rows(accounts: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """One row per key and rule, or one 'unrouted' row for a key that no rule takes.
 
@@ -123,7 +170,7 @@ def outcome_rows(accounts: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         f"ifnull({_doc_type_of('rule_name', rules)}, doc_type) AS doc_type",
         "trial_year",
         "ifnull(outcome, 'unrouted') AS outcome",
-        *("earned", "possible", "score", "missing_fields"),
+        *accounts.schema["outcomes"].dataType.elementType.names[2:],
         *extra,
     )
 
@@ -137,5 +184,9 @@ def with_fetch_outcomes(outcomes: DataFrame, fetched: DataFrame) -> DataFrame:
     return outcomes.join(ends, [KEY, "rule_name"], "left").fillna({"stored": False}).select(columns)
 
 
+def _entries(rows: DataFrame, *members: str) -> DataFrame:
+    return rows.selectExpr(KEY, "rule_name", f"struct(rule_name, {', '.join(members)}) AS entry")
+
+
 def _doc_type_of(rule_name: str, rules: Sequence[Rule]) -> str:
     return switch(rule_name, {rule.name: literal(rule.doc_type) for rule in rules})

@@ -1,16 +1,23 @@
-"""Fetching the documents of many keys from the remote document service."""
+"""Fetching the documents of many keys from the remote document service.
+
+Every action on a result calls the service, so write it before using it; ``sinks.journal`` does. The module travels to
+the workers by value, so executors need only the transport.
+"""
 
 from __future__ import annotations
 
 import json
-import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import sys
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import astuple, dataclass
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import partial
 from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,46 +26,72 @@ from pyspark.sql.types import StructType
 from fieldgauge.functions.keys import KEY
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.scoring.slots import FIELD_TRIALS
+from fieldgauge.sources.remote import ABOUT_THE_CALLER, CALL_COLUMNS, Call, Connection, Limits, Request
 
 # Takes a root, the selected paths and some keys. Returns the HTTP status and a body of the form
 # {"data": {ROOT: [documents]}}, or raises. It runs on the executors and does its own authentication.
+# To see whether the service is up at all, it is called with a key that it has answered before, or else with none.
 Transport = Callable[[str, Sequence[str], Sequence[str]], tuple[int, str]]
 
-# Statuses that no choice of keys can change: not authenticated, forbidden, too many requests.
-_ABOUT_THE_CALLER = (401, 403, 429)
+# The same for a service that can answer as of a past time. It also takes that time for each key.
+DatedTransport = Callable[[str, Sequence[str], Sequence[str], Sequence[datetime]], tuple[int, str]]
 
-_ANSWERS = """
-    tpt_id_key string, documents array<string>, rule_name string, root string,
-    http_status int, error string, attempts int, started_at timestamp, ended_at timestamp
+_KEY_MEMBER = FIELD_TRIALS.key_member
+_ANSWERS = f"""
+    tpt_id_key string, rule_name string, share int, root string, documents array<string>, {CALL_COLUMNS},
+    due_at timestamp, first_fetched_at timestamp
 """
 
 
-@dataclass(frozen=True)
-class Limits:
-    """How hard the whole job may press the service."""
-
-    keys_per_request: int = 100
-    requests_per_second: float = 20.0
-    n_connections: int = 8
-    max_attempts: int = 3
-    first_backoff_seconds: float = 1.0
+def pairs_of(work: DataFrame) -> DataFrame:
+    """One row per key of ``work`` and rule in its ``rule_names``."""
+    return work.select(KEY, F.explode("rule_names").alias("rule_name"))
 
 
 def fetch_documents(
-    work: DataFrame, rules: Sequence[Rule], transport: Transport, limits: Limits = Limits()
+    pairs: DataFrame, rules: Sequence[Rule], transport: Transport, limits: Limits = Limits()
 ) -> DataFrame:
-    """One row per key of ``work`` and rule in its ``rule_names``: 'fetched', 'no_document' or 'failed'.
+    """One row per key and ``rule_name``, with the outcome 'fetched', 'no_document' or 'failed'.
 
     A fetched row's ``body`` has the form of an answer for that key alone. A request that fails is halved until the
-    keys at fault stand alone, so a key's outcome does not depend on its batch. Every action on the result calls the
-    service, so write it before using it.
+    keys at fault stand alone, so a key's outcome does not depend on its batch. A service that is down gets a bounded
+    number of requests per connection, however many keys wait.
+    """
+    asks = pairs.selectExpr(KEY, "rule_name", "0 AS share", "array(timestamp(NULL)) AS due_times")
+    return fetch_when_due(asks, rules, transport, limits).drop("share", "due_at", "first_fetched_at")
+
+
+def fetch_when_due(
+    asks: DataFrame,
+    rules: Sequence[Rule],
+    transport: Transport | DatedTransport,
+    limits: Limits = Limits(),
+    is_dated: bool = False,
+) -> DataFrame:
+    """Like ``fetch_documents``, for pairs with some ascending ``due_times``, which may lie in several ``share`` rows.
+
+    The answer is that for the last time, ``due_at``. If it has documents, ``first_fetched_at`` is the earliest time
+    that yields any. An ordinary service is asked once for all times. With one that ``is_dated`` the earliest is found
+    by bisection, which takes documents that are there at one of the times to be there at the later ones.
     """
+    selections = {rule.name: (rule.root, rule.selection) for rule in rules}
     schema = StructType.fromDDL(_ANSWERS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        client = _Client(transport if is_dated else lambda *request: transport(*request[:3]), Connection(limits))
+        tasks = (task for batch in batches for task in batch.to_pylist())
+        for (rule_name, share), group in groupby(tasks, itemgetter("rule_name", "share")):
+            shared = {"rule_name": rule_name, "share": share, "root": selections[rule_name][0]}
+            while due_times := {task[KEY]: task["due_times"] for task in islice(group, limits.keys_per_request)}:
+                rows = client.fetch_when_due(*selections[rule_name], due_times, is_dated)
+                yield pa.RecordBatch.from_pylist([row | shared for row in rows], arrow_schema)
+
     answers = (
-        work.select(F.explode("rule_names").alias("rule_name"), KEY)
-        .repartition(limits.n_connections, KEY)
-        .sortWithinPartitions("rule_name", KEY)
-        .mapInArrow(_caller(rules, transport, limits, to_arrow_schema(schema)), schema)
+        asks.select(KEY, "rule_name", "share", "due_times")
+        .repartition(limits.n_connections, KEY, "share")
+        .sortWithinPartitions("rule_name", "share", KEY)
+        .mapInArrow(ask, schema)
     )
     return answers.selectExpr(
         KEY,
@@ -66,62 +99,70 @@ def fetch_documents(
         "CASE WHEN documents IS NULL THEN 'failed' WHEN size(documents) = 0 THEN 'no_document' ELSE 'fetched' END"
         " AS outcome",
         "ifnull(array_size(documents), 0) AS n_documents",
-        *("http_status", "error", "attempts", "started_at", "ended_at"),
+        f"* EXCEPT ({KEY}, rule_name, root, documents)",
         """concat('{"data":{"', root, '":[', array_join(documents, ','), ']}}') AS body""",
     )
 
 
-def _caller(
-    rules: Sequence[Rule], transport: Transport, limits: Limits, schema: pa.Schema
-) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The work of one connection. It closes over plain values, so executors need only the transport."""
-    selections = {rule.name: (rule.root, rule.selection) for rule in rules}
-    keys_per_request, requests_per_second, n_connections, max_attempts, first_backoff = astuple(limits)
-    pause = n_connections / requests_per_second
-    key_member = FIELD_TRIALS.key_member
-
-    def ask(root: str, selection: Sequence[str], keys: list[str]) -> tuple[int | None, list | None, str | None]:
-        """The status of one request, and its documents or else what went wrong."""
-        try:
-            status, body = transport(root, selection, keys)
-        except Exception as failure:
-            return None, None, f"{type(failure).__name__}: {failure}"
-        if status >= 400:
-            return status, None, "refused"
-        with suppress(ValueError, LookupError, TypeError):
-            if isinstance(documents := json.loads(body)["data"][root], list):
-                return status, documents, None
-        return status, None, "unusable answer"
-
-    def request(rule_name: str, keys: list[str], is_half: bool = False) -> list[dict]:
-        """Retry when the service is silent, overloaded or failing. A half that can be halved again is not retried."""
-        (root, selection), started_at = selections[rule_name], datetime.now(timezone.utc)
-        for attempt in range(1, max_attempts + 1):
-            next_turn = time.monotonic() + pause
-            status, documents, error = ask(root, selection, keys)
-            ended_at = datetime.now(timezone.utc)
-            can_halve = documents is None and len(keys) > 1 and status not in _ABOUT_THE_CALLER
-            may_pass = status is None or status == 429 or status >= 500
-            is_final = attempt == max_attempts or not may_pass or (is_half and can_halve)
-            time.sleep(max(next_turn - time.monotonic(), 0 if is_final else first_backoff * 2 ** (attempt - 1)))
-            if is_final:
-                break
-        if can_halve:
-            halves = keys[: len(keys) // 2], keys[len(keys) // 2 :]
-            return [row for half in halves for row in request(rule_name, half, is_half=True)]
-
-        by_key = {key: None if documents is None else [] for key in keys}
-        for document in documents or ():
-            with suppress(LookupError, TypeError):
-                text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
-                by_key[document[key_member]].append(text.encode(errors="backslashreplace"))
-        shared = rule_name, root, status, error, attempt, started_at, ended_at
-        return [dict(zip(schema.names, (*own, *shared))) for own in by_key.items()]
-
-    def call(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tasks = (task for batch in batches for task in batch.to_pylist())
-        for rule_name, group in groupby(tasks, key=lambda task: task["rule_name"]):
-            while keys := [task[KEY] for task in islice(group, keys_per_request)]:
-                yield pa.RecordBatch.from_pylist(request(rule_name, keys), schema)
-
-    return call
+class _Client:
+    """The work of one connection."""
+
+    def __init__(self, transport: DatedTransport, connection: Connection) -> None:
+        self._transport, self._connection = transport, connection
+        self._known_good: Request | None = None
+
+    def fetch_when_due(
+        self, root: str, selection: Sequence[str], due_times: Mapping[str, Sequence[datetime]], is_dated: bool
+    ) -> list[dict]:
+        rows = self._fetch(root, selection, {key: times[-1] for key, times in due_times.items()})
+        # The earliest time with documents lies within these places, and mostly is the very first.
+        bounds = {key: (0, (len(due_times[key]) - 1) * is_dated) for key, row in rows.items() if row["documents"]}
+        while tried := {key: low and (low + high) // 2 for key, (low, high) in bounds.items() if low < high}:
+            times = {key: due_times[key][place] for key, place in tried.items()}
+            for key, row in self._fetch(root, selection, times).items():
+                low, high = bounds.pop(key)
+                if row["is_outage"]:
+                    rows[key] = row
+                else:
+                    bounds[key] = (low, tried[key]) if row["documents"] else (tried[key] + 1, high)
+        firsts = {key: due_times[key][high] for key, (_, high) in bounds.items()}
+        return [row | {"due_at": due_times[key][-1], "first_fetched_at": firsts.get(key)} for key, row in rows.items()]
+
+    def _fetch(self, root: str, selection: Sequence[str], times: Mapping[str, datetime]) -> dict[str, dict]:
+        """Both halves of a failed request are tried before either is halved again, and only single keys are retried."""
+
+        def request(keys: list[str]) -> Request:
+            return partial(self._transport, root, selection, keys, [times[key] for key in keys])
+
+        rows, waiting = {}, deque([list(times)])
+        while waiting:
+            keys = waiting.popleft()
+            call = self._connection.call(request(keys), self._known_good or request([]), len(keys) in (1, len(times)))
+            documents = _documents_by_key(call, root, keys)
+            if documents is not None:
+                self._known_good = request(keys[:1])
+            elif len(keys) > 1 and not call.is_outage and call.http_status not in ABOUT_THE_CALLER:
+                waiting += keys[: len(keys) // 2], keys[len(keys) // 2 :]
+                continue
+            shared = call._asdict() | {"error": call.error or ("unusable answer" if documents is None else None)}
+            rows |= {key: shared | {KEY: key, "documents": documents and documents[key]} for key in keys}
+        return rows
+
+
+def _documents_by_key(call: Call, root: str, keys: Sequence[str]) -> dict[str, list[bytes]] | None:
+    """Each key's documents as JSON, or None if the answer is of no use."""
+    try:
+        documents = None if call.error else json.loads(call.body)["data"][root]
+    except (ValueError, LookupError, TypeError, RecursionError):
+        return None
+    if not isinstance(documents, list):
+        return None
+    by_key = {key: [] for key in keys}
+    for document in documents:
+        with suppress(LookupError, TypeError):
+            text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
+            by_key[document[_KEY_MEMBER]].append(text.encode(errors="backslashreplace"))
+    return by_key
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

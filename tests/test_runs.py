@@ -20,7 +20,7 @@ from fieldgauge.scoring.scorer import rule_views
 from fieldgauge.sinks.audit_lists import LIST_NAMES
 from fieldgauge.sinks.results import RECORD, ResultStore
 from fieldgauge.sources import schemas
-from fieldgauge.sources.document_service import Limits
+from fieldgauge.sources.remote import Limits
 from fieldgauge.sources.tables import Tables
 from tests.builders import at, entry, frame, plan, record, write_tables
 from tests.comparing import dicts, tuples
