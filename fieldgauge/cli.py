@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -16,21 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldgauge.frames import literal_frame
 from fieldgauge.functions.keys import KEY
 from fieldgauge.jobs import loads
+from fieldgauge.jobs.phases import batch_phases
 from fieldgauge.jobs.runs import Run
 from fieldgauge.operators import records
 from fieldgauge.operators.lineage import Cohort
 from fieldgauge.plans import call_log, changes, dashboards, lineage, models, scores, store
+from fieldgauge.scoring.rules import DEFAULT_REGION
+from fieldgauge.scoring.scorer import profile_sheet
 from fieldgauge.session import build_session
-from fieldgauge.sinks.files import write_table
+from fieldgauge.sinks.files import replacing_partitions, write_table
+from fieldgauge.sinks.items import read_items, write_items
 from fieldgauge.sinks.mirror import DocumentMirror
 from fieldgauge.sinks.results import CurrentResults, ResultStore
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources import schemas
 from fieldgauge.sources.csv_files import read_key_list
 from fieldgauge.sources.database import Connection, DatabaseTables
+from fieldgauge.sources.remote import Limits
+from fieldgauge.sources.scoring_service import OutsideScorer
 from fieldgauge.sources.tables import Tables
 from fieldgauge.streaming.calls import FetchScoreMatch, ServiceHealth
 from fieldgauge.streaming.changes import ChangeWindows, CleanChanges, EditSessions
+from fieldgauge.streaming.fetching import RETRY_DELAYS, FetchingScoring, heartbeat
 from fieldgauge.streaming.job import StreamJob
 from fieldgauge.streaming.results import RegressionAlerts, ScoreTotals
 from fieldgauge.streaming.scoring import LiveScoring
@@ -70,6 +77,10 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--output", required=True, help="folder in which the command writes its tables")
     parser.add_argument("--jdbc-url", help="read the change log, catalog and codes from this database")
     parser.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
+    parser.add_argument("--documents", help="read the two document tables from this folder")
+    parser.add_argument("--profiles", help="Parquet table that states region, trial and indication for some keys")
+    parser.add_argument("--default-region", default=DEFAULT_REGION, help="the region of all other keys")
+    parser.add_argument("--rate", type=float, default=Limits.requests_per_second, help="requests a second to a service")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command) -> ArgumentParser:
@@ -87,13 +98,24 @@ def _parser() -> ArgumentParser:
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("source", help="folder into which Parquet files are delivered")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    fetching = add("stream-fetching", _stream_fetching)
+    fetching.add_argument("transport", type=resolve_name, help="module:function that calls the service")
+    fetching.add_argument("--retry-hours", nargs="+", type=_hours, default=RETRY_DELAYS, help="by default 5, 10 and 15")
+    fetching.add_argument("--until", type=datetime.fromisoformat, help="move the clock on to this time")
+    for job in (stream, fetching):
+        job.add_argument("source", help="folder into which Parquet files are delivered")
+        job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     lookup = add("lookup", _lookup)
     lookup.add_argument("keys", nargs="+")
     lookup.add_argument("--records", type=int, default=1, help="records per key")
 
+    add("score", _score)
+    add("consolidate", _consolidate).add_argument("--into", help="start a new store in this folder instead")
+    add("write-items", _write_items).add_argument("--max-bytes", type=int, default=records.MAX_RECORD_BYTES)
+    add("read-items", _read_items).add_argument("items", help="folder of the items")
+    add("lay-out-by-key", _lay_out_by_key)
+    add("load-documents", _load_documents).add_argument("files", help="folder of JSON-lines files")
     _add_bounds(add("extract", _extract))
     add("merge-results", _merge_results).add_argument("batch", help="Parquet file or folder of result records")
     add("mirror", _mirror).add_argument("batch", help="Parquet file or folder of logged service calls")
@@ -103,12 +125,15 @@ def _parser() -> ArgumentParser:
     fetch = add("fetch", _fetch)
     fetch.add_argument("csv", help="headed CSV file of keys and their doc_type")
     fetch.add_argument("transport", type=resolve_name, help="module:function that calls the service")
+    fetch.add_argument("--resume", action="store_true", help="ask only for what the last attempt got no answer to")
     return parser
 
 
 def _add_runs(parser: ArgumentParser) -> None:
     parser.add_argument("--at", type=datetime.fromisoformat, help="run time, by default now; repeat it to retry a run")
     parser.add_argument("--transport", type=resolve_name, help="module:function with which to fetch the documents")
+    parser.add_argument("--scorer", type=resolve_name, help="module:function that calls an outside scorer")
+    parser.add_argument("--resume", action="store_true", help="ask only for what the last attempt got no answer to")
     kinds = parser.add_subparsers(required=True, metavar="KIND")
 
     def add(method: Callable, arguments: Callable[[SparkSession, Namespace], tuple] = lambda *_: ()) -> ArgumentParser:
@@ -124,6 +149,9 @@ def _add_runs(parser: ArgumentParser) -> None:
     _add_bounds(window)
     window.add_argument("--rules", nargs="+", help="the rules to apply, by default all")
 
+    given = add(Run.given_keys, lambda spark, o: (read_key_list(spark, o.csv),))
+    given.add_argument("csv", help="headed CSV file of keys")
+
     backfill = add(Run.backfill, lambda _, o: (o.csv, o.year))
     items = add(Run.explicit_items, lambda spark, o: (read_key_list(spark, o.csv, [KEY, "doc_type"]), o.year))
     for kind in (backfill, items):
@@ -141,22 +169,38 @@ def _add_bounds(parser: ArgumentParser) -> None:
         parser.add_argument(bound, type=datetime.fromisoformat, help="ISO time, included; UTC unless it names a zone")
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _limits(options: Namespace) -> Limits:
+    return Limits(requests_per_second=options.rate)
+
+
 def _tables(spark: SparkSession, options: Namespace) -> Tables:
+    choices = {
+        "documents_dir": options.documents,
+        "profiles": spark.read.schema(schemas.STATED_PROFILES).parquet(options.profiles) if options.profiles else None,
+        "default_region": options.default_region,
+    }
     if not options.jdbc_url:
-        return Tables(spark, options.data)
+        return Tables(spark, options.data, **choices)
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return DatabaseTables(spark, options.data, Connection(options.jdbc_url, properties))
+    return DatabaseTables(spark, options.data, Connection(options.jdbc_url, properties), **choices)
 
 
 def _run(tables: Tables, options: Namespace) -> DataFrame:
     """Score a set of keys, store the results and account for every key."""
-    run = Run(tables, options.at or datetime.now(timezone.utc), options.output, options.transport)
+    run_time, scorer = options.at or datetime.now(timezone.utc), options.scorer and OutsideScorer(options.scorer)
+    run = Run(tables, run_time, options.output, options.transport, _limits(options), scorer, options.resume)
     outcomes = options.method(run, *options.arguments(tables.spark, options))
     return outcomes.groupBy("rule_name", "outcome").count().orderBy("rule_name", "outcome")
 
 
 def _query(tables: Tables, options: Namespace) -> DataFrame:
     """Run a named query and save its result under reports/."""
+    if options.documents or options.profiles or options.default_region != DEFAULT_REGION:
+        raise SystemExit("named queries read only --data; use the commands score or run instead")
     function = QUERIES[options.name]
     folders = {"output_dir": options.output, "store_dir": getattr(options, "store_dir", None)}
     taken = {name: folder for name, folder in folders.items() if name in inspect.signature(function).parameters}
@@ -165,11 +209,61 @@ def _query(tables: Tables, options: Namespace) -> DataFrame:
 
 def _stream(tables: Tables, options: Namespace) -> DataFrame:
     """Start or resume a streaming job."""
-    job = STREAMS[options.name](tables, f"{options.output}/streams/{options.name}")
-    job.start(options.source, options.every).awaitTermination()
+    return _follow(STREAMS[options.name](tables, f"{options.output}/streams/{options.name}"), options)
+
+
+def _stream_fetching(tables: Tables, options: Namespace) -> DataFrame:
+    """Start or resume the stream that fetches and scores changed documents, and retries those not there yet."""
+    if options.until:
+        heartbeat(tables.spark, options.source, options.until)
+    folder = f"{options.output}/streams/fetching"
+    return _follow(FetchingScoring(tables, folder, options.transport, options.retry_hours, _limits(options)), options)
+
+
+def _follow(job: StreamJob, options: Namespace) -> DataFrame:
+    """Run a stream until it ends, and once a minute save how long the phases of its new batches took."""
+    query, n_saved, has_ended = job.start(options.source, options.every), 0, False
+    while not has_ended:
+        has_ended = query.awaitTermination(60)
+        phases = batch_phases(job.spark, query).where(f"batch_id >= {n_saved}")
+        replacing_partitions(phases, ["batch_id"]).parquet(f"{job.output_dir}/phase_timings")
+        n_saved = phases.selectExpr(f"ifnull(max(batch_id) + 1, {n_saved})").first()[0]
     return job.result()
 
 
+def _score(tables: Tables, options: Namespace) -> DataFrame:
+    """Score all documents, each under its stated profile, and save the scores under reports/."""
+    return write_table(profile_sheet(tables.corpus()), f"{options.output}/reports/scores")
+
+
+def _consolidate(tables: Tables, options: Namespace) -> DataFrame:
+    """Merge the writes of the output folder's store into one table, and list the folders that this makes needless."""
+    results = ResultStore(tables.spark, options.output)
+    results.consolidate(options.into)
+    needless = literal_frame(tables.spark, [{"folder": folder} for folder in results.superseded()], "folder string")
+    return write_table(needless, f"{options.output}/reports/superseded")
+
+
+def _write_items(tables: Tables, options: Namespace) -> DataFrame:
+    """Write the stored results as checked items of a bounded size."""
+    return write_items(tables.stored_results(), options.output, options.max_bytes).groupBy("n_parts").count()
+
+
+def _read_items(tables: Tables, options: Namespace) -> DataFrame:
+    """Put records together from their items, and set aside those that lost a part."""
+    return read_items(tables.spark, options.items, options.output).groupBy("state").count()
+
+
+def _lay_out_by_key(tables: Tables, options: Namespace) -> DataFrame:
+    """Copy the catalog, the documents and the stored results in a layout from which a run reads only its keys."""
+    return loads.lay_out_by_key(tables, options.output)
+
+
+def _load_documents(tables: Tables, options: Namespace) -> DataFrame:
+    """Load and score an export of the document service, and set its bad lines aside."""
+    return write_table(loads.load_documents(tables, options.files, options.output), f"{options.output}/reports/export")
+
+
 def _lookup(tables: Tables, options: Namespace) -> DataFrame:
     """Show the leading records that runs have stored for some keys."""
     keys = KeySet(literal_frame(tables.spark, [{KEY: key} for key in set(options.keys)], f"{KEY} string"))
@@ -209,4 +303,5 @@ def _load_mappings(tables: Tables, options: Namespace) -> DataFrame:
 def _fetch(tables: Tables, options: Namespace) -> DataFrame:
     """Fetch the documents of a list of keys from the document service."""
     items = read_key_list(tables.spark, options.csv, [KEY, "doc_type"])
-    return loads.fetch_items(tables, items, options.transport, options.output).groupBy("outcome").count()
+    fetched = loads.fetch_items(tables, items, options.transport, options.output, _limits(options), options.resume)
+    return fetched.groupBy("outcome").count()

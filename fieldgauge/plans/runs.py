@@ -9,8 +9,9 @@ from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fieldgauge.jobs.runs import Run
+from fieldgauge.jobs.runs import SCHEDULED, Run
 from fieldgauge.operators.lineage import Cohort
 from fieldgauge.plans.lineage import DEFAULT_COHORT
 from fieldgauge.plans.store import result_standing
@@ -93,5 +94,14 @@ def post_run_report(
     return result_standing(spark, data_dir, store_dir=run.output_dir)
 
 
+def run_phase_timings(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Run the scheduled job, and read back the time and the Spark tasks of each of its phases and of the whole."""
+    run = _run(spark, data_dir, run_time, output_dir)
+    run.scheduled()
+    return run.phase_timings().where(F.col("run_id") == run.id_for(SCHEDULED))
+
+
 def _run(spark: SparkSession, data_dir: str, run_time: datetime, output_dir: str | None) -> Run:
     return Run(Tables(spark, data_dir), run_time, output_dir or scratch_dir(spark, "run"))
