@@ -3,6 +3,9 @@
 They take DataFrames with the columns ``doc_id`` and ``text``. Unless an operator says otherwise, other columns pass
 through, an input column named like an output column is replaced, and an empty table gives an empty result.
 
+A text is one Spark value, so it must stay below 2 GB, and a task holds a few copies of it. Beyond that, a long text is
+worked on in parts of a few megabytes. Only a single word is never cut, and takes up to 50 times its size.
+
 The package travels to the Python workers by value, so executors need not have it installed.
 """
 

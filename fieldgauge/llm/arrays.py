@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,50 @@ from pyspark.sql import functions as F
 # Working arrays take a few dozen times the text that they describe.
 SLICE_BYTES = 1024 * 1024
 
+T = TypeVar("T")
 
-def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that gives ``function`` whole texts, about ``SLICE_BYTES`` at a time, with null as empty."""
+
+def text_function(
+    of_texts: Callable[[pa.Array], pa.Array], of_long_text: Callable[[np.ndarray], pa.Array], result_type: str
+) -> Callable[[Column | str], Column]:
+    """A column function with one result for each text; see ``by_slices``."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([function(texts[part]) for part in slices(pc.binary_length(texts), SLICE_BYTES)])
+        return pa.concat_arrays(list(by_slices(texts, of_texts, of_long_text)))
 
     return F.arrow_udf(over_slices, result_type)
 
 
+def by_slices(
+    texts: pa.Array, of_texts: Callable[[pa.Array], T], of_long_text: Callable[[np.ndarray], T]
+) -> Iterator[T]:
+    """Apply ``of_texts`` to about ``SLICE_BYTES`` of whole texts at a time, with null as empty.
+
+    The bytes of a longer text go to ``of_long_text``, which is to work on it in parts.
+    """
+    texts = texts.fill_null("")
+    sizes = pc.binary_length(texts).to_numpy()
+    for part in slices(sizes, SLICE_BYTES):
+        own, n_long = texts[part], int(sizes[part][:1].sum() > SLICE_BYTES)
+        if n_long:
+            yield of_long_text(flat_bytes(own[:1])[0])
+        if len(own) > 1 or not n_long:
+            yield of_texts(own[n_long:])
+
+
+def stretches(data: np.ndarray, n_bytes: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of about ``n_bytes``, at least one, that part no word."""
+    start, space = 0, re.compile(rb"\s")
+    while len(data) - start > 1.5 * n_bytes and (found := space.search(data.data, start + n_bytes)):
+        yield start, found.start()
+        start = found.start()
+    yield start, len(data)
+
+
+def one_text(data: np.ndarray) -> pa.Array:
+    return pa.array([data.tobytes()], pa.binary()).view(pa.string())
+
+
 def slices(sizes: np.ndarray | pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive slices, at least one, whose sizes add up to at most ``limit`` plus their first item."""
     bins = np.cumsum(np.asarray(sizes), dtype=np.int64) // limit
@@ -98,6 +132,23 @@ class Words(NamedTuple):
         return *flat_bytes(encoded.dictionary), encoded.indices.to_numpy()
 
 
+def word_parts(
+    data: np.ndarray, step: int, overlap: int, split: Callable[[pa.Array], Words] = Words.of
+) -> Iterator[pa.Array]:
+    """One long text as texts of about ``SLICE_BYTES``, each of which starts with the last ``overlap`` words before it.
+
+    Every part but the last moves on by a multiple of ``step`` words, and the last by at least one. No word is cut.
+    """
+    held = data[:0]
+    for start, end in stretches(data, SLICE_BYTES):
+        words = split(one_text(np.concatenate([held, data[start:end]])))
+        n_passed = max(words.text_offsets[1] - overlap - 1, 0) // step * step
+        if n_passed:
+            yield one_text(words.data[: words.offsets[n_passed + overlap]])
+        held = words.data[words.offsets[n_passed] :]
+    yield one_text(held)
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Well-mixed 64-bit hashes of integers, by the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)

@@ -8,7 +8,6 @@ follows the size of the corpus. So blocks and shards both have a bounded size.
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fieldgauge.llm.arrays import cut_bytes, flat_bytes, lists
+from fieldgauge.llm.arrays import cut_bytes, flat_bytes, lists, stretches
 from fieldgauge.llm.varints import pack, unpack
 from fieldgauge.session import checkpoint
 
@@ -156,7 +155,7 @@ def _cut(
     for rows in _gathered(batches, block_bytes):
         data, offsets = flat_bytes(rows["text"].fill_null(""))
         n_ended = 0
-        for start, end in _stretches(data, block_bytes):
+        for start, end in stretches(data, block_bytes):
             ends = offsets[n_ended + 1 : np.searchsorted(offsets, end, "right")] - start
             stretch = np.insert(np.frombuffer(data[start:end].tobytes().translate(translation), np.uint8), ends, *BREAK)
             tokens, places = _tokens(stretch)
@@ -179,15 +178,6 @@ def _gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
-def _stretches(data: np.ndarray, n_bytes: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of about ``n_bytes``, at least one, that part no word."""
-    start, space = 0, re.compile(rb"\s")
-    while len(data) - start > 1.5 * n_bytes and (found := space.search(data.data, start + n_bytes)):
-        yield start, found.start()
-        start = found.start()
-    yield start, len(data)
-
-
 def _tokens(data: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words and breaks of translated text, and where each starts."""
     is_break, is_token = data == ord(BREAK), data != ord(_SPACE)

@@ -60,6 +60,10 @@ class Vocabulary:
         tokens = self.encode_pieces(split.pieces)
         return lists(tokens.values, tokens.offsets.to_numpy()[split.text_offsets])
 
+    def encode_long(self, data: np.ndarray) -> pa.ListArray:
+        ids = pa.concat_arrays([self.encode(part).flatten() for part in self.pre_tokenizer.parts(data)])
+        return lists(ids, [0, len(ids)])
+
     def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each pre-token. Each distinct one is merged once."""
         words = pieces.dictionary_encode()
@@ -121,7 +125,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special token is added, but one that is spelled out in the text becomes its id.
     """
-    token_ids = text_function(vocabulary.encode, "array<int>")
+    token_ids = text_function(vocabulary.encode, vocabulary.encode_long, "array<int>")
     return with_costly_column(docs.drop("token_ids"), "token_ids", token_ids("text"))
 
 

@@ -11,13 +11,15 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 
-from fieldgauge.llm.arrays import cut_bytes, flat_bytes
+from fieldgauge.llm.arrays import SLICE_BYTES, cut_bytes, flat_bytes, one_text
 
 # The endings that form a pre-token together with an apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 UNSEEN, LETTER, NUMBER, SYMBOL, WHITE = range(5)
 
+_PROBE_BYTES = 4096
+
 
 class PreTokens(NamedTuple):
     """The pre-tokens of several texts, end to end."""
@@ -25,26 +27,26 @@ class PreTokens(NamedTuple):
     pieces: pa.Array
     char_offsets: np.ndarray
     text_offsets: np.ndarray
-    opens_gap: np.ndarray
+    chars: np.ndarray
 
 
 class PreTokenizer:
     """Applies the byte-level split pattern to all characters of a batch at once.
 
     The pattern takes runs of letters, of numbers and of other symbols, each with one space before it, and runs of
-    white space. Contractions and special tokens are pieces of their own. A piece ``opens_gap`` if it starts with
-    white space that follows something else; the texts on the two sides of such a cut split independently.
+    white space. Contractions and special tokens are pieces of their own.
     """
 
     def __init__(self, special_tokens: Iterable[str]) -> None:
         longest_first = sorted(special_tokens, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._special_pairs = [ord(left) << 32 | ord(right) for own in longest_first for left, right in pairwise(own)]
         self._kinds = None
 
     def split(self, texts: pa.Array) -> PreTokens:
         data, byte_offsets = flat_bytes(texts)
         joined = data.tobytes().decode()
-        chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        chars = _code_points(joined)
         byte_of_char = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
         text_starts = np.searchsorted(byte_of_char, byte_offsets)
         specials = list(self._special_spans(joined, text_starts))
@@ -62,9 +64,34 @@ class PreTokenizer:
             is_cut[start + 1 : end] = False
 
         cuts = np.flatnonzero(is_cut)
-        opens_gap = np.diff(is_white, prepend=False) & is_white
-        pieces = cut_bytes(data, byte_of_char[cuts])
-        return PreTokens(pieces, cuts, np.searchsorted(cuts, text_starts), opens_gap[cuts[:-1]])
+        return PreTokens(cut_bytes(data, byte_of_char[cuts]), cuts, np.searchsorted(cuts, text_starts), chars)
+
+    def is_firm_cut(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether any text splits, between two such characters, into halves that split like texts of their own.
+
+        That holds where the kind of character changes, except after white space, after an apostrophe that may start a
+        contraction, and where the two could be part of a special token.
+        """
+        left, right = self._kinds_of(before), self._kinds_of(after)
+        may_be_special = np.isin(before.astype(np.int64) << 32 | after, self._special_pairs)
+        return (left != right) & (left != WHITE) & ((before != ord("'")) | (right != LETTER)) & ~may_be_special
+
+    def parts(self, data: np.ndarray) -> Iterator[pa.Array]:
+        """The bytes of one long text as texts of about ``SLICE_BYTES`` that meet at firm cuts."""
+        start, place = 0, SLICE_BYTES
+        while place < len(data):
+            while data[place] & 0xC0 == 0x80:
+                place -= 1
+            probe = data[place : place + _PROBE_BYTES].tobytes().decode(errors="ignore")
+            chars = _code_points(probe)
+            firm = np.flatnonzero(self.is_firm_cut(chars[:-1], chars[1:]))
+            if not len(firm):
+                place += _PROBE_BYTES
+                continue
+            end = place + len(probe[: firm[0] + 1].encode())
+            yield one_text(data[start:end])
+            start, place = end, end + SLICE_BYTES
+        yield one_text(data[start:])
 
     def _special_spans(self, joined: str, text_starts: np.ndarray) -> Iterator[tuple[int, int]]:
         if self._special.search(joined):
@@ -85,6 +112,10 @@ class PreTokenizer:
         return self._kinds.take(chars)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def _cut_contractions(chars: np.ndarray, is_cut: np.ndarray, is_wall: np.ndarray) -> None:
     apostrophes = np.flatnonzero((chars == ord("'")) & is_cut[:-1])
     for ending in CONTRACTIONS:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.llm.arrays import lists, text_function
-from fieldgauge.llm.random_indexing import N_FEATURES, context_vectors, document_vectors
+from fieldgauge.llm.random_indexing import N_FEATURES, context_vectors, document_vectors, long_document_vector
 from fieldgauge.llm.training import Adam, Weights, clean_labels, drawn, examples, log_odds, sigmoid
 
 N_HIDDEN = 32
@@ -28,7 +29,13 @@ class QualityModel:
     temperature: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        _, logits = _forward(self.weights, document_vectors(texts, self.contexts))
+        return self._judge(document_vectors(texts, self.contexts))
+
+    def score(self) -> Column:
+        return _of_vectors(self._judge, self.contexts, "double")
+
+    def _judge(self, vectors: np.ndarray) -> pa.Array:
+        _, logits = _forward(self.weights, vectors)
         return pa.array(sigmoid(logits / self.temperature))
 
 
@@ -41,11 +48,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     """
     contexts = context_vectors(docs)
 
-    def pooled(texts: pa.Array) -> pa.Array:
-        return lists(document_vectors(texts, contexts).ravel(), np.arange(len(texts) + 1) * N_FEATURES)
+    def as_lists(vectors: np.ndarray) -> pa.Array:
+        return lists(vectors.ravel(), np.arange(len(vectors) + 1) * N_FEATURES)
 
     chosen = examples(docs, drawn(clean_labels(labels), max_examples, seed))
-    table = chosen.withColumn("text", text_function(pooled, "array<float>")("text")).toArrow().sort_by("doc_id")
+    table = chosen.withColumn("text", _of_vectors(as_lists, contexts, "array<float>")).toArrow().sort_by("doc_id")
     vectors = table["text"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     targets = table["label"].to_numpy()
 
@@ -57,12 +64,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, from the whole text alone. A null text scores like an empty one."""
-    return docs.withColumn("score", text_function(model.probabilities, "double")("text"))
+    return docs.withColumn("score", model.score())
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
     """The rows that score at least ``min_score``, unchanged and with their repeats."""
-    return docs.where(text_function(model.probabilities, "double")("text") >= F.lit(min_score))
+    return docs.where(model.score() >= F.lit(min_score))
 
 
 def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
@@ -81,6 +88,15 @@ def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(min(np.geomspace(0.1, 10, 201), key=loss))
 
 
+def _of_vectors(function: Callable[[np.ndarray], pa.Array], contexts: np.ndarray, result_type: str) -> Column:
+    """What ``function`` makes of the pooled vector of each row's text."""
+    return text_function(
+        lambda texts: function(document_vectors(texts, contexts)),
+        lambda data: function(long_document_vector(data, contexts)),
+        result_type,
+    )("text")
+
+
 def _forward(weights: Weights, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.tanh(vectors @ weights["hidden"] + weights["hidden_bias"])
     return hidden, hidden @ weights["output"] + weights["output_bias"]

@@ -10,11 +10,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgauge.llm.arrays import SLICE_BYTES, Words, hash_runs, lists, run_sums, runs, scramble, slices
+from fieldgauge.llm.arrays import Words, by_slices, hash_runs, lists, run_sums, runs, scramble, word_parts
 
 FORM_WIDTH = 64
 CONTEXT_WIDTH = 16
@@ -51,6 +50,21 @@ def document_vectors(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
     These are the share of words that repeat their predecessor, the share of those that are new in their passage, and
     how short the text is. All three level off, so a text far longer than any example is still judged by its words.
     """
+    return _pooled(_totals(texts, contexts))
+
+
+def long_document_vector(data: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The same for the bytes of one long text."""
+    return _pooled(sum(_totals(part, contexts) for part in word_parts(data, PASSAGE_WORDS, 0)))
+
+
+def _pooled(totals: np.ndarray) -> np.ndarray:
+    *sums, n_words = totals
+    return np.vstack([sums / np.maximum(n_words, 1), (1 + n_words) ** -0.5]).T.astype(np.float32)
+
+
+def _totals(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
+    """A column for each text: the sum of its words' vectors, and its numbers of repeating, new and all words."""
     words = Words.of(texts)
     data, offsets, numbers = words.distinct()
     vectors = np.concatenate([_form_vectors(data, offsets), contexts[:, _slots(hash_runs(data, offsets))]])
@@ -63,8 +77,7 @@ def document_vectors(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
     starts = np.searchsorted(used, words.text_offsets << 32)
     used, counts = used & 0xFFFFFFFF, counts.astype(np.float32)
     sums = [run_sums(dimension.take(used) * counts, starts) for dimension in vectors]
-    shares = np.array([*sums, n_repeats, np.diff(starts)]) / np.maximum(n_words, 1)
-    return np.vstack([shares, (1 + n_words) ** -0.5]).T.astype(np.float32)
+    return np.array([*sums, n_repeats, np.diff(starts), n_words])
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -101,9 +114,9 @@ def _form_vectors(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _context_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(N_WORD_SLOTS * CONTEXT_WIDTH)
     for batch in batches:
-        texts = batch["text"].fill_null("")
-        for part in slices(pc.binary_length(texts), SLICE_BYTES):
-            _add_neighbours(sums, Words.of(texts[part]))
+        for parts in by_slices(batch["text"], lambda texts: [texts], lambda data: word_parts(data, 1, 1)):
+            for texts in parts:
+                _add_neighbours(sums, Words.of(texts))
     sums = sums.astype(np.int64).reshape(N_WORD_SLOTS, CONTEXT_WIDTH)
     slots = np.flatnonzero(sums.any(axis=1))
     rows = lists(sums[slots].ravel(), np.arange(len(slots) + 1) * CONTEXT_WIDTH)

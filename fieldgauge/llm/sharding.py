@@ -55,6 +55,9 @@ def assign_shards(docs: DataFrame, n_shards: int, row_overhead: int = 16, part_b
     they fill over 1/32 of it. A shard misses the mean size by at most 1/512 of it, or by one document or such group
     if that is more. The texts are shuffled once, into tasks of about ``part_bytes`` however large a shard is.
 
+    There are at most ``MAX_RANGES`` ranges. So beyond 1,562 shards the bound of 1/512 grows in proportion, and beyond
+    3.3 TB a task sorts up to 1/50,000 of all bytes, which is 2 GB at 100 TB, and spills what it cannot hold.
+
     Every row gets a slot of its own, also if its id is null or the row is repeated. Shards stay empty if there are
     too few rows. The same rows give the same result however they are partitioned, unless repeats of one whole row
     overfill a range: those can only be told apart by their position.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fieldgauge.llm.arrays import Words, offsets_of, run_sums, runs, text_function
+from fieldgauge.llm.arrays import Words, offsets_of, run_sums, runs, text_function, word_parts
 from fieldgauge.llm.bit_slices import near_pairs
 from fieldgauge.llm.components import component_roots, unite
 from fieldgauge.llm.rows import keep_rows, row_key
@@ -35,7 +35,8 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     half the space-joined shingles, repeats included. A text with fewer words is one shingle; a null or blank text
     has the fingerprint zero.
     """
-    return text_function(partial(_fingerprints, shingle_words=shingle_words), "long")(text)
+    of_texts, of_long_text = (partial(own, shingle_words=shingle_words) for own in (_fingerprints, _long_fingerprint))
+    return text_function(of_texts, of_long_text, "long")(text)
 
 
 def find_near_copies(
@@ -114,6 +115,19 @@ def _bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    return _majority(_margins(texts, shingle_words))
+
+
+def _long_fingerprint(data: np.ndarray, shingle_words: int) -> pa.Array:
+    return _majority(sum(_margins(part, shingle_words) for part in word_parts(data, 1, shingle_words - 1)))
+
+
+def _majority(margins: np.ndarray) -> pa.Array:
+    return pa.array(np.packbits(margins > 0, axis=1, bitorder="little").view("<i8").ravel())
+
+
+def _margins(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, how many more of its shingles have the bit than lack it."""
     words = Words.of(pc.ascii_lower(texts))
     n_words = np.diff(words.text_offsets)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
@@ -129,7 +143,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
         hashes = np.array([xxh64_intdigest(data[start:end], HASH_SEED) for start, end in spans], np.uint64)
         low, high = np.searchsorted(offsets, [first, first + len(hashes) - 1], "right")
         votes[low - 1 : high] += _count_bits(hashes, (offsets[low - 1 : high + 1] - first).clip(0, len(hashes)))
-    return pa.array(np.packbits(2 * votes > n_shingles[:, None], axis=1, bitorder="little").view("<i8").ravel())
+    return 2 * votes - n_shingles[:, None]
 
 
 def _count_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

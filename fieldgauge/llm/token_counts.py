@@ -1,8 +1,8 @@
 """Token counts that follow edits without encoding whole documents again.
 
 Each document keeps a segment tree. A leaf is a run of pre-tokens, and every node holds the characters and the tokens
-below it. Leaves are cut only where white space starts, since no pre-token depends on text beyond such a cut. The tree
-is a flat array: node 1 is the root, node n has the children 2n and 2n + 1, and unused leaves are empty.
+below it. Leaves meet only at firm cuts, such as the end of a run of letters, since no pre-token depends on text beyond
+those. The tree is a flat array: node 1 is the root, node n has the children 2n and 2n + 1, and unused leaves are empty.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Rows are independent of each other. The result can be stored and edited later.
     """
-    trees = text_function(partial(_trees, vocabulary=vocabulary), "array<int>")
+    trees = text_function(*(partial(own, vocabulary=vocabulary) for own in (_trees, _long_tree)), "array<int>")
     return docs.withColumn("token_tree", trees("text")).withColumn("n_tokens", _root_tokens())
 
 
@@ -86,15 +86,21 @@ def _trees(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return pa.array([_tree(leaves).ravel() for leaves in _leaves(texts, vocabulary)], _TREE)
 
 
+def _long_tree(data: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    leaves = np.concatenate([_leaves(part, vocabulary)[0] for part in vocabulary.pre_tokenizer.parts(data)])
+    return pa.array([_tree(leaves).ravel()], _TREE)
+
+
 def _leaves(texts: pa.Array, vocabulary: Vocabulary) -> list[np.ndarray]:
     """Encode the texts, and return for each the characters and tokens of its leaves."""
     split = vocabulary.pre_tokenizer.split(texts)
     token_offsets = offsets_of(vocabulary.encode_pieces(split.pieces).value_lengths().to_numpy())
-    gaps = np.flatnonzero(split.opens_gap)
-    text_starts = split.text_offsets[np.searchsorted(split.text_offsets, gaps, "right") - 1]
-    stretch = (split.char_offsets[gaps] - split.char_offsets[text_starts]) // LEAF_CHARS
+    starts = split.char_offsets[:-1]
+    firm = np.flatnonzero(vocabulary.pre_tokenizer.is_firm_cut(split.chars[starts - 1], split.chars[starts]))
+    text_starts = split.text_offsets[np.searchsorted(split.text_offsets, firm, "right") - 1]
+    stretch = (split.char_offsets[firm] - split.char_offsets[text_starts]) // LEAF_CHARS
     is_first = (np.diff(stretch, prepend=0) != 0) | (np.diff(text_starts, prepend=-1) != 0)
-    cuts = np.union1d(gaps[is_first & (stretch > 0)], split.text_offsets)
+    cuts = np.union1d(firm[is_first & (stretch > 0)], split.text_offsets)
     leaves = np.diff(np.stack([split.char_offsets[cuts], token_offsets[cuts]], axis=1), axis=0)
     firsts = np.searchsorted(cuts, split.text_offsets).tolist()
     return [leaves[first:end] for first, end in zip(firsts, firsts[1:])]

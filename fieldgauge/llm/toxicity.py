@@ -6,20 +6,22 @@ scattered insults add up, a short one is not diluted by a long text around it, a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from copy import deepcopy
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldgauge.llm.arrays import text_function
+from fieldgauge.llm.arrays import by_slices, lists, offsets_of, run_sums, text_function
 from fieldgauge.llm.recurrent import backward, forward, initial_weights
 from fieldgauge.llm.training import Adam, Weights, clean_labels, drawn, examples, log_odds, sigmoid
-from fieldgauge.llm.windows import N_SLOTS, Reading, Spelling, read, read_in_slices
+from fieldgauge.llm.windows import N_SLOTS, Reading, Spelling, read, read_in_slices, window_parts, window_texts
 from fieldgauge.session import checkpoint
 
 VECTOR_WIDTH = 4
@@ -53,16 +55,25 @@ class ToxicityModel:
         logits, _ = self.judge(read(texts))
         return pa.array(sigmoid(logits.astype(np.float64)))
 
+    def long_probability(self, data: np.ndarray) -> pa.Array:
+        logits = np.concatenate([self.window_logits(read(part)) for part in window_parts(data)])
+        worst = np.sort(logits)[::-1][None, :N_WORST_WINDOWS]
+        return pa.array(sigmoid(self.document_logits(worst, np.True_).astype(np.float64)))
+
     def judge(self, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
         """Score all windows; return each text's logit and its worst windows."""
+        logits = self.window_logits(reading)
+        worst = reading.worst_windows(logits, N_WORST_WINDOWS)
+        return self.document_logits(logits[worst], worst >= 0), worst
+
+    def window_logits(self, reading: Reading) -> np.ndarray:
         vectors = self.vectors(reading.spelling)
         logits = np.empty(len(reading.windows), np.float32)
         for first in range(0, len(logits), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             words = reading.windows[part].T
             logits[part] = forward(self.weights, vectors.take(words, axis=0), words >= 0).logits
-        worst = reading.worst_windows(logits, N_WORST_WINDOWS)
-        return self.document_logits(logits[worst], worst >= 0), worst
+        return logits
 
     def document_logits(self, window_logits: np.ndarray, is_present: np.ndarray) -> np.ndarray:
         return self.weights["document_bias"] + (np.logaddexp(0, window_logits) * is_present).sum(axis=1)
@@ -78,19 +89,32 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = 3000, max_text_bytes: int = 8192, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_per_class: int = 3000,
+    windows_per_text: int = 32,
+    max_bytes_per_class: int = 16 * 1024 * 1024,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, label).
 
-    The examples are whole texts of at most ``max_text_bytes``, and at most ``max_per_class`` of each label; only
-    they are collected. Labels that are null, contradict each other or name no document are ignored. Without
+    At most ``max_per_class`` documents of each label are drawn by a hash of their id, whatever their length. The
+    executors count the words of these whole texts, and pick from each the ``windows_per_text`` in which those counts
+    see most evidence. Only such windows are collected for the network, for as many documents of the draw as fill
+    ``max_bytes_per_class``. Labels that are null, contradict each other or name no document are ignored. Without
     examples of both classes, every text gets the smoothed share of label 1.
     """
-    short = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_text_bytes)
-    usable = checkpoint(clean_labels(labels).join(short, "doc_id", "left_semi"))
+    usable = checkpoint(clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
     clean, toxic = (drawn(usable.where(F.col("label") == label), max_per_class, seed) for label in (0, 1))
-    table = examples(short, clean.union(toxic)).toArrow().sort_by("doc_id")
-    model = _train(table["text"].combine_chunks(), table["label"].to_numpy(), np.random.default_rng(seed))
+    chosen = checkpoint(examples(docs, clean.union(toxic)))
+    evidence = _Evidence.of(chosen, windows_per_text)
+
+    excerpt = text_function(evidence.excerpts, evidence.long_excerpt, "array<string>")("text")
+    draw = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    before = F.sum(F.octet_length(F.array_join("excerpt", ""))).over(draw.rowsBetween(Window.unboundedPreceding, -1))
+    excerpts = chosen.select("doc_id", "label", excerpt.alias("excerpt")).withColumn("before", F.zeroifnull(before))
+    table = excerpts.where(F.col("before") < max_bytes_per_class).toArrow().sort_by("doc_id")
+    model = _train(table["excerpt"].combine_chunks(), table["label"].to_numpy(), evidence, np.random.default_rng(seed))
     # Training shows both classes equally often.
     model.weights["document_bias"] += log_odds(*usable.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
     return model
@@ -98,10 +122,10 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, from the whole text alone. A null text scores like an empty one."""
-    return docs.withColumn("score", text_function(model.probabilities, "double")("text"))
+    return docs.withColumn("score", text_function(model.probabilities, model.long_probability, "double")("text"))
 
 
-def _train(texts: pa.Array, targets: np.ndarray, random: np.random.Generator) -> ToxicityModel:
+def _train(excerpts: pa.Array, targets: np.ndarray, evidence: _Evidence, random: np.random.Generator) -> ToxicityModel:
     weights = initial_weights(2 * VECTOR_WIDTH, N_HIDDEN, random) | {"document_bias": np.zeros(1, np.float32)}
     model = ToxicityModel(*np.zeros((2, N_SLOTS, VECTOR_WIDTH), np.float32), weights)
     if len(np.unique(targets)) < 2:
@@ -110,8 +134,8 @@ def _train(texts: pa.Array, targets: np.ndarray, random: np.random.Generator) ->
         return model
     # This offsets the evidence that windows give before any training.
     weights["document_bias"][:] = -N_WORST_WINDOWS * np.log(2)
-    reading = read_in_slices(texts)
-    _start_from_counts(model, reading, targets)
+    model.word_vectors[:, 0], model.gram_vectors[:, 0] = evidence.of_words, evidence.of_grams
+    reading = read_in_slices(excerpts.flatten())._replace(text_offsets=offsets_of(excerpts.value_lengths().to_numpy()))
     return min(_passes(model, reading, targets, random), key=itemgetter(0))[1]
 
 
@@ -169,23 +193,70 @@ def _learn(model: ToxicityModel, reading: Reading, worst: np.ndarray, targets: n
     return {name: clip * gradient for name, gradient in gradients.items()}
 
 
-def _start_from_counts(model: ToxicityModel, reading: Reading, targets: np.ndarray) -> None:
-    """Start one component of every vector at the evidence that its word or gram gives for label 1.
+@dataclass(frozen=True)
+class _Evidence:
+    """How strongly each slot of words and of grams speaks for label 1. One component of every vector starts there.
 
     From zero, gradient descent would need far more examples to find the few telling words of long documents. The
     stem of an insult also turns up in the odd harmless word, so a gram is judged a second time, by the documents that
     hold it in several words.
     """
-    word_counts, gram_counts, repeat_counts = np.zeros((3, 2, N_SLOTS), np.float32)
-    for text, label in enumerate(targets):
-        windows = reading.windows[reading.text_offsets[text] : reading.text_offsets[text + 1]]
+
+    of_words: np.ndarray
+    of_grams: np.ndarray
+    n_windows: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, n_windows: int) -> _Evidence:
+        partial_counts = examples.mapInArrow(_count_features, "feature long, n_clean int, n_toxic int")
+        features, *totals = partial_counts.groupBy("feature").sum("n_clean", "n_toxic").toArrow().columns
+        counts = np.zeros((2, 3 * N_SLOTS), np.float32)
+        counts[:, features.to_numpy()] = [own.to_numpy() for own in totals]
+        words, grams, repeats = (_evidence(*own) for own in np.split(counts, 3, axis=1))
+        return cls(words.astype(np.float32), np.maximum(grams, repeats).astype(np.float32), n_windows)
+
+    def excerpts(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's most suspect windows."""
+        reading = read(texts)
+        return window_texts(texts, reading.worst_windows(self._suspicion(reading), self.n_windows))
+
+    def long_excerpt(self, data: np.ndarray) -> pa.ListArray:
+        leading = pa.array([], pa.string())
+        for part in window_parts(data):
+            windows = pa.concat_arrays([leading, self.excerpts(part).flatten()])
+            leading = windows.take(np.sort(np.argsort(-self._suspicion(read(windows)), stable=True)[: self.n_windows]))
+        return lists(leading, [0, len(leading)])
+
+    def _suspicion(self, reading: Reading) -> np.ndarray:
+        """For each window, the evidence of its worst word."""
+        word_slots, gram_slots, gram_offsets = reading.spelling
+        of_grams = run_sums(self.of_grams[gram_slots], gram_offsets) / np.sqrt(np.diff(gram_offsets))
+        return np.append(self.of_words[word_slots] + of_grams, 0)[reading.windows].max(axis=1)
+
+
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents of each label hold each feature."""
+
+    def of_long_text(data: np.ndarray) -> list[np.ndarray]:
+        return [reduce(np.union1d, (own for part in window_parts(data) for own in _features(part)))]
+
+    counts = np.zeros((2, 3 * N_SLOTS), np.int32)
+    for batch in batches:
+        features = chain.from_iterable(by_slices(batch["text"], _features, of_long_text))
+        for label, own in zip(batch["label"].to_pylist(), features):
+            counts[label, own] += 1
+    held = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch([held, *counts[:, held]], ["feature", "n_clean", "n_toxic"])
+
+
+def _features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text the slots of its words, then of their grams, then of the grams that several of them hold."""
+    reading = read(texts)
+    for start, end in pairwise(reading.text_offsets):
+        windows = reading.windows[start:end]
         used = reading.spelling.take(np.unique(windows[windows >= 0]))
         grams, n_uses = np.unique(used.gram_slots, return_counts=True)
-        word_counts[label, used.word_slots] += 1
-        gram_counts[label, grams] += 1
-        repeat_counts[label, grams[n_uses > 1]] += 1
-    model.word_vectors[:, 0] = _evidence(*word_counts)
-    model.gram_vectors[:, 0] = np.maximum(_evidence(*gram_counts), _evidence(*repeat_counts))
+        yield np.concatenate([used.word_slots, N_SLOTS + grams, 2 * N_SLOTS + grams[n_uses > 1]])
 
 
 def _evidence(n_clean: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fieldgauge.llm.arrays import SLICE_BYTES, Words, hash_runs, offsets_of, runs, scramble, slices
+from fieldgauge.llm.arrays import (
+    SLICE_BYTES,
+    Words,
+    cut_bytes,
+    hash_runs,
+    lists,
+    offsets_of,
+    runs,
+    scramble,
+    slices,
+    word_parts,
+)
 
 WINDOW_WORDS = 48
 WINDOW_STRIDE = 40
@@ -46,13 +58,25 @@ class Reading(NamedTuple):
 
 def read(texts: pa.Array) -> Reading:
     """A word is a run of letters, digits and characters beyond ASCII, in lower case."""
-    words = Words.of(pc.utf8_lower(texts), _is_word_byte)
+    words = _words(texts)
     data, offsets, numbers = words.distinct()
-    n_windows = 1 + -(-np.maximum(np.diff(words.text_offsets) - WINDOW_WORDS, 0) // WINDOW_STRIDE)
-    starts = np.repeat(words.text_offsets[:-1], n_windows) + WINDOW_STRIDE * runs(np.zeros_like(n_windows), n_windows)
+    starts, ends, text_offsets = _windows(words)
     places = starts[:, None] + np.arange(WINDOW_WORDS)
-    places[places >= np.repeat(words.text_offsets[1:], n_windows)[:, None]] = -1
-    return Reading(_spell(data, offsets), np.append(numbers, np.int32(-1))[places], offsets_of(n_windows))
+    places[places >= ends[:, None]] = -1
+    return Reading(_spell(data, offsets), np.append(numbers, np.int32(-1))[places], text_offsets)
+
+
+def window_texts(texts: pa.Array, chosen: np.ndarray) -> pa.ListArray:
+    """For each text its row of ``chosen`` windows, in order. Read again, each is a text of just that window."""
+    words, chosen = _words(texts), np.sort(chosen, axis=1)
+    starts, ends = (words.offsets[places[chosen[chosen >= 0]]] for places in _windows(words)[:2])
+    spelled = cut_bytes(words.data[runs(starts, ends - starts)], offsets_of(ends - starts))
+    return lists(spelled.cast(pa.binary()).view(pa.string()), offsets_of((chosen >= 0).sum(axis=1)))
+
+
+def window_parts(data: np.ndarray) -> Iterator[pa.Array]:
+    """The bytes of one long text as shorter texts that together have exactly its windows."""
+    return word_parts(data, WINDOW_STRIDE, WINDOW_WORDS - WINDOW_STRIDE, _words)
 
 
 def read_in_slices(texts: pa.Array) -> Reading:
@@ -70,6 +94,18 @@ def read_in_slices(texts: pa.Array) -> Reading:
     return Reading(spelling, np.concatenate(windows), chained(text_offsets))
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts), _is_word_byte)
+
+
+def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words at which the windows start and end, and the offsets of each text's windows."""
+    n_windows = 1 + -(-np.maximum(np.diff(words.text_offsets) - WINDOW_WORDS, 0) // WINDOW_STRIDE)
+    starts = np.repeat(words.text_offsets[:-1], n_windows) + WINDOW_STRIDE * runs(np.zeros_like(n_windows), n_windows)
+    ends = np.minimum(starts + WINDOW_WORDS, np.repeat(words.text_offsets[1:], n_windows))
+    return starts, ends, offsets_of(n_windows)
+
+
 def _is_word_byte(data: np.ndarray) -> np.ndarray:
     return (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
 

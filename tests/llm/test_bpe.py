@@ -3,12 +3,13 @@
 import string
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fieldgauge.llm import bpe
+from fieldgauge.llm import bpe, pre_tokens
 from tests.builders import frame
 from tests.comparing import dicts, tuples
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -32,6 +33,15 @@ def test_dense_mixtures_of_awkward_pieces(vocabulary, library):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_both_sides_of_a_firm_cut_are_encoded_independently(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(pre_tokens, "SLICE_BYTES", 1)
+    monkeypatch.setattr(pre_tokens, "_PROBE_BYTES", 16)
+    text = "".join(Random(3).choices(PIECES, k=20_000))
+    parts = [part[0].as_py() for part in vocabulary.pre_tokenizer.parts(np.frombuffer(text.encode(), np.uint8))]
+    assert len(parts) > 5000
+    assert [token for part in parts for token in library.encode(part).ids] == library.encode(text).ids
+
+
 def test_very_long_words(vocabulary, library):
     random = Random(17)
     alphabets = [string.ascii_lowercase, "ACGT", "-=*", "01", "ÃÂ日", ["-" * 90, "=" * 37, "." * 200, "_", "-"]]

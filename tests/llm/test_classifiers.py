@@ -1,5 +1,8 @@
 """Both classifiers on held-out documents. The junk and the insults are made up for the test."""
 
+import re
+from dataclasses import replace
+from itertools import pairwise
 from random import Random
 from string import ascii_lowercase
 
@@ -7,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldgauge.llm import random_indexing, recurrent
+from fieldgauge.llm import arrays, random_indexing, recurrent
 from fieldgauge.llm.quality import drop_low_quality, fit_quality, fit_temperature, score_quality
 from fieldgauge.llm.toxicity import fit_toxicity, score_toxicity
 from fieldgauge.llm.training import clean_labels, sigmoid
-from fieldgauge.llm.windows import WINDOW_STRIDE, WINDOW_WORDS
+from fieldgauge.llm.windows import WINDOW_STRIDE, WINDOW_WORDS, read
 from tests.builders import frame
 from tests.comparing import tuples
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
@@ -98,6 +101,73 @@ def test_insults_are_found_anywhere_in_a_very_long_text(toxicity):
     assert scores(toxicity, spoilt).min() > 0.3 > scores(toxicity, [" ".join(own)])[0]
 
 
+def test_white_space_around_the_examples_changes_nothing(spark, toxicity):
+    rows = labelled(insulting, 1)
+    padded = fitted(spark, fit_toxicity, [(doc_id, text + " " * 8193, label) for doc_id, text, label in rows])
+    texts = [text for _, text, _ in rows]
+    assert np.array_equal(scores(padded, texts), scores(toxicity, texts))
+
+
+def test_toxicity_is_learnt_from_nothing_but_long_texts(spark):
+    random = Random(20)
+    paragraphs = [prose(random, 1000) for _ in range(150)]
+    texts = [" ".join(random.sample(paragraphs, 12)) for _ in range(N_TRAINING // 4 + 60)]
+    rows = [(4 * n, text if n % 3 else insulting(random, text), int(n % 3 == 0)) for n, text in enumerate(texts)]
+    _, unseen, labels = zip(*rows[-60:])
+    assert min(map(len, texts)) > 50_000
+    assert tuple(scores(fitted(spark, fit_toxicity, rows), unseen) >= 0.3) == labels
+
+
+def test_toxicity_equals_a_network_that_is_run_word_by_word(toxicity):
+    weights, size = toxicity.weights, toxicity.weights["recurrent"].shape[2]
+
+    def states(vectors, side):
+        state = np.zeros(size)
+        for vector in vectors:
+            given = np.split(weights["input"][side] @ vector + weights["bias"][side, :, 0], 3)
+            recalled = np.split(weights["recurrent"][side] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    def window_logit(own):
+        vectors = [toxicity.vectors(read(pa.array([word])).spelling)[0] for word in own]
+        vectors += [0 * vectors[0]] * (WINDOW_WORDS - len(own))
+        both = np.hstack([list(states(vectors, 0)), list(states(vectors[::-1], 1))[::-1]])[: len(own)]
+        attention = np.exp(both @ weights["attention"])
+        return attention @ both @ weights["output"] / attention.sum() + weights["output_bias"][0]
+
+    for _, text, _ in labelled(insulting, 1)[:11]:
+        own = re.findall(r"\w+", text.lower())
+        starts = range(0, max(len(own) - WINDOW_WORDS + WINDOW_STRIDE, 1), WINDOW_STRIDE)
+        worst = sorted(window_logit(own[start : start + WINDOW_WORDS]) for start in starts)[-3:]
+        logit = weights["document_bias"][0] + np.log1p(np.exp(worst)).sum()
+        assert scores(toxicity, [text])[0] == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-3)
+
+
+def test_pooling_equals_a_mean_taken_word_by_word(quality):
+    for text in (prose(Random(21), 1300), "so so so | GOOD 42!"):
+        own, size = words(text), random_indexing.PASSAGE_WORDS
+        passages = [own[start : start + size] for start in range(0, len(own), size)]
+        repeating = sum(a == b for passage in passages for a, b in pairwise(passage))
+        figures = [repeating / len(own), sum(map(len, map(set, passages))) / len(own), (1 + len(own)) ** -0.5]
+        [pooled] = random_indexing.document_vectors(pa.array([text]), quality.contexts)
+        single = random_indexing.document_vectors(pa.array(own), quality.contexts)
+        assert pooled == pytest.approx([*single[:, :-3].mean(axis=0), *figures], abs=1e-4)
+
+
+def test_contexts_tell_apart_unlabelled_words_that_are_spelled_alike(spark):
+    """Each half of the words keeps its own company, and no word of the test is in any labelled text."""
+    random = Random(22)
+    names = ["".join(random.choices(ascii_lowercase, k=6)) for _ in range(400)]
+    company = [(-1 - n, f"{'buy see'.split()[n % 2]} {name} " * 5) for n, name in enumerate(names)]
+    rows = [(n, " ".join(random.sample(names[n % 2 :: 2][n >= N_TRAINING :: 2], 12)), n % 2) for n in range(800)]
+    labels = frame(spark, LABEL, [row[::2] for row in rows[:N_TRAINING]])
+    model = fit_quality(documents(spark, [*company * 20, *(row[:2] for row in rows[:N_TRAINING])]), labels)
+    assert held_out_accuracy(model, rows, 0.5) == 1
+    assert held_out_accuracy(replace(model, contexts=0 * model.contexts), rows, 0.5) == 0.5
+
+
 def test_training_does_not_depend_on_the_partitioning(spark, quality, toxicity):
     texts = [text for _, text, _ in labelled(insulting, 1)[:50]]
     cases = (quality, fit_quality, labelled(junk, 0)), (toxicity, fit_toxicity, labelled(insulting, 1))
@@ -105,6 +175,22 @@ def test_training_does_not_depend_on_the_partitioning(spark, quality, toxicity):
         assert np.array_equal(scores(fitted(spark, fit, rows[::-1], 5), texts), scores(model, texts))
 
 
+def test_working_on_long_texts_in_parts_changes_no_score(spark, quality, toxicity, monkeypatch):
+    random = Random(23)
+    texts = [insulting(random, prose(random, n_words)) for n_words in (*range(35, 135), 1024, 1025, 5000)]
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+
+    def results():
+        found = tuples(score_quality(docs, quality)) + tuples(score_toxicity(docs, toxicity))
+        return np.append([row[-1] for row in found], random_indexing.context_vectors(docs))
+
+    whole = results()
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 150)
+    assert np.allclose(results(), whole, atol=1e-5)
+    rows = labelled(insulting, 1)
+    assert held_out_accuracy(fitted(spark, fit_toxicity, rows), rows, 0.3) >= 0.99
+
+
 def test_every_odd_row_gets_a_score_from_its_text_alone(spark, quality, toxicity):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     for score, model in ((score_quality, quality), (score_toxicity, toxicity)):

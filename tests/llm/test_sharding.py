@@ -1,6 +1,7 @@
 """Shards are even in bytes, and their slots have no gaps."""
 
 from collections import Counter, defaultdict
+from itertools import accumulate
 from random import Random
 
 import pyarrow.parquet as pq
@@ -47,6 +48,14 @@ def test_shards_of_many_small_texts_differ_by_a_fraction_of_a_percent(spark):
     assert sizes == pytest.approx([sum(sizes) / 3] * 3, rel=1 / 512)
 
 
+def test_shards_end_at_the_exact_quantiles_of_the_sorted_rows(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat(id, repeat('x', int(id % 50))) AS text")
+    placed = tuples(assign_shards(docs, 5), "xxhash64(text)", "shard", "slot", "size")
+    assert [row[1:3] for row in placed] == sorted(row[1:3] for row in placed)
+    ends = dict(zip((row[1] for row in placed), accumulate(row[3] for row in placed)))
+    assert list(ends.values()) == pytest.approx([ends[4] * n / 5 for n in range(1, 6)], abs=ends[4] / 5 / 512)
+
+
 def test_the_result_does_not_depend_on_the_partitioning(spark, rows):
     one, other = (documents(spark, order, n) for order, n in ((rows[:600], 1), (rows[:600][::-1], 5)))
     assert tuples(assign_shards(one, 3)) == tuples(assign_shards(other, 3))

@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fieldgauge.llm.token_counts import LEAF_CHARS, apply_edits, count_tokens
@@ -45,6 +46,7 @@ def test_counts_follow_many_batches_of_edits(spark, vocabulary, library):
     random = Random(9)
     texts = [prose(random, random.randint(0, 500)) for _ in range(100)]
     texts += ["".join(random.choices(PIECES, k=random.randint(0, 900))) for _ in range(150)]
+    texts += ["".join(random.choices(PIECES[4:], k=random.randint(0, 900))) for _ in range(100)]
     rows = dicts(count_tokens(documents(spark, [*enumerate(texts), *odd_rows()]), vocabulary))
     for _ in range(5):
         edit_lists = [random_edits(random, row) for row in rows]
@@ -66,6 +68,14 @@ def test_a_small_edit_of_a_long_text_encodes_little(spark, vocabulary, library):
     assert 0 < after["n_reencoded_chars"] < 3 * LEAF_CHARS
 
 
+@pytest.mark.parametrize("piece", ["日本語の文章です。", '{"id":17,"ok":[true]},', "f(x);"])
+def test_a_text_without_white_space_has_small_leaves_too(spark, vocabulary, library, piece):
+    rows = dicts(count_tokens(documents(spark, [(1, piece * (180_000 // len(piece)))]), vocabulary))
+    [after] = edited(spark, vocabulary, rows, [[(90_000, 90_001, "字")]])
+    assert_counted(after, library)
+    assert 0 < after["n_reencoded_chars"] < 3 * LEAF_CHARS
+
+
 def test_odd_edits(spark, vocabulary, library):
     cases = [
         (None, "0123456789"),
