@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldgauge.functions.batches import local_components
 from fieldgauge.session import checkpoint
+from fieldgauge.sizing import may_broadcast, table_bytes
 from fieldgauge.skew import salt, salted_join
 
 
@@ -16,32 +17,47 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     ``is_origin`` says that the ancestor has none of its own. Paths are first found among the parents, which are few.
     Every node then takes over those of its parents in one join. ``links`` should be checkpointed.
     """
-    parents = checkpoint(links.selectExpr("ancestor AS node").distinct())
-    inner = checkpoint(links.join(parents, "node", "left_semi").withColumn("hops", F.lit(1)))
-    descended = inner.selectExpr("node", "true AS has_parent").distinct()
-    selves = parents.join(descended, "node", "left").selectExpr(
-        "node", "node AS ancestor", "has_parent IS NULL AS is_origin", "0 AS hops"
+    roles = links.selectExpr("inline(array(struct(node, true AS has_parent), struct(ancestor node, false has_parent)))")
+    selves = checkpoint(
+        roles.groupBy("node")
+        .agg(F.expr("NOT bool_and(has_parent) AS is_parent"), F.expr("NOT bool_or(has_parent) AS is_origin"))
+        .where("is_parent")
+        .selectExpr("node", "node AS ancestor", "is_origin", "0 AS hops")
     )
-    onward = selves.unionByName(_closure(checkpoint(_continued(inner, selves))))
-    return _continued(links.withColumn("hops", F.lit(1)), onward).select("node", "ancestor", "hops", "is_origin")
+    n_bytes = selves.selectExpr(table_bytes()).first()[0]
+    steps = links.withColumn("hops", F.lit(1))
+    inner = steps.join(F.broadcast(selves) if may_broadcast(n_bytes) else selves, "node", "left_semi")
+    paths, path_bytes = _closure(checkpoint(_continued(inner, selves, n_bytes)))
+    every = _continued(steps, selves.unionByName(paths), n_bytes + path_bytes)
+    return every.select("node", "ancestor", "hops", "is_origin")
 
 
-def _closure(steps: DataFrame) -> DataFrame:
-    """Each pass doubles the length covered, and saves only the paths that are new.
+def _closure(steps: DataFrame) -> tuple[DataFrame, int]:
+    """All paths, and their size. Each pass doubles the length covered, and saves only the paths that are new.
 
     A shortest path longer than the present reach is one of exactly that reach followed by a known one.
     """
-    known, newest, reach = steps, steps, 1
-    while not (longest := newest.where(F.col("hops") == reach)).isEmpty():
-        newest = checkpoint(_continued(longest, known).join(known, ["node", "ancestor"], "left_anti"))
+    known, newest, reach, n_bytes = steps, steps, 1, 0
+    while True:
+        n_longest, new_bytes = newest.selectExpr(f"count_if(hops = {reach})", table_bytes()).first()
+        n_bytes += new_bytes
+        if not n_longest:
+            return known, n_bytes
+        longer = _continued(newest.where(F.col("hops") == reach), known, n_bytes, rivals=known)
+        newest = checkpoint(longer.where(F.col("hops") > reach))
         known, reach = known.unionByName(newest), 2 * reach
-    return known
 
 
-def _continued(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    onward = tails.selectExpr("node AS ancestor", "ancestor AS end", "is_origin", "hops AS more")
-    longer = salted_join(heads.drop("is_origin"), onward, "ancestor", spread_by="node").where("node != end")
-    return longer.groupBy("node", F.col("end").alias("ancestor"), "is_origin").agg(F.expr("min(hops + more) AS hops"))
+def _continued(heads: DataFrame, tails: DataFrame, tail_bytes: int, rivals: DataFrame | None = None) -> DataFrame:
+    """The shortest of the paths that go on from a head by a tail, and of any ``rivals``."""
+    onward, heads = tails.selectExpr("node ancestor", "ancestor end", "is_origin", "hops more"), heads.drop("is_origin")
+    if may_broadcast(tail_bytes):
+        joined = heads.join(F.broadcast(onward), "ancestor")
+    else:
+        joined = salted_join(heads, onward, "ancestor", spread_by="node")
+    longer = joined.where("node != end").selectExpr("node", "end AS ancestor", "is_origin", "hops + more AS hops")
+    paths = longer if rivals is None else longer.unionByName(rivals)
+    return paths.groupBy("node", "ancestor", "is_origin").agg(F.min("hops").alias("hops"))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -29,6 +29,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if lookup.selectExpr(_fits("*")).first()[0] else lookup
 
 
+def table_bytes(columns: str = "*") -> str:
+    """SQL for the room that some columns of all rows take when they are broadcast."""
+    return f"ifnull(sum(octet_length(string(struct({columns}))) + {_ROW_OVERHEAD_BYTES}), 0)"
+
+
+def may_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 class KeySet:
     """A checkpointed and measured ``frame`` with one row per key, and any other columns.
 
@@ -91,4 +100,4 @@ class KeySet:
 
 def _fits(columns: str) -> str:
     """SQL for whether some columns of all rows may be broadcast."""
-    return f"ifnull(sum(octet_length(string(struct({columns}))) + {_ROW_OVERHEAD_BYTES}), 0) <= {MAX_BROADCAST_BYTES}"
+    return f"{table_bytes(columns)} <= {MAX_BROADCAST_BYTES}"

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import spare_names
+from fieldgauge.functions.sql_text import array_of
 from fieldgauge.session import shuffle_partitions
 
-MAX_HOT_KEYS = 1000
+SKETCH_KEYS = 1000
 MIN_HOT_ROWS = 32
 
+_KEYS_PER_MAP = 16
+
 
 def salted_join(
     many: DataFrame, few: DataFrame, on: str | Sequence[str], spread_by: str | Column, how: str = "inner"
@@ -41,13 +44,20 @@ def salt(frame: DataFrame, key: str, spread_by: str | Column) -> Column:
 
 def _n_shares(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many shares of about a quarter of a task a row's key is cut; None if no key is hot."""
-    n_rows, commonest = (
-        frame.select(F.xxhash64(*keys).alias("key"))
-        .selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
-        .first()
-    )
+    hashed = F.xxhash64(*keys)
+    hashes = frame.select(hashed.alias("key"))
+    n_rows, commonest = hashes.selectExpr("count(*)", f"approx_top_k(key, {SKETCH_KEYS}, {4 * SKETCH_KEYS})").first()
     share = max(MIN_HOT_ROWS, n_rows / (4 * shuffle_partitions(frame.sparkSession)))
-    # The sketch may overcount by up to this floor.
-    floor = max(2 * share, n_rows / MAX_HOT_KEYS)
-    listed = ", ".join(f"{key}L, {math.ceil(n / share)}" for key, n in commonest or () if n > floor)
-    return F.coalesce(F.expr(f"map({listed})")[F.xxhash64(*keys)], F.lit(1)) if listed else None
+    if 2 * share < n_rows / SKETCH_KEYS:
+        # With this many tasks a hot key is too small for the sketch to tell. There are at most two for each task.
+        commonest = hashes.groupBy("key").count().where(F.col("count") > 2 * share).collect()
+    hot = {key: math.ceil(n / share) for key, n in commonest or () if n > 2 * share}
+    return F.coalesce(_looked_up(hashed, hot), F.lit(1)) if hot else None
+
+
+def _looked_up(key: Column, values: Mapping[int, int]) -> Column:
+    """Spark searches a map from its start, so the values are dealt into many small ones."""
+    maps = [[] for _ in range(1 + len(values) // _KEYS_PER_MAP)]
+    for own, value in values.items():
+        maps[own % len(maps)].append(f"{own}L, {value}")
+    return F.expr(array_of(f"map({', '.join(entries)})" for entries in maps))[F.pmod(key, len(maps)).cast("int")][key]

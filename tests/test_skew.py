@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fieldgauge import skew
 from fieldgauge.skew import salted_join
 from tests.comparing import physical_plan, tuples
 
@@ -25,3 +26,11 @@ def test_no_task_gets_a_whole_hot_key(spark, how):
 def test_even_keys_get_a_plain_join(spark):
     rows = spark.range(50_000)
     assert "Generate" not in physical_plan(salted_join(rows, rows, "id", spread_by="id"))
+
+
+def test_on_a_large_cluster_even_a_small_share_of_the_rows_is_split(spark, monkeypatch):
+    """A task's share is 100 rows. Each of 2,000 keys has 250, far less than a thousandth of all."""
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 10_000)
+    rows = spark.range(1_000_000).selectExpr("id", "IF(id < 500000, id % 2000, id) AS k")
+    shares = rows.groupBy("k", skew.salt(rows, "k", "id").alias("share")).count()
+    assert tuples(shares, "max(count) < 100", "count_if(k >= 2000 AND share > 0)") == [(True, 0)]
