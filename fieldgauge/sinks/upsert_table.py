@@ -120,4 +120,6 @@ class UpsertTable:
         if self.by_key and n_rows:
             write_by_key(rows, folder, n_rows)
         else:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
             rows.write.mode("overwrite").options(**MARK_COMPLETE).partitionBy(*self.partition_by).parquet(folder)

@@ -1,7 +1,7 @@
 """Streams over the log of service calls.
 
 A call may be repeated or arrive days late, which no watermark would allow. So the calls seen so far
-are kept in a narrow table, of which a batch reads only its own span of time.
+are kept in a narrow table, of which a batch reads only its own days and keys.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import union_all
-from fieldgauge.functions.timestamps import shifted, time_slice
+from fieldgauge.functions.timestamps import shifted, time_slice, utc_date
 from fieldgauge.operators.responses import CALL, envelopes, with_verdict
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources import schemas
-from fieldgauge.streaming.job import StreamJob, time_span
+from fieldgauge.streaming.job import StreamJob, near
 
 _CALL = "run_id bigint, tpt_id_key string, rule_name string"
 _CALL_KEY = (*CALL, "service", "started_at")
+_SEEN = f"{_CALL}, service string, started_at timestamp, day date"
 
 
 class FetchScoreMatch(StreamJob):
@@ -34,9 +35,7 @@ class FetchScoreMatch(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.rules, self.limit = rules, limit
-        self.calls = UpsertTable(
-            spark, f"{output_dir}/calls", f"{_CALL}, service string, started_at timestamp", _CALL_KEY
-        )
+        self.calls = UpsertTable(spark, f"{output_dir}/calls", _SEEN, _CALL_KEY, partition_by=["day"])
         self.matches = UpsertTable(
             spark, f"{output_dir}/matches", f"{_CALL}, fetched_at timestamp, matched boolean, scored_at timestamp", CALL
         )
@@ -47,11 +46,9 @@ class FetchScoreMatch(StreamJob):
         return union_all(stream.select(*_CALL_KEY) for stream in streams)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.calls.upsert(batch_id, batch.distinct())
-        in_span = F.col("started_at").between(*time_span(self.calls.batch(batch_id), "started_at", self.limit))
+        self.calls.upsert(batch_id, batch.distinct().withColumn("day", utc_date("started_at")))
         pairs = (
-            self.calls.read(before=batch_id + 1)
-            .where(in_span)
+            self.calls.read(before=batch_id + 1, only=near(self.calls.batch(batch_id), "started_at", self.limit))
             .groupBy(*CALL)
             .agg(
                 F.expr("max(started_at) FILTER (WHERE service = 'fetch') AS fetched_at"),
@@ -77,9 +74,8 @@ class ServiceHealth(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, min_calls: int = 5, outage_share: float = 0.25) -> None:
         super().__init__(spark, output_dir)
         self.min_calls, self.outage_share = min_calls, outage_share
-        self.calls = UpsertTable(
-            spark, f"{output_dir}/calls", f"{_CALL}, service string, started_at timestamp, http_status int", _CALL_KEY
-        )
+        seen = f"{_SEEN}, http_status int"
+        self.calls = UpsertTable(spark, f"{output_dir}/calls", seen, _CALL_KEY, partition_by=["day"])
         schema = """
             service string, hour_start timestamp, n_calls bigint, n_unanswered bigint, n_errors bigint,
             failure_share double, outage boolean
@@ -90,8 +86,9 @@ class ServiceHealth(StreamJob):
         return source.select(*_CALL_KEY, "http_status")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.calls.read(before=batch_id).where(F.col("started_at").between(*time_span(batch, "started_at")))
-        self.calls.upsert(batch_id, batch.distinct().join(seen, list(_CALL_KEY), "left_anti"))
+        seen = self.calls.read(before=batch_id, only=near(batch, "started_at"))
+        unseen = batch.distinct().join(seen, list(_CALL_KEY), "left_anti")
+        self.calls.upsert(batch_id, unseen.withColumn("day", utc_date("started_at")))
 
         fresh = self.calls.batch(batch_id).select(
             "service",

@@ -16,7 +16,7 @@ from fieldgauge.sinks.files import read_table, write_table
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources import schemas
-from fieldgauge.streaming.job import StreamJob, time_span
+from fieldgauge.streaming.job import StreamJob, near, time_span
 
 
 class CleanChanges(StreamJob):
@@ -73,7 +73,7 @@ class ChangeWindows(StreamJob):
     """Counts each key's log rows in overlapping windows.
 
     A row counts however late it is, so no window ever closes. The windows therefore live in a table,
-    of which a batch reads only its own span of time, and not in streaming state that would only grow.
+    of which a batch reads only its own days and keys, and not in streaming state that would only grow.
     """
 
     source_schema = schemas.CHANGE_LOG
@@ -85,9 +85,9 @@ class ChangeWindows(StreamJob):
         self.length, self.step = length, step
         schema = """
             window_start timestamp, window_end timestamp, tpt_id_key string,
-            n_rows bigint, first_change timestamp, last_change timestamp
+            n_rows bigint, first_change timestamp, last_change timestamp, day date
         """
-        self.windows = UpsertTable(spark, f"{output_dir}/windows", schema, ["window_start", KEY])
+        self.windows = UpsertTable(spark, f"{output_dir}/windows", schema, ["window_start", KEY], partition_by=["day"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         windowed = changes.valid(source).withColumn("window", F.window("create_date", self.length, self.step))
@@ -101,9 +101,8 @@ class ChangeWindows(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        in_span = F.col("window_start").between(*time_span(batch, "window_start"))
         merged = (
-            union_all([batch, self.windows.read(before=batch_id).where(in_span)])
+            union_all([batch, self.windows.read(before=batch_id, only=near(batch, "window_start"))])
             .groupBy("window_start", "window_end", KEY)
             .agg(
                 F.expr("sum(n_rows) AS n_rows"),
@@ -112,10 +111,11 @@ class ChangeWindows(StreamJob):
                 F.expr("bool_or(batch_id IS NULL) AS has_news"),
             )
         )
-        self.windows.upsert(batch_id, merged.where("has_news").drop("has_news"))
+        news = merged.where("has_news").drop("has_news")
+        self.windows.upsert(batch_id, news.withColumn("day", utc_date("window_start")))
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("batch_id")
+        return self.windows.read().drop("batch_id", "day")
 
 
 class EditSessions(StreamJob):

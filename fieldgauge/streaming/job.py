@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldgauge.functions.timestamps import micros
+from fieldgauge.functions.keys import KEY
+from fieldgauge.functions.timestamps import micros, shifted, utc_date
+from fieldgauge.session import side_by_side
+from fieldgauge.sizing import KeySet
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -78,3 +82,17 @@ def time_span(batch: DataFrame, column: str, margin: timedelta = timedelta()) ->
     instant = F.unix_micros(column)
     earliest, latest = batch.agg(F.min(instant) - micros(margin), F.max(instant) + micros(margin)).first()
     return F.timestamp_micros(F.lit(earliest).cast("long")), F.timestamp_micros(F.lit(latest).cast("long"))
+
+
+def near(batch: DataFrame, column: str, margin: timedelta = timedelta()) -> Callable[[DataFrame], DataFrame]:
+    """A filter for a table that is filed by ``day``. It leaves what has one of a batch's keys and is near its times.
+
+    Other days are not opened, and other keys are dropped before any shuffle. So a late row costs only its own share.
+    """
+    first, last = utc_date(shifted(column, -margin)), utc_date(shifted(column, margin))
+    keys, days = side_by_side(
+        batch.sparkSession,
+        lambda: KeySet(batch.select(KEY).distinct()),
+        lambda: [day for (day,) in batch.select(F.explode(F.sequence(first, last))).distinct().collect()],
+    )
+    return lambda rows: keys.prefilter(rows.where(F.col("day").isin(days)))

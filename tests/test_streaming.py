@@ -13,11 +13,11 @@ from fieldgauge.sources import schemas
 from fieldgauge.sources.tables import Tables
 from fieldgauge.streaming.calls import FetchScoreMatch, ServiceHealth
 from fieldgauge.streaming.changes import ChangeWindows, CleanChanges, EditSessions
-from fieldgauge.streaming.job import StreamJob
+from fieldgauge.streaming.job import StreamJob, near
 from fieldgauge.streaming.results import RegressionAlerts, ScoreTotals
 from fieldgauge.streaming.scoring import LiveScoring
 from tests.builders import at, call, entry, frame, plan, record, write_file, write_tables
-from tests.comparing import physical_plan, tuples
+from tests.comparing import physical_plan, rows_scanned, tuples
 from tests.odd_tables import configuration
 
 
@@ -101,6 +101,16 @@ def test_one_late_edit_reads_only_its_own_key_s_sessions_of_later_days(spark, tm
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-02-04", scan) and "key7" in scan
 
 
+def test_a_late_row_reaches_only_its_own_key_s_windows_of_its_own_day(spark, tmp_path):
+    job = ChangeWindows(spark, str(tmp_path), "1 hour", "1 hour")
+    deliver(job, *(change(f"key{key}", 24 * day) for key in range(150) for day in range(10)))
+    late = [change("key7", 24 * 2), change("new", 24 * 11)]
+    reached = job.windows.read(1, only=near(job.prepare(frame(spark, schemas.CHANGE_LOG, late)), "window_start"))
+    assert tuples(reached, "tpt_id_key", "window_start") == [("key7", at(48))] and rows_scanned(reached) == 150
+    deliver(job, *late)
+    assert tuples(job.result().where("n_rows > 1"), "tpt_id_key", "window_start") == [("key7", at(48))]
+
+
 def test_totals_withdraw_replaced_records(spark, tmp_path):
     job = ScoreTotals(spark, str(tmp_path))
     deliver(job, scored("a", 5, 40, 100), scored("b", 5, 100), scored("a", 1, None, year=None))
