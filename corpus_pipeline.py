@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter by quality, drop copies and near copies, mix the sources, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
-return the columns of ``docs``. Every stage turns an empty table into an empty table.
+return the columns of ``docs``, extra ones unchanged whatever their names; the last reads only id and text. Every stage
+takes whole texts of any length, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
