@@ -77,7 +77,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--output", required=True, help="folder in which the command writes its tables")
     parser.add_argument("--jdbc-url", help="read the change log, catalog and codes from this database")
     parser.add_argument("--jdbc-properties", type=Path, help="JSON file of connection properties")
-    parser.add_argument("--documents", help="read the two document tables from this folder")
+    parser.add_argument("--overlay", help="folder of tables that stand in for those of the same name")
     parser.add_argument("--profiles", help="Parquet table that states region, trial and indication for some keys")
     parser.add_argument("--default-region", default=DEFAULT_REGION, help="the region of all other keys")
     parser.add_argument("--rate", type=float, default=Limits.requests_per_second, help="requests a second to a service")
@@ -179,7 +179,7 @@ def _limits(options: Namespace) -> Limits:
 
 def _tables(spark: SparkSession, options: Namespace) -> Tables:
     choices = {
-        "documents_dir": options.documents,
+        "overlay_dir": options.overlay,
         "profiles": spark.read.schema(schemas.STATED_PROFILES).parquet(options.profiles) if options.profiles else None,
         "default_region": options.default_region,
     }
@@ -199,7 +199,7 @@ def _run(tables: Tables, options: Namespace) -> DataFrame:
 
 def _query(tables: Tables, options: Namespace) -> DataFrame:
     """Run a named query and save its result under reports/."""
-    if options.documents or options.profiles or options.default_region != DEFAULT_REGION:
+    if options.overlay or options.profiles or options.default_region != DEFAULT_REGION:
         raise SystemExit("named queries read only --data; use the commands score or run instead")
     function = QUERIES[options.name]
     folders = {"output_dir": options.output, "store_dir": getattr(options, "store_dir", None)}

@@ -6,11 +6,13 @@ A run returns one row per key and rule; see ``jobs.runs`` for what it writes.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgauge.jobs.loads import lay_out_by_key
 from fieldgauge.jobs.runs import SCHEDULED, Run
 from fieldgauge.operators.lineage import Cohort
 from fieldgauge.plans.lineage import DEFAULT_COHORT
@@ -94,6 +96,16 @@ def post_run_report(
     return result_standing(spark, data_dir, store_dir=run.output_dir)
 
 
+def keyed_tables_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Lay the catalog and the documents out by key, and run the scheduled job on them, reading only what it needs."""
+    run = _run(spark, data_dir, run_time, output_dir)
+    copies = scratch_dir(spark, "keyed-tables")
+    lay_out_by_key(run.tables, copies)
+    return replace(run, tables=replace(run.tables, overlay_dir=copies)).scheduled()
+
+
 def run_phase_timings(
     spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, output_dir: str | None = None
 ) -> DataFrame:

@@ -39,6 +39,7 @@ def write_by_key(frame: DataFrame, path: str, n_rows: int, column: str = KEY) ->
     # Catalyst would drop a plain constant from the sort, and the writer would then sort anew, by the folders alone.
     placed = with_costly_column(placed, "key_buckets", F.lit(n_buckets))
     options = {
+        "partitionOverwriteMode": "static",
         "parquet.block.row.count.limit": ROWS_PER_GROUP,
         f"parquet.bloom.filter.enabled#{column}": True,
         f"parquet.bloom.filter.expected.ndv#{column}": ROWS_PER_GROUP,

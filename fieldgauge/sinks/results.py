@@ -84,13 +84,13 @@ class ResultStore:
 
     def history(self, keys: KeySet | None = None) -> DataFrame:
         """All records that have not been replaced. If only some ``keys`` matter, others may be left out."""
-        return _standing(self._rows(self._folders(), keys)).drop("stored_at", "_part")
+        return _as_records(_standing(self._rows(self._folders(), keys)))
 
     def current(self) -> DataFrame:
         """The latest record of each key and year. It is chosen on narrow columns, so inputs move once at most."""
         rows, identity = self._rows(self._folders()), [KEY, "timestamp", "stored_at", "run_id", "_part"]
         latest = records.current(_standing(rows.select(*identity, "trial_year")))
-        return rows.join(latest, identity, "left_semi").select(*rows.drop("stored_at", "_part").columns)
+        return _as_records(rows.join(latest, identity, "left_semi").select(*rows.columns))
 
     def consolidate(self, into: str | None = None) -> None:
         """Merge all writes into one table without replaced records, in which a lookup's cost follows its keys.
@@ -136,7 +136,8 @@ class ResultStore:
 
     @property
     def _streamed(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.output_dir}/streamed_results", _STORED_RECORD, [KEY, "timestamp"])
+        path = f"{self.output_dir}/streamed_results"
+        return UpsertTable(self.spark, path, _STORED_RECORD, [KEY, "timestamp"], by_key=True)
 
     def _news(self, offered: DataFrame) -> DataFrame:
         content = F.sha2(F.to_json(F.struct(*offered.columns)), 256)
@@ -161,19 +162,22 @@ class ResultStore:
         parts = [read_by_key(self.spark, paths, _STORED_RECORD, keys) for paths in tables]
         if folders.of_runs:
             reader = self.spark.read.schema(_STORED_RECORD).option("basePath", f"{self.output_dir}/results")
-            run_id = F.regexp_replace("run_id", r"~\w+\z", "")
-            parts.append(reader.parquet(*folders.of_runs).withColumn("run_id", run_id))
+            parts.append(reader.parquet(*folders.of_runs))
         parts = parts or [literal_frame(self.spark, [], _STORED_RECORD)]
         rows = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         return keys.prefilter(rows) if keys else rows
 
 
 def _standing(versions: DataFrame) -> DataFrame:
-    precedence = F.struct(F.col("run_id") != IMPORTED, "stored_at", "run_id")
+    precedence = F.struct(F.substring_index("run_id", "~", 1) != IMPORTED, "stored_at", "run_id")
     age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(precedence.desc()))
     return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def _as_records(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("run_id", F.regexp_replace("run_id", r"~\w+\z", "")).drop("stored_at", "_part")
+
+
 def _name(folder: str) -> str:
     return folder.rpartition("/")[2]
 

@@ -29,8 +29,9 @@ class Tables:
     """Reads ``<folder>/<table>.parquet``, a file or a folder on any file system that Spark knows.
 
     Every call reads afresh. Override a method to take that table from somewhere else. ``store_dir`` names an output
-    folder of runs, whose records then stand in for the table ``stored_results``. ``documents_dir`` names another folder
-    for the two document tables. With a table of stated ``profiles``, keys are weighted by region (``StatedProfiles``).
+    folder of runs, whose records then stand in for the table ``stored_results``. A table in ``overlay_dir``, such as
+    a loaded export, stands in for the one of its name. With a table of stated ``profiles``, keys are weighted by region
+    (``StatedProfiles``).
 
     A reader that is given ``keys`` may leave out the rows of other keys. It does if the table is laid out by key.
     """
@@ -38,12 +39,13 @@ class Tables:
     spark: SparkSession
     folder: str
     store_dir: str | None = field(default=None, kw_only=True)
-    documents_dir: str | None = field(default=None, kw_only=True)
+    overlay_dir: str | None = field(default=None, kw_only=True)
     profiles: DataFrame | None = field(default=None, kw_only=True)
     default_region: str = field(default=DEFAULT_REGION, kw_only=True)
 
-    def read(self, name: str, schema: str | StructType, keys: KeySet | None = None) -> DataFrame:
-        return read_by_key(self.spark, [f"{self.folder}/{name}.parquet"], schema, keys)
+    def read(self, name: str, schema: str | StructType, keys: KeySet | None = None, column: str = KEY) -> DataFrame:
+        overlay = self.overlay_dir and matching_paths(self.spark, f"{self.overlay_dir}/{name}.parquet")
+        return read_by_key(self.spark, overlay or [f"{self.folder}/{name}.parquet"], schema, keys, column)
 
     def change_log(self) -> DataFrame:
         return self.read("change_log", schemas.CHANGE_LOG)
@@ -93,11 +95,12 @@ class Tables:
     def plan_documents(self, paths: Sequence[str] | None = None, keys: KeySet | None = None) -> DataFrame:
         """Trial descriptions and protocols with their ``root``; of their members only ``paths``, if given."""
         schema = _document_schema(schemas.PLAN_DOCUMENT, paths).add("root", "string")
-        return self._documents("plan_documents", schema, keys)
+        return self.read("plan_documents", schema, keys, FIELD_TRIALS.key_member)
 
     def trial_documents(self, paths: Sequence[str] | None = None, keys: KeySet | None = None) -> DataFrame:
         """Trials, in the same way."""
-        trials = self._documents("trial_documents", _document_schema(schemas.TRIAL_DOCUMENT, paths), keys)
+        schema = _document_schema(schemas.TRIAL_DOCUMENT, paths)
+        trials = self.read("trial_documents", schema, keys, FIELD_TRIALS.key_member)
         return trials.withColumn("root", F.lit(schemas.TRIAL_ROOT))
 
     def rules(self, names: Collection[str] | None = None) -> list[Rule]:
@@ -126,10 +129,6 @@ class Tables:
         tables = [_document_table(read, own, keys) for read, own in shares.items() if own]
         return Corpus(tables, self.conventions(rules))
 
-    def _documents(self, name: str, schema: StructType, keys: KeySet | None) -> DataFrame:
-        path = f"{self.documents_dir or self.folder}/{name}.parquet"
-        return read_by_key(self.spark, [path], schema, keys, FIELD_TRIALS.key_member)
-
 
 def _document_table(read: Callable[..., DataFrame], rules: Sequence[Rule], keys: KeySet | None) -> DocumentTable:
     scan = read([*FIELD_TRIALS.paths, *(path for rule in rules for path in rule.selection)], keys)

@@ -11,7 +11,7 @@ from fieldgauge.frames import union_all
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import micros, micros_between, shifted, time_slice, utc_date
 from fieldgauge.operators import changes
-from fieldgauge.session import side_by_side
+from fieldgauge.session import checkpoint, side_by_side
 from fieldgauge.sinks.files import read_table, write_table
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sizing import KeySet
@@ -139,7 +139,7 @@ class EditSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Rows within one pause-long slice share a session, so a busy key shrinks to a row per slice.
-        bursts = (
+        bursts = checkpoint(
             batch.groupBy(KEY, time_slice("create_date", self.pause).alias("slice"))
             .agg(
                 F.min("create_date").alias("first_change"),
@@ -148,11 +148,14 @@ class EditSessions(StreamJob):
             )
             .drop("slice")
         )
-        merged = self._merged(union_all([bursts, self.within_reach(batch, batch_id)]))
+        edges = bursts.select(KEY, F.explode(F.array("first_change", "last_change")).alias("create_date"))
+        merged = self._merged(union_all([bursts, self.within_reach(edges, batch_id)]))
         self.sessions.upsert(batch_id, merged.withColumn("day", utc_date("last_change")))
 
     def within_reach(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The stored sessions that a batch might extend or join."""
+        if not batch_id:
+            return self.sessions.read(before=0)
         keys, (earliest, latest) = side_by_side(
             self.spark,
             lambda: KeySet(batch.select(KEY).distinct()),

@@ -3,8 +3,9 @@
 import pytest
 
 from fieldgauge.cli import main
+from fieldgauge.sinks.results import ResultStore
 from fieldgauge.sources import schemas
-from tests.builders import at, entry, record, write_file
+from tests.builders import at, entry, frame, record, write_file
 from tests.comparing import tuples
 
 
@@ -39,3 +40,32 @@ def test_bounds_may_name_a_time_zone(spark, command, tmp_path):
         command("extract", *bounds)
         snapshots.append(tuples(spark.read.parquet(str(tmp_path / "changed_catalog"))))
     assert snapshots[0] == snapshots[1] != []
+
+
+def nothing_there(root, selection, keys):
+    """A made-up document service."""
+    return 200, f'{{"data": {{"{root}": []}}}}'
+
+
+def test_the_fetching_stream_gives_up_in_time_and_saves_its_phases(spark, odd_tables, command, tmp_path):
+    rows = [(key, at(), at()) for (key,) in tuples(odd_tables.catalog(), "tpt_id_key")]
+    write_file(tmp_path / "inbox" / "0.parquet", schemas.CHANGE_LOG, rows)
+    transport = f"{__name__}:{nothing_there.__name__}"
+    shown = command("stream-fetching", transport, tmp_path / "inbox", "--retry-hours", 1, 2, "--until", at(3))
+    assert "|given_up|no_document|NULL|2|" in shown and "waiting" not in shown
+    phases = spark.read.parquet(str(tmp_path / "streams" / "fetching" / "phase_timings"))
+    assert tuples(phases.where("phase = 'addBatch'"), "batch_id", "seconds > 0") == [(0, True)]
+
+
+def test_consolidating_lists_what_is_no_longer_needed(spark, command, tmp_path):
+    rows = frame(spark, schemas.STORED_RESULTS, [record("k", "2024-01-01T00:00:00.0Z", entry())])
+    ResultStore(spark, str(tmp_path)).import_records(rows)
+    command("consolidate")
+    [(folder,)] = tuples(spark.read.parquet(str(tmp_path / "reports" / "superseded")))
+    assert "/results/run_id=" in folder and "|k|" in command("lookup", "k")
+
+
+def test_items_are_written_and_read(command, tmp_path):
+    command("write-items", "--max-bytes", 500)
+    shown = command("read-items", tmp_path / "record_items")
+    assert "|complete|" in shown and "incomplete" not in shown

@@ -3,15 +3,16 @@
 import json
 from datetime import datetime, timezone
 from functools import partial
+from itertools import product
 
 import pytest
 
 from fieldgauge.operators.lineage import Cohort
-from fieldgauge.plans import changes, dashboards, lineage, store
-from fieldgauge.scoring.rules import PROTOCOL
+from fieldgauge.plans import call_log, changes, dashboards, lineage, scores, store
+from fieldgauge.scoring.rules import PROTOCOL, TD_STATUS_0, TD_STATUS_1, TRIAL
 from fieldgauge.sources.csv_files import read_key_list
-from fieldgauge.sources.schemas import PROTOCOL_ROOT
-from tests.builders import at, entry, plan, record, write_tables
+from fieldgauge.sources.schemas import PROTOCOL_ROOT, TD_ROOT, TRIAL_ROOT
+from tests.builders import at, call, entry, plan, record, write_tables
 from tests.comparing import assert_rows, tuples
 from tests.odd_tables import CODES
 
@@ -132,3 +133,108 @@ def test_cohort_backfill_plan(spark, folder, tmp_path):
     ]:
         assert tuples(lineage.cohort_backfill_plan(spark, data_dir, cohort, str(tmp_path))) == counts
         assert tuples(read_key_list(spark, str(tmp_path / "due_trials"))) == [*zip(due)]
+
+
+@pytest.fixture
+def four_protocols(folder):
+    """They score 100, 75 and 25, and the last has no weights."""
+    documents = [protocol(1), protocol(2, siteType=None), protocol(3, siteType=" ", keywords=[])]
+    return folder(plan_documents=[*documents, plan("ZZ22XAB004", PROTOCOL_ROOT)])
+
+
+def test_completeness_rollup(spark, four_protocols):
+    figures = {"(all)": (4, 3, 1, 200 / 3, 200 / 3), "I": (3, 3, 1, 200 / 3, 200 / 3), "Z": (1, 0, 0, None, None)}
+    groups = product(figures, ("(all)", "22"), ("(all)", "XAB"))
+    assert_rows(dashboards.completeness_rollup(spark, four_protocols), [(PROTOCOL, *g, *figures[g[0]]) for g in groups])
+
+
+def test_costliest_fields(spark, four_protocols):
+    expected = [("A", 3, 2, 2 / 3, 2, 1, 1), ("C", 3, 1, 1 / 3, 2, 0, 2), ("B", 3, 0, 0.0, 0, 0, 3)]
+    assert_rows(dashboards.costliest_fields(spark, four_protocols).drop("rule_name"), expected)
+
+
+def test_worst_documents(spark, four_protocols):
+    expected = [("XAB", 1, "IR22XAB003", 25.0, "A|C", 200 / 3), ("XAB", 2, "IR22XAB002", 75.0, "A", 200 / 3)]
+    assert_rows(dashboards.worst_documents(spark, four_protocols).drop("rule_name"), expected)
+
+
+@pytest.fixture
+def family(spark, tmp_path):
+    """Status 0 asks for a site, status 1 for a code and a deadline, and a trial for its quality."""
+    rules = [
+        (TD_STATUS_0, TD_ROOT, 0, {"siteType": (1, 1)}),
+        (TD_STATUS_1, TD_ROOT, 1, {"gepCode": (1, 0), "dataDeadline": (3, 3), "keywords": (0, 1)}),
+        (TRIAL, TRIAL_ROOT, 1, {"quality": (1, 1)}),
+    ]
+    mappings = {name: {f"{root}.{member}": member for member in own} for name, root, _, own in rules}
+    return write_tables(
+        tmp_path,
+        master_code=CODES,
+        rule_registry=[
+            (name, "any", 3, root, status, "v", list(mappings[name]), json.dumps(mappings[name]))
+            for name, root, status, _ in rules
+        ],
+        field_weights=[
+            (version, member, status, "TBD", "R", "I", weight, None, "s")
+            for *_, status, own in rules
+            for member, weights in own.items()
+            for version, weight in zip(("v", "td_v2"), weights)
+        ],
+        plan_documents=[plan("IR1", keywords=[]), plan("IR2", gepCode=None), plan("IR3", siteType=None), plan("ZZ4")],
+        trial_documents=[{"tptIdKey": "IRa", "quality": "x"}, {"tptIdKey": "IRb"}, {"tptIdKey": "IRc"}],
+        field_testing=[
+            *[(1, "IR1", "1", 101, 200, None), (2, "IR1", "1", 101, 201, None), (3, "IR2", "1", 101, 999, None)],
+            *[(10 + n, key, "3", 103, 200, None) for n, key in enumerate(["IRa", "IRb", "IRc", "IRd"])],
+        ],
+        td_reference=[(10, "IR2"), (10, "IR2"), (11, "IR2"), (12, "IR2"), (13, "IR2"), (13, "lost"), (3, "IR1")],
+    )
+
+
+def test_td_status_readiness(spark, family):
+    assert tuples(dashboards.td_status_readiness(spark, family)) == [
+        ("IR1", "1", 100, 100, "status_1", ""),
+        ("IR2", None, 100, 75, "status_0", "gepCode"),
+        ("IR3", None, 0, 100, "none", "siteType"),
+        ("ZZ4", None, None, None, "unscored", None),
+    ]
+
+
+def test_parent_child_completeness(spark, family):
+    expected = [("IR2", 75.0, 4, 3, 1, 100 / 3, "IRb"), ("lost", None, 1, 0, 0, None, None)]
+    assert_rows(lineage.parent_child_completeness(spark, family), expected)
+
+
+def test_weights_version_impact(spark, family):
+    impact = scores.weights_version_impact(spark, family).where(f"rule_name = '{TD_STATUS_1}'")
+    assert tuples(impact.drop("rule_name")) == [
+        ("IR1", 4, 4, 100, 75, "down", "", "keywords"),
+        ("IR2", 4, 4, 75, 100, "up", "gepCode", ""),
+        ("IR3", 4, 4, 100, 100, "same", "", ""),
+        ("ZZ4", 0, 0, None, None, "unscored", "", ""),
+    ]
+
+
+def test_catalog_coverage_audit(spark, folder):
+    data_dir = folder(
+        field_testing=[(n, key, "1", 101, 200, None) for n, key in enumerate([None, *"bccdef"])],
+        plan_documents=[plan(key) for key in "acdef"],
+        trial_documents=[{"tptIdKey": "d"}],
+        stored_results=[stored("f", "2024-01-01", 1)] * 2,
+    )
+    assert tuples(changes.catalog_coverage_audit(spark, data_dir)) == [
+        ("a", 0, 1, 0, "not_in_catalog"),
+        ("b", 1, 0, 0, "no_document"),
+        ("c", 2, 1, 0, "catalog_duplicate"),
+        ("d", 1, 2, 0, "document_duplicate"),
+        ("e", 1, 1, 0, "never_stored"),
+        ("f", 1, 1, 1, "covered"),
+    ]
+
+
+def test_run_timing_summary(spark, folder):
+    spans = [("a", "fetch", 0, 3), ("a", "score", 5, 7), ("b", "fetch", 2, 1), ("b", "score", 9, None)]
+    calls = [
+        call(1, key, PROTOCOL, service, started=at(microseconds=start), ended=end and at(microseconds=end))
+        for key, service, start, end in spans * 2
+    ]
+    assert tuples(call_log.run_timing_summary(spark, folder(service_calls=calls))) == [(1, 2, 14, 7, "a", 9, 3, 2, 1)]

@@ -10,6 +10,7 @@ from fieldgauge.plans import call_log, store
 from fieldgauge.scoring.rules import PROTOCOL
 from fieldgauge.scoring.scorer import score_sheet
 from fieldgauge.sinks.mirror import DocumentMirror
+from fieldgauge.sizing import KeySet
 from fieldgauge.sources import schemas
 from tests.builders import at, call, entry, frame, plan, record, write_tables
 from tests.comparing import dicts, physical_plan, tuples
@@ -134,5 +135,6 @@ def test_the_mirror_holds_each_pair_s_last_deciding_fetch(spark, odd_tables, tmp
     typed = document(numberOfReplicates=None, siteType=None)
     assert [row[-1] and json.loads(row[-1]) for row in rows] == [[typed, None], None, None]
     assert tuples(mirror.quarantine.read(), "tpt_id_key", "verdict") == [(KEY, "no_answer"), ("down", "http_error")]
+    assert tuples(mirror.read(KeySet(frame(spark, "tpt_id_key string", [("gone",)]))), "state") == [("absent",)]
     [scored] = dicts(score_sheet(mirror.corpus(*odd_tables.weighted_rules([PROTOCOL]))))
     assert (scored["tpt_id_key"], scored["earned"]) == (KEY, 0) and scored["possible"] > 0

@@ -86,7 +86,9 @@ def distances(start, links):
     return found
 
 
-def test_shortest_paths(spark, links):
+@pytest.mark.parametrize("broadcast_limit", [0, 10**8])
+def test_shortest_paths(spark, links, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("fieldgauge.sizing.MAX_BROADCAST_BYTES", broadcast_limit)
     expected = [(a, b, hops) for a in {a for a, _ in links} for b, hops in distances(a, links).items() if hops]
     children = {node for node, _ in links}
     paths = graphs.shortest_paths(frame(spark, "node string, ancestor string", links))
