@@ -46,9 +46,9 @@ def by_slices(
             yield of_texts(own[n_long:])
 
 
-def stretches(data: np.ndarray, n_bytes: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of about ``n_bytes``, at least one, that part no word."""
-    start, space = 0, re.compile(rb"\s")
+def stretches(data: np.ndarray, n_bytes: int, breaks: str = "") -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of about ``n_bytes``, at least one, that meet at white space or at one of ``breaks``."""
+    start, space = 0, re.compile(rf"[\s{re.escape(breaks)}]".encode())
     while len(data) - start > 1.5 * n_bytes and (found := space.search(data.data, start + n_bytes)):
         yield start, found.start()
         start = found.start()

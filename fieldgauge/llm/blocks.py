@@ -50,7 +50,7 @@ class Blocks:
         """
         schema = StructType.fromDDL("n_tokens long, tokens binary, words binary, lengths array<long>")
         schema.add("rows", ArrayType(docs.drop("text").schema.toNullable()))
-        cut = partial(_cut, translation=_translation(breaks), n_carried=n_carried, block_bytes=BLOCK_BYTES)
+        cut = partial(_cut, breaks=breaks, n_carried=n_carried, block_bytes=BLOCK_BYTES)
         # Parcels name blocks and places in them, which must not change when a task is run again.
         frame = checkpoint(docs.mapInArrow(cut, schema).withColumn("block", F.monotonically_increasing_id()))
         n_tokens = frame.agg(F.sum("n_tokens")).first()[0] or 0
@@ -148,14 +148,12 @@ def _translation(breaks: str) -> bytes:
     return bytes.maketrans((string.ascii_uppercase + string.whitespace + breaks).encode(), replacements)
 
 
-def _cut(
-    batches: Iterable[pa.RecordBatch], translation: bytes, n_carried: int, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    carried = pa.array([BREAK] * n_carried, pa.binary())
+def _cut(batches: Iterable[pa.RecordBatch], breaks: str, n_carried: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    translation, carried = _translation(breaks), pa.array([BREAK] * n_carried, pa.binary())
     for rows in _gathered(batches, block_bytes):
         data, offsets = flat_bytes(rows["text"].fill_null(""))
         n_ended = 0
-        for start, end in stretches(data, block_bytes):
+        for start, end in stretches(data, block_bytes, breaks):
             ends = offsets[n_ended + 1 : np.searchsorted(offsets, end, "right")] - start
             stretch = np.insert(np.frombuffer(data[start:end].tobytes().translate(translation), np.uint8), ends, *BREAK)
             tokens, places = _tokens(stretch)

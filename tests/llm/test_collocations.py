@@ -80,6 +80,13 @@ def test_scores_and_ranks(spark, rows, covered_percent, n_phrases):
     assert_rows(found, brute_force(rows, 4, n_phrases, covered_percent))
 
 
+def test_a_long_text_without_white_space_is_cut_at_its_punctuation(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
+    docs = frame(spark, TEXTS, [("en", "a,b;" * 5000)])
+    assert max(tuples(blocks.Blocks.of(docs, 4, collocations.PIECE_ENDS).frame, "n_tokens")) < (1600,)
+    assert tuples(frequent_phrases(docs), "phrase", "count") == [("", 10_000), ("a", 5000), ("b", 5000)]
+
+
 def test_products_beyond_64_bits_stay_exact(spark, monkeypatch):
     a, left, right, n = 3 * 10**13 + 1, 7 * 10**13 + 3, 9 * 10**13 + 7, 10**15 + 9
     counts = [("en", "", n), ("en", "x", left), ("en", "y", right), ("en", "x y", a)]
