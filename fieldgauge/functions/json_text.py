@@ -83,10 +83,15 @@ def read_json(text: str, data_type: str) -> str:
     One typed reading serves nearly every row. It cannot tell a wrong type from broken syntax, so a row that it objects
     to has its syntax checked alone, and is then read one level of lists at a time.
     """
-    careful = let("_readable", readable(text), _from_text("_readable", DataType.fromDDL(data_type), 0))
+    careful = let("_readable", readable(text), read_carefully("_readable", data_type))
     return read_fitting_json(text, data_type, otherwise=careful)
 
 
+def read_carefully(text: str, data_type: str) -> str:
+    """SQL that reads ``readable`` text, with null for each value of the wrong type."""
+    return _from_text(text, DataType.fromDDL(data_type), 0)
+
+
 def read_fitting_json(text: str, data_type: str, otherwise: str = "NULL") -> str:
     """Like ``read_json``, but a text that the parser objects to in any way gives ``otherwise``.
 

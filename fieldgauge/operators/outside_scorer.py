@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.frames import with_costly_column
-from fieldgauge.functions.json_text import MARK, read_fitting_json, read_json, with_marked_strings, with_quoted_numbers
+from fieldgauge.functions.json_text import (
+    MARK,
+    read_carefully,
+    read_fitting_json,
+    readable,
+    with_marked_strings,
+    with_quoted_numbers,
+)
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import label_set
 from fieldgauge.functions.sql_text import let
@@ -63,15 +70,15 @@ def with_reply(calls: DataFrame, keep_input: bool = False) -> DataFrame:
 
     # A reply with a misfit, or a score that a float might round the wrong way, is read again. In that reading numbers
     # keep their digits, and a string can pass neither for a number nor for the JSON that it holds.
-    spelled = read_json("_spelled", reply_type({f"{MARK}score": "string", f"{MARK}missing_fields": "string"}))
-    own_result = f"get({spelled}, 0)['{MARK}' || rule_name]"
-    exact = let("_spelled", with_quoted_numbers(with_marked_strings("body")), own_result)
+    spelled = with_quoted_numbers(with_marked_strings("_readable"))
+    exact = read_carefully(spelled, reply_type({f"{MARK}score": "string", f"{MARK}missing_fields": "string"}))
     digits = f"_exact.`{MARK}score`"
     size = f"abs(try_cast({digits} AS double))"
     score = f"CASE WHEN {size} < 0.00001 THEN '0' WHEN {size} < 1000 THEN {digits} END"
-    from_exact = let("_exact", exact, typed(score, f"startswith(_exact.`{MARK}missing_fields`, '[')"))
-    whole = f"get({read_json('body', reply_type(members))}, 0)[rule_name]"
-    careful = let("_result", whole, f"IF(_result IS NULL, NULL, {from_exact})")
+    careful = typed(score, f"startswith(_exact.`{MARK}missing_fields`, '[')")
+    careful = let("_exact", f"get({exact}, 0)['{MARK}' || rule_name]", careful)
+    careful = let("_result", f"get({read_carefully('_readable', reply_type(members))}, 0)[rule_name]", careful)
+    careful = let("_readable", readable("body"), careful)
 
     fitting = f"get({read_fitting_json('body', reply_type(members))}, 0)[rule_name]"
     is_clear = "abs(_result.score) < 1000 AND abs(abs(_result.score) * 10000 % 1 - 0.5) > 0.000001"

@@ -44,11 +44,15 @@ class RawDocuments:
 
     def count(self, text: str) -> Column:
         """A reading without summary, which skips over the documents' content."""
-        return self._read(text, lambda rule: "array<struct<>>", lambda rule: "boolean(NULL)")
+        roots = {rule.name: identifier(rule.root) for rule in self._rules}
+        json_type, holder = self._envelope(", ".join(f"{root}: array<struct<>>" for root in sorted({*roots.values()})))
+        size = switch("rule_name", {name: f"array_size({holder}.{root})" for name, root in roots.items()}, "int(NULL)")
+        reading = f"struct({holder} IS NOT NULL AS is_wrapped, {size} AS n_documents)"
+        return F.expr(let("_json", read_json(text, json_type), f"IF(_json IS NULL, NULL, {reading})"))
 
     def marks(self, text: str) -> Column:
         """A reading whose summary is the marks that ``weigh`` takes."""
-        return self._read(text, self._declared_type, lambda rule: self._marks.words(self._slots[rule]))
+        return self._read(text, lambda rule: self._marks.words(self._slots[rule]))
 
     def gap_paths(self, text: str) -> Column:
         """A reading whose summary lists the mapped paths that have a gap."""
@@ -58,7 +62,7 @@ class RawDocuments:
             paths = array_of(literal(gaps[gap]) for gap in sorted(gaps))
             return f"array_compact(zip_with({paths}, {count_true(list(gaps))}, (_p, _n) -> IF(_n > 0, _p, NULL)))"
 
-        return self._read(text, self._declared_type, with_gaps)
+        return self._read(text, with_gaps)
 
     def documents(self, text: str) -> Column:
         """The parsed documents themselves, as a ``documents_type`` in which only the row's own rule is set."""
@@ -103,9 +107,9 @@ class RawDocuments:
             return f"struct<{members}>", "_json"
         return f"struct<{identifier(self._wrapper)}: struct<{members}>>", f"_json.{identifier(self._wrapper)}"
 
-    def _read(self, text: str, array_type: Callable[[Rule], str], summary: Callable[[Rule], str]) -> Column:
+    def _read(self, text: str, summary: Callable[[Rule], str]) -> Column:
         def reading(rule: Rule | None) -> str:
-            json_type, holder = self._envelope(f"{identifier(rule.root)}: {array_type(rule)}" if rule else "")
+            json_type, holder = self._envelope(f"{identifier(rule.root)}: {self._declared_type(rule)}" if rule else "")
             documents = f"{holder}.{identifier(rule.root)}" if rule else "CAST(NULL AS array<int>)"
             result = (
                 f"struct({holder} IS NOT NULL AS is_wrapped,"

@@ -20,14 +20,14 @@ def write_items(stored_results: DataFrame, output_dir: str, max_bytes: int = rec
 def read_items(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Put the records at ``path`` together again, and return them all with their ``state``.
 
-    The complete ones are written as the table ``stored_results``. The others go to ``quarantined_records``, with the
-    numbers of their missing and altered parts.
+    The complete ones are written to ``complete_records`` in the schema of ``stored_results``. The others go to
+    ``quarantined_records``, with the numbers of their missing and altered parts.
     """
     items = spark.read.schema(parts.ITEM).parquet(path)
     assembled = write_table(parts.assemble(items), f"{output_dir}/assembled_records", ["state"])
     complete = assembled.where("state = 'complete'").select(*StructType.fromDDL(STORED_RESULTS).names)
     damaged = assembled.where("state = 'incomplete'")
     damage = damaged.select(KEY, "timestamp", "n_items", "missing_parts", "altered_parts")
-    write_table(complete, f"{output_dir}/stored_results.parquet")
+    write_table(complete, f"{output_dir}/complete_records")
     write_table(damage, f"{output_dir}/quarantined_records")
     return assembled

@@ -95,8 +95,9 @@ class ResultStore:
     def consolidate(self, into: str | None = None) -> None:
         """Merge all writes into one table without replaced records, in which a lookup's cost follows its keys.
 
-        Readers switch to the table once it is complete, so a stop at any point changes nothing, and runs may go on
-        putting records meanwhile. With ``into``, a folder that holds no store yet, the table starts a new store there.
+        Readers switch to the table once it is complete, so a stop at any point changes nothing. Runs may go on
+        putting records meanwhile, but a second consolidation should wait. With ``into``, a folder that holds no store
+        yet, the table starts a new store there.
         """
         target, folders = ResultStore(self.spark, into or self.output_dir), self._folders()
         if target != self and any(target._folders()):

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from fieldgauge.functions.keys import KEY
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.scoring.slots import FIELD_TRIALS
-from fieldgauge.sources.remote import ABOUT_THE_CALLER, CALL_COLUMNS, Call, Connection, Limits, Request
+from fieldgauge.sources.remote import ABOUT_THE_CALLER, CALL_COLUMNS, Connection, Limits, Request
 
 # Takes a root, the selected paths and some keys. Returns the HTTP status and a body of the form
 # {"data": {ROOT: [documents]}}, or raises. It runs on the executors and does its own authentication.
@@ -132,27 +132,26 @@ class _Client:
         """Both halves of a failed request are tried before either is halved again, and only single keys are retried."""
 
         def request(keys: list[str]) -> Request:
-            return partial(self._transport, root, selection, keys, [times[key] for key in keys])
+            send = partial(self._transport, root, selection, keys, [times[key] for key in keys])
+            return Request(send, partial(_documents_by_key, root=root, keys=keys))
 
         rows, waiting = {}, deque([list(times)])
         while waiting:
             keys = waiting.popleft()
             call = self._connection.call(request(keys), self._known_good or request([]), len(keys) in (1, len(times)))
-            documents = _documents_by_key(call, root, keys)
-            if documents is not None:
+            if not call.error:
                 self._known_good = request(keys[:1])
             elif len(keys) > 1 and not call.is_outage and call.http_status not in ABOUT_THE_CALLER:
                 waiting += keys[: len(keys) // 2], keys[len(keys) // 2 :]
                 continue
-            shared = call._asdict() | {"error": call.error or ("unusable answer" if documents is None else None)}
-            rows |= {key: shared | {KEY: key, "documents": documents and documents[key]} for key in keys}
+            rows |= {key: call._asdict() | {KEY: key, "documents": call.content and call.content[key]} for key in keys}
         return rows
 
 
-def _documents_by_key(call: Call, root: str, keys: Sequence[str]) -> dict[str, list[bytes]] | None:
+def _documents_by_key(body: str, root: str, keys: Sequence[str]) -> dict[str, list[bytes]] | None:
     """Each key's documents as JSON, or None if the answer is of no use."""
     try:
-        documents = None if call.error else json.loads(call.body)["data"][root]
+        documents = json.loads(body)["data"][root]
     except (ValueError, LookupError, TypeError, RecursionError):
         return None
     if not isinstance(documents, list):

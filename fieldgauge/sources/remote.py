@@ -10,13 +10,10 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
 
-# Sends one request. Returns the HTTP status and the body, or raises.
-Request = Callable[[], tuple[int, str]]
-
 # Statuses that say nothing about what was asked.
 ABOUT_THE_CALLER = UNAUTHENTICATED, FORBIDDEN, TOO_MANY_REQUESTS = 401, 403, 429
 
@@ -50,10 +47,18 @@ class Limits:
         return self.requests_per_wave * self.keys_per_request
 
 
+class Request(NamedTuple):
+    """``send`` returns the HTTP status and the body, or raises. ``read`` returns a body's content, if any."""
+
+    send: Callable[[], tuple[int, str]]
+    read: Callable[[str], Any] = lambda body: body
+
+
 class Call(NamedTuple):
     """How a request ended. It ``is_outage`` if it failed, or was never sent, because the service is down."""
 
     body: str | None
+    content: Any
     http_status: int | None
     error: str | None
     attempts: int
@@ -66,7 +71,8 @@ class Connection:
     """One task's share of the rate, behind a circuit breaker.
 
     A failure may be the fault of the request or of the service. So after several in a row the connection sends a
-    ``probe``, which cannot be at fault. If that keeps failing too, the breaker opens and nothing more is sent.
+    ``probe``, which cannot be at fault. If that gets no sign of life, or fails in the same way, the breaker opens and
+    nothing more is sent.
     """
 
     def __init__(self, limits: Limits) -> None:
@@ -79,13 +85,13 @@ class Connection:
         """Send a request, and again while the service is overloaded or, if it ``may_retry``, silent or failing."""
         if self.outage:
             now = datetime.now(timezone.utc)
-            return Call(None, None, self.outage, 0, now, now, True)
+            return Call(None, None, None, self.outage, 0, now, now, True)
         call = self._persist(request, may_retry)
-        self._n_failures = 0 if _is_sign_of_life(call.http_status) else self._n_failures + call.attempts
+        self._n_failures = self._n_failures + call.attempts if call.error else 0
         if self._n_failures >= self._limits.failures_before_probe or call.http_status == UNAUTHENTICATED:
             self._n_failures, probed = 0, self._persist(probe, may_retry=True)
-            if not _is_sign_of_life(probed.http_status):
-                self.outage = f"the service is down ({probed.http_status or probed.error})"
+            if probed.error and (probed.http_status == call.http_status or not _is_sign_of_life(probed.http_status)):
+                self.outage = f"the service is down (status {probed.http_status}, {probed.error})"
                 return call._replace(error=self.outage, is_outage=True)
         return call
 
@@ -96,7 +102,7 @@ class Connection:
             self._next_turn = time.monotonic() + limits.n_connections / limits.requests_per_second
             started_at = started_at or datetime.now(timezone.utc)
             try:
-                status, body = request()
+                status, body = request.send()
                 error = "refused" if status >= 400 else None
             except Exception as failure:
                 status, body, error = None, None, f"{type(failure).__name__}: {failure}"
@@ -104,7 +110,9 @@ class Connection:
             if not may_pass or attempt == limits.max_attempts:
                 break
             time.sleep(limits.first_backoff_seconds * 2 ** (attempt - 1))
-        return Call(body, status, error, attempt, started_at, datetime.now(timezone.utc), False)
+        ended_at, content = datetime.now(timezone.utc), None if error else request.read(body)
+        error = error or ("unusable answer" if content is None else None)
+        return Call(body, content, status, error, attempt, started_at, ended_at, False)
 
 
 def _is_sign_of_life(status: int | None) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from fieldgauge.functions.keys import KEY
 from fieldgauge.operators.outside_scorer import MAPPING_PATH, WEIGHTS_PATH, with_reply
-from fieldgauge.sources.remote import CALL_COLUMNS, Connection, Limits
+from fieldgauge.sources.remote import CALL_COLUMNS, Connection, Limits, Request
 
 EMPTY_REQUEST = '{"data":{},"tests":[]}'
 
@@ -42,10 +42,10 @@ def send_requests(requests: DataFrame, scorer: OutsideScorer, limits: Limits = L
     send, arrow_schema = scorer.send, to_arrow_schema(schema)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connection, probe = Connection(limits), partial(send, "", "", EMPTY_REQUEST)
+        connection, probe = Connection(limits), Request(partial(send, "", "", EMPTY_REQUEST))
 
         def answered(task: dict) -> dict:
-            call = connection.call(partial(send, *task.values()), probe)
+            call = connection.call(Request(partial(send, *task.values())), probe)
             return task | call._asdict() | {"body": call.body and call.body.encode(errors="backslashreplace")}
 
         for batch in batches:

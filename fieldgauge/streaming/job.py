@@ -95,4 +95,4 @@ def near(batch: DataFrame, column: str, margin: timedelta = timedelta()) -> Call
         lambda: KeySet(batch.select(KEY).distinct()),
         lambda: [day for (day,) in batch.select(F.explode(F.sequence(first, last))).distinct().collect()],
     )
-    return lambda rows: keys.prefilter(rows.where(F.col("day").isin(days)))
+    return lambda rows: keys.prefilter(rows.where(F.col("day").isin(days) | F.isnull("day")))

@@ -12,7 +12,7 @@ from fieldgauge.jobs.runs import Run
 from fieldgauge.scoring.rules import PROTOCOL, TD_STATUS_0, TD_STATUS_1
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources import schemas
-from fieldgauge.sources.remote import Connection, Limits, ServiceDown
+from fieldgauge.sources.remote import Connection, Limits, Request, ServiceDown
 from fieldgauge.sources.scoring_service import OutsideScorer
 from tests.builders import at, frame, plan
 from tests.comparing import dicts, tuples
@@ -36,16 +36,22 @@ def protocols(spark, n_keys):
 @pytest.mark.parametrize(("probed", "is_down"), [(200, False), (400, False), (503, True), (429, True), (401, True)])
 def test_the_probe_decides_whose_fault_a_row_of_failures_is(probed, is_down):
     sent, connection = [], Connection(replace(FAST, failures_before_probe=6))
-    calls = [connection.call(lambda: sent.append(1) or (503, ""), lambda: (probed, "")) for _ in range(10)]
+    request, probe = Request(lambda: sent.append(1) or (503, "")), Request(lambda: (probed, ""))
+    calls = [connection.call(request, probe) for _ in range(10)]
     assert [call.is_outage for call in calls] == [False] + [is_down] * 9
     assert len(sent) == (6 if is_down else 30)
 
 
-@pytest.mark.parametrize("status", [503, 401])
+@pytest.mark.parametrize("status", [503, 401, 404, 200])
 def test_a_dead_service_gets_a_bounded_number_of_requests(spark, inputs, tmp_path, status):
     service, limits = Service(inputs, tmp_path, lambda *_: status), replace(FAST, keys_per_request=100)
-    with pytest.raises(ServiceDown, match=str(status)):
-        loads.fetch_items(inputs, protocols(spark, 20_000), service.transport, str(tmp_path), limits)
+    transport = service.transport
+
+    def error_page(*request):
+        return transport(*request)[0], "<html>Back soon</html>"
+
+    with pytest.raises(ServiceDown, match=f"status {status}"):
+        loads.fetch_items(inputs, protocols(spark, 20_000), error_page, str(tmp_path), limits)
     assert 0 < len(service.requests) <= limits.n_connections * (limits.failures_before_probe + 2 * limits.max_attempts)
 
 

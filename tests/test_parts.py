@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fieldgauge.operators import parts, records
 from fieldgauge.sinks.items import read_items, write_items
 from fieldgauge.sources import schemas
-from fieldgauge.sources.tables import Tables
 from tests.builders import entry, frame, record
 from tests.comparing import dicts, tuples
 
@@ -53,7 +52,8 @@ def test_lost_and_altered_parts_are_named(spark, stored, tmp_path):
         ("long", 8, [2, 8], []),
         ("zipped", 4, [], [3]),
     ]
-    assert tuples(Tables(spark, str(tmp_path)).stored_results(), "tpt_id_key") == [(None,), ("labels",)]
+    complete = spark.read.parquet(str(tmp_path / "complete_records"))
+    assert complete.dtypes == stored.dtypes and tuples(complete, "tpt_id_key") == [(None,), ("labels",)]
 
 
 def test_a_record_is_compressed_before_it_is_cut(spark, tmp_path):
