@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Any, NamedTuple
@@ -28,7 +28,10 @@ class ServiceDown(RuntimeError):
 
 @dataclass(frozen=True)
 class Limits:
-    """How hard the whole job may press a service, and how many seconds' worth of answers a stop may cost it."""
+    """How hard the whole job may press a service, and how many seconds' worth of answers a stop may cost it.
+
+    The pause before a request or a probe is repeated doubles each time, so ten probes wait out eight minutes.
+    """
 
     keys_per_request: int = 100
     requests_per_second: float = 20.0
@@ -36,6 +39,7 @@ class Limits:
     max_attempts: int = 3
     first_backoff_seconds: float = 1.0
     failures_before_probe: int = 12
+    max_probes: int = 4
     seconds_per_wave: float = 120.0
 
     @property
@@ -71,8 +75,8 @@ class Connection:
     """One task's share of the rate, behind a circuit breaker.
 
     A failure may be the fault of the request or of the service. So after several in a row the connection sends a
-    ``probe``, which cannot be at fault. If that gets no sign of life, or fails in the same way, the breaker opens and
-    nothing more is sent.
+    ``probe``, which cannot be at fault. While that gets no sign of life, or fails in the same way, the connection
+    pauses and probes again. If the service comes back, it goes on. If not, the breaker opens and nothing more is sent.
     """
 
     def __init__(self, limits: Limits) -> None:
@@ -88,17 +92,28 @@ class Connection:
             return Call(None, None, None, self.outage, 0, now, now, True)
         call = self._persist(request, may_retry)
         self._n_failures = self._n_failures + call.attempts if call.error else 0
-        if self._n_failures >= self._limits.failures_before_probe or call.http_status == UNAUTHENTICATED:
-            self._n_failures, probed = 0, self._persist(probe, may_retry=True)
-            if probed.error and (probed.http_status == call.http_status or not _is_sign_of_life(probed.http_status)):
-                self.outage = f"the service is down (status {probed.http_status}, {probed.error})"
-                return call._replace(error=self.outage, is_outage=True)
-        return call
+        if self._n_failures < self._limits.failures_before_probe and call.http_status != UNAUTHENTICATED:
+            return call
+        self._n_failures = 0
+        for probed in self._attempts(probe, self._limits.max_probes):
+            if not probed.error or (_is_sign_of_life(probed.http_status) and probed.http_status != call.http_status):
+                return call if probed.attempts == 1 else self._persist(request, may_retry)
+        self.outage = f"the service is down (status {probed.http_status}, {probed.error})"
+        return call._replace(error=self.outage, is_outage=True)
 
     def _persist(self, request: Request, may_retry: bool) -> Call:
+        for call in self._attempts(request, self._limits.max_attempts):
+            is_failing = call.http_status is None or call.http_status >= 500
+            if not (call.http_status == TOO_MANY_REQUESTS or (may_retry and is_failing)):
+                break
+        return call
+
+    def _attempts(self, request: Request, n_attempts: int) -> Iterator[Call]:
+        """Send a request each time that another result is asked for, with ever longer pauses."""
         limits, started_at = self._limits, None
-        for attempt in range(1, limits.max_attempts + 1):
-            time.sleep(max(0.0, self._next_turn - time.monotonic()))
+        for attempt in range(max(1, n_attempts)):
+            backoff = attempt and limits.first_backoff_seconds * 2 ** (attempt - 1)
+            time.sleep(max(backoff, self._next_turn - time.monotonic()))
             self._next_turn = time.monotonic() + limits.n_connections / limits.requests_per_second
             started_at = started_at or datetime.now(timezone.utc)
             try:
@@ -106,13 +121,9 @@ class Connection:
                 error = "refused" if status >= 400 else None
             except Exception as failure:
                 status, body, error = None, None, f"{type(failure).__name__}: {failure}"
-            may_pass = status == TOO_MANY_REQUESTS or (may_retry and (status is None or status >= 500))
-            if not may_pass or attempt == limits.max_attempts:
-                break
-            time.sleep(limits.first_backoff_seconds * 2 ** (attempt - 1))
-        ended_at, content = datetime.now(timezone.utc), None if error else request.read(body)
-        error = error or ("unusable answer" if content is None else None)
-        return Call(body, content, status, error, attempt, started_at, ended_at, False)
+            ended_at, content = datetime.now(timezone.utc), None if error else request.read(body)
+            error = error or ("unusable answer" if content is None else None)
+            yield Call(body, content, status, error, attempt + 1, started_at, ended_at, False)
 
 
 def _is_sign_of_life(status: int | None) -> bool:

@@ -1,6 +1,7 @@
 """Runs whose services fail: what they ask, what they keep, and how they resume. All answers are made up."""
 
 import json
+import time
 import zlib
 from dataclasses import replace
 from decimal import Decimal
@@ -42,6 +43,13 @@ def test_the_probe_decides_whose_fault_a_row_of_failures_is(probed, is_down):
     assert len(sent) == (6 if is_down else 30)
 
 
+def test_a_short_outage_is_waited_out():
+    sent, connection = [], Connection(replace(FAST, failures_before_probe=3, max_probes=6, first_backoff_seconds=0.01))
+    request = Request(lambda: (503 if sent.append(time.monotonic()) or len(sent) < 8 else 200, "answer"))
+    assert connection.call(request, probe=request).content == "answer"
+    assert len(sent) == 3 + 5 + 1 and sent[7] - sent[6] >= 0.08
+
+
 @pytest.mark.parametrize("status", [503, 401, 404, 200])
 def test_a_dead_service_gets_a_bounded_number_of_requests(spark, inputs, tmp_path, status):
     service, limits = Service(inputs, tmp_path, lambda *_: status), replace(FAST, keys_per_request=100)
@@ -52,7 +60,7 @@ def test_a_dead_service_gets_a_bounded_number_of_requests(spark, inputs, tmp_pat
 
     with pytest.raises(ServiceDown, match=f"status {status}"):
         loads.fetch_items(inputs, protocols(spark, 20_000), error_page, str(tmp_path), limits)
-    assert 0 < len(service.requests) <= limits.n_connections * (limits.failures_before_probe + 2 * limits.max_attempts)
+    assert 0 < len(service.requests) <= limits.n_connections * (limits.failures_before_probe + limits.max_probes)
 
 
 def test_a_lost_job_keeps_the_waves_that_it_finished(spark, inputs, tmp_path, monkeypatch):
