@@ -6,7 +6,7 @@ instead of several per node.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -26,6 +26,11 @@ def array_of(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def is_one_of(column: str, texts: Sequence[str]) -> str:
+    """A test that reaches the scan."""
+    return f"{identifier(column)} IN ({', '.join(map(literal, texts))})" if texts else "false"
+
+
 def switch(subject: str, branches: Mapping[str, str], otherwise: str = "NULL") -> str:
     """Pick the branch whose key equals the text ``subject``."""
     if not branches:

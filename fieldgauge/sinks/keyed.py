@@ -7,14 +7,16 @@ other reader this is an ordinary partitioned table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldgauge.frames import literal_frame, union_all, with_costly_column
 from fieldgauge.functions.keys import KEY
+from fieldgauge.functions.sql_text import is_one_of
 from fieldgauge.session import matching_paths
 from fieldgauge.sinks.files import MARK_COMPLETE
 from fieldgauge.sizing import KeySet
@@ -22,8 +24,11 @@ from fieldgauge.sizing import KeySet
 ROWS_PER_BUCKET = 50_000
 ROWS_PER_GROUP = 250
 
-# Up to this many keys are tried against each row group. The filters err so rarely that even all of them seldom pass.
-MAX_PROBED_KEYS = 10_000
+# Each key of a scan is tried against each of its row groups, so many keys are shared out over several scans by bucket.
+# The filters err so rarely that even all keys of a scan seldom pass one. With more keys, their buckets are read whole.
+MAX_PROBED_KEYS = 200_000
+_KEYS_PER_SCAN = 1000
+_MAX_SCANS = 50
 _FALSE_POSITIVE_RATE = 1e-9
 
 _LAYOUT = ("key_buckets", "key_bucket")
@@ -58,11 +63,7 @@ def read_by_key(
     plain = [path for path, found in layouts.items() if not found]
     parts = [reader.parquet(*plain)] if plain else []
     for [layout] in filter(None, layouts.values()):
-        if not keys:
-            parts.append(reader.parquet(layout).drop(*_LAYOUT))
-        elif folders := _buckets_of(keys, layout):
-            rows = reader.parquet(*folders)
-            parts.append(rows.where(keys.holds(column)) if keys.can_list(MAX_PROBED_KEYS) else rows)
+        parts += _scans(reader, layout, keys, column) if keys else [reader.parquet(layout).drop(*_LAYOUT)]
     return union_all(parts) if parts else literal_frame(spark, [], schema)
 
 
@@ -70,9 +71,18 @@ def _bucket(column: str, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_buckets))
 
 
-def _buckets_of(keys: KeySet, layout: str) -> list[str]:
-    """The folders of a table that may hold the keys; at most as many numbers are collected as it has buckets."""
-    n_buckets = int(layout.rpartition("=")[2])
-    numbers = keys.frame.select(_bucket(KEY, n_buckets)).distinct().collect() if n_buckets > 1 else [(0,)]
-    wanted = ",".join(str(number) for (number,) in numbers)
-    return matching_paths(keys.frame.sparkSession, f"{layout}/key_bucket={{{wanted}}}")
+def _scans(reader: DataFrameReader, layout: str, keys: KeySet, column: str) -> Iterator[DataFrame]:
+    """Read the buckets of the keys. Of keys too many to list, only the numbers of their buckets are collected."""
+    are_listed, keys_by_bucket = keys.can_list(MAX_PROBED_KEYS), defaultdict(list)
+    placed = keys.frame.dropna(subset=KEY).select(_bucket(KEY, _number(layout)), KEY)
+    for bucket, *key in (placed if are_listed else placed.drop(KEY).distinct()).collect():
+        keys_by_bucket[bucket] += key
+    folders = matching_paths(placed.sparkSession, f"{layout}/key_bucket={{{','.join(map(str, keys_by_bucket))}}}")
+    n_scans = min(len(folders), _MAX_SCANS, -(-keys.n_keys // _KEYS_PER_SCAN) if are_listed else 1)
+    for own in (folders[first::n_scans] for first in range(n_scans)):
+        wanted = sorted(key for folder in own for key in keys_by_bucket[_number(folder)])
+        yield reader.parquet(*own).where(is_one_of(column, wanted) if are_listed else "true")
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

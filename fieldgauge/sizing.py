@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgauge.functions.keys import KEY
-from fieldgauge.functions.sql_text import identifier, literal
+from fieldgauge.functions.sql_text import identifier, is_one_of
 from fieldgauge.session import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -64,7 +64,7 @@ class KeySet:
             has_bits = f"_row = {word} div {_WORDS_PER_ROW} AND ({bits} & ~_words[int({word} % {_WORDS_PER_ROW})]) = 0"
             return table.join(F.broadcast(self._bloom_filter), F.expr(has_bits), "left_semi")
         if self.can_list(MAX_LISTED_KEYS):
-            return table.where(self.holds(column))
+            return table.where(is_one_of(column, self.listed))
         return table.join(F.broadcast(self.frame.select(F.col(KEY).alias(column))), column, "left_semi")
 
     def can_list(self, max_keys: int) -> bool:
@@ -75,10 +75,6 @@ class KeySet:
         """The keys in order, without null. Ask ``can_list`` first."""
         return sorted(key for (key,) in self.frame.select(KEY).dropna().collect())
 
-    def holds(self, column: str = KEY) -> Column:
-        """Whether a value is ``listed``, in a form that reaches the scan."""
-        return F.expr(f"{identifier(column)} IN ({', '.join(map(literal, self.listed))})" if self.listed else "false")
-
     @property
     def _n_words(self) -> int:
         return min(self.n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_BYTES // 8)
