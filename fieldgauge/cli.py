@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldgauge.frames import literal_frame
 from fieldgauge.functions.keys import KEY
 from fieldgauge.jobs import loads
-from fieldgauge.jobs.phases import batch_phases
 from fieldgauge.jobs.runs import Run
 from fieldgauge.operators import records
 from fieldgauge.operators.lineage import Cohort
@@ -24,7 +23,7 @@ from fieldgauge.plans import call_log, changes, dashboards, lineage, models, sco
 from fieldgauge.scoring.rules import DEFAULT_REGION
 from fieldgauge.scoring.scorer import profile_sheet
 from fieldgauge.session import build_session
-from fieldgauge.sinks.files import replacing_partitions, write_table
+from fieldgauge.sinks.files import write_table
 from fieldgauge.sinks.items import read_items, write_items
 from fieldgauge.sinks.mirror import DocumentMirror
 from fieldgauge.sinks.results import CurrentResults, ResultStore
@@ -221,13 +220,7 @@ def _stream_fetching(tables: Tables, options: Namespace) -> DataFrame:
 
 
 def _follow(job: StreamJob, options: Namespace) -> DataFrame:
-    """Run a stream until it ends, and once a minute save how long the phases of its new batches took."""
-    query, n_saved, has_ended = job.start(options.source, options.every), 0, False
-    while not has_ended:
-        has_ended = query.awaitTermination(60)
-        phases = batch_phases(job.spark, query).where(f"batch_id >= {n_saved}")
-        replacing_partitions(phases, ["batch_id"]).parquet(f"{job.output_dir}/phase_timings")
-        n_saved = phases.selectExpr(f"ifnull(max(batch_id) + 1, {n_saved})").first()[0]
+    job.follow(options.source, options.every)
     return job.result()
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from fieldgauge.frames import literal_frame
 
@@ -78,8 +78,8 @@ class Phases:
         }
 
 
-def batch_phases(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """The phases of a stream's recent batches, as Spark measured them; 'triggerExecution' is the whole batch."""
+def batch_phases(spark: SparkSession, batches: Iterable[StreamingQueryProgress]) -> DataFrame:
+    """The phases of some batches of a stream, as Spark measured them; 'triggerExecution' is the whole batch."""
     rows = [
         {
             "batch_id": progress.batchId,
@@ -88,8 +88,7 @@ def batch_phases(spark: SparkSession, query: StreamingQuery) -> DataFrame:
             "seconds": millis / 1000,
             "n_rows": progress.numInputRows,
         }
-        for progress in query.recentProgress
-        if "addBatch" in progress.durationMs
+        for progress in batches
         for phase, millis in progress.durationMs.items()
     ]
     return literal_frame(spark, rows, _BATCH_PHASES).coalesce(1)

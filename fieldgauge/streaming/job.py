@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.timestamps import micros, shifted, utc_date
+from fieldgauge.jobs.phases import batch_phases
 from fieldgauge.session import side_by_side
+from fieldgauge.sinks.files import replacing_partitions
 from fieldgauge.sizing import KeySet
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -61,6 +63,21 @@ class StreamJob(ABC):
         """Process the files that are new since the last stop, then stop again."""
         self.start(source_dir, **options).awaitTermination()
 
+    def follow(self, source_dir: str, every: str | None = None, watch_seconds: int = 60) -> None:
+        """Like ``start``, but wait for the end, and meanwhile save the phases of each batch in ``phase_timings``."""
+        query, n_saved, has_ended = self.start(source_dir, every), 0, False
+        while not has_ended:
+            has_ended = query.awaitTermination(watch_seconds)
+            done = [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
+            if new := [batch for batch in done if batch.batchId >= n_saved]:
+                phases, n_saved = batch_phases(self.spark, new), new[-1].batchId + 1
+                replacing_partitions(phases, ["batch_id"]).parquet(f"{self.output_dir}/phase_timings")
+            if not has_ended and query.lastProgress and not query.status["isDataAvailable"]:
+                self.when_idle(source_dir)
+
+    def when_idle(self, source_dir: str) -> None:
+        """What ``follow`` does now and then while the job has caught up."""
+
     def prepare(self, source: DataFrame) -> DataFrame:
         """The streaming plan whose output goes to ``write_batch``."""
         return source
