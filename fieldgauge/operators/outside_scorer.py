@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,31 +59,37 @@ def with_reply(calls: DataFrame, keep_input: bool = False) -> DataFrame:
     members = {"version": "string", "score": "double", "missing_fields": "array<string>"}
     if keep_input:
         members["input"] = "string"
+    fitting = f"get({read_fitting_json('body', _reply_type(members))}, 0)[rule_name]"
+    is_clear = "abs(_result.score) < 1000 AND abs(abs(_result.score) * 10000 % 1 - 0.5) > 0.000001"
+    reply = let("_result", fitting, f"IF({is_clear}, {_reply(members, '_result.score')}, {_careful_reply(members)})")
+    return with_costly_column(calls, "reply", F.expr(f"IF(service = 'score' AND http_status < 400, {reply}, NULL)"))
 
-    def reply_type(members: dict[str, str]) -> str:
-        return f"array<map<string, struct<{', '.join(f'`{name}`: {own}' for name, own in members.items())}>>>"
 
-    def typed(score: str, has_list: str = "true") -> str:
-        values = {"score": "_score", "missing_fields": f"IF({has_list}, _result.missing_fields, NULL)"}
-        reply = ", ".join(f"{values.get(name, f'_result.{name}')} AS {name}" for name in members)
-        return let("_score", f"try_cast({score} AS decimal(7,4))", f"IF(_score IS NULL, NULL, struct({reply}))")
+def _careful_reply(members: Mapping[str, str]) -> str:
+    """SQL for a reply with a misfit, or with a score so near a tie that a float might round it the wrong way.
 
-    # A reply with a misfit, or a score that a float might round the wrong way, is read again. In that reading numbers
-    # keep their digits, and a string can pass neither for a number nor for the JSON that it holds.
+    The score comes from a second reading, in which numbers keep their digits and a string can pass neither for a number
+    nor for the JSON that it holds.
+    """
     spelled = with_quoted_numbers(with_marked_strings("_readable"))
-    exact = read_carefully(spelled, reply_type({f"{MARK}score": "string", f"{MARK}missing_fields": "string"}))
-    digits = f"_exact.`{MARK}score`"
-    size = f"abs(try_cast({digits} AS double))"
-    score = f"CASE WHEN {size} < 0.00001 THEN '0' WHEN {size} < 1000 THEN {digits} END"
-    careful = typed(score, f"startswith(_exact.`{MARK}missing_fields`, '[')")
-    careful = let("_exact", f"get({exact}, 0)['{MARK}' || rule_name]", careful)
-    careful = let("_result", f"get({read_carefully('_readable', reply_type(members))}, 0)[rule_name]", careful)
-    careful = let("_readable", readable("body"), careful)
-
-    fitting = f"get({read_fitting_json('body', reply_type(members))}, 0)[rule_name]"
-    is_clear = "abs(_result.score) < 1000 AND abs(abs(_result.score) * 10000 % 1 - 0.5) > 0.000001"
-    reply = let("_result", fitting, f"IF({is_clear}, {typed('_result.score')}, {careful})")
-    return with_costly_column(calls, "reply", F.expr(f"IF(service = 'score' AND http_status < 400, {reply}, NULL)"))
+    exact = read_carefully(spelled, _reply_type({f"{MARK}score": "string", f"{MARK}missing_fields": "string"}))
+    size = f"abs(try_cast(_exact.`{MARK}score` AS double))"
+    score = f"CASE WHEN {size} < 0.00001 THEN '0' WHEN {size} < 1000 THEN _exact.`{MARK}score` END"
+    reply = _reply(members, score, has_list=f"startswith(_exact.`{MARK}missing_fields`, '[')")
+    reply = let("_exact", f"get({exact}, 0)['{MARK}' || rule_name]", reply)
+    reply = let("_result", f"get({read_carefully('_readable', _reply_type(members))}, 0)[rule_name]", reply)
+    return let("_readable", readable("body"), reply)
+
+
+def _reply(members: Mapping[str, str], score: str, has_list: str = "true") -> str:
+    """SQL for ``_result`` with its score as a decimal, or null if that does not fit."""
+    values = {"score": "_score", "missing_fields": f"IF({has_list}, _result.missing_fields, NULL)"}
+    reply = ", ".join(f"{values.get(name, f'_result.{name}')} AS {name}" for name in members)
+    return let("_score", f"try_cast({score} AS decimal(7,4))", f"IF(_score IS NULL, NULL, struct({reply}))")
+
+
+def _reply_type(members: Mapping[str, str]) -> str:
+    return f"array<map<string, struct<{', '.join(f'`{name}`: {own}' for name, own in members.items())}>>>"
 
 
 def replies(calls: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ class Journal:
     resume: bool = False
     identity: Sequence[str] = (KEY, "rule_name")
 
-    def answers(self, questions: DataFrame, ask: Callable[[DataFrame], DataFrame], wave_size: int) -> DataFrame:
+    def answers(
+        self, questions: DataFrame, ask: Callable[[DataFrame], DataFrame], wave_size: int, retry_failed: bool = True
+    ) -> DataFrame:
         """Put the questions that have no answer yet, or the ``outcome`` 'failed', and return all answers as read back.
 
         Questions go out in waves, each saved before the next begins, so the loss of a task or of the whole job costs
@@ -36,7 +38,8 @@ class Journal:
         identity = list(self.identity)
         table = UpsertTable(self.spark, self._folder(), ask(questions).schema.toNullable().toDDL(), identity)
         if table.next_batch_id():
-            questions = questions.join(table.versions().where("outcome != 'failed'"), identity, "left_anti")
+            settled = table.versions().where("outcome != 'failed'" if retry_failed else "true")
+            questions = questions.join(settled, identity, "left_anti")
         with _waves(checkpoint(questions), wave_size) as waves:
             for number, wave in enumerate(waves, table.next_batch_id()):
                 table.upsert(number, ask(wave))

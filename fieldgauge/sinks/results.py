@@ -77,6 +77,9 @@ class ResultStore:
         self._streamed.upsert(batch_id, new_records.withColumns(stamps).sortWithinPartitions(KEY))
         return self._streamed.batch(batch_id)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id < self._streamed.next_batch_id()
+
     def import_records(self, stored_results: DataFrame) -> None:
         """Take over the records that an earlier system wrote."""
         distinct = records.distinct_records(stored_results)
