@@ -20,6 +20,7 @@ from fieldgauge.llm.pre_tokens import PreTokenizer
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _NO_MERGE = np.iinfo(np.int32).max
+_IDS_AT_ONCE = SLICE_BYTES // 4
 
 
 class Vocabulary:
@@ -74,11 +75,18 @@ class Vocabulary:
         return pa.concat_arrays([merged, self._special_ids]).take(entry[words.indices.to_numpy()])
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
-        ids = tokens.flatten().fill_null(-1).to_numpy()
-        unknown = len(self._spellings) - 1
-        data, offsets = flat_bytes(self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        texts = cut_bytes(data, offsets[offsets_of(_lengths(tokens))])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        ids, bounds, unknown = tokens.flatten(), offsets_of(_lengths(tokens)), len(self._spellings) - 1
+        spelled, offsets = bytearray(), np.zeros_like(bounds)
+        for first in range(0, len(ids), _IDS_AT_ONCE):
+            own = ids[first : first + _IDS_AT_ONCE].fill_null(-1).to_numpy()
+            data, ends = flat_bytes(self._spellings.take(np.where((own < 0) | (own > unknown), unknown, own)))
+            spelled += data.data
+            offsets += ends[(bounds - first).clip(0, len(own))]
+        texts = cut_bytes(np.frombuffer(spelled, np.uint8), offsets)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """Merge the symbols of many words, which lie in one flat array.
@@ -137,7 +145,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(tokens: pa.Array) -> pa.Array:
-        parts = slices(_lengths(tokens), SLICE_BYTES // 4)
+        parts = slices(_lengths(tokens), _IDS_AT_ONCE)
         return pa.concat_arrays([vocabulary.decode(tokens[part]) for part in parts])
 
     return encoded.withColumn("decoded", decoded("token_ids"))

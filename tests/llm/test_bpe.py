@@ -42,6 +42,12 @@ def test_both_sides_of_a_firm_cut_are_encoded_independently(vocabulary, library,
     assert [token for part in parts for token in library.encode(part).ids] == library.encode(text).ids
 
 
+def test_decoding_a_few_ids_at_a_time_parts_no_character(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "_IDS_AT_ONCE", 3)
+    texts = ["".join(Random(n).choices(PIECES, k=n % 9)) for n in range(200)]
+    assert vocabulary.decode(vocabulary.encode(pa.array(texts))).to_pylist() == texts
+
+
 def test_very_long_words(vocabulary, library):
     random = Random(17)
     alphabets = [string.ascii_lowercase, "ACGT", "-=*", "01", "ÃÂ日", ["-" * 90, "=" * 37, "." * 200, "_", "-"]]
