@@ -42,6 +42,12 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
+def fenced(frame: DataFrame, column: str) -> DataFrame:
+    """The same rows, but Catalyst pushes no projection into them, and no filter or join on ``column``."""
+    [inner] = spare_names(frame.columns, "inner")
+    return with_costly_column(frame.withColumnRenamed(column, inner), column, F.col(inner)).select(frame.columns)
+
+
 def spread(frame: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
     """Share a freshly read table out by ``keys`` if it has too few splits to occupy half the cores.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldgauge.frames import literal_frame, union_all, with_costly_column
+from fieldgauge.frames import fenced, literal_frame, union_all, with_costly_column
 from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.sql_text import is_one_of
 from fieldgauge.session import matching_paths
@@ -26,9 +26,9 @@ ROWS_PER_GROUP = 250
 
 # Each key of a scan is tried against each of its row groups, so many keys are shared out over several scans by bucket.
 # The filters err so rarely that even all keys of a scan seldom pass one. With more keys, their buckets are read whole.
-MAX_PROBED_KEYS = 200_000
-_KEYS_PER_SCAN = 1000
-_MAX_SCANS = 50
+MAX_PROBED_KEYS = 100_000
+_KEYS_PER_SCAN = 200
+_MAX_SCANS = 40
 _FALSE_POSITIVE_RATE = 1e-9
 
 _LAYOUT = ("key_buckets", "key_bucket")
@@ -63,7 +63,9 @@ def read_by_key(
     plain = [path for path, found in layouts.items() if not found]
     parts = [reader.parquet(*plain)] if plain else []
     for [layout] in filter(None, layouts.values()):
-        parts += _scans(reader, layout, keys, column) if keys else [reader.parquet(layout).drop(*_LAYOUT)]
+        scans = list(_scans(reader, layout, keys, column)) if keys else [reader.parquet(layout).drop(*_LAYOUT)]
+        # Whatever follows would otherwise be planned and compiled once for every scan.
+        parts += [fenced(union_all(scans), column)] if len(scans) > 1 else scans
     return union_all(parts) if parts else literal_frame(spark, [], schema)
 
 
