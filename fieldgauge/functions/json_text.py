@@ -23,6 +23,7 @@ _STRICT = (
     f" 'maxStringLen', {_NO_LIMIT}, 'maxNumLen', {_NO_LIMIT}, 'maxNestingDepth', {_NO_LIMIT})"
 )
 _CAST_FROM_TEXT = (IntegralType, FloatType, DoubleType, BooleanType)
+_CONTAINERS = (StructType, ArrayType, MapType)
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 MARK = "#"
@@ -135,8 +136,15 @@ def _from_text(text: str, data_type: DataType, depth: int) -> str:
     if isinstance(data_type, _CAST_FROM_TEXT):
         name = type_name(data_type)
         return f"ifnull(try_cast({text} AS {name}), try_cast(try_cast({text} AS double) AS {name}))"
-    outline = parse(f"""concat('{{"value":', {text}, '}}')""", f"value {type_name(_outline(data_type))}") + ".value"
-    return let(f"_outline{depth}", outline, _filled_in(f"_outline{depth}", data_type, depth + 1))
+    outline, marked = f"_outline{depth}", f"_marked{depth}"
+    value = _filled_in(outline, marked, data_type, depth + 1)
+    if lists := _lists_of_containers(data_type):
+        value = let(marked, _piece(with_marked_strings(text), lists), value)
+    return let(outline, _piece(text, _outline(data_type)), value)
+
+
+def _piece(text: str, data_type: DataType) -> str:
+    return parse(f"""concat('{{"value":', {text}, '}}')""", f"value {type_name(data_type)}") + ".value"
 
 
 def _outline(data_type: DataType) -> DataType:
@@ -150,18 +158,31 @@ def _outline(data_type: DataType) -> DataType:
     return StringType() if isinstance(data_type, _CAST_FROM_TEXT) else data_type
 
 
-def _filled_in(outline: str, data_type: DataType, depth: int) -> str:
-    item = f"_text{depth}"
+def _lists_of_containers(data_type: DataType) -> DataType | None:
+    """The part of an outline whose elements are read again as containers, with marked names. None if there is none."""
+    if isinstance(data_type, StructType):
+        members = {MARK + member.name: _lists_of_containers(member.dataType) for member in data_type}
+        return StructType([StructField(name, own) for name, own in members.items() if own]) or None
+    is_such_list = isinstance(data_type, ArrayType) and isinstance(data_type.elementType, _CONTAINERS)
+    return ArrayType(StringType()) if is_such_list else None
+
+
+def _filled_in(outline: str, marked: str, data_type: DataType, depth: int) -> str:
+    """In an outline a string looks like the JSON that it holds. Only its ``marked`` twin tells them apart."""
+    item, place = f"_text{depth}", f"_place{depth}"
     if _outline(data_type) == data_type:
         return outline
     if isinstance(data_type, ArrayType):
-        return f"transform({outline}, {item} -> {_from_text(item, data_type.elementType, depth)})"
+        element = _from_text(item, data_type.elementType, depth)
+        if _lists_of_containers(data_type):
+            element = f"IF(startswith(get({marked}, {place}), {literal(MARK)}), NULL, {element})"
+        return f"transform({outline}, ({item}, {place}) -> {element})"
     if isinstance(data_type, MapType):
         return f"transform_values({outline}, (_name, {item}) -> {_from_text(item, data_type.valueType, depth)})"
     if not isinstance(data_type, StructType):
         return _from_text(outline, data_type, depth)
-    members = (
-        f"{literal(member.name)}, {_filled_in(f'{outline}.{identifier(member.name)}', member.dataType, depth)}"
-        for member in data_type
-    )
+    members = []
+    for member in data_type:
+        own, twin = f"{outline}.{identifier(member.name)}", f"{marked}.{identifier(MARK + member.name)}"
+        members.append(f"{literal(member.name)}, {_filled_in(own, twin, member.dataType, depth)}")
     return f"IF({outline} IS NULL, NULL, named_struct({', '.join(members)}))"

@@ -6,11 +6,9 @@ the workers by value, so executors need only the transport.
 
 from __future__ import annotations
 
-import json
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import suppress
 from datetime import datetime
 from functools import partial
 from itertools import groupby, islice
@@ -26,6 +24,7 @@ from pyspark.sql.types import StructType
 from fieldgauge.functions.keys import KEY
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.scoring.slots import FIELD_TRIALS
+from fieldgauge.sources.answers import documents_in
 from fieldgauge.sources.remote import ABOUT_THE_CALLER, CALL_COLUMNS, Connection, Limits, Request
 
 # Takes a root, the selected paths and some keys. Returns the HTTP status and a body of the form
@@ -53,9 +52,9 @@ def fetch_documents(
 ) -> DataFrame:
     """One row per key and ``rule_name``, with the outcome 'fetched', 'no_document' or 'failed'.
 
-    A fetched row's ``body`` has the form of an answer for that key alone. A request that fails is halved until the
-    keys at fault stand alone, so a key's outcome does not depend on its batch. A service that is down gets a bounded
-    number of requests per connection, however many keys wait.
+    A fetched row's ``body`` has the form of an answer for that key alone, with every value spelled as it came. A
+    request that fails is halved until the keys at fault stand alone, so a key's outcome does not depend on its batch.
+    A service that is down gets a bounded number of requests per connection, however many keys wait.
     """
     asks = pairs.selectExpr(KEY, "rule_name", "0 AS share", "array(timestamp(NULL)) AS due_times")
     return fetch_when_due(asks, rules, transport, limits).drop("share", "due_at", "first_fetched_at")
@@ -150,17 +149,13 @@ class _Client:
 
 def _documents_by_key(body: str, root: str, keys: Sequence[str]) -> dict[str, list[bytes]] | None:
     """Each key's documents as JSON, or None if the answer is of no use."""
-    try:
-        documents = json.loads(body)["data"][root]
-    except (ValueError, LookupError, TypeError, RecursionError):
-        return None
-    if not isinstance(documents, list):
+    documents = documents_in(body, ("data", root), _KEY_MEMBER)
+    if documents is None:
         return None
     by_key = {key: [] for key in keys}
-    for document in documents:
-        with suppress(LookupError, TypeError):
-            text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
-            by_key[document[_KEY_MEMBER]].append(text.encode(errors="backslashreplace"))
+    for key, text in documents:
+        if key in by_key:
+            by_key[key].append(text.encode(errors="backslashreplace"))
     return by_key
 
 
