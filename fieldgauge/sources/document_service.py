@@ -11,7 +11,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -80,11 +80,11 @@ def fetch_when_due(
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = _Client(transport if is_dated else lambda *request: transport(*request[:3]), Connection(limits))
         tasks = (task for batch in batches for task in batch.to_pylist())
-        for (rule_name, share), group in groupby(tasks, itemgetter("rule_name", "share")):
+        requests = _batched(tasks, limits.keys_per_request)
+        for (rule_name, share, due_times), following in pairwise(chain(requests, [None])):
             shared = {"rule_name": rule_name, "share": share, "root": selections[rule_name][0]}
-            while due_times := {task[KEY]: task["due_times"] for task in islice(group, limits.keys_per_request)}:
-                rows = client.fetch_when_due(*selections[rule_name], due_times, is_dated)
-                yield pa.RecordBatch.from_pylist([row | shared for row in rows], arrow_schema)
+            rows = client.fetch_when_due(*selections[rule_name], due_times, is_dated, is_last=not following)
+            yield pa.RecordBatch.from_pylist([row | shared for row in rows], arrow_schema)
 
     answers = (
         asks.select(KEY, "rule_name", "share", "due_times")
@@ -103,6 +103,13 @@ def fetch_when_due(
     )
 
 
+def _batched(tasks: Iterable[dict], n_keys: int) -> Iterator[tuple[str, int, dict[str, list[datetime]]]]:
+    """A rule's name, a share, and the due times of as many of its keys as one request takes."""
+    for (rule_name, share), group in groupby(tasks, itemgetter("rule_name", "share")):
+        while due_times := {task[KEY]: task["due_times"] for task in islice(group, n_keys)}:
+            yield rule_name, share, due_times
+
+
 class _Client:
     """The work of one connection."""
 
@@ -111,14 +118,20 @@ class _Client:
         self._known_good: Request | None = None
 
     def fetch_when_due(
-        self, root: str, selection: Sequence[str], due_times: Mapping[str, Sequence[datetime]], is_dated: bool
+        self,
+        root: str,
+        selection: Sequence[str],
+        due_times: Mapping[str, Sequence[datetime]],
+        is_dated: bool,
+        is_last: bool,
     ) -> list[dict]:
-        rows = self._fetch(root, selection, {key: times[-1] for key, times in due_times.items()})
+        fetch = partial(self._fetch, root, selection, is_last=is_last)
+        rows = fetch({key: times[-1] for key, times in due_times.items()})
         # The earliest time with documents lies within these places, and mostly is the very first.
         bounds = {key: (0, (len(due_times[key]) - 1) * is_dated) for key, row in rows.items() if row["documents"]}
         while tried := {key: low and (low + high) // 2 for key, (low, high) in bounds.items() if low < high}:
             times = {key: due_times[key][place] for key, place in tried.items()}
-            for key, row in self._fetch(root, selection, times).items():
+            for key, row in fetch(times).items():
                 low, high = bounds.pop(key)
                 if row["is_outage"]:
                     rows[key] = row
@@ -127,7 +140,9 @@ class _Client:
         firsts = {key: due_times[key][high] for key, (_, high) in bounds.items()}
         return [row | {"due_at": due_times[key][-1], "first_fetched_at": firsts.get(key)} for key, row in rows.items()]
 
-    def _fetch(self, root: str, selection: Sequence[str], times: Mapping[str, datetime]) -> dict[str, dict]:
+    def _fetch(
+        self, root: str, selection: Sequence[str], times: Mapping[str, datetime], is_last: bool
+    ) -> dict[str, dict]:
         """Both halves of a failed request are tried before either is halved again, and only single keys are retried."""
 
         def request(keys: list[str]) -> Request:
@@ -136,8 +151,8 @@ class _Client:
 
         rows, waiting = {}, deque([list(times)])
         while waiting:
-            keys = waiting.popleft()
-            call = self._connection.call(request(keys), self._known_good or request([]), len(keys) in (1, len(times)))
+            keys, probe = waiting.popleft(), self._known_good or request([])
+            call = self._connection.call(request(keys), probe, len(keys) in (1, len(times)), is_last and not waiting)
             if not call.error:
                 self._known_good = request(keys[:1])
             elif len(keys) > 1 and not call.is_outage and call.http_status not in ABOUT_THE_CALLER:

@@ -85,14 +85,19 @@ class Connection:
         self._n_failures = 0
         self.outage: str | None = None
 
-    def call(self, request: Request, probe: Request, may_retry: bool = True) -> Call:
-        """Send a request, and again while the service is overloaded or, if it ``may_retry``, silent or failing."""
+    def call(self, request: Request, probe: Request, may_retry: bool = True, is_last: bool = False) -> Call:
+        """Send a request, and again while the service is overloaded or, if it ``may_retry``, silent or failing.
+
+        After the request that ``is_last``, no further failure could show an outage, so one without a sign of life is
+        probed at once.
+        """
         if self.outage:
             now = datetime.now(timezone.utc)
             return Call(None, None, None, self.outage, 0, now, now, True)
         call = self._persist(request, may_retry)
         self._n_failures = self._n_failures + call.attempts if call.error else 0
-        if self._n_failures < self._limits.failures_before_probe and call.http_status != UNAUTHENTICATED:
+        is_suspect = call.http_status == UNAUTHENTICATED or (is_last and not _is_sign_of_life(call.http_status))
+        if self._n_failures < self._limits.failures_before_probe and not is_suspect:
             return call
         self._n_failures = 0
         for probed in self._attempts(probe, self._limits.max_probes):

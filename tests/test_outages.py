@@ -63,6 +63,15 @@ def test_a_dead_service_gets_a_bounded_number_of_requests(spark, inputs, tmp_pat
     assert 0 < len(service.requests) <= limits.n_connections * (limits.failures_before_probe + limits.max_probes)
 
 
+def test_an_outage_is_noticed_although_only_one_key_waits(spark, inputs, tmp_path):
+    dead, picky = (Service(inputs, tmp_path, own) for own in (lambda *_: 503, lambda _, keys: 503 if keys else 200))
+    with pytest.raises(ServiceDown, match="status 503"):
+        loads.fetch_items(inputs, protocols(spark, 1), dead.transport, str(tmp_path), FAST)
+    assert len(dead.requests) == FAST.max_attempts + FAST.max_probes
+    fetched = loads.fetch_items(inputs, protocols(spark, 1), picky.transport, str(tmp_path), FAST, resume=True)
+    assert tuples(fetched, "outcome") == [("failed",)] and len(picky.requests) == FAST.max_attempts + 1
+
+
 def test_a_lost_job_keeps_the_waves_that_it_finished(spark, inputs, tmp_path, monkeypatch):
     first, second, upsert = Service(inputs, tmp_path), Service(inputs, tmp_path), UpsertTable.upsert
     items, limits = protocols(spark, 90), replace(FAST, seconds_per_wave=6 / 5000)
