@@ -210,7 +210,7 @@ class Run:
         def of_the_same_time(keys: KeySet) -> DataFrame:
             return self.store.history(keys).where(record_time() == record_time(self._stamp()))
 
-        put = partial(self.store.put, run_id)
+        put = partial(self.store.put, run_id, n_rows=items.n_keys)
         if replies is not None:
             return store_from_replies(replies, items, put, of_the_same_time, fetched)
         if fetched is not None:

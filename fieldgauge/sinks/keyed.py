@@ -34,6 +34,11 @@ _FALSE_POSITIVE_RATE = 1e-9
 _LAYOUT = ("key_buckets", "key_bucket")
 
 
+def fills_a_bucket(n_rows: int) -> bool:
+    """Whether a write is large enough to repay the shuffle that lays it out."""
+    return n_rows >= ROWS_PER_BUCKET
+
+
 def write_by_key(frame: DataFrame, path: str, n_rows: int, column: str = KEY) -> None:
     """Replace the table at ``path``. ``n_rows`` may be a rough figure; it only sets the number of buckets.
 
@@ -45,6 +50,7 @@ def write_by_key(frame: DataFrame, path: str, n_rows: int, column: str = KEY) ->
     placed = with_costly_column(placed, "key_buckets", F.lit(n_buckets))
     options = {
         "partitionOverwriteMode": "static",
+        "compression": "zstd",
         "parquet.block.row.count.limit": ROWS_PER_GROUP,
         f"parquet.bloom.filter.enabled#{column}": True,
         f"parquet.bloom.filter.expected.ndv#{column}": ROWS_PER_GROUP,
@@ -69,17 +75,25 @@ def read_by_key(
     return union_all(parts) if parts else literal_frame(spark, [], schema)
 
 
+def laid_out(spark: SparkSession, pattern: str) -> set[str]:
+    """Of the tables that match a glob, those that are laid out by key."""
+    return {layout.rpartition("/")[0] for layout in matching_paths(spark, f"{pattern}/key_buckets=*")}
+
+
 def _bucket(column: str, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(n_buckets))
 
 
 def _scans(reader: DataFrameReader, layout: str, keys: KeySet, column: str) -> Iterator[DataFrame]:
     """Read the buckets of the keys. Of keys too many to list, only the numbers of their buckets are collected."""
-    are_listed, keys_by_bucket = keys.can_list(MAX_PROBED_KEYS), defaultdict(list)
-    placed = keys.frame.dropna(subset=KEY).select(_bucket(KEY, _number(layout)), KEY)
-    for bucket, *key in (placed if are_listed else placed.drop(KEY).distinct()).collect():
-        keys_by_bucket[bucket] += key
-    folders = matching_paths(placed.sparkSession, f"{layout}/key_bucket={{{','.join(map(str, keys_by_bucket))}}}")
+    are_listed, n_buckets, keys_by_bucket = keys.can_list(MAX_PROBED_KEYS), _number(layout), defaultdict(list)
+    if are_listed:
+        for key, hashed in keys.hashes.items():
+            keys_by_bucket[hashed % n_buckets].append(key)
+    else:
+        buckets = keys.frame.dropna(subset=KEY).select(_bucket(KEY, n_buckets)).distinct()
+        keys_by_bucket.update((bucket, []) for (bucket,) in buckets.collect())
+    folders = matching_paths(keys.frame.sparkSession, f"{layout}/key_bucket={{{','.join(map(str, keys_by_bucket))}}}")
     n_scans = min(len(folders), _MAX_SCANS, -(-keys.n_keys // _KEYS_PER_SCAN) if are_listed else 1)
     for own in (folders[first::n_scans] for first in range(n_scans)):
         wanted = sorted(key for folder in own for key in keys_by_bucket[_number(folder)])

@@ -16,7 +16,7 @@ from fieldgauge.functions.timestamps import record_time
 from fieldgauge.operators import records
 from fieldgauge.session import checkpoint, matching_paths
 from fieldgauge.sinks.files import MARK_COMPLETE, complete_folders
-from fieldgauge.sinks.keyed import read_by_key, write_by_key
+from fieldgauge.sinks.keyed import fills_a_bucket, laid_out, read_by_key, write_by_key
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sizing import KeySet
 from fieldgauge.sources.schemas import STORED_RESULTS
@@ -51,7 +51,7 @@ class ResultStore:
     A record replaces only one of the same key and record time that was stored earlier or imported. Nothing else removes
     any: each write goes to a folder of its own, which counts once it is complete. In ``output_dir`` these are::
 
-        results/run_id=<id>~<attempt>   what one put added
+        results/run_id=<id>~<attempt>   what one put added, laid out by key if that was much
         streamed_results/batches-*      what the batches of a stream added
         consolidated/<n>                the records that stood at some time, laid out by key, and the writes they cover
     """
@@ -59,22 +59,27 @@ class ResultStore:
     spark: SparkSession
     output_dir: str
 
-    def put(self, run_id: str, new_records: DataFrame) -> DataFrame:
+    def put(self, run_id: str, new_records: DataFrame, n_rows: int = 0) -> DataFrame:
         """Store some records of a run and return them as they now stand.
 
-        If the run has put records before, only those are written that the store does not hold already.
+        If the run has put records before, only those are written that the store does not hold already. ``n_rows`` says
+        roughly how many there are. Many are laid out by key at once, so no lookup has to scan an import or a backfill.
         """
         prefix = f"{self.output_dir}/results/run_id={run_id}~"
         folder, is_repeat = prefix + uuid.uuid4().hex[:12], bool(complete_folders(self.spark, f"{prefix}*"))
         offered = checkpoint(new_records) if is_repeat else new_records
         rows = (self._news(offered) if is_repeat else offered).withColumn("stored_at", F.current_timestamp())
-        rows.sortWithinPartitions(KEY).write.options(**MARK_COMPLETE).parquet(folder)
-        return offered if is_repeat else self.spark.read.schema(offered.schema).parquet(folder)
+        if fills_a_bucket(n_rows):
+            write_by_key(rows.withColumn("run_id", F.lit(_name(folder).removeprefix("run_id="))), folder, n_rows)
+        else:
+            rows.sortWithinPartitions(KEY).write.options(**MARK_COMPLETE).parquet(folder)
+        return offered if is_repeat else read_by_key(self.spark, [folder], offered.schema)
 
-    def put_batch(self, batch_id: int, new_records: DataFrame) -> DataFrame:
+    def put_batch(self, batch_id: int, new_records: DataFrame, n_rows: int = 0) -> DataFrame:
         """Like ``put``, for the many small batches of a stream, which are folded into few folders as they pile up."""
         stamps = {"stored_at": F.current_timestamp(), "run_id": F.lit(f"batch-{batch_id:010d}")}
-        self._streamed.upsert(batch_id, new_records.withColumns(stamps).sortWithinPartitions(KEY))
+        rows = new_records.withColumns(stamps).sortWithinPartitions(KEY)
+        self._streamed.upsert(batch_id, rows, n_rows if fills_a_bucket(n_rows) else None)
         return self._streamed.batch(batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
@@ -82,8 +87,8 @@ class ResultStore:
 
     def import_records(self, stored_results: DataFrame) -> None:
         """Take over the records that an earlier system wrote."""
-        distinct = records.distinct_records(stored_results)
-        self.put(IMPORTED, distinct.withColumn("compressed", F.col("compressed_input").isNotNull()))
+        distinct = records.distinct_records(stored_results).withColumn("compressed", F.isnotnull("compressed_input"))
+        self.put(IMPORTED, distinct, stored_results.count())
 
     def history(self, keys: KeySet | None = None) -> DataFrame:
         """All records that have not been replaced. If only some ``keys`` matter, others may be left out."""
@@ -162,11 +167,12 @@ class ResultStore:
 
     def _rows(self, folders: _Folders, keys: KeySet | None = None) -> DataFrame:
         """Every version of every record. A fold of a stream may repeat consolidated ones, so each names its part."""
-        tables = filter(None, [folders.table, folders.of_streams])
+        large = laid_out(self.spark, f"{self.output_dir}/results/*").intersection(folders.of_runs)
+        tables = filter(None, [folders.table, folders.of_streams, sorted(large)])
         parts = [read_by_key(self.spark, paths, _STORED_RECORD, keys) for paths in tables]
-        if folders.of_runs:
+        if small := [folder for folder in folders.of_runs if folder not in large]:
             reader = self.spark.read.schema(_STORED_RECORD).option("basePath", f"{self.output_dir}/results")
-            parts.append(reader.parquet(*folders.of_runs))
+            parts.append(reader.parquet(*small))
         parts = parts or [literal_frame(self.spark, [], _STORED_RECORD)]
         rows = union_all(part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
         return keys.prefilter(rows) if keys else rows

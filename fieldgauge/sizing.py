@@ -73,7 +73,12 @@ class KeySet:
     @cached_property
     def listed(self) -> list[str]:
         """The keys in order, without null. Ask ``can_list`` first."""
-        return sorted(key for (key,) in self.frame.select(KEY).dropna().collect())
+        return sorted(self.hashes)
+
+    @cached_property
+    def hashes(self) -> dict[str, int]:
+        """The XXH64 of each ``listed`` key. It is collected once, however many tables are looked into."""
+        return dict(self.frame.dropna(subset=KEY).select(KEY, F.xxhash64(KEY)).collect())
 
     @property
     def _n_words(self) -> int:

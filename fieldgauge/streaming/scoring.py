@@ -69,8 +69,9 @@ class LiveScoring(StreamJob):
         rules, changed = side_by_side(self.spark, self.tables.weighted_rules, lambda: KeySet(keys))
         work = KeySet(assessment.work_from_catalog(changed, self.tables.catalog(changed), self.tables.codes(), rules))
         earlier = self.outcomes.read(batch_id, keys=work).selectExpr(KEY, "last_change AS earlier_change")
+        put = partial(self.store.put_batch, batch_id, n_rows=work.n_keys)
         return (
-            store_from_tables(self.tables, rules, work, partial(self.store.put_batch, batch_id))
+            store_from_tables(self.tables, rules, work, put)
             .join(earlier, KEY, "left")
             .withColumn("last_change", F.greatest("last_change", "earlier_change"))
             .drop("earlier_change", "compressed")

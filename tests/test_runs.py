@@ -129,8 +129,8 @@ def test_a_retry_after_a_partial_write_equals_one_clean_run(spark, inputs, finis
     run.store.import_records(frame(spark, schemas.STORED_RESULTS, earlier * 2))
     put = ResultStore.put
 
-    def put_one_and_fail(store, run_id, new_records):
-        put(store, run_id, new_records.limit(1))
+    def put_one_and_fail(store, run_id, new_records, n_rows):
+        put(store, run_id, new_records.limit(1), n_rows)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
