@@ -114,3 +114,25 @@ def test_text_that_holds_json_does_not_pass_for_a_document_or_an_element(spark):
         None,
         {"items": None, "tags": None},
     ]
+
+
+def test_a_document_is_decoded_in_one_go_however_many_members_it_has(monkeypatch):
+    decode, calls = json.JSONDecoder.raw_decode, []
+    text = json.dumps({f"m{n}": [n] for n in range(100)} | {"k": "a"}, separators=(",", ":"))
+    monkeypatch.setattr(json.JSONDecoder, "raw_decode", lambda *own: calls.append(own) or decode(*own))
+    assert documents_in(f'{{"r":[{text}]}}', ("r",), "k") == [("a", text)]
+    assert len(calls) == 2
+
+
+@pytest.mark.parametrize(
+    ("text", "key", "unspaced"),
+    [
+        ('{"k":5}', None, '{"k":5}'),
+        ('{"k":"a","k":1.50}', "a", '{"k":"a","k":1.50}'),
+        ('{"k":"a", "k":"b, c"}', "b, c", '{"k":"a","k":"b, c"}'),
+        ('{\n"k":"a b"}', "a b", '{"k":"a b"}'),
+        ('{"k":"a"\t}', "a", '{"k":"a"}'),
+    ],
+)
+def test_a_document_s_key_is_its_last_text_of_that_name(text, key, unspaced):
+    assert documents_in(f'{{"r":[ {text} , {text} ]}}', ("r",), "k") == [(key, unspaced)] * 2
