@@ -18,6 +18,9 @@ from fieldgauge.sources.remote import CALL_COLUMNS, Connection, Limits, Request
 
 EMPTY_REQUEST = '{"data":{},"tests":[]}'
 
+# Requests and replies hold whole documents, so few are kept as Python objects at a time.
+_CALLS_PER_BATCH = 200
+
 
 @dataclass(frozen=True)
 class OutsideScorer:
@@ -36,7 +39,8 @@ class OutsideScorer:
 def send_requests(requests: DataFrame, scorer: OutsideScorer, limits: Limits = Limits()) -> DataFrame:
     """One row per request: 'scored' with its typed ``reply``, or 'failed' with the ``rejected_body``.
 
-    Every action on the result calls the scorer, so write it before using it; ``sinks.journal`` does.
+    Each connection sends its requests in the order of rule and key, as fetches are sent. Every action on the result
+    calls the scorer, so write it before using it; ``sinks.journal`` does.
     """
     schema = StructType.fromDDL(f"{KEY} string, rule_name string, body string, {CALL_COLUMNS}")
     send, arrow_schema = scorer.send, to_arrow_schema(schema)
@@ -49,9 +53,15 @@ def send_requests(requests: DataFrame, scorer: OutsideScorer, limits: Limits = L
             return task | call._asdict() | {"body": call.body and call.body.encode(errors="backslashreplace")}
 
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(answered, batch.to_pylist())), arrow_schema)
-
-    tasks = requests.select(KEY, "rule_name", "request").repartition(limits.n_connections, KEY, "rule_name")
+            for first in range(0, len(batch), _CALLS_PER_BATCH):
+                tasks = batch.slice(first, _CALLS_PER_BATCH).to_pylist()
+                yield pa.RecordBatch.from_pylist(list(map(answered, tasks)), arrow_schema)
+
+    tasks = (
+        requests.select(KEY, "rule_name", "request")
+        .repartition(limits.n_connections, KEY, "rule_name")
+        .sortWithinPartitions("rule_name", KEY)
+    )
     return with_reply(tasks.mapInArrow(ask, schema).withColumn("service", F.lit("score")), keep_input=True).selectExpr(
         "* EXCEPT (service, body)",
         "IF(reply IS NULL, 'failed', 'scored') AS outcome",

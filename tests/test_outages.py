@@ -14,7 +14,7 @@ from fieldgauge.scoring.rules import PROTOCOL, TD_STATUS_0, TD_STATUS_1
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources import schemas
 from fieldgauge.sources.remote import Connection, Limits, Request, ServiceDown
-from fieldgauge.sources.scoring_service import OutsideScorer
+from fieldgauge.sources.scoring_service import OutsideScorer, send_requests
 from tests.builders import at, frame, plan
 from tests.comparing import dicts, tuples
 from tests.services import Service, catalog_of
@@ -175,3 +175,12 @@ def test_a_run_that_fetches_and_has_the_scoring_done_outside_resumes_both(inputs
     assert all(row["seconds"] > 0 and row["n_tasks"] > 0 for row in phases)
     assert sum(row["n_tasks"] for row in phases[:-1]) == phases[-1]["n_tasks"]
     assert sum(row["seconds"] for row in phases[:-1]) < phases[-1]["seconds"]
+
+
+def test_a_connection_calls_the_scorer_in_the_order_of_rule_and_key(spark):
+    pairs, sent = [(rule, f"k{n:03}") for rule in (TD_STATUS_0, TD_STATUS_1) for n in range(250)], []
+    numbering = OutsideScorer(lambda *request: sent.append(request) or (200, str(len(sent))))
+    requests = frame(spark, "rule_name string, tpt_id_key string", pairs[::-1]).selectExpr("*", "'{}' AS request")
+    calls = send_requests(requests, numbering, replace(FAST, n_connections=1))
+    found = tuples(calls, "int(rejected_body)", "rule_name", "tpt_id_key")
+    assert found == [(n, *pair) for n, pair in enumerate(pairs, 1)]
