@@ -17,11 +17,14 @@ from fieldgauge.scoring.rules import Rule
 from fieldgauge.session import checkpoint, side_by_side
 
 
-def standing(records: DataFrame, log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def standing(
+    records: DataFrame, log: DataFrame, rules: Sequence[Rule], latest_records: DataFrame | None = None
+) -> DataFrame:
     """One row per entry of each key's latest record, and one for each changed key that has no record.
 
     The ``state`` is 'current', 'stale' or 'never_stored'. Beside an entry's ``score`` stand the ``previous_score`` of
     its rule and what its input is ``rescored`` to under ``rules``. Only the inputs of the latest records are parsed.
+    A store can hand over its ``latest_records`` without a shuffle; the inputs of ``records`` are then not read.
     """
     moment = [KEY, "recorded_at"]
     timed = records.withColumn("recorded_at", record_time())
@@ -32,7 +35,9 @@ def standing(records: DataFrame, log: DataFrame, rules: Sequence[Rule]) -> DataF
     )
     earlier = scored_entries(records).join(latest, moment, "left_anti")
     previous = earlier.groupBy(*SERIES).agg(F.max_by("score", "recorded_at").alias("previous_score"))
-    entries = rescore(timed.join(latest, moment, "left_semi"), rules).select(
+    if latest_records is None:
+        latest_records = timed.join(latest, moment, "left_semi")
+    entries = rescore(latest_records, rules).select(
         *SERIES, record_time().alias("last_stored"), F.expr("stored_score AS score"), F.expr("score AS rescored")
     )
     stored = entries.join(previous, list(SERIES), "left").join(unserved, KEY, "left")
