@@ -3,7 +3,8 @@
 The model never lies in one place. In one exchange per length, every block tells the shards which n-grams it holds and
 how often, and gets back their counts in the whole corpus. From those it compiles the part of the automaton that its
 texts can reach, and walks through it. Words are compared as text, and a longer n-gram as the numbers that the shards
-gave its context and its last word, so all counts are exact.
+gave its context and its last word, so all counts are exact. An n-gram that only one block holds gets no number: that
+block counts all longer ones around it by itself.
 """
 
 from __future__ import annotations
@@ -39,14 +40,15 @@ def score_texts(
     docs: DataFrame,
     learn_from: Column | None = None,
     order: int = 3,
-    min_state_count: int = 100,
+    min_state_count: int = 1,
     smoothing: Smoothing = Smoothing(),
 ) -> DataFrame:
     """One row for each row of ``docs``, scored by a model of the rows for which ``learn_from`` is true, or of all.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. A context of up to
-    ``order - 1`` tokens, which may begin with the start of a text, is a state once it was seen ``min_state_count``
-    times; after a rarer one, the model reads on from its longest suffix that is a state.
+    ``order - 1`` tokens, which may begin with the start of a text, is a state if training saw it; after any
+    other, the model reads on from its longest suffix that is a state. A higher ``min_state_count`` prunes the model to
+    the contexts that were seen so many times.
 
     Columns: ``doc_id``; ``n_tokens``; ``n_known``, those that occur in training; ``train_tokens``, the same in every
     row; ``score``, the log10 probability of the text; and ``base_score``, the same under an additive unigram model.
@@ -81,9 +83,13 @@ def score_texts(
 
 
 class _Level(NamedTuple):
-    """A block's n-grams of one length, their ``ids`` in the corpus, and which one ends ``at`` each token, or -1."""
+    """A block's n-grams of one length, and which one ends ``at`` each token, or -1.
+
+    Only one that ``is_shared`` with another block can have one of the ``ids`` in the corpus.
+    """
 
     grams: Grams
+    is_shared: np.ndarray
     ids: np.ndarray
     at: np.ndarray
 
@@ -116,11 +122,11 @@ class _Model:
 
     def gram_parcels(self, block: Block, length: int) -> Iterator[pa.RecordBatch]:
         levels = self._levels(block, length - 1)
-        prefix, _, word, at = _extend(block, levels)
+        prefix, suffix, word, at = _extend(block, levels)
         contexts, words = levels[-1].ids[prefix], levels[0].ids[word]
-        order, shards, offsets = self._route(contexts, words)
+        sent, shards, offsets = self._route(levels, prefix, suffix, word)
         columns = {"contexts": contexts, "words": words, "counts": _training_counts(block, at, len(word))}
-        yield block.parcels(shards, **{name: pack(values[order], offsets) for name, values in columns.items()})
+        yield block.parcels(shards, **{name: pack(values[sent], offsets) for name, values in columns.items()})
 
     def count_grams(self, parcels: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
         pairs = np.stack([unpack(parcels[name])[0] for name in ("contexts", "words")], axis=1)
@@ -145,19 +151,33 @@ class _Model:
         """How often an n-gram must occur to be a state."""
         return self.min_state_count if length < self.order else np.inf
 
-    def _route(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The whole n-gram picks its shard, so the arcs of a frequent context are spread over all of them."""
-        return by_shard(scramble(scramble(contexts) + words.view(np.uint64)), self.n_shards)
+    def _route(
+        self, levels: list[_Level], prefix: np.ndarray, suffix: np.ndarray, word: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``by_shard``, for the n-grams that another block may hold too.
+
+        The whole n-gram picks its shard, so the arcs of a frequent context are spread over all of them.
+        """
+        shorter = levels[-1]
+        asked = np.flatnonzero(shorter.is_shared[prefix] & shorter.is_shared[suffix])
+        contexts, words = shorter.ids[prefix[asked]], levels[0].ids[word[asked]]
+        order, shards, offsets = by_shard(scramble(scramble(contexts) + words.view(np.uint64)), self.n_shards)
+        return asked[order], shards, offsets
 
     def _answer(self, parcels: pa.RecordBatch, keys: pa.Array, min_named: float) -> tuple[dict, np.ndarray]:
-        """Every entry's total and, from ``min_named`` on, an id that no other shard gives; also each key's total."""
+        """The answer to every entry, and each key's total.
+
+        A key of one block alone gets 0. Any other gets its total plus 1 and, from ``min_named`` on, an id that no other
+        shard gives.
+        """
         counts, offsets = unpack(parcels["counts"])
         numbers, totals = add_up(keys, counts)
-        named = np.flatnonzero(totals >= min_named)
+        is_shared = np.bincount(numbers) > 1
+        is_named = is_shared & (totals >= min_named)
+        named, asking = np.flatnonzero(is_named), np.flatnonzero(is_named[numbers])
         ranks = np.zeros_like(totals)
         ranks[named[np.argsort(-totals[named], kind="stable")]] = np.arange(len(named))
-        counts = totals[numbers]
-        asking = np.flatnonzero(counts >= min_named)
+        counts = np.where(is_shared, totals + 1, 0)[numbers]
         ids = ranks[numbers[asking]] * self.n_shards + parcels["shard"][0].as_py()
         packed = {"counts": pack(counts, offsets), "ids": pack(ids, np.searchsorted(asking, offsets))}
         return {name: parcels[name] for name in ("block", "shard")} | packed, totals
@@ -165,22 +185,27 @@ class _Model:
     def _levels(self, block: Block, max_length: int) -> list[_Level]:
         """The block's n-grams with the answers about them, which come in the order in which they were sent."""
 
-        def answered(length: int, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def answered(length: int, sent: np.ndarray, at: np.ndarray, n_grams: int) -> tuple[np.ndarray, ...]:
             answers = block.answers(f"length_{length}")
-            counts, ids = np.zeros((2, len(sent)), np.int64)
-            counts[sent], _ = unpack(answers["counts"])
+            told, ids = np.zeros((2, n_grams), np.int64)
+            told[sent], _ = unpack(answers["counts"])
+            is_shared = told > 0
+            counts = np.where(is_shared, told - 1, _training_counts(block, at, n_grams))
             is_frequent = counts >= self._min_count(length)
-            ids[sent if length == 1 else sent[is_frequent[sent]]], _ = unpack(answers["ids"])
-            return counts, is_frequent, ids
+            is_named = is_shared & (is_frequent | (length == 1))
+            ids[sent[is_named[sent]]], _ = unpack(answers["ids"])
+            return counts, is_frequent, is_shared, ids
 
         # As a context, the end of a text is the start of the next. Nothing before it is remembered.
-        counts, is_state, ids = answered(1, unpack_ascending(block.answers("length_1")["numbers"])[0])
+        sent, _ = unpack_ascending(block.answers("length_1")["numbers"])
+        counts, is_state, is_shared, ids = answered(1, sent, block.tokens, len(sent))
         empty = np.zeros_like(counts)
-        levels = [_Level(Grams(empty, empty, np.arange(len(counts)), counts, is_state), ids, block.tokens)]
+        levels = [_Level(Grams(empty, empty, np.arange(len(counts)), counts, is_state), is_shared, ids, block.tokens)]
         for length in range(2, max_length + 1):
             prefix, suffix, word, at = _extend(block, levels)
-            counts, is_frequent, ids = answered(length, self._route(levels[-1].ids[prefix], levels[0].ids[word])[0])
-            levels.append(_Level(Grams(prefix, suffix, word, counts, is_frequent & (word != 0)), ids, at))
+            sent, _, _ = self._route(levels, prefix, suffix, word)
+            counts, is_frequent, is_shared, ids = answered(length, sent, at, len(word))
+            levels.append(_Level(Grams(prefix, suffix, word, counts, is_frequent & (word != 0)), is_shared, ids, at))
         return levels
 
 

@@ -25,7 +25,7 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 BEGIN, END = 0, 1
 
 
-def brute_force(rows, is_training, order=3, min_state_count=100):
+def brute_force(rows, is_training, order=3, min_state_count=1):
     texts = [(doc_id, (BEGIN, *words((text or "").translate(LOWER)), END)) for doc_id, text in rows]
 
     def contexts(tokens, place):
@@ -95,6 +95,15 @@ def test_the_arcs_of_every_state_add_up_to_one():
         assert (10**weights).sum() == pytest.approx(1)
 
 
+def test_a_context_seen_once_tells_what_follows_it(spark):
+    """The last two texts have the same words and equally frequent pairs, but only one repeats a training text."""
+    rows = [(1, "a b c"), (2, "d b e"), (3, "a b c"), (4, "a b e")]
+    scored = score_texts(documents(spark, rows), F.col("doc_id") < 3).checkpoint()
+    assert_rows(scored, brute_force(rows, lambda doc_id: doc_id < 3))
+    scores = dict(tuples(scored, "doc_id", "score"))
+    assert scores[3] > scores[4] + 0.1
+
+
 def test_without_training_rows_or_without_any(spark):
     assert tuples(score_texts(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))) == [
         (1, 3, 0, 0, 0.0, 0.0),
