@@ -5,6 +5,9 @@ how often, and gets back their counts in the whole corpus. From those it compile
 texts can reach, and walks through it. Words are compared as text, and a longer n-gram as the numbers that the shards
 gave its context and its last word, so all counts are exact. An n-gram that only one block holds gets no number: that
 block counts all longer ones around it by itself.
+
+Such an id is ``rank * n_shards + shard``, where the rank is by count within the shard. Ids lengthen as shards are
+added, so parcels and answers leave out the part that their address tells.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from fieldgauge.llm.arrays import cut_bytes, flat_bytes, hash_runs, offsets_of, run_sums, scramble
 from fieldgauge.llm.automaton import Automaton, Grams, Smoothing
-from fieldgauge.llm.blocks import Block, Blocks, add_up, by_shard, join_words, split_words
+from fieldgauge.llm.blocks import Block, Blocks, add_up, by_shard, equal_runs, join_words, split_words
 from fieldgauge.llm.varints import pack, pack_ascending, unpack, unpack_ascending
 from fieldgauge.session import checkpoint
 
@@ -31,7 +34,7 @@ BASE_PSEUDO_COUNT = 0.1
 
 _WORD_PARCELS = "block long, shard long, numbers binary, words binary, counts binary"
 _GRAM_PARCELS = "block long, shard long, contexts binary, words binary, counts binary"
-_GRAM_ANSWERS = "block long, shard long, counts binary, ids binary"
+_GRAM_ANSWERS = "block long, shard long, counts binary, ranks binary"
 _WORD_ANSWERS = f"{_GRAM_ANSWERS}, numbers binary, n_training long, n_known long"
 _SUMS = "n_tokens long, n_known long, base_score double, score double"
 
@@ -123,13 +126,16 @@ class _Model:
     def gram_parcels(self, block: Block, length: int) -> Iterator[pa.RecordBatch]:
         levels = self._levels(block, length - 1)
         prefix, suffix, word, at = _extend(block, levels)
-        contexts, words = levels[-1].ids[prefix], levels[0].ids[word]
         sent, shards, offsets = self._route(levels, prefix, suffix, word)
-        columns = {"contexts": contexts, "words": words, "counts": _training_counts(block, at, len(word))}
-        yield block.parcels(shards, **{name: pack(values[sent], offsets) for name, values in columns.items()})
+        yield block.parcels(
+            shards,
+            contexts=pack_ascending(levels[-1].ids[prefix[sent]], offsets),
+            words=pack(levels[0].ids[word[sent]] // self.n_shards, offsets),
+            counts=pack(_training_counts(block, at, len(word))[sent], offsets),
+        )
 
     def count_grams(self, parcels: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-        pairs = np.stack([unpack(parcels[name])[0] for name in ("contexts", "words")], axis=1)
+        pairs = np.stack([unpack_ascending(parcels["contexts"])[0], unpack(parcels["words"])[0]], axis=1)
         keys = cut_bytes(pairs.ravel().view(np.uint8), np.arange(len(pairs) + 1) * pairs.strides[0])
         yield pa.record_batch(self._answer(parcels, keys, self._min_count(length))[0])
 
@@ -154,21 +160,24 @@ class _Model:
     def _route(
         self, levels: list[_Level], prefix: np.ndarray, suffix: np.ndarray, word: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Like ``by_shard``, for the n-grams that another block may hold too.
+        """Like ``by_shard``, for the n-grams that another block may hold too. Each parcel is in the order of contexts.
 
-        The whole n-gram picks its shard, so the arcs of a frequent context are spread over all of them.
+        The whole n-gram picks its shard, so the arcs of a frequent context are spread over all of them. After one
+        context, words of equal rank all go to different shards, so there the rank alone tells words apart.
         """
         shorter = levels[-1]
         asked = np.flatnonzero(shorter.is_shared[prefix] & shorter.is_shared[suffix])
-        contexts, words = shorter.ids[prefix[asked]], levels[0].ids[word[asked]]
-        order, shards, offsets = by_shard(scramble(scramble(contexts) + words.view(np.uint64)), self.n_shards)
+        contexts, order = _sorted(shorter.ids[prefix[asked]])
+        asked = asked[order]
+        ranks, homes = np.divmod(levels[0].ids[word[asked]].view(np.uint64), self.n_shards)
+        shifts = scramble(scramble(contexts) + ranks) % self.n_shards
+        order, shards, offsets = by_shard(homes + shifts, self.n_shards)
         return asked[order], shards, offsets
 
     def _answer(self, parcels: pa.RecordBatch, keys: pa.Array, min_named: float) -> tuple[dict, np.ndarray]:
         """The answer to every entry, and each key's total.
 
-        A key of one block alone gets 0. Any other gets its total plus 1 and, from ``min_named`` on, an id that no other
-        shard gives.
+        A key of one block alone gets 0. Any other gets its total plus 1 and, from ``min_named`` on, its rank.
         """
         counts, offsets = unpack(parcels["counts"])
         numbers, totals = add_up(keys, counts)
@@ -178,8 +187,8 @@ class _Model:
         ranks = np.zeros_like(totals)
         ranks[named[np.argsort(-totals[named], kind="stable")]] = np.arange(len(named))
         counts = np.where(is_shared, totals + 1, 0)[numbers]
-        ids = ranks[numbers[asking]] * self.n_shards + parcels["shard"][0].as_py()
-        packed = {"counts": pack(counts, offsets), "ids": pack(ids, np.searchsorted(asking, offsets))}
+        ranks = ranks[numbers[asking]]
+        packed = {"counts": pack(counts, offsets), "ranks": pack(ranks, np.searchsorted(asking, offsets))}
         return {name: parcels[name] for name in ("block", "shard")} | packed, totals
 
     def _levels(self, block: Block, max_length: int) -> list[_Level]:
@@ -193,7 +202,8 @@ class _Model:
             counts = np.where(is_shared, told - 1, _training_counts(block, at, n_grams))
             is_frequent = counts >= self._min_count(length)
             is_named = is_shared & (is_frequent | (length == 1))
-            ids[sent[is_named[sent]]], _ = unpack(answers["ids"])
+            ranks, offsets = unpack(answers["ranks"])
+            ids[sent[is_named[sent]]] = ranks * self.n_shards + np.repeat(answers["shard"].to_numpy(), np.diff(offsets))
             return counts, is_frequent, is_shared, ids
 
         # As a context, the end of a text is the start of the next. Nothing before it is remembered.
@@ -213,10 +223,24 @@ def _extend(block: Block, levels: list[_Level]) -> tuple[np.ndarray, np.ndarray,
     """The prefix, suffix and word of each n-gram that continues a state of the last level, and where they end."""
     shorter, n_words = levels[-1], len(levels[0].ids)
     ends = 1 + np.flatnonzero(np.append(shorter.grams.is_state, False)[shorter.at[:-1]])
-    codes, numbers = np.unique(shorter.at[ends - 1] * n_words + block.tokens[ends], return_inverse=True)
-    suffix, at = np.empty_like(codes), np.full(len(block.tokens), -1)
-    suffix[numbers], at[ends] = shorter.at[ends], numbers
-    return codes // n_words, suffix, codes % n_words, at
+    codes, order = _sorted(shorter.at[ends - 1] * n_words + block.tokens[ends])
+    (codes, offsets), ends, at = equal_runs(codes), ends[order], np.full(len(block.tokens), -1)
+    at[ends] = np.repeat(np.arange(len(codes)), np.diff(offsets))
+    prefix, word = np.divmod(codes, n_words)
+    return prefix, shorter.at[ends[offsets[:-1]]], word, at
+
+
+def _sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative numbers in ascending order, and the stable order that sorts them.
+
+    NumPy sorts values far faster than it finds their order. So if there is room, each takes its place along.
+    """
+    n_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + n_bits > 63:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    placed = np.sort(values << n_bits | np.arange(len(values)))
+    return placed >> n_bits, placed & (2**n_bits - 1)
 
 
 def _training_counts(block: Block, at: np.ndarray, n_grams: int) -> np.ndarray:

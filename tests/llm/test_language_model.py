@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldgauge.llm import blocks, queries, varints
 from fieldgauge.llm.arrays import offsets_of
 from fieldgauge.llm.automaton import Automaton, Grams, Smoothing
-from fieldgauge.llm.language_model import score_texts
+from fieldgauge.llm.language_model import _sorted, score_texts
 from tests.comparing import assert_rows, physical_plan, tuples
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
 
@@ -64,6 +64,12 @@ def test_packed_numbers_come_back(runs):
         assert [own.tolist() for own in found] == [values, offsets.tolist()]
 
 
+@given(st.lists(st.integers(0, 3) | st.integers(0, 63).map(lambda n_bits: 2**n_bits - 1), max_size=20))
+def test_numbers_of_any_size_are_sorted_stably(values):
+    found, order = _sorted(np.array(values, np.int64))
+    assert list(zip(found.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
+
+
 @pytest.mark.parametrize(
     ("order", "min_state_count", "block_bytes"), [(1, 1, 10**6), (2, 1, 700), (3, 3, 10**6), (3, 1, 90), (5, 2, 2000)]
 )
@@ -125,3 +131,24 @@ def test_the_blocks_cross_one_shuffle_and_nothing_is_broadcast(spark):
     scored.collect()
     final = physical_plan(scored).split("== Initial Plan ==")[0]
     assert len(re.findall("Scan ExistingRDD", final)) == 2 and "Broadcast" not in final
+
+
+def test_n_grams_travel_in_few_bytes_and_stay_exact_among_many_shards(spark, monkeypatch):
+    exchanges, answers, random = [], blocks.Blocks.answers, Random(0)
+
+    def recorded(self, parcels, *arguments):
+        exchanges.append((parcels, answers(self, parcels, *arguments)))
+        return exchanges[-1][1]
+
+    def n_bytes(frame):
+        return sum(len(value) for row in frame.drop("block", "shard").collect() for value in row)
+
+    monkeypatch.setattr(blocks.Blocks, "answers", recorded)
+    monkeypatch.setattr(blocks, "SHARD_TOKENS", 2500)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 80_000)
+    texts = [" ".join(f"w{random.randrange(1500)}" for _ in range(1000)) for _ in range(20)]
+    rows = list(enumerate(texts * 2))
+    assert_rows(score_texts(documents(spark, rows).coalesce(1), order=2), brute_force(rows, lambda _: True, order=2))
+    parcels, replies = exchanges[-1]
+    n_pairs = n_bytes(parcels.select("counts"))
+    assert n_bytes(parcels) < 3.2 * n_pairs and n_bytes(replies) < 3 * n_pairs
