@@ -40,7 +40,7 @@ class Journal:
         if table.next_batch_id():
             settled = table.versions().where("outcome != 'failed'" if retry_failed else "true")
             questions = questions.join(settled, identity, "left_anti")
-        with _waves(checkpoint(questions), wave_size) as waves:
+        with _waves(checkpoint(questions), identity, wave_size) as waves:
             for number, wave in enumerate(waves, table.next_batch_id()):
                 table.upsert(number, ask(wave))
                 if outage := table.batch(number).where("is_outage").agg(F.max("error")).first()[0]:
@@ -53,12 +53,17 @@ class Journal:
 
 
 @contextmanager
-def _waves(questions: DataFrame, wave_size: int) -> Iterator[list[DataFrame]]:
-    """Many waves are first filed apart, so that each reads only its own questions."""
+def _waves(questions: DataFrame, identity: Sequence[str], wave_size: int) -> Iterator[list[DataFrame]]:
+    """Many waves are first filed apart, so that each reads only its own questions.
+
+    A wave is a range in the order in which connections ask. So the keys of a request lie as close together in the
+    service's store as they would in a single wave.
+    """
     n_waves = -(-questions.count() // wave_size)
     if n_waves <= 1:
         yield [questions] * n_waves
         return
-    numbered = questions.withColumn("wave", F.pmod(F.xxhash64(KEY), F.lit(n_waves))).repartition("wave")
+    key_last = sorted(identity, key=lambda name: name == KEY)
+    numbered = questions.repartitionByRange(n_waves, *key_last).withColumn("wave", F.spark_partition_id())
     with scratch_table(numbered, "waves", partition_by=["wave"]) as filed:
         yield [filed.where(F.col("wave") == number).drop("wave") for number in range(n_waves)]

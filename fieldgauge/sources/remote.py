@@ -31,6 +31,8 @@ class Limits:
     """How hard the whole job may press a service, and how many seconds' worth of answers a stop may cost it.
 
     The pause before a request or a probe is repeated doubles each time, so ten probes wait out eight minutes.
+    Answers may come far more slowly than the rate allows, so a wave also gives each connection no more than about
+    ``keys_per_task`` keys. The rest follow in further waves.
     """
 
     keys_per_request: int = 100
@@ -41,14 +43,18 @@ class Limits:
     failures_before_probe: int = 12
     max_probes: int = 4
     seconds_per_wave: float = 120.0
+    keys_per_task: int = 50_000
 
     @property
     def requests_per_wave(self) -> int:
-        return max(1, round(self.requests_per_second * self.seconds_per_wave))
+        return self._within_tasks(round(self.requests_per_second * self.seconds_per_wave))
 
     @property
     def keys_per_wave(self) -> int:
-        return self.requests_per_wave * self.keys_per_request
+        return self._within_tasks(self.requests_per_wave * self.keys_per_request)
+
+    def _within_tasks(self, n_keys: int) -> int:
+        return max(1, min(n_keys, self.n_connections * self.keys_per_task))
 
 
 class Request(NamedTuple):

@@ -3,10 +3,12 @@
 import json
 import time
 import zlib
+from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from fieldgauge.jobs import loads
 from fieldgauge.jobs.runs import Run
@@ -89,6 +91,20 @@ def test_a_lost_job_keeps_the_waves_that_it_finished(spark, inputs, tmp_path, mo
     assert 0 < len(second.pairs()) == 90 - len(first.pairs()) < 50
 
 
+def test_more_keys_make_more_tasks_however_high_the_rate_is(spark, inputs, tmp_path):
+    def transport(root, selection, keys):
+        task = [TaskContext.get().stageId(), TaskContext.get().partitionId()]
+        return 200, json.dumps({"data": {root: [{"tptIdKey": key, "task": task} for key in keys]}})
+
+    limits = Limits(keys_per_request=1000, requests_per_second=10**6, n_connections=1)
+    fetched = loads.fetch_items(inputs, protocols(spark, 101_000), transport, str(tmp_path), limits)
+    rows = fetched.selectExpr("tpt_id_key", "substring_index(body, 'task', -1) AS task").toArrow().sort_by("tpt_id_key")
+    keys, tasks = rows.to_pydict().values()
+    assert keys == [f"IR{n:08}" for n in range(101_000)]
+    sizes = Counter(tasks)
+    assert len(sizes) == 3 and max(sizes.values()) <= 50_000 and tasks == list(sizes.elements())
+
+
 def test_a_run_stops_in_an_outage_and_resumes_with_what_is_left(inputs, tmp_path):
     answered = []
     failing = Service(inputs, tmp_path, lambda *_: 503 if answered.append(1) or len(answered) > 3 else 200)
