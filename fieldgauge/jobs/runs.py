@@ -214,7 +214,8 @@ class Run:
         if replies is not None:
             return store_from_replies(replies, items, put, of_the_same_time, fetched)
         if fetched is not None:
-            return store_from_fetches(self.tables, fetched, rules, items, put, of_the_same_time)
+            # The journal's files follow connections and rules, so they are too few and too unequal to be the tasks.
+            return store_from_fetches(self.tables, fetched.repartition(KEY), rules, items, put, of_the_same_time)
         return store_from_tables(self.tables, rules, items, put)
 
     def _report(self, run_id: str, judged: DataFrame, outcomes: DataFrame, seconds: float, alerts: bool) -> DataFrame:

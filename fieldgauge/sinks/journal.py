@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,24 +35,36 @@ class Journal:
 
         Questions go out in waves, each saved before the next begins, so the loss of a task or of the whole job costs
         one wave at most. Raises ``ServiceDown`` after the wave in which a connection gave up.
+
+        Answers are wide, so each is written once and is not shuffled: waves are never folded together.
         """
-        identity = list(self.identity)
-        table = UpsertTable(self.spark, self._folder(), ask(questions).schema.toNullable().toDDL(), identity)
-        if table.next_batch_id():
+        identity, schema = list(self.identity), ask(questions).schema.toNullable().toDDL()
+        table = UpsertTable(self.spark, self._folder(), schema, identity, fan_in=sys.maxsize)
+        if first_wave := table.next_batch_id():
             settled = table.versions().where("outcome != 'failed'" if retry_failed else "true")
             questions = questions.join(settled, identity, "left_anti")
         with _waves(checkpoint(questions), identity, wave_size) as waves:
-            for number, wave in enumerate(waves, table.next_batch_id()):
+            for number, wave in enumerate(waves, first_wave):
                 table.upsert(number, ask(wave))
                 if outage := table.batch(number).where("is_outage").agg(F.max("error")).first()[0]:
                     raise ServiceDown(f"{outage}; the answers so far are kept in {table.path}")
-        return table.read().drop("batch_id")
+        standing = _without_retried(table, first_wave) if first_wave else table.versions()
+        return standing.drop("removed", "batch_id")
 
     def _folder(self) -> str:
         starts = [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.path}/start=*")]
         return f"{self.path}/start={max(starts) + (not self.resume) if starts else 0}"
 
 
+def _without_retried(table: UpsertTable, first_wave: int) -> DataFrame:
+    """The latest row of each question. Only a failure from before ``first_wave`` can have been followed by another."""
+    rows, may_be_retried = table.versions(), F.expr(f"batch_id < {first_wave} AND outcome = 'failed'")
+    failures, later = table.versions(first_wave).where(may_be_retried), rows.select(*table.key, "batch_id")
+    follows = " AND ".join([*(f"old.{name} = new.{name}" for name in table.key), "old.batch_id < new.batch_id"])
+    left_over = checkpoint(failures.alias("old").join(later.alias("new").hint("merge"), F.expr(follows), "left_anti"))
+    return rows.where(~may_be_retried).unionByName(left_over)
+
+
 @contextmanager
 def _waves(questions: DataFrame, identity: Sequence[str], wave_size: int) -> Iterator[list[DataFrame]]:
     """Many waves are first filed apart, so that each reads only its own questions.

@@ -13,12 +13,13 @@ from pyspark import TaskContext
 from fieldgauge.jobs import loads
 from fieldgauge.jobs.runs import Run
 from fieldgauge.scoring.rules import PROTOCOL, TD_STATUS_0, TD_STATUS_1
+from fieldgauge.sinks.journal import Journal
 from fieldgauge.sinks.upsert_table import UpsertTable
 from fieldgauge.sources import schemas
 from fieldgauge.sources.remote import Connection, Limits, Request, ServiceDown
 from fieldgauge.sources.scoring_service import OutsideScorer, send_requests
 from tests.builders import at, frame, plan
-from tests.comparing import dicts, tuples
+from tests.comparing import dicts, physical_plan, tuples
 from tests.services import Service, catalog_of
 from tests.test_runs import audit, table
 
@@ -120,6 +121,33 @@ def test_a_run_stops_in_an_outage_and_resumes_with_what_is_left(inputs, tmp_path
     assert audit(run)["write_flags"] == [[key, "0"] for key in TDS]
 
 
+def journalled(spark, folder, keys, attempt, fails="false", wave_size=100, retry_failed=True):
+    def ask(questions):
+        outcome = f"IF({fails}, 'failed', 'fetched') AS outcome"
+        return questions.selectExpr("*", outcome, f"{attempt} AS attempt", "false AS is_outage", "'' AS error")
+
+    questions = frame(spark, "tpt_id_key string, rule_name string", [(key, PROTOCOL) for key in keys])
+    answers = Journal(spark, str(folder), resume=True).answers(questions, ask, wave_size, retry_failed)
+    return answers.select("tpt_id_key", "outcome", "attempt")
+
+
+def test_a_resumed_journal_gives_each_latest_answer_without_shuffling_them(spark, tmp_path):
+    journalled(spark, tmp_path, "abcdef", 1, fails="tpt_id_key > 'a'")
+    journalled(spark, tmp_path, "abcde", 2, fails="tpt_id_key > 'b'")
+    rows = journalled(spark, tmp_path, "acd", 3, fails="tpt_id_key > 'c'")
+    assert tuples(rows) == [
+        *(("a", "fetched", 1), ("b", "fetched", 2), ("c", "fetched", 3)),
+        *(("d", "failed", 3), ("e", "failed", 2), ("f", "failed", 1)),
+    ]
+    assert tuples(journalled(spark, tmp_path, "abcdef", 4, retry_failed=False)) == tuples(rows)
+    assert "Exchange" not in physical_plan(rows)
+
+
+def test_the_answers_of_many_waves_are_written_once(spark, tmp_path):
+    assert tuples(journalled(spark, tmp_path, TDS[:16], 1, wave_size=1)) == [(key, "fetched", 1) for key in TDS[:16]]
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 16
+
+
 def test_a_failed_fetch_removes_no_record_and_no_entry(spark, inputs, tmp_path):
     items = frame(spark, schemas.KEY_LIST, [(TDS[0], "TD")])
     run = Run(inputs, at(20), str(tmp_path), Service(inputs, tmp_path, siteType="é" * 210_000).transport, FAST)
