Choose the latest records of post_run_report only once

Symptom: post_run_report scanned the results store five times to build one report.
Evidence: three of those scans each shuffled and sorted the whole history only to find every key's last record time.
Fix: the store's choice of latest records now keeps their keys and stamps, and the report takes the last record times from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1486 -> 2312 s, shuffle 5.52 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.43 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 7702 -> 5941 s, shuffle 33.37 -> 32.54 GB, spill 1.98 -> 1.98 GB, read 25.90 -> 19.09 GB, longest task 83 -> 64 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 2104 -> 1373 s, shuffle 5.20 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.21 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -14,29 +14,32 @@ from fieldgauge.operators.changes import unserved_changes
 from fieldgauge.operators.history import SERIES, scored_entries
 from fieldgauge.operators.records import rescore
 from fieldgauge.scoring.rules import Rule
-from fieldgauge.session import checkpoint, side_by_side
+from fieldgauge.session import checkpoint
 
 
 def standing(
-    records: DataFrame, log: DataFrame, rules: Sequence[Rule], latest_records: DataFrame | None = None
+    records: DataFrame,
+    log: DataFrame,
+    rules: Sequence[Rule],
+    latest_records: DataFrame | None = None,
+    latest_stamps: DataFrame | None = None,
 ) -> DataFrame:
     """One row per entry of each key's latest record, and one for each changed key that has no record.
 
     The ``state`` is 'current', 'stale' or 'never_stored'. Beside an entry's ``score`` stand the ``previous_score`` of
     its rule and what its input is ``rescored`` to under ``rules``. Only the inputs of the latest records are parsed.
     A store can hand over its ``latest_records`` without a shuffle; the inputs of ``records`` are then not read.
+    With its ``latest_stamps`` too, the key and ``timestamp`` of each of those, ``records`` is read only once.
     """
     moment = [KEY, "recorded_at"]
-    timed = records.withColumn("recorded_at", record_time())
-    latest, unserved = side_by_side(
-        records.sparkSession,
-        lambda: checkpoint(timed.groupBy(KEY).agg(F.max("recorded_at").alias("recorded_at"))),
-        lambda: checkpoint(unserved_changes(log, records).select(KEY, "state", "n_unserved")),
-    )
+    if latest_stamps is None:
+        latest_stamps = checkpoint(records.groupBy(KEY).agg(F.max_by("timestamp", record_time()).alias("timestamp")))
+    latest = latest_stamps.select(KEY, record_time().alias("recorded_at"))
+    unserved = checkpoint(unserved_changes(log, latest_stamps).select(KEY, "state", "n_unserved"))
     earlier = scored_entries(records).join(latest, moment, "left_anti")
     previous = earlier.groupBy(*SERIES).agg(F.max_by("score", "recorded_at").alias("previous_score"))
     if latest_records is None:
-        latest_records = timed.join(latest, moment, "left_semi")
+        latest_records = records.withColumn("recorded_at", record_time()).join(latest, moment, "left_semi")
     entries = rescore(latest_records, rules).select(
         *SERIES, record_time().alias("last_stored"), F.expr("stored_score AS score"), F.expr("score AS rescored")
     )

@@ -44,6 +44,18 @@ class _Folders(NamedTuple):
     of_streams: list[str]
 
 
+class LatestChoice(NamedTuple):
+    """A store's ``rows`` as they were when it was made, and the ``versions`` among them that are a key's latest."""
+
+    rows: DataFrame
+    versions: KeySet
+
+    @property
+    def stamps(self) -> DataFrame:
+        """Each key with the ``timestamp`` of its latest record. The store is not read again for these."""
+        return self.versions.frame.selectExpr(f"record_key AS {KEY}", "record_stamp AS timestamp")
+
+
 @dataclass(frozen=True)
 class ResultStore:
     """Every record of every run and of the scoring streams.
@@ -100,18 +112,22 @@ class ResultStore:
         latest = records.current(_standing(rows.select(*identity, "trial_year")))
         return _as_records(rows.join(latest, identity, "left_semi").select(*rows.columns))
 
-    def latest(self, to_parse: bool = False) -> DataFrame:
+    def choose_latest(self) -> LatestChoice:
+        """Find out which record is the latest of each key, in one pass over narrow columns."""
+        rows = self._rows(self._folders())
+        order = Window.partitionBy(KEY).orderBy(record_time().desc(), _precedence().desc(), "_version")
+        first = _with_version(rows).withColumn("_place", F.rank().over(order)).where("_place = 1")
+        versions = first.selectExpr(f"_version AS {KEY}", f"{KEY} AS record_key", "timestamp AS record_stamp")
+        return LatestChoice(rows, KeySet(versions.groupBy(versions.columns).count()))
+
+    def latest(self, to_parse: bool = False, choice: LatestChoice | None = None) -> DataFrame:
         """The latest record of each key, of any year. It is chosen on narrow columns and picked out of the scan.
 
         So inputs are neither sorted nor shuffled. If they are ``to_parse``, a small store is spread over the cores.
+        A caller that has made the ``choice`` already can pass it.
         """
-        rows = self._rows(self._folders())
-        version = F.to_json(F.expr(f"array({KEY}, timestamp, string(unix_micros(stored_at)), run_id, string(_part))"))
-        named = with_costly_column(rows.dropna(subset=[KEY, "timestamp"]), "_version", version)
-        order = Window.partitionBy(KEY).orderBy(record_time().desc(), _precedence().desc(), "_version")
-        first = named.withColumn("_place", F.rank().over(order)).where("_place = 1")
-        chosen = KeySet(first.select(F.col("_version").alias(KEY)).groupBy(KEY).count())
-        found = chosen.only(named, "_version").select(rows.columns)
+        rows, chosen = choice or self.choose_latest()
+        found = chosen.only(_with_version(rows), "_version").select(rows.columns)
         # Nothing but their content tells apart the records that one write holds for the same key and stamp.
         if not chosen.frame.where("count > 1").isEmpty():
             found = records.distinct_records(found)
@@ -199,6 +215,11 @@ def _precedence() -> Column:
     return F.struct(F.substring_index("run_id", "~", 1) != IMPORTED, "stored_at", "run_id")
 
 
+def _with_version(rows: DataFrame) -> DataFrame:
+    version = F.to_json(F.expr(f"array({KEY}, timestamp, string(unix_micros(stored_at)), run_id, string(_part))"))
+    return with_costly_column(rows.dropna(subset=[KEY, "timestamp"]), "_version", version)
+
+
 def _standing(versions: DataFrame) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(KEY, record_time()).orderBy(_precedence().desc()))
     return versions.withColumn("_age", age).where("_age = 1").drop("_age")

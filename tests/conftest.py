@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fieldgauge.session import build_session
 from fieldgauge.sources.tables import Tables
@@ -78,3 +79,23 @@ def configure(spark):
     yield change
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def saved_plans(spark, configure, monkeypatch) -> list[str]:
+    """Gathers the physical plan of every frame that is checkpointed or written as Parquet."""
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    plans = []
+
+    def watch(owner, name, frame_of) -> None:
+        save = getattr(owner, name)
+
+        def watched(self, *args, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return save(self, *args, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    watch(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans

@@ -18,6 +18,7 @@ from fieldgauge.plans import changes, runs, store
 from fieldgauge.scoring.rules import PROTOCOL, TD_STATUS_0, TD_STATUS_1, TRIAL, RuleError
 from fieldgauge.scoring.scorer import rule_views
 from fieldgauge.sinks.audit_lists import LIST_NAMES
+from fieldgauge.sinks.files import write_table
 from fieldgauge.sinks.results import RECORD, ResultStore
 from fieldgauge.sources import schemas
 from fieldgauge.sources.remote import Limits
@@ -235,6 +236,30 @@ def test_the_report_after_a_run(spark, tmp_path):
     ]
 
 
+def test_the_report_reads_a_store_three_times_and_copes_with_odd_records(spark, tmp_path, saved_plans):
+    def old(key, day, *entries, millis="0"):
+        return record(key, f"2024-01-{day:02}T00:00:00.{millis}Z", *entries)
+
+    data_dir = write_tables(
+        tmp_path / "tables",
+        **configuration(Random(0)),
+        change_log=[(key, at(3), at(3)) for key in ("emptied", "undated", "unpadded", None)] * 2,
+        stored_results=[
+            *(old("emptied", 1, entry()), old("emptied", 2), old(None, 1, entry()), record("undated", None, entry())),
+            *(old("unpadded", 29, entry(score=millis), millis=millis) for millis in ("7", "10", "10")),
+        ],
+    )
+    results = ResultStore(spark, str(tmp_path))
+    results.import_records(Tables(spark, data_dir).stored_results())
+    report = write_table(store.result_standing(spark, data_dir, results.output_dir), str(tmp_path / "report"))
+    assert tuples(report) == tuples(store.result_standing(spark, data_dir))
+    assert tuples(report) == [
+        ("undated", "none", "never_stored", None, 1, None, None, None),
+        ("unpadded", "R", "stale", at(-24, milliseconds=10), 1, 10, 7, None),
+    ]
+    assert "".join(saved_plans).count("/results/run_id=") == 3
+
+
 def test_a_fetching_run_scores_like_one_from_tables_and_accounts_for_failures(spark, inputs, tmp_path):
     rules = {(rule.root, rule.selection): rule.name for rule in inputs.rules()}
     views = tuples(rule_views(inputs.corpus()), "tpt_id_key", "rule_name", "document")
