@@ -33,7 +33,14 @@ from fieldgauge.functions.keys import KEY
 from fieldgauge.functions.labels import joined
 from fieldgauge.functions.timestamps import as_utc, record_stamp, record_time
 from fieldgauge.jobs.phases import Phases
-from fieldgauge.jobs.storing import store_from_fetches, store_from_replies, store_from_tables, with_waits
+from fieldgauge.jobs.storing import (
+    Calls,
+    store_from_fetches,
+    store_from_replies,
+    store_from_tables,
+    tally_of,
+    with_waits,
+)
 from fieldgauge.operators import accounts, assessment, changes, lineage, outside_scorer, polling
 from fieldgauge.scoring.rules import Rule
 from fieldgauge.scoring.scorer import rule_inputs
@@ -183,39 +190,42 @@ class Run:
             judged = checkpoint(with_waits(judged, [calls for calls in (fetched, replies) if calls is not None]))
             outcomes = assessment.outcome_rows(judged.drop("micros"), rules)
             if self.transport:
-                outcomes = assessment.with_fetch_outcomes(outcomes, fetched)
+                outcomes = assessment.with_fetch_outcomes(outcomes)
         with phases.measuring("report"):
             written = self._report(run_id, judged, outcomes, phases.seconds, kind in (SCHEDULED, GIVEN_KEYS))
         self._write(run_id, "phase_timings", phases.table())
         logger.info("run %s worked on %d keys in %.1f s", run_id, items.n_keys, phases.seconds)
         return written
 
-    def _fetch(self, run_id: str, items: KeySet, rules: Sequence[Rule]) -> DataFrame:
+    def _fetch(self, run_id: str, items: KeySet, rules: Sequence[Rule]) -> Calls:
         ask = partial(fetch_documents, rules=rules, transport=self.transport, limits=self.limits)
-        return self._journal(run_id, "fetches").answers(pairs_of(items.frame), ask, self.limits.keys_per_wave)
+        rows = self._journal(run_id, "fetches").answers(pairs_of(items.frame), ask, self.limits.keys_per_wave)
+        return Calls(rows, checkpoint(tally_of(rows)))
 
-    def _call_scorer(self, run_id: str, items: KeySet, rules: Sequence[Rule], fetched: DataFrame | None) -> DataFrame:
+    def _call_scorer(self, run_id: str, items: KeySet, rules: Sequence[Rule], fetched: Calls | None) -> Calls:
         if fetched is None:
             inputs = rule_inputs(self.tables.corpus(rules, items))
         else:
-            inputs = assessment.fetched_inputs(fetched)
+            inputs = assessment.fetched_inputs(fetched.rows)
         wanted = assessment.asked_for(inputs, items.for_join().select(KEY, "rule_names"))
         requests = outside_scorer.requests(wanted, rules, self.scorer.mapping_path, self.scorer.weights_path)
         ask = partial(send_requests, scorer=self.scorer, limits=self.limits)
-        return self._journal(run_id, "replies").answers(requests, ask, self.limits.requests_per_wave)
+        rows = self._journal(run_id, "replies").answers(requests, ask, self.limits.requests_per_wave)
+        return Calls(rows, tally_of(rows).select(KEY, "wait"))
 
     def _store(
-        self, run_id: str, items: KeySet, rules: Sequence[Rule], fetched: DataFrame | None, replies: DataFrame | None
+        self, run_id: str, items: KeySet, rules: Sequence[Rule], fetched: Calls | None, replies: Calls | None
     ) -> DataFrame:
         def of_the_same_time(keys: KeySet) -> DataFrame:
             return self.store.history(keys).where(record_time() == record_time(self._stamp()))
 
         put = partial(self.store.put, run_id, n_rows=items.n_keys)
         if replies is not None:
-            return store_from_replies(replies, items, put, of_the_same_time, fetched)
+            return store_from_replies(replies.rows, items, put, of_the_same_time, fetched and fetched.rows)
         if fetched is not None:
             # The journal's files follow connections and rules, so they are too few and too unequal to be the tasks.
-            return store_from_fetches(self.tables, fetched.repartition(KEY), rules, items, put, of_the_same_time)
+            dealt = Calls(fetched.rows.repartition(KEY), fetched.tally)
+            return store_from_fetches(self.tables, dealt, rules, items, put, of_the_same_time)
         return store_from_tables(self.tables, rules, items, put)
 
     def _report(self, run_id: str, judged: DataFrame, outcomes: DataFrame, seconds: float, alerts: bool) -> DataFrame:

@@ -121,6 +121,31 @@ def test_a_run_stops_in_an_outage_and_resumes_with_what_is_left(inputs, tmp_path
     assert audit(run)["write_flags"] == [[key, "0"] for key in TDS]
 
 
+def test_a_run_reads_its_answers_once_to_score_and_once_to_account_for_them(spark, tmp_path, saved_plans):
+    whole, half, lost = TDS[:3]
+    log = [(key, at(3), at(3)) for key in (whole, half, lost, "unknown", "", None)] * 2
+    (tmp_path / "tables").mkdir()
+    tables = catalog_of(spark, tmp_path / "tables", [whole, whole, half, lost], change_log=log)
+
+    def status(rule, keys):
+        return 500 if lost in keys or (half in keys and rule == TD_STATUS_0) else 200
+
+    run = Run(tables, at(20), str(tmp_path), Service(tables, tmp_path, status).transport, FAST)
+    outcomes = run.scheduled()
+    assert outcomes.columns[4:] == [
+        *("fetch_outcome", "outcome", "earned", "possible", "score", "missing_fields", "stored")
+    ]
+    assert set(tuples(outcomes, "tpt_id_key", "rule_name", "fetch_outcome", "outcome", "stored")) == {
+        *((whole, rule, "fetched", "scored", True) for rule in (TD_STATUS_0, TD_STATUS_1)),
+        *((half, TD_STATUS_0, "failed", "no_document", True), (half, TD_STATUS_1, "fetched", "scored", True)),
+        *((lost, rule, "failed", "no_document", False) for rule in (TD_STATUS_0, TD_STATUS_1)),
+        *((key, "none", None, "unrouted", False) for key in ("unknown", "")),
+    }
+    assert outcomes.count() == 8
+    assert [key for key, seconds in audit(run)["timings"] if float(seconds) > 0] == [whole, half, lost]
+    assert "".join(saved_plans).count("/fetches/run_id=") == 2
+
+
 def journalled(spark, folder, keys, attempt, fails="false", wave_size=100, retry_failed=True):
     def ask(questions):
         outcome = f"IF({fails}, 'failed', 'fetched') AS outcome"
